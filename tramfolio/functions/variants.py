@@ -1,0 +1,39 @@
+"""Reading loosely typed fields out of a JSON record that is held as a variant."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tramfolio.functions.text import split_stripped
+
+# How the values that count as absent read as text, if they are not strings.
+_ABSENT_VALUES = ("0", "0.0", "-0.0", "false", "[]", "{}")
+
+
+def first_present(record: Column, *keys: str) -> Column:
+    """The text of the first key whose value is present, or null. Values other than strings give their JSON text.
+
+    Missing keys, null, '', 0, false, [] and {} are absent, whereas '0' and white space are present.
+    """
+
+    def if_present(key: str) -> Column:
+        text = F.try_variant_get(record, f"$.{key}", "string")
+        return F.when((text != "") & (~text.isin(*_ABSENT_VALUES) | _is_string(record, key)), text)
+
+    return F.coalesce(*[if_present(key) for key in keys])
+
+
+def text_list(record: Column, key: str, separator: str) -> Column:
+    """A field that is either an array, which stays as it is, or a string to split. Anything else gives []."""
+    elements = F.try_variant_get(record, f"$.{key}", "array<string>")
+    pieces = split_stripped(F.try_variant_get(record, f"$.{key}", "string"), separator)
+    return F.coalesce(
+        F.transform(elements, lambda element: F.coalesce(element, F.lit("null"))),
+        F.when(_is_string(record, key), pieces),
+        F.array(),
+    )
+
+
+def _is_string(record: Column, key: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(record, f"$.{key}", "variant")) == "STRING"
