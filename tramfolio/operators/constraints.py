@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +53,10 @@ class TableSpec:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
 
+    @property
+    def raw_schema(self) -> str:
+        return ", ".join(["row_no bigint", *(f"{column} string" for column in self.columns)])
+
     @property
     def converted_fields(self) -> list[Field]:
         return [field for field in self.fields if field.data_type != "string"]
@@ -76,21 +80,14 @@ def arrival_order(raw: DataFrame, spec: TableSpec) -> list[str]:
 
 def cleaned(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Strip every field and turn blanks into null."""
-    return raw.withColumns({column: blank_to_null(F.col(column)) for column in spec.columns})
+    return raw.withColumns({column: _clean(column) for column in spec.columns})
 
 
 def typed(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Clean and convert every field, and add a ``reason`` that lists the row's faults, or is null if it is valid."""
-    converted = cleaned(raw, spec).withColumns({f"_{field.name}": _convert(field) for field in spec.converted_fields})
-    values = {name: F.col(name) for name in spec.columns}
-    faults = {field.name: _column_fault(field) for field in spec.fields}
-    for field in spec.converted_fields:
-        values[field.name] = F.col(f"_{field.name}")
-        unreadable = F.col(field.name).isNotNull() & values[field.name].isNull()
-        faults[field.name] = F.when(unreadable, "bad_value").otherwise(faults[field.name])
-    reason = F.concat_ws(", ", *[F.concat(F.lit(f"{name}: "), fault) for name, fault in faults.items()])
-    checked = evaluate_once(converted, **values, reason=F.nullif(reason, F.lit("")))
-    return checked.select(*raw.columns, "reason")
+    converted = cleaned(raw, spec).withColumns({f"_{field.name}": _convert(field) for field in spec.fields})
+    values = {column: F.col(f"_{column}") for column in spec.columns}
+    return evaluate_once(converted, **values, reason=_faults(spec)).select(*raw.columns, "reason")
 
 
 def valid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -105,7 +102,8 @@ def first_valid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 def kept_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """The rows that load: per key the first valid one, unless it names an unknown parent."""
-    return _flag_unknown_parents(first_valid_rows(raw, spec), spec, parents).where(~_is_orphan(spec)).select(raw.columns)
+    flagged = _flag_unknown_parents(first_valid_rows(raw, spec), spec, parents)
+    return flagged.where(~_is_orphan(spec)).select(raw.columns)
 
 
 def triage(raw: DataFrame, spec: TableSpec, parents: Tables, taken_keys: DataFrame | None = None) -> DataFrame:
@@ -173,8 +171,26 @@ def missing_parents(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFra
     )
 
 
+# Every job builds the expressions below, at hundreds of calls into the JVM per table, so they are kept.
+@cache
+def _clean(column: str) -> Column:
+    return blank_to_null(F.col(column))
+
+
+@cache
 def _convert(field: Field) -> Column:
-    return _CONVERSIONS[field.data_type](F.col(field.name))
+    text = F.col(field.name)
+    return text if field.data_type == "string" else _CONVERSIONS[field.data_type](text)
+
+
+@cache
+def _faults(spec: TableSpec) -> Column:
+    """List the faults of a row that holds each field as cleaned text and, under ``_<name>``, converted."""
+    faults = []
+    for field in spec.fields:
+        unreadable = F.col(field.name).isNotNull() & F.col(f"_{field.name}").isNull()
+        faults.append(F.concat(F.lit(f"{field.name}: "), F.when(unreadable, "bad_value").otherwise(_column_fault(field))))
+    return F.nullif(F.concat_ws(", ", *faults), F.lit(""))
 
 
 def _column_fault(field: Field) -> Column:

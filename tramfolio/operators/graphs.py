@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramfolio.operators.joins import join_lookup
 from tramfolio.sources.scratch import materialize
 
+# A node that has absorbed many has a low hash. Keeping the hash for a few steps lets it go on absorbing.
+_STEPS_PER_HASH = 4
+
 
 def connected_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Join members that share a group, over chains of any length; a null group joins nothing.
@@ -22,12 +25,12 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     The input is read several times, so pass stored or materialised rows.
     """
     grouped = memberships.dropna(subset=group)
-    hubs = grouped.groupBy(group).agg(F.min(member).alias("hub"))
+    hubs = grouped.groupBy(group).agg(F.min(_hashed(member, seed=0))["name"].alias("hub"))
     edges = _simple_edges(join_lookup(grouped, hubs, [group]), member, "hub")
 
     merges = []
     while not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
+        merges.append(_merge_targets(edges, seed=len(merges) // _STEPS_PER_HASH))
         for end in ("low", "high"):
             edges = join_lookup(edges, merges[-1].toDF(end, f"merged_{end}"), [end])
         edges = _simple_edges(edges, "merged_low", "merged_high")
@@ -65,6 +68,10 @@ def lowest_costs(start: DataFrame, expand: Callable[[DataFrame], DataFrame]) ->
     return best.select(node, cost)
 
 
+def _hashed(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("name"))
+
+
 def _simple_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     edges = links.select(F.least(one_end, other_end).alias("low"), F.greatest(one_end, other_end).alias("high"))
     return materialize(edges.where("low != high").distinct(), "edges")
@@ -72,6 +79,6 @@ def _simple_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node`` the ``root`` it merges into: the one with the lowest hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("name")) for end in edges.columns]
+    ends = [_hashed(end, seed) for end in edges.columns]
     offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("root"))

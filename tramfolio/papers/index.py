@@ -46,6 +46,14 @@ class PaperIndex:
         self.table = Table(spark, path)
         self._versions_per_bucket = versions_per_bucket
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> PaperIndex:
+        """Open an index for reading, so that a wrong path is an error and not a run of misses."""
+        index = cls(spark, path)
+        if not index.table.exists():
+            raise FileNotFoundError(f"there is no index in {path}")
+        return index
+
     def load(self, files: DataFrame) -> int:
         """Merge whole JSON files into the index, all or nothing, and return the number of this load.
 
@@ -74,9 +82,9 @@ class PaperIndex:
         """The papers that a load brought, and the entries per kind that they wrote."""
         return entry_statistics(self._read("versions", load_no))
 
-    def skipped_input(self) -> DataFrame:
+    def skipped_input(self, load_no: int | None = None) -> DataFrame:
         """Per load and file, the ``problem`` that made it unreadable, or its number of ``dropped_records``."""
-        return self._read("skipped")
+        return self._read("skipped", load_no)
 
     def entries(self, kind: str | None = None) -> DataFrame:
         """All entries, or all of one kind."""

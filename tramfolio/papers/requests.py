@@ -1,21 +1,22 @@
-"""Answering a whole table of lookup requests in one job."""
+"""Lookup requests: answering one, or a whole table of them in one job, and exporting the answers."""
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.running import running, total
+from tramfolio.papers import lookups
 from tramfolio.papers.entries import AUTHOR, CATEGORY, ID, KEYWORD
 from tramfolio.papers.index import VERSION_KEY, PaperIndex
-from tramfolio.papers.lookups import DEFAULT_LIMIT, sort_key_bounds
 from tramfolio.papers.records import shown_fields
 from tramfolio.session import shuffle_partitions
-from tramfolio.sources.exports import export_rows
+from tramfolio.sources.exports import export_rows, export_summary
 from tramfolio.sources.scratch import materialize
 
 REQUEST_SCHEMA = "request_id bigint, command string, term string, max_results int, start_date string, end_date string"
@@ -25,26 +26,43 @@ _TERM = ["kind", "term"]
 
 
 class Command(NamedTuple):
-    """A kind of request: its name in exports, the entries it reads, and what its term is called."""
+    """A kind of request: its name in exports, the entries it reads, its parameters (the term first) and its lookup."""
 
     query_type: str
     kind: str
-    term_parameter: str
+    parameters: tuple[str, ...]
+    answer: Callable[..., DataFrame]
+
+    @property
+    def term_parameter(self) -> str:
+        return self.parameters[0]
 
 
 COMMANDS = {
-    "recent": Command("recent_in_category", CATEGORY, "category"),
-    "author": Command("papers_by_author", AUTHOR, "author_name"),
-    "get": Command("get_paper_by_id", ID, "arxiv_id"),
-    "daterange": Command("papers_in_date_range", CATEGORY, "category"),
-    "keyword": Command("papers_by_keyword", KEYWORD, "keyword"),
+    "recent": Command("recent_in_category", CATEGORY, ("category", "limit"), lookups.recent_in_category),
+    "author": Command("papers_by_author", AUTHOR, ("author_name",), lookups.papers_by_author),
+    "get": Command("get_paper_by_id", ID, ("arxiv_id",), lookups.paper_by_id),
+    "daterange": Command(
+        "papers_in_date_range", CATEGORY, ("category", "start_date", "end_date"), lookups.papers_in_date_range
+    ),
+    "keyword": Command("papers_by_keyword", KEYWORD, ("keyword", "limit"), lookups.papers_by_keyword),
 }
 
 
+def export_lookup(index: PaperIndex, command: str, parameters: Mapping[str, str | int], out_dir: str) -> None:
+    """Answer a single request from its own bucket, and write ``results`` and a ``summary`` to ``out_dir``."""
+    lookup, written, started = COMMANDS[command], Observation(), time.perf_counter()
+    applied = {name: parameters[name].lower() if name == "keyword" else parameters[name] for name in lookup.parameters}
+    papers = lookup.answer(index, *applied.values())
+    export_rows(papers.observe(written, F.count("*").alias("count")), f"{out_dir}/results")
+    summary = {"query_type": lookup.query_type, "parameters": applied, **written.get}
+    export_summary(papers.sparkSession, {**summary, "execution_time_ms": _elapsed_ms(started)}, f"{out_dir}/summary")
+
+
 def interpret_requests(requests: DataFrame) -> DataFrame:
     """Add ``query_type``, ``kind``, the ``result_limit`` that applies, and the ``error`` of an invalid request."""
     command = F.col("command")
-    limit = F.when(command.isin("recent", "keyword"), F.coalesce("max_results", F.lit(DEFAULT_LIMIT)))
+    limit = F.when(command.isin("recent", "keyword"), F.coalesce("max_results", F.lit(lookups.DEFAULT_LIMIT)))
     lacks_date = F.col("start_date").isNull() | F.col("end_date").isNull()
     return requests.withColumns(
         {
@@ -101,7 +119,7 @@ def export_answers(index: PaperIndex, requests: DataFrame, out_dir: str) -> Data
     """
     started = time.perf_counter()
     export_rows(answer_requests(index, requests).orderBy("request_id", "result_no"), f"{out_dir}/results")
-    elapsed_ms = int((time.perf_counter() - started) * 1000)
+    elapsed_ms = _elapsed_ms(started)
     export_rows(invalid_requests(requests), f"{out_dir}/errors")
 
     exported = requests.sparkSession.read.json(f"{out_dir}/results", "request_id bigint")
@@ -119,7 +137,7 @@ def _rank_entries_and_bounds(entries: DataFrame, valid: DataFrame) -> DataFrame:
     ``side`` is 0 for an entry. It puts upper bounds (1) before and lower bounds (-1) after an equal sort key.
     Requests without dates get the bounds ``above_all`` and '', which enclose every entry.
     """
-    lowest, highest = sort_key_bounds(F.col("start_date"), F.col("end_date"))
+    lowest, highest = lookups.sort_key_bounds(F.col("start_date"), F.col("end_date"))
     side, dated = F.col("side"), _is_date_range()
     bounds = (
         valid.where(~dated | (lowest <= highest))
@@ -140,6 +158,10 @@ def _rank_entries_and_bounds(entries: DataFrame, valid: DataFrame) -> DataFrame:
     return materialize(ranked.drop("sort_key"), "ranked-entries")
 
 
+def _elapsed_ms(started: float) -> int:
+    return int((time.perf_counter() - started) * 1000)
+
+
 def _valid(requests: DataFrame) -> DataFrame:
     return interpret_requests(requests).where(F.col("error").isNull())
 

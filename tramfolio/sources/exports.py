@@ -5,11 +5,15 @@ The part files of a sorted result hold its rows in order when read by name. Exis
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterator, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from tramfolio.functions.times import timestamp_text
+from tramfolio.sources.filesystem import FileSystem
 
 FORMATS = ("json", "text")
 
@@ -36,6 +40,23 @@ def export_rows(rows: DataFrame, path: str, output_format: str = "json") -> None
         as_lines(rows, output_format).write.text(path)
 
 
+def export_summary(spark: SparkSession, summary: Mapping[str, object], path: str) -> None:
+    """Write what describes a result, such as its name and row count, to a new folder as one JSON line."""
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(summary, ensure_ascii=False))).write.text(path)
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read exported JSON Lines back as typed rows."""
+    return spark.read.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]", mode="FAILFAST").json(path, schema)
+
+
+def exported_lines(spark: SparkSession, path: str) -> Iterator[str]:
+    """The lines of an export in order, one part file at a time, for showing on a terminal."""
+    for part in sorted(FileSystem(spark, path).glob(f"{path}/part-*")):
+        for row in spark.read.text(part).toLocalIterator():
+            yield row.value
+
+
 def _json_line(columns: list[str]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 

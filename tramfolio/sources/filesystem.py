@@ -15,6 +15,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or []]
 

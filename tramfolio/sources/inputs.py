@@ -11,12 +11,16 @@ from tramfolio.sources.csv_files import read_csv_table
 from tramfolio.sources.filesystem import FileSystem
 from tramfolio.sources.scratch import materialize
 
+# Spark makes no split smaller than the first size, while the second is already worth a task of parsing.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 128 << 10
+
 
 def raw_rows(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
     """``row_no`` and ``columns`` as raw text, from ``raw_<name>.parquet`` or else ``<name>.csv``."""
     landed = f"{data_dir}/raw_{name}.parquet"
     if FileSystem(spark, landed).exists(landed):
-        return spread(spark.read.parquet(landed).select("row_no", *columns), "row_no")
+        return _read_landed(spark, landed, "row_no").select("row_no", *columns)
     return read_csv_table(spark, f"{data_dir}/{name}.csv", columns)
 
 
@@ -24,7 +28,7 @@ def whole_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One row per delivered file, from the table ``<name>.parquet`` or else the folder ``<name>``."""
     landed = f"{data_dir}/{name}.parquet"
     if FileSystem(spark, landed).exists(landed):
-        return spread(spark.read.parquet(landed), "file_no")
+        return _read_landed(spark, landed, "file_no")
     return read_files(spark, f"{data_dir}/{name}")
 
 
@@ -49,10 +53,9 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return read.select("file_no", "file_name", "delivered_at", "content")
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, because parsing costs far more than reading.
-
-    Large inputs have enough splits and are not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_column) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+def _read_landed(spark: SparkSession, path: str, unique_column: str) -> DataFrame:
+    """Read a table, and deal it out to the cores if it is too small to have enough splits. Others are not shuffled."""
+    rows, size = spark.read.parquet(path), FileSystem(spark, path).size(path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(tasks, unique_column) if tasks >= 2 * splits else rows

@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tramfolio.sources.exports import export_rows
+from tramfolio.sources.exports import export_rows, export_summary
 from tramfolio.transit import questions
 from tramfolio.transit.feed import Feed
 
@@ -124,6 +124,4 @@ def _export_answer(question: Question, answer: DataFrame, folder: str, output_fo
     )
     export_rows(observed.drop("_place"), f"{folder}/results", output_format)
     summary = {"query": question.name, "description": question.description, **written.get}
-    one_row = answer.sparkSession.range(1, numPartitions=1)
-    fields = [(F.lit(None).cast("string") if v is None else F.lit(v)).alias(name) for name, v in summary.items()]
-    export_rows(one_row.select(fields), f"{folder}/summary")
+    export_summary(answer.sparkSession, summary, f"{folder}/summary")

@@ -63,6 +63,14 @@ STOP_EVENTS = TableSpec(
 TABLES = (LINES, STOPS, LINE_STOPS, TRIPS, STOP_EVENTS)
 
 
+def table_named(name: str) -> TableSpec:
+    """The table of that name."""
+    by_name = {table.name: table for table in TABLES}
+    if name not in by_name:
+        raise ValueError(f"there is no table {name!r}; choose from {', '.join(by_name)}")
+    return by_name[name]
+
+
 def with_ancestors(spec: TableSpec) -> list[TableSpec]:
     """A table and all that must be loaded before it, in load order."""
     needed = {spec}.union(*(with_ancestors(field.parent) for field in spec.child_fields))
