@@ -106,7 +106,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str, ordered:
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that it ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def read_json_lines(folder: Path) -> list[dict]:
