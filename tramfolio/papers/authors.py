@@ -6,7 +6,7 @@ go from authors to papers and back and never spell a paper's authors out pair by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramfolio.functions.text import distinct_names
@@ -76,27 +76,24 @@ def author_rank(papers: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     return _coauthor_counts(members).join(state.select("author", F.col("spread").alias("score")), "author")
 
 
-def coauthor_communities(papers: DataFrame, max_steps: int = 20) -> DataFrame:
+def coauthor_communities(papers: DataFrame, min_share: float = 0.1, max_steps: int = 20) -> DataFrame:
     """Each author's research group, as ``community``, named after its smallest name, and ``community_authors``.
 
-    Labels propagate in turns: a paper takes the label that most of its authors have, then an author the label
-    that most of their papers have. Votes are weighted down for prolific authors and for crowded papers, which
-    would otherwise weld unrelated groups together. Authors without coauthors stay alone.
+    Every author starts as a group. In each step a group joins the more active one that it works with most, if it
+    is a single author or that collaboration makes up ``min_share`` of its work. The rule is local, so unlike
+    modularity it does not merge unrelated groups as the corpus grows. Authors without coauthors stay alone.
     """
     members = _team_members(papers)
-    shared = members.where("team_size > 1")
-    labels = members.groupBy("author").agg((1 / F.sqrt(F.sum("papers"))).alias("say"))
-    labels = materialize(labels.withColumn("label", F.col("author")), "labels")
+    joint_papers = F.sum(F.when(F.col("team_size") > 1, F.col("papers"))).alias("joint_papers")
+    labels = materialize(members.groupBy("author").agg(joint_papers).withColumn("label", F.col("author")), "labels")
     for _ in range(max_steps):
-        team_labels = _most_voted(join_lookup(shared, labels, ["author"]), "team", F.col("say"))
-        votes = join_lookup(shared, team_labels, ["team"])
-        chosen = _most_voted(votes, "author", F.col("papers") / F.sqrt("team_size")).toDF("author", "chosen")
-        moves = labels.join(chosen, "author", "left").select(
-            "author", "say", F.coalesce("chosen", "label").alias("label"), F.expr("chosen != label").alias("moved")
-        )
-        labels = materialize(moves, "labels")
-        if labels.where("moved").isEmpty():
+        moves = materialize(_closest_groups(_group_links(members, labels), min_share), "moves")
+        if moves.isEmpty():
             break
+        # A group whose target is moving itself waits a step, so that no chain of groups collapses unchecked.
+        moves = join_lookup(moves, moves.select(F.col("label").alias("target")), ["target"], "left_anti")
+        moved = join_lookup(labels, moves, ["label"], "left").withColumn("label", F.coalesce("target", "label"))
+        labels = materialize(moved.drop("target"), "labels")
     communities = name_groups(labels.select("author", "label"), "author", "label", "community")
     return communities.withColumnRenamed("community_size", "community_authors")
 
@@ -133,7 +130,28 @@ def _coauthor_counts(members: DataFrame) -> DataFrame:
     return largest.join(further, "author", "left").select("author", coauthors.alias("coauthors"))
 
 
-def _most_voted(votes: DataFrame, key: str, weight: Column) -> DataFrame:
-    """Per key the label with the most weight. Decimal sums and hashed ties make it independent of partitioning."""
-    tallies = votes.groupBy(key, "label").agg(F.sum(weight.cast("decimal(24,9)")).alias("votes"))
-    return tallies.groupBy(key).agg(F.max(F.struct("votes", F.xxhash64("label"), "label"))["label"].alias("label"))
+def _group_links(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``strength`` between a ``group`` and an ``other``. On each team, the leading group links to the rest."""
+    sizes = labels.groupBy("label").agg(F.sum("joint_papers").alias("activity"), F.count("*").alias("size"))
+    present = join_lookup(members.where("team_size > 1"), labels, ["author"])
+    present = join_lookup(present.groupBy("team", "team_size", "papers", "label").count(), sizes, ["label"])
+    present = present.withColumn("group", F.struct("activity", "label", "size"))
+    leaders = present.groupBy("team").agg(F.max(F.struct("count", "group")).alias("leader"))
+    ends = [F.col("group"), F.col("leader.group")]
+    both_ways = F.array(*[F.struct(one.alias("group"), other.alias("other")) for one, other in (ends, ends[::-1])])
+    strength = F.col("papers") * F.col("count") * F.col("leader.count") / (F.col("team_size") - 1)
+    return (
+        join_lookup(present, leaders, ["team"])
+        .where("label != leader.group.label")
+        .select(F.inline(both_ways), strength.cast("decimal(24,9)").alias("strength"))
+        .groupBy("group", "other")
+        .agg(F.sum("strength").alias("strength"))
+    )
+
+
+def _closest_groups(links: DataFrame, min_share: float) -> DataFrame:
+    """The ``target`` that each ``label`` would join. Discounting very active groups keeps hubs from absorbing all."""
+    is_strong = (F.col("strength") >= min_share * F.col("group.activity")) | (F.col("group.size") == 1)
+    closest = F.max(F.struct(F.col("strength") / F.sqrt("other.activity"), "other"))["other"]
+    chosen = links.where(is_strong).groupBy("group").agg(closest.alias("other")).where(F.col("other") > F.col("group"))
+    return chosen.select("group.label", F.col("other.label").alias("target"))

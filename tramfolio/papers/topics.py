@@ -19,6 +19,9 @@ _RESULT_SCHEMA = "arxiv_id string, topic_mix array<double>, main_topic int, topi
 _MIN_BATCH_PAPERS = 2000
 _WORDS_SHOWN = 8
 
+# Softer than Spark's defaults, under which short texts lock into their random first topics.
+_PRIORS = {"docConcentration": [0.5], "topicConcentration": 0.1, "optimizeDocConcentration": False}
+
 
 def paper_topics(
     papers: DataFrame, model: Table, topics: int = 24, vocabulary_size: int = 20_000, steps: int = 20, seed: int = 7
@@ -26,8 +29,9 @@ def paper_topics(
     """Each paper's ``topic_mix``, its ``main_topic`` from 0 and that topic's ``topic_words``; stores the model.
 
     The model holds ``topics`` times ``vocabulary_size`` numbers, whatever the size of the corpus. It is learnt
-    in ``steps`` random batches that together cover the corpus at least once. A paper without any word of the
-    vocabulary has an even mix and no main topic.
+    in ``steps`` random batches that together cover the corpus about once or more. A word counts once per paper,
+    as a paper's pet word says little about its field. A paper without any word of the vocabulary has an even
+    mix and no main topic.
     """
     spark = papers.sparkSession
     spread = papers.select("arxiv_id", "abstract").repartition(shuffle_partitions(spark), "arxiv_id")
@@ -38,9 +42,9 @@ def paper_topics(
         unknown = texts.select("arxiv_id", F.array_repeat(F.lit(1 / topics), topics).alias("topic_mix"))
         return spark.createDataFrame([], _RESULT_SCHEMA).unionByName(unknown, allowMissingColumns=True)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features", binary=True)
     batch_share = min(1.0, max(1 / steps, _MIN_BATCH_PAPERS / paper_count))
-    allocation = LDA(k=topics, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+    allocation = LDA(k=topics, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=seed, **_PRIORS)
     fitted = allocation.fit(counter.transform(texts))
     pipeline = PipelineModel([counter, fitted])
     words = [[vocabulary[i] for i in row.termIndices] for row in sorted(fitted.describeTopics(_WORDS_SHOWN).collect())]
