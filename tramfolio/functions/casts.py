@@ -13,6 +13,7 @@ _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
 _TIMESTAMP = rf"^(?!0000)(\d\d\d\d-\d\d-\d\d(?:[ T]{_CLOCK}|\z))(?:Z|[+-]\d\d:\d\d)?\z"
+_PLAIN_TIMESTAMP = r"^[1-9]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def to_integer(text: Column) -> Column:
@@ -30,4 +31,6 @@ def to_coordinate(text: Column) -> Column:
 
 def to_wall_clock(text: Column) -> Column:
     """An ISO date with an optional time, as a timestamp without zone. A zone suffix is ignored."""
-    return F.regexp_extract(text, _TIMESTAMP, 1).try_cast("timestamp_ntz")
+    # Nearly all values have the plain form, which takes half the time to recognise.
+    local = F.when(text.rlike(_PLAIN_TIMESTAMP), text).otherwise(F.regexp_extract(text, _TIMESTAMP, 1))
+    return local.try_cast("timestamp_ntz")

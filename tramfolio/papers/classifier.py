@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tramfolio.functions.keywords import content_tokens
 from tramfolio.operators.joins import join_lookup
 from tramfolio.papers.records import main_category
+from tramfolio.session import shuffle_partitions
 from tramfolio.sources.tables import Table
 
 SMOOTHING = 0.05
@@ -48,7 +49,9 @@ def train_classifier(examples: DataFrame, model: Table) -> None:
 def classify(papers: DataFrame, model: Table) -> DataFrame:
     """Add ``predicted_category``: the likeliest that shares a word with the paper, else the commonest of all."""
     counts, categories = model.read(_COUNTS, "counts"), model.read(_CATEGORIES, "categories")
-    words = papers.select("arxiv_id", F.explode("words").alias("word"))
+    # Spark sizes tasks by their input, and here a paper turns into hundreds of rows.
+    spread = papers.repartition(shuffle_partitions(papers.sparkSession), "arxiv_id")
+    words = spread.select("arxiv_id", F.explode("words").alias("word"))
     known = join_lookup(words, counts.select("word").distinct(), ["word"]).groupBy("arxiv_id").count()
     # Every known word first costs what an unseen one would; the counts then give back the difference.
     evidence = (

@@ -140,8 +140,8 @@ class PaperIndex:
 
         def write(rows: DataFrame, part: str, folders: list[str], order: list[str]) -> None:
             placed = rows.withColumn("buckets", F.lit(buckets)).withColumn("bucket", _bucket(F.col(order[0])))
-            # Rebalancing gives each bucket few files, yet splits that of a hot term between tasks.
-            clustered = placed.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
+            # Cutting by range gives files that do not overlap, and splits a hot term between tasks.
+            clustered = placed.repartitionByRange(*folders, *order).sortWithinPartitions(*folders, *order)
             commit.write(clustered, part, partition_by=folders)
 
         write(versions.select(*SHOWN_FIELDS, *VERSION_KEY), "versions", ["buckets", "bucket"], ["arxiv_id"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tramfolio.functions.keywords import KEYWORDS_PER_PAPER, content_tokens, most_frequent
 from tramfolio.functions.text import WHITE_SPACE, strip
 from tramfolio.functions.variants import first_present, text_list
+from tramfolio.operators.projection import evaluate_once
 from tramfolio.operators.ranking import last_per_key
 from tramfolio.sources.json_files import json_records
 
@@ -28,10 +29,15 @@ def with_paper_fields(records: DataFrame) -> DataFrame:
     Alternative keys are chosen before stripping, so white space under the first key hides the second.
     """
     record = F.col("record")
-    texts = {"title": ("title",), "abstract": ("abstract", "summary"), "published": ("published",)}
-    found = {name: F.coalesce(first_present(record, *keys), F.lit("")) for name, keys in texts.items()}
-    unstripped = records.withColumns({"arxiv_id": first_present(record, "arxiv_id", "id", "paper_id"), **found})
-    return unstripped.withColumns({name: strip(F.col(name)) for name in ("arxiv_id", *texts)})
+
+    def text(*keys: str) -> Column:
+        return F.coalesce(first_present(record, *keys), F.lit(""))
+
+    # Records are filtered by these two; the other fields stay plain columns, which Spark drops if unused.
+    deciding = {"arxiv_id": first_present(record, "arxiv_id", "id", "paper_id"), "published": text("published")}
+    others = {"title": text("title"), "abstract": text("abstract", "summary")}
+    unstripped = evaluate_once(records, **deciding).withColumns(others)
+    return unstripped.withColumns({name: strip(F.col(name)) for name in (*deciding, *others)})
 
 
 def with_paper_lists(records: DataFrame) -> DataFrame:

@@ -35,45 +35,54 @@ def related_papers(papers: DataFrame, min_shared: int = 4, limit: int = 5) -> Da
     """For each paper, the ``limit`` others that share the most keywords with it, at least ``min_shared``.
 
     The result is exact up to the choice among ties, although no paper is compared with all that share a keyword.
+    Papers with equal keywords are searched for once, as one *set*, for which ``limit + 1`` of them stand.
     """
-    eligible = papers.select("arxiv_id", F.sort_array("keywords").alias("keywords"))
-    eligible = materialize(eligible, "keywords").where(F.size("keywords") >= min_shared)
-    candidates = reduce(DataFrame.union, _candidates(eligible, min_shared, limit)).distinct()
-    compared = join_lookup(candidates, eligible, ["arxiv_id"])
-    compared = join_lookup(compared, eligible.toDF("related_id", "related_keywords"), ["related_id"]).select(
-        "arxiv_id", "related_id", F.size(F.array_intersect("keywords", "related_keywords")).alias("shared_keywords")
+    keyed = materialize(papers.select("arxiv_id", F.sort_array("keywords").alias("keywords")), "keywords")
+    keyed = keyed.where(F.size("keywords") >= min_shared)
+    sets = _first_few(keyed, "keywords", "arxiv_id", limit + 1).select(F.array_min("few"), "keywords", "few")
+    sets = materialize(sets.toDF("set_id", "keywords", "ids"), "keyword-sets")
+
+    pairs = reduce(DataFrame.union, _candidate_sets(sets, min_shared, limit), sets.select("set_id", "set_id"))
+    compared = join_lookup(pairs.toDF("set_id", "other_id").distinct(), sets.drop("ids"), ["set_id"])
+    compared = join_lookup(compared, sets.toDF("other_id", "other_keywords", "ids"), ["other_id"])
+    offers = (
+        compared.withColumn("shared_keywords", F.size(F.array_intersect("keywords", "other_keywords")))
+        .where(F.col("shared_keywords") >= min_shared)
+        .select("keywords", F.explode("ids").alias("related_id"), "shared_keywords")
     )
-    related = compared.where(F.col("shared_keywords") >= min_shared)
-    return top_per_key(related, ["arxiv_id"], [F.desc("shared_keywords"), "related_id"], limit, "rank").drop("rank")
+    # A set keeps one offer to spare, because a paper may be offered to itself.
+    best_first = [F.desc("shared_keywords"), "related_id"]
+    offered = join_lookup(keyed, top_per_key(offers, ["keywords"], best_first, limit + 1, "rank"), ["keywords"])
+    chosen = top_per_key(offered.where("arxiv_id != related_id"), ["arxiv_id"], ["rank"], limit, "place")
+    return chosen.select("arxiv_id", "related_id", "shared_keywords")
 
 
-def _candidates(papers: DataFrame, min_shared: int, limit: int) -> Iterator[DataFrame]:
-    """Group papers by one common keyword, then by two and so on, and pair each with a few members of its groups.
+def _candidate_sets(sets: DataFrame, min_shared: int, limit: int) -> Iterator[DataFrame]:
+    """Group sets by one common keyword, then by two and so on, and pair each with a few members of its groups.
 
-    A group of up to ``limit + 1`` papers is settled by pairing its members. A larger one is split by each
-    further keyword, and once it has ``min_shared`` in common, ``limit + 1`` of its members stand in for all.
-    So two papers that share some keywords either meet, or each gets enough partners that share as many.
+    A group of up to ``limit + 1`` sets is settled by pairing its members. A larger one is split by each further
+    keyword, and once it has ``min_shared`` in common, its first few members stand in for all. So two sets that
+    share some keywords either meet, or each gets enough partners that share as many.
     """
-    members = papers.select("arxiv_id", F.lit("").alias("common"), F.col("keywords").alias("rest"))
+    members = sets.select("set_id", F.lit("").alias("common"), F.col("keywords").alias("rest"))
     for depth in count(1):
         grown = members.select("*", F.posexplode("rest").alias("place", "keyword")).select(
-            "arxiv_id",
+            "set_id",
             F.concat_ws(" ", "common", "keyword").alias("common"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         )
         grown = grown.where(F.size("rest") >= min_shared - depth)
-        few = top_per_key(grown.drop("rest"), ["common"], ["arxiv_id"], limit + 2, "rank")
-        groups = (
-            few.groupBy("common")
-            .agg(
-                F.collect_list(F.when(F.col("rank") <= limit + 1, F.col("arxiv_id"))).alias("partners"),
-                (F.count("*") > limit + 1).alias("is_large"),
-            )
-            .where(F.size("partners") > 1)
-        )
+        groups = _first_few(grown, "common", "set_id", limit + 2).where(F.size("few") > 1)
         grouped = materialize(join_lookup(grown, groups, ["common"]), "keyword-groups")
-        paired = grouped if depth >= min_shared else grouped.where("NOT is_large")
-        yield paired.select("arxiv_id", F.explode("partners").alias("related_id")).where("arxiv_id != related_id")
-        members = grouped.where("is_large AND size(rest) > 0").select(*members.columns)
+        is_large = F.size("few") > limit + 1
+        paired = grouped if depth >= min_shared else grouped.where(~is_large)
+        yield paired.select("set_id", F.explode("few").alias("other_id"))
+        members = grouped.where(is_large & (F.size("rest") > 0)).select(*members.columns)
         if members.isEmpty():
             return
+
+
+def _first_few(rows: DataFrame, key: str, value: str, n: int) -> DataFrame:
+    """Each key with its ``n`` smallest values, as the list ``few``."""
+    firsts = top_per_key(rows.select(key, value), [key], [value], n, "rank")
+    return firsts.groupBy(key).agg(F.collect_list(value).alias("few"))
