@@ -17,6 +17,10 @@ def spark() -> SparkSession:
     """A session in a time zone whose clocks change within the sample feed's month."""
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny tasks, for which quick compilation and small buffers pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -121,6 +121,20 @@ def test_predictions_are_finite_on_awkward_input(spark, awkward, job, hold_out_f
     assert job is models.arrival_delay_forecast or min(predictions) >= 0
 
 
+@pytest.mark.parametrize("job", FORECASTS)
+def test_a_single_punctual_and_empty_trip_is_enough_to_learn_from(spark, tmp_path, job):
+    days = {"early": "2025-03-03", "later": "2025-03-25"}
+    times = [(trip, f"{day} 08:0{minute}") for trip, day in days.items() for minute in range(6)]
+    data_dir = write_folder(
+        tmp_path,
+        raw_lines=[("L", "bus")],
+        raw_stops=[("A", "0", "0")],
+        raw_trips=[(trip, "L", day, None) for trip, day in days.items()],
+        raw_stop_events=[(trip, "A", time, time, "0", "0") for trip, time in times],
+    )
+    assert [row[-1] for row in rows(job(spark, data_dir))] == [0]
+
+
 @pytest.mark.parametrize(
     "job",
     [*FORECASTS, models.stop_usage_clusters]

@@ -7,6 +7,7 @@ import io
 import json
 from datetime import datetime
 from pathlib import Path
+from random import Random
 from urllib.parse import urlparse
 
 import pytest
@@ -14,14 +15,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, read_json_lines, records, rows
+from tramfolio.operators.running import HOT_KEY_ROWS_SETTING
 from tramfolio.plans.papers.indexing import json_records_scan
-from tramfolio.sources.csv_files import csv_records, read_csv_table, refused_csv_files
+from tramfolio.sources.csv_files import csv_records, refused_csv_files
+from tramfolio.sources.csv_tables import MAX_RECORD_LINES, read_csv_table
 from tramfolio.sources.exports import export_rows, exported_lines, read_export
 from tramfolio.sources.inputs import read_files
 from tramfolio.sources.json_files import describe_records, json_records, unreadable_files
 from tramfolio.sources.scratch import materialize, scratch_folder, scratch_scope
 from tramfolio.sources.tables import Table
 
+LINE_ENDS = ["\n", "\r\n", "\n\n"]
+
 
 def files_of(spark, *contents):
     numbered = [(number, f"file-{number}", content) for number, content in enumerate(contents, start=1)]
@@ -34,9 +39,22 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
     assert_same_rows(rows(table), [(1, ' "Ä", 1', "new"), (2, "back\\slash", None)])
 
 
-def test_csv_fields_may_span_lines(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('a,b\n"one\ntwo",1\nthree,2\n')
-    assert_same_rows(rows(read_csv_table(spark, str(tmp_path / "t.csv"), ["a"])), [(1, "one\ntwo"), (2, "three")])
+def test_csv_fields_may_span_lines_and_splits(spark, tmp_path):
+    session, random = spark.newSession(), Random(6)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "10")
+    fields = ["plain", " ", '5" nail', '"a,b"', '"one\ntwo"', '"gap\r\n\r\n""x"",\n"', '"\n"', '"""\n,""y"']
+    text = "\na,b\r\n" + "".join(",".join(random.choices(fields, k=2)) + random.choice(LINE_ENDS) for _ in range(400))
+    (tmp_path / "t.csv").write_bytes(text.encode())
+    _, *expected = filter(None, csv.reader(io.StringIO(text, newline="")))
+    found = rows(read_csv_table(session, str(tmp_path / "t.csv"), ["a", "b"]))
+    assert_same_rows(found, [(number, *record) for number, record in enumerate(expected, start=1)])
+
+
+def test_a_quote_that_never_closes_is_an_error(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('a\n"open\n' + "more\n" * MAX_RECORD_LINES)
+    with pytest.raises(ValueError, match="unclosed quote"):
+        read_csv_table(spark, str(tmp_path / "t.csv"), ["a"])
 
 
 def test_csv_rows_are_numbered_across_splits_and_parts(spark, tmp_path):
@@ -139,6 +157,14 @@ def test_a_table_reads_as_its_last_replacement_and_what_was_added(spark, tmp_pat
     assert table.superseded_folders() == [f"{tmp_path}/commit=0"]
 
 
+def test_a_replaced_table_cannot_be_followed(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for _ in range(2):
+        table.replace(spark.range(1))
+    with pytest.raises(ValueError, match="replaced"):
+        table.follow("id bigint")
+
+
 def test_a_failed_commit_leaves_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     with pytest.raises(KeyboardInterrupt), table.commit() as commit:

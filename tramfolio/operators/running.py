@@ -61,26 +61,23 @@ def running(
     Each step maps new column names to measures and may use the columns of the steps before it. The input is
     read once more to find hot keys, so pass stored or materialised rows.
     """
-
-    def scan(part: DataFrame, chunked: bool) -> DataFrame:
-        for measures in steps:
-            part = part.withColumns({name: measure.value for name, measure in measures.items()})
-            part = (_scan_chunks if chunked else _scan_keys)(part, keys, order, measures, descending)
-        return part
-
     hot_keys = _hot_keys(rows, keys)
+    is_hot = _key(keys) == F.col("_key")
+    ordinary = rows if hot_keys is None else rows.join(hot_keys, is_hot, "left_anti")
+    for measures in steps:
+        ordinary = _scan_keys(_with_values(ordinary, measures), keys, order, measures, descending)
     if hot_keys is None:
-        return scan(rows, chunked=False)
+        return ordinary
 
-    is_hot = _key(keys) == F.col("_key")
     chunks = (
         rows.join(hot_keys, is_hot, "left_semi")
         .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *_sorted(order, descending))
         .withColumn("_chunk", F.spark_partition_id())
     )
-    # Chunk bounds come from a sample, so they are fixed by writing the rows before anything reads them twice.
-    hot = scan(materialize(chunks, "hot-keys"), chunked=True).drop("_chunk")
-    return scan(rows.join(hot_keys, is_hot, "left_anti"), chunked=False).unionByName(hot)
+    for measures in steps:
+        # A step reads the chunks twice. Writing them first also fixes their bounds, which come from a sample.
+        chunks = _scan_chunks(_with_values(materialize(chunks, "chunks"), measures), keys, order, measures, descending)
+    return ordinary.unionByName(chunks.drop("_chunk"))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -97,6 +94,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(materialize(hot.select(_key(keys).alias("_key")), "hot-key-list"))
 
 
+def _with_values(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    return rows.withColumns({name: measure.value for name, measure in measures.items()})
+
+
 def _scan_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure], descending: bool
 ) -> DataFrame:

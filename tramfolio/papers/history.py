@@ -16,7 +16,8 @@ def paper_revisions(versions: DataFrame) -> DataFrame:
     Fields are compared by their SHA-256, so that abstracts are not shuffled.
     """
     digests = F.array(*[F.unhex(F.sha2(F.to_json(F.struct(field)), 256)) for field in CONTENT_FIELDS])
-    digested = versions.select("arxiv_id", *ORIGIN, F.col("delivered_at").alias("valid_from"), digests.alias("digests"))
+    valid_from = F.col("delivered_at").cast("timestamp_ntz").alias("valid_from")
+    digested = versions.select("arxiv_id", *ORIGIN, valid_from, digests.alias("digests"))
     changed = F.filter(F.lit(list(CONTENT_FIELDS)), lambda _, field: F.col("digests")[field] != F.col("before")[field])
     is_revision = ~F.col("digests").eqNullSafe(F.col("before"))
     numbered = running(

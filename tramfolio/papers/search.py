@@ -28,6 +28,7 @@ def multi_keyword_search(
         .orderBy(best_first)
         .limit(limit)
     )
+    # The window has no partitions, but only the few rows within the limit.
     return hits.select(F.row_number().over(Window.orderBy(best_first)).alias("result_no"), "*")
 
 

@@ -12,6 +12,8 @@ from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.ranking import top_per_key
 from tramfolio.sources.scratch import materialize
 
+_MERGE_SHARDS = 256
+
 
 def category_monthly_growth(papers: DataFrame) -> DataFrame:
     """Papers per category and month, with the running total and the change on the same month a year before."""
@@ -103,11 +105,15 @@ def approx_frequent_tokens(papers: DataFrame, min_share: float = 0.002) -> DataF
     # A sketch of n items errs by at most 3.5 / n of all tokens, here by less than a quarter of the share.
     tracked, most = round(16 / min_share), round(2 / min_share)
     tokens = papers.select(F.explode(content_tokens(F.col("abstract"))).alias("token"))
-    sketch = tokens.agg(
-        F.call_function("approx_top_k", F.col("token"), F.lit(most), F.lit(tracked)).alias("frequent"),
-        F.count("*").alias("total_tokens"),
+    # Merging in two stages keeps the sketches of very many tasks from meeting in one.
+    partial = tokens.withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS).groupBy("shard").agg(
+        F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"), F.count("*").alias("tokens")
+    )
+    merged = partial.groupBy(F.lit("corpus")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("frequent"),
+        F.sum("tokens").alias("total_tokens"),
     )
-    frequent = sketch.select(F.inline("frequent").alias("token", "approx_count"), "total_tokens")
+    frequent = merged.select(F.inline("frequent").alias("token", "approx_count"), "total_tokens")
     return frequent.where(F.col("approx_count") >= F.col("total_tokens") * (0.75 * min_share))
 
 

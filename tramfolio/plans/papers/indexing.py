@@ -66,9 +66,9 @@ def paper_index_upsert(
     return index.with_papers(index.entries_with_outcome(load_no)).select(*ENTRY_COLUMNS, "title", "outcome")
 
 
-def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the index without the entries that still lead to outdated versions, and return those entries."""
-    index = open_index(spark, data_dir)
+    index = open_index(spark, data_dir, out_dir)
     stale = index.stale_entries()
     index.consolidate(drop_stale=True)
     return stale

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tramfolio.papers.entries import ID
 from tramfolio.papers.index import PaperIndex
 from tramfolio.papers.records import SHOWN_FIELDS, current_papers, paper_versions
+from tramfolio.plans.outputs import output_folder
 from tramfolio.sources.inputs import whole_files
-from tramfolio.sources.scratch import scratch_folder
 
 
 def read_paper_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +26,11 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/paper_requests.parquet")
 
 
-def open_index(spark: SparkSession, folder: str) -> PaperIndex:
-    """The index stored in the folder, or else one that is built from the folder's files for this job."""
+def open_index(spark: SparkSession, folder: str, out_dir: str | None = None) -> PaperIndex:
+    """The index stored in the folder, or else one that is built from the folder's files in the output folder."""
     index = PaperIndex(spark, folder)
     if not index.table.exists():
-        index = PaperIndex(spark, scratch_folder(spark, "index"))
+        index = PaperIndex(spark, output_folder(spark, out_dir))
         index.load(read_paper_files(spark, folder))
     return index
 

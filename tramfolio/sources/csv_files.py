@@ -1,63 +1,14 @@
-"""CSV input with columns bound by header name: large exports of one table, and small uploads that all differ."""
+"""Many small CSV files, each a row of its own and each with its own order of columns, quoting and line ends."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramfolio.functions.csv_text import first_record, split_fields, split_records, unquote
 from tramfolio.operators.projection import evaluate_once
-from tramfolio.operators.running import running, total
-from tramfolio.sources.filesystem import FileSystem
-from tramfolio.sources.scratch import materialize
-
-# Possessive quantifiers keep matching linear and free of recursion, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-
-
-def read_csv_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a UTF-8 CSV file, or a folder of parts with equal headers, as ``row_no`` and ``columns`` of raw text.
-
-    ``row_no`` numbers the data records from 1 in file order. Other columns are ignored; a missing file or
-    column is an error. Files are split between tasks unless a quoted field spans lines, in which case only
-    whole files can be read in parallel.
-    """
-    if not FileSystem(spark, path).exists(path):
-        raise FileNotFoundError(path)
-    options = {"escape": '"', "multiLine": _has_open_quotes(spark, path)}
-    names = _header(spark, path, options)
-    if missing := [column for column in columns if column not in names]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-
-    slots = [f"field_{place}" for place in range(len(names))]
-    records = spark.read.csv(path, ", ".join(f"{slot} string" for slot in slots), **options).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        *slots,
-    )
-    records = materialize(records, "csv-records")
-    splits = materialize(
-        records.groupBy("file", "split").agg(F.min("serial").alias("first_serial"), F.count("*").alias("records")),
-        "csv-splits",
-    )
-    data_records = F.col("records") - (F.col("split") == 0).cast("int")
-    splits = running(splits, [], ["file", "split"], {"last_row_no": total(data_records)})
-    placed = records.join(splits, ["file", "split"])
-
-    is_header = (F.col("split") == 0) & (F.col("serial") == F.col("first_serial"))
-    differs = ~F.array(*slots).eqNullSafe(F.lit(names))
-    if other := placed.where(is_header & differs).select("file").first():
-        raise ValueError(f"the header of {other.file} differs from that of the other parts")
-
-    slot_of = dict(zip(names, slots))
-    records_after = F.col("first_serial") + F.col("records") - 1 - F.col("serial")
-    return placed.where(~is_header).select(
-        (F.col("last_row_no") - records_after).alias("row_no"),
-        *[F.col(slot_of[column]).alias(column) for column in columns],
-    )
 
 
 def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,11 +20,11 @@ def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     records = _with_places(files, columns).where(F.array_min("places") > 0).select(
         "file_no",
         "places",
-        F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD))).alias("record_no", "record"),
+        F.posexplode(split_records(F.col("content"))).alias("record_no", "record"),
     )
-    split = evaluate_once(records.where("record_no > 0"), fields=_fields(F.col("record")))
+    split = evaluate_once(records.where("record_no > 0"), fields=split_fields(F.col("record")))
     values = {
-        column: F.nullif(_unquote(F.try_element_at("fields", F.col("places")[index])), F.lit(""))
+        column: F.nullif(unquote(F.try_element_at("fields", F.col("places")[index])), F.lit(""))
         for index, column in enumerate(columns)
     }
     return split.withColumns(values).select("file_no", "record_no", *columns)
@@ -88,29 +39,11 @@ def refused_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _with_places(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``places``: where each column stands in the file's header, from 1, or 0 if it is missing."""
-    header = F.regexp_extract(F.coalesce("content", F.lit("")), _RECORD, 1)
-    named = evaluate_once(files, last_first=F.reverse(F.transform(_fields(header), _unquote)))
+    header = first_record(F.coalesce("content", F.lit("")))
+    named = evaluate_once(files, last_first=F.reverse(F.transform(split_fields(header), unquote)))
 
     def place(column: Column) -> Column:
         from_end = F.array_position("last_first", column).cast("int")
         return F.when(from_end > 0, F.size("last_first") + 1 - from_end).otherwise(0)
 
     return named.withColumn("places", F.transform(F.lit(list(columns)), place))
-
-
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
-def _header(spark: SparkSession, path: str, options: dict) -> list[str | None]:
-    return list(spark.read.csv(path, **options).first() or [])

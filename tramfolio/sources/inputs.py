@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramfolio.sources.csv_files import read_csv_table
+from tramfolio.sources.csv_tables import read_csv_table
 from tramfolio.sources.filesystem import FileSystem
 from tramfolio.sources.scratch import materialize
 

@@ -85,6 +85,8 @@ class Table:
 
     def follow(self, schema: StructType | str, part: str = ROWS) -> DataFrame:
         """Read a table that is only ever added to as a stream of whole commits, in order."""
+        if self.superseded_folders():
+            raise ValueError(f"{self.path} has been replaced, so a stream of its commits would repeat rows")
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{self.path}/commit=*/part={part}")
 

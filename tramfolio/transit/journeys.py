@@ -71,7 +71,8 @@ def earliest_arrivals(stops: DataFrame, stop_events: DataFrame, origin: str, sta
             .groupBy("trip_id")
             .agg(F.min(call).alias("boarded_at"))
         )
-        later = join_lookup(timetable, boarded, ["trip_id"]).where(call > F.col("boarded_at"))
+        # Knowing the real size of the boarded trips, Spark can often spare the timetable a shuffle.
+        later = join_lookup(timetable, materialize(boarded, "boarded"), ["trip_id"]).where(call > F.col("boarded_at"))
         return later.select("stop_name", F.col("scheduled").alias("earliest_arrival"))
 
     return lowest_costs(_start(stops, origin, wall_clock(start).alias("earliest_arrival")), ride)

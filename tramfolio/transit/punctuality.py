@@ -156,7 +156,7 @@ def headway_bunching(trips: DataFrame, stop_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_delay_percentiles(trips: DataFrame, stop_events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_delay_percentiles(trips: DataFrame, stop_events: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Each line's median, 90th and 99th percentile of delay, from a sketch that is off by ``1 / accuracy`` in rank."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx(delay(), [percent / 100 for percent in percents], accuracy)
