@@ -23,11 +23,13 @@ _STOPS += [f"Stop {number}" for number in range(12)]
 _TRIPS = [f"T{number:04}" for number in range(1, 41)]
 _VEHICLES = ["V1", "V2", "V3", "v1"]
 _PLACES = [(10, 20), (10.001, 20.001), (10.003, 20), (0, 179.9995), (0, -179.9995), (89.999, 0), (89.999, 170), (91, 0)]
-_STARTS = [datetime(2025, 3, 9, 1, 50), datetime(2025, 3, 9, 7), datetime(2025, 3, 15, 23, 50), datetime(2025, 3, 25, 9)]
-_BAD_VALUES = [None, "", "  ", "n/a", "3.0", "4294967295", "2025-02-30 10:00:00", "x" * 120]
+_STARTS = [datetime(2025, 3, 9, 1, 50), datetime(2025, 3, 9, 7)]
+_STARTS += [datetime(2025, 3, 15, 23, 50), datetime(2025, 3, 25, 9)]
+_BAD_VALUES = [None, "", " \u2003", "n/a", "3.0", "4294967295", "2025-02-30 10:00:00", "x" * 120]
 
 _WORDS = "lattice signal gradient kernel orbit phase tensor noise prior sparse matrix bound the résumés ZQX4".split()
-_AUTHORS = ["Ilvane Korruvex", " Ilvane Korruvex", "", "I. Korruvex", *(f"Author {letter}ov" for letter in "ABCDEFGHIJKL")]
+_AUTHORS = ["Ilvane Korruvex", " Ilvane Korruvex", "", "I. Korruvex"]
+_AUTHORS += [f"Author {letter}ov" for letter in "ABCDEFGHIJKL"]
 _CATEGORIES = ["comp.LN", "comp.ln", " comp.LN", "", "sky.VX", "007", "7"]
 _DATES = ["2024-01-15", "2024-01-15T00:00:00Z", "2024-02-15", "2024-02-15T23:59:59Z", "2023-02-01T10:00:00+02:00"]
 _DATES += ["2023-12-31T23:00:00Z", "2024-13-01", "02/03/2024", "2024-08-01T00:00:00Z", " ", None, 2024]
@@ -76,7 +78,7 @@ def _dirty(random: Random, value: object) -> str | None:
     luck = random.random()
     if luck < 0.025:
         return random.choice(_BAD_VALUES)
-    return f"\t{value} \x1f" if luck < 0.1 else str(value)
+    return f"\t{value}\u00a0\x1f" if luck < 0.1 else str(value)
 
 
 def _spelled(random: Random, moment: datetime) -> str:
@@ -104,7 +106,7 @@ def _paper_file(random: Random, number: int) -> tuple:
             "title": random.choice(["One", " One ", "Two", 1729, None]),
             random.choice(["abstract", "summary"]): " ".join(random.choices(_WORDS, k=random.choice([0, 5, 8, 30]))),
             "authors": listed(_AUTHORS, " , "),
-            "categories": listed(_CATEGORIES, "  "),
+            "categories": listed(_CATEGORIES, "\u2003 "),
             "published": random.choice(_DATES),
         }
         return fields if random.random() < 0.95 else random.choice([None, "rate limit reached", [], 0])

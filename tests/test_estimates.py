@@ -60,7 +60,8 @@ def test_stop_service(spark, data_dir, events):
     found = operations.approx_stop_service(spark, data_dir).collect()
     assert {row.stop_name: row.event_count for row in found} == {stop: len(calls) for stop, calls in at_stop.items()}
     for estimate, column in (("approx_trips", "trip_id"), ("approx_vehicles", "vehicle_id")):
-        assert_close_counts([(row[estimate], len({e[column] for e in at_stop[row.stop_name]} - {None})) for row in found])
+        exact = {stop: len({call[column] for call in calls} - {None}) for stop, calls in at_stop.items()}
+        assert_close_counts([(row[estimate], exact[row.stop_name]) for row in found])
 
 
 def test_authors_per_category(spark, data_dir, papers):
@@ -77,7 +78,8 @@ def test_authors_per_category(spark, data_dir, papers):
 
 def test_frequent_tokens(spark, data_dir):
     versions = records(data_dir, f"{paper_sql('content_tokens')} ORDER BY file_no, position")
-    counts = Counter(token for tokens in {row["arxiv_id"]: row["tokens"] for row in versions}.values() for token in tokens)
+    current = {row["arxiv_id"]: row["tokens"] for row in versions}
+    counts = Counter(token for tokens in current.values() for token in tokens)
     found = rows(corpus.approx_frequent_tokens(spark, data_dir))
     assert {token for token, *_ in found} >= {token for token, n in counts.items() if n >= 0.002 * counts.total()}
     for token, estimate, total in found:

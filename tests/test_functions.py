@@ -39,7 +39,7 @@ def test_white_space_is_what_python_strips():
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.text(WHITE_SPACE + "a!~\x00\x7f​éà\U0001f68f", max_size=5), min_size=30, max_size=60))
+@given(st.lists(st.text(WHITE_SPACE + "a!~\x00\x7f\u200béà\U0001f68f", max_size=5), min_size=30, max_size=60))
 def test_cleaning_agrees_with_python(spark, texts):
     assert evaluate(spark, blank_to_null, texts) == [text.strip() or None for text in texts]
 
@@ -113,7 +113,7 @@ def test_keywords_go_by_count_and_then_by_first_occurrence(spark):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.text("abAB Kİé-", max_size=200), min_size=10, max_size=20))
+@given(st.lists(st.text("abAB \u212aİé-", max_size=200), min_size=10, max_size=20))
 def test_keywords_agree_with_counting_in_python(spark, texts):
     counts = [Counter(w for w in re.findall("[a-z]{3,}", text.lower()) if w not in STOPWORDS) for text in texts]
     assert evaluate(spark, keywords, texts) == [sorted(c, key=c.get, reverse=True)[:10] for c in counts]
@@ -126,7 +126,7 @@ def test_the_end_of_a_very_long_text_counts(spark):
 
 
 def test_spellings_of_a_name_become_comparable(spark):
-    full = dict.fromkeys(["Åsa Lärkø", " ÅSA  LÄRKØ", "Lärkø, Åsa", "Asa Lärko"], "asa larko")
+    full = dict.fromkeys(["Åsa Lärkø", " ÅSA  LÄRKØ", "Lärkø, Åsa", "Asa La\u0308rko"], "asa larko")
     assert_maps(spark, canonical_name, full | {"Lärkø, Å.": "a larko", "A. Larko": "a larko"})
     assert_maps(spark, short_name, {"asa b larko": "a larko"})
     assert_maps(spark, is_only_initials, {"Å.": True, "A.-B.": True, "A. Larko": False, "": False})

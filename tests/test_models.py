@@ -32,7 +32,8 @@ def paper_folder(folder, made_up_papers):
 
 def test_the_delay_forecast_beats_carrying_the_delay_forward(spark, sample, sample_warehouse, tmp_path):
     calls = defaultdict(list)
-    for event in records(sample, f"{transit_sql('load_stop_events')} WHERE actual NOTNULL ORDER BY scheduled, stop_name"):
+    measured = f"{transit_sql('load_stop_events')} WHERE actual IS NOT NULL ORDER BY scheduled, stop_name"
+    for event in records(sample, measured):
         calls[event["trip_id"]].append((event["scheduled"], (event["actual"] - event["scheduled"]).total_seconds()))
     held_out = {t: (c[2][1], c[-1][1]) for t, c in calls.items() if len(c) >= 6 and c[0][0] >= datetime(2025, 3, 24)}
 
@@ -92,11 +93,13 @@ def altered_future(tmp_path_factory):
         for name in SCHEMAS:
             connection.table(name).write_parquet(str(folder / f"{name}.parquet"))
         connection.sql(f"""
-            SELECT row_no, trip_id, stop_name, scheduled::TEXT AS scheduled, (actual + to_minutes(shift))::TEXT AS actual,
+            SELECT row_no, trip_id, stop_name, scheduled::TEXT AS scheduled,
+                   (actual + to_minutes(shift))::TEXT AS actual,
                    (passengers_on + shift)::TEXT AS passengers_on, passengers_off::TEXT AS passengers_off
             FROM (
                 SELECT *, if(
-                    least(scheduled_departure, min(scheduled) OVER trip) >= '2025-03-24' AND count(actual) OVER trip > 3,
+                    least(scheduled_departure, min(scheduled) OVER trip) >= '2025-03-24'
+                    AND count(actual) OVER trip > 3,
                     {9 * change}, 0
                 ) AS shift
                 FROM loaded_events JOIN loaded_trips USING (trip_id)

@@ -82,8 +82,8 @@ def test_a_lookup_join_between_aggregations_spreads_a_hot_key(one_third_hot):
 def test_a_tiled_join_equals_a_plain_one(strained):
     random = Random(5)
     left, right = (
-        strained.createDataFrame([(random.choice([None, 1, 1, 1, 2, n]), n % 7) for n in range(size)], f"k int, {v} int")
-        for size, v in ((40, "a"), (25, "b"))
+        strained.createDataFrame([(random.choice([None, 1, 1, 1, 2, n]), n % 7) for n in range(size)], schema)
+        for size, schema in ((40, "k int, a int"), (25, "k int, b int"))
     )
     assert_same_rows(join_tiled(left, right, ["k"]).collect(), left.join(right, "k").collect())
 

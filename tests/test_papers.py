@@ -51,7 +51,7 @@ def test_the_id_is_the_first_present_value(spark):
         ({"paper_id": [1, "a"]}, '[1,"a"]'),
         ({"paper_id": True}, "true"),
         ({"source": {"id": "nested"}}, None),
-        ({"id": "x", "published": " "}, None),
+        ({"id": "x", "published": "\u2003"}, None),
     ]
     found = field_of(spark, "arxiv_id", [{"published": "2024", **record} for record, _ in cases])
     assert found == [expected for _, expected in cases]
@@ -66,7 +66,7 @@ def test_only_the_string_form_of_a_list_is_cleaned(spark):
     given = ["A, ,B ", "Doe, J.", [" A ", "", " A ", 3, None, {"n": 1}], '["A"]', None, 7, {"name": "A"}]
     expected = [["A", "B"], ["Doe", "J."], [" A ", "", " A ", "3", "null", '{"n":1}'], ['["A"]'], [], [], []]
     assert field_of(spark, "authors", [paper("p", authors=value) for value in given]) == expected
-    assert field_of(spark, "categories", [paper("p", categories=" a b,c\x1f a")]) == [["a", "b,c", "a"]]
+    assert field_of(spark, "categories", [paper("p", categories=" a\u2003b,c\x1f a")]) == [["a", "b,c", "a"]]
 
 
 def test_a_reload_replaces_entries_and_deletes_none(spark, tmp_path):

@@ -110,7 +110,8 @@ def test_the_wrapper_key_is_chosen_by_presence(spark):
         '{"papers": "[1]", "results": [1]}': [],
         '{"Papers": [1]}': [],
     }
-    found = rows(describe_records(json_records(files_of(spark, *expected))).dropna(subset="position"), "file_no", "record")
+    described = describe_records(json_records(files_of(spark, *expected)))
+    found = rows(described.dropna(subset="position"), "file_no", "record")
     assert_same_rows(found, [(n, text) for n, texts in enumerate(expected.values(), start=1) for text in texts])
 
 

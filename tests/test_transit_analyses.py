@@ -143,7 +143,8 @@ def test_line_overlap_counts_hubs_too(spark, min_shared):
 
 def test_walks_cross_longitude_180_and_the_pole(spark):
     places = [("A", 0.0, 179.999), ("B", 0.0, -179.999), ("C", 0.0, -179.999), ("D", 89.999, 0.0), ("E", 89.999, 180.0)]
-    located = spark.createDataFrame([*places, ("F", 90.001, 0.0)], "stop_name string, latitude double, longitude double")
+    places.append(("F", 90.001, 0.0))
+    located = spark.createDataFrame(places, "stop_name string, latitude double, longitude double")
     found = rows(network.walking_transfers(located, routes(spark, L="ACD", M="BE", N="F")))
     assert sorted((a, b, round(metres)) for a, b, metres in found) == [("A", "B", 222), ("B", "C", 0), ("D", "E", 222)]
 

@@ -18,7 +18,7 @@ from tramfolio.transit.schema import LINES, STOP_EVENTS, STOPS, TABLES, TRIPS
 
 EVENT_HEADER = "trip_id,stop_name,scheduled,actual,passengers_on,passengers_off"
 FEED = {
-    "lines": ["vehicle_type,line_name", "bus,Route 20", "tram,\tRoute 21 "],
+    "lines": ["vehicle_type,line_name", "bus,Route 20", "tram,\tRoute 21\u00a0"],
     "stops": ["stop_name,latitude,longitude", "A,abc,0", "A, 1.0000005,2", "A,3,4", "B,,0", "C,95,0"],
     "line_stops": [
         "line_name,stop_name,sequence,time_offset",
@@ -147,4 +147,5 @@ def test_a_merge_inserts_once_even_if_stopped_or_repeated(spark, tmp_path, monke
     assert rows(stored_table(spark, warehouse, STOP_EVENTS).read(part=increments.REFUSED_FILES), "file_no") == [(3,)]
 
     assert event_files_merge(spark, data_dir, warehouse).isEmpty()
-    assert sorted(rows(Feed.stored(spark, warehouse).stop_events, "trip_id", "passengers_on")) == [("T1", -5), ("T2", 1)]
+    stored = Feed.stored(spark, warehouse).stop_events
+    assert sorted(rows(stored, "trip_id", "passengers_on")) == [("T1", -5), ("T2", 1)]

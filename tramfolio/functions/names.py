@@ -21,7 +21,7 @@ def canonical_name(name: Column) -> Column:
     """Lower-case words without accents or full stops, given names first: 'Lärke, A.' gives 'a larke'."""
     given_first = F.regexp_replace(F.lower(name), r"^([^,]*+),([^,]*+)\z", "$2 $1")
     plain = F.translate(given_first, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"[̀-ͯ]", ""), f"[.,{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"[\u0300-\u036f]", ""), f"[.,{WHITE_SPACE}]+", " "))
 
 
 def short_name(canonical: Column) -> Column:

@@ -189,7 +189,8 @@ def _faults(spec: TableSpec) -> Column:
     faults = []
     for field in spec.fields:
         unreadable = F.col(field.name).isNotNull() & F.col(f"_{field.name}").isNull()
-        faults.append(F.concat(F.lit(f"{field.name}: "), F.when(unreadable, "bad_value").otherwise(_column_fault(field))))
+        fault = F.when(unreadable, "bad_value").otherwise(_column_fault(field))
+        faults.append(F.concat(F.lit(f"{field.name}: "), fault))
     return F.nullif(F.concat_ws(", ", *faults), F.lit(""))
 
 

@@ -26,9 +26,9 @@ class GroupRate:
 
     def fit(self, examples: DataFrame) -> DataFrame:
         """The table that ``apply`` needs."""
-        overall = examples.agg(F.try_divide(F.sum(self.value), F.sum(self.exposure))).scalar()
-        sums = examples.groupBy(self.group).agg(F.sum(self.value).alias("_value"), F.sum(self.exposure).alias("_exposure"))
-        return sums.withColumn("_overall", overall)
+        value, exposure = F.sum(self.value), F.sum(self.exposure)
+        sums = examples.groupBy(self.group).agg(value.alias("_value"), exposure.alias("_exposure"))
+        return sums.withColumn("_overall", examples.agg(F.try_divide(value, exposure)).scalar())
 
     def apply(self, rows: DataFrame, fitted: DataFrame, are_examples: bool = False) -> DataFrame:
         """Add the rate. Rows that it was fitted on are each left out of their own, lest it give their value away."""

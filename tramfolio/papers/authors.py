@@ -114,8 +114,7 @@ def _spread_scores(members: DataFrame, scores: DataFrame, damping: float) -> Dat
     gifts = join_lookup(members, scores.select(carried), ["author"])
     pools = gifts.groupBy("team").agg(F.sum(given).alias("pooled"))
     spread = (1 - damping + damping * F.sum(F.col("pooled") - given)).alias("spread")
-    stepped = join_lookup(gifts, pools, ["team"]).groupBy("author").agg(*[F.max(c).alias(c) for c in carried[1:]], spread)
-    return materialize(stepped, "scores")
+    return materialize(join_lookup(gifts, pools, ["team"]).groupBy(carried).agg(spread), "scores")
 
 
 def _coauthor_counts(members: DataFrame) -> DataFrame:

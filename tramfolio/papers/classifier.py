@@ -66,5 +66,5 @@ def classify(papers: DataFrame, model: Table) -> DataFrame:
         .agg(F.max(F.struct(score, "category"))["category"].alias("likeliest"))
     )
     commonest = categories.agg(F.max(F.struct("log_prior", "category"))["category"]).scalar()
-    predicted = papers.join(best, "arxiv_id", "left").withColumn("predicted_category", F.coalesce("likeliest", commonest))
-    return predicted.drop("likeliest")
+    predicted = F.coalesce("likeliest", commonest).alias("predicted_category")
+    return papers.join(best, "arxiv_id", "left").select(*papers.columns, predicted)

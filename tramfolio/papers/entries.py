@@ -42,7 +42,12 @@ def entry_statistics(versions: DataFrame) -> DataFrame:
 
 
 def _terms() -> dict[str, Column]:
-    return {CATEGORY: F.col("categories"), AUTHOR: F.col("authors"), KEYWORD: F.col("keywords"), ID: F.array("arxiv_id")}
+    return {
+        CATEGORY: F.col("categories"),
+        AUTHOR: F.col("authors"),
+        KEYWORD: F.col("keywords"),
+        ID: F.array("arxiv_id"),
+    }
 
 
 def _terms_by_kind(kinds: Sequence[str]) -> Column:

@@ -104,8 +104,8 @@ class PaperIndex:
     def entries_with_outcome(self, load_no: int) -> DataFrame:
         """All entries, each with the ``outcome`` that the latest load had for it: kept, inserted or replaced."""
         entries = surviving_entries(self._read("entries"), VERSION_KEY, count_as="writes")
-        outcome = F.when(F.col("load_no") != load_no, "kept").when(F.col("writes") > 1, "replaced").otherwise("inserted")
-        return entries.withColumn("outcome", outcome).drop("writes")
+        outcome = F.when(F.col("load_no") != load_no, "kept").when(F.col("writes") > 1, "replaced")
+        return entries.withColumn("outcome", outcome.otherwise("inserted")).drop("writes")
 
     def stale_entries(self) -> DataFrame:
         """The entries that point to an outdated version, with the ``current_file_no`` of their paper."""

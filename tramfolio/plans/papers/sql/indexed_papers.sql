@@ -38,7 +38,9 @@ token_counts AS (
     GROUP BY ALL
 ),
 ranked_tokens AS (
-    SELECT file_no, position, list(token ORDER BY occurrences DESC, first_place) AS ranked FROM token_counts GROUP BY ALL
+    SELECT file_no, position, list(token ORDER BY occurrences DESC, first_place) AS ranked
+    FROM token_counts
+    GROUP BY ALL
 ),
 versions AS (
     SELECT tokenised.*, coalesce(ranked[1:10], []) AS keywords, published || '#' || arxiv_id AS sort_key

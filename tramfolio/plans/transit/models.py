@@ -28,7 +28,8 @@ def arrival_delay_forecast(
     model = output_table(spark, out_dir, "arrival_delay_model")
     forecasts.train_delay_model(training, model)
 
-    scored = forecasts.predict_delays(held_out, model).select("trip_id", "known_delay", "final_delay", "predicted_delay")
+    scored = forecasts.predict_delays(held_out, model)
+    scored = scored.select("trip_id", "known_delay", "final_delay", "predicted_delay")
     errors = [F.abs(F.col(guess) - F.col("final_delay")) for guess in ("predicted_delay", "known_delay")]
     publish_summary(_evaluation(scored, "mean_absolute_error", *errors), out_dir, "arrival_delay_evaluation")
     return scored

@@ -5,8 +5,11 @@ WITH per_trip AS (
     GROUP BY ALL
 )
 SELECT line_name,
-       CASE WHEN departure_hour IS NULL THEN 'unknown' WHEN departure_hour IN (7, 8) THEN 'morning_rush' ELSE 'other' END
-           AS day_period,
+       CASE
+           WHEN departure_hour IS NULL THEN 'unknown'
+           WHEN departure_hour IN (7, 8) THEN 'morning_rush'
+           ELSE 'other'
+       END AS day_period,
        count(*) AS trips,
        sum(events)::BIGINT AS event_count,
        sum(riders) / sum(events) AS avg_passengers,

@@ -87,7 +87,9 @@ def stream_trip_progress(
     return board.result()
 
 
-def _event_ingest(spark: SparkSession, data_dir: str, out_dir: str, deliveries: int) -> tuple[Feed, Replay, TableIngest]:
+def _event_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str, deliveries: int
+) -> tuple[Feed, Replay, TableIngest]:
     raw = raw_feed(spark, data_dir)
     feed = Feed.from_raw(raw, STOPS, TRIPS)
     replay = Replay(raw(STOP_EVENTS), "row_no", f"{out_dir}/replay/{STOP_EVENTS.name}", deliveries)

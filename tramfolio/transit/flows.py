@@ -93,7 +93,7 @@ def _flows_between_blocks(ledger: DataFrame) -> DataFrame:
     The flow over a cut is the riders still aboard there from each stop of the half before it, times the share
     of them that leaves at each stop of the half after it.
     """
-    cuts = ledger.where("opens_block").select("trip_id", F.col("block").alias("cut"), "alighting.leg", "alighting.decay")
+    cuts = ledger.where("opens_block").selectExpr("trip_id", "block AS cut", "alighting.leg", "alighting.decay")
     halves = ledger.withColumn("level", F.explode(F.sequence(F.lit(0), "levels"))).withColumns(
         {
             "after_cut": F.expr("shiftright(block, level) % 2 = 1"),

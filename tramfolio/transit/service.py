@@ -17,7 +17,8 @@ from tramfolio.transit.measures import measured, on_lines, with_trip
 
 def all_trip_itineraries(trips: DataFrame, line_stops: DataFrame, stop_events: DataFrame) -> DataFrame:
     """Every planned call of every trip, with the event that was ``observed`` at that stop and time, if any."""
-    calls = join_lookup(trips.dropna(subset="scheduled_departure"), line_stops.dropna(subset="stop_name"), ["line_name"])
+    routes = line_stops.dropna(subset="stop_name")
+    calls = join_lookup(trips.dropna(subset="scheduled_departure"), routes, ["line_name"])
     calls = calls.withColumn("planned", F.col("scheduled_departure") + F.make_dt_interval(mins="time_offset"))
     events = stop_events.withColumnRenamed("scheduled", "planned").withColumn("observed", F.lit(True))
     return (

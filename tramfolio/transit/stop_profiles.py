@@ -17,7 +17,9 @@ def boarding_profiles(stop_events: DataFrame, min_boardings: int = 50) -> DataFr
     """Each stop's ``boardings`` and ``profile``, their shares by four-hour span. Negative counts are taken as 0."""
     boarded, span = F.greatest("passengers_on", F.lit(0)), F.floor(F.hour("scheduled") / HOURS_PER_SPAN)
     shares = [F.try_divide(F.sum(F.when(span == number, boarded).otherwise(0)), F.sum(boarded)) for number in _SPANS]
-    profiles = stop_events.groupBy("stop_name").agg(F.sum(boarded).alias("boardings"), F.array(*shares).alias("profile"))
+    profiles = stop_events.groupBy("stop_name").agg(
+        F.sum(boarded).alias("boardings"), F.array(*shares).alias("profile")
+    )
     return profiles.where(F.col("boardings") >= max(min_boardings, 1))
 
 
