@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import records, rows, write_folder
+from tests.support import paper, paper_file_rows, records, rows, write_folder
 from tramfolio.plans.papers import corpus
 from tramfolio.plans.statements import paper_sql, transit_sql
 from tramfolio.plans.transit import operations
@@ -66,11 +66,11 @@ def test_stop_service(spark, data_dir, events):
 
 def test_authors_per_category(spark, data_dir, papers):
     groups = defaultdict(list)
-    for paper in papers:
-        year = paper["published"][:4]
-        for category in set(paper["categories"]) - {""} if len(year) == 4 and year.isdigit() else ():
-            groups[category, year].append(paper["authors"])
-            groups[category, "all"].append(paper["authors"])
+    for row in papers:
+        year = row["published"][:4]
+        for category in set(row["categories"]) - {""} if len(year) == 4 and year.isdigit() else ():
+            groups[category, year].append(row["authors"])
+            groups[category, "all"].append(row["authors"])
     found = {row[:2]: row[2:] for row in rows(corpus.approx_authors_per_category(spark, data_dir))}
     assert {key: count for key, (count, _) in found.items()} == {key: len(lists) for key, lists in groups.items()}
     assert_close_counts([(found[key][1], len(set().union(*lists) - {""})) for key, lists in groups.items()])
@@ -102,8 +102,16 @@ def test_author_rank(spark, data_dir):
         assert score == pytest.approx(exact[place[author]], rel=0.01)
 
 
+def test_author_rank_does_not_pair_up_the_authors_of_huge_papers(spark, tmp_path):
+    names = [f"Author {number}" for number in range(60_001)]
+    made_up = [paper("first", authors=names[:-1]), paper("second", authors=names[1:])]
+    found = corpus.author_rank(spark, write_folder(tmp_path, paper_files=paper_file_rows(made_up))).collect()
+    assert Counter(row.coauthors for row in found) == {60_000: 59_999, 59_999: 2}
+    assert min(row.score for row in found) == pytest.approx(0.15 + 0.85 / 2, rel=0.01)
+
+
 def test_related_papers_are_the_best_there_are(spark, data_dir, papers):
-    keywords = {paper["arxiv_id"]: set(paper["keywords"]) for paper in papers}
+    keywords = {row["arxiv_id"]: set(row["keywords"]) for row in papers}
     found = defaultdict(dict)
     for arxiv_id, related_id, shared in rows(corpus.related_papers(spark, data_dir)):
         assert related_id not in (arxiv_id, *found[arxiv_id])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tramfolio.papers.records import paper_versions
 from tramfolio.plans.transit import questions
 from tramfolio.sources.csv_files import csv_records
 from tramfolio.transit.feed import Feed, stored_table
-from tramfolio.transit.increments import stored_event_keys
+from tramfolio.transit.increments import taken_keys
 from tramfolio.transit.schema import STOP_EVENTS
 
 
@@ -54,8 +55,8 @@ def test_files_are_parsed_without_a_shuffle_or_python(verbose, sample):
 
 
 def test_a_merge_reads_only_the_days_it_touches(verbose, sample_warehouse):
-    upload = verbose.createDataFrame([(" 2025-03-05T08:00",), ("n/a",)], "scheduled string")
-    plan = final_plan(stored_event_keys(stored_table(verbose, sample_warehouse, STOP_EVENTS), upload))
+    upload = verbose.createDataFrame([(datetime(2025, 3, 5, 8),)], "scheduled timestamp_ntz")
+    plan = final_plan(taken_keys(stored_table(verbose, sample_warehouse, STOP_EVENTS), STOP_EVENTS, upload))
     assert re.search(r"PartitionFilters: \[[^\]]*2025-03-05", plan)
 
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, rows, write_folder
 from tramfolio.plans.papers.inputs import read_paper_files
 from tramfolio.plans.statements import paper_sql, transit_sql
 from tramfolio.sources.tables import Table
+from tramfolio.streaming.ingest import TableIngest
 from tramfolio.streaming.pipelines import event_pipeline, paper_pipeline, run_pipeline
-from tramfolio.streaming.replay import Replay
+from tramfolio.streaming.replay import Replay, follow_inbox
 from tramfolio.streaming.transit_views import DelayedTripAlerts, TripProgress, VehicleDuties
 from tramfolio.transit.feed import Feed, raw_feed
 from tramfolio.transit.schema import STOP_EVENTS, STOPS, TRIPS
@@ -82,6 +85,18 @@ def test_paper_jobs_resume_without_losing_or_doubling(spark, awkward, tmp_path):
     assert {(4,), (10,), (16,)} <= set(rows(index.index.skipped_input().dropna(subset="problem"), "file_no"))
 
 
+def test_a_file_written_long_before_it_arrives_is_not_passed_over(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    ingest = TableIngest(follow_inbox(spark, str(inbox), STOPS.raw_schema), STOPS, {}.get, str(tmp_path))
+    for name, written in (("A", datetime(2025, 3, 1)), ("B", datetime(2024, 3, 1))):
+        file = Path(write_folder(tmp_path / name, raw_stops=[(name, "0", "0")])) / "raw_stops.parquet"
+        os.utime(file, (written.timestamp(),) * 2)
+        file.rename(inbox / f"{name}.parquet")
+        ingest.catch_up()
+    assert sorted(rows(ingest.result(), "stop_name")) == [("A",), ("B",)]
+
+
 def test_an_alert_is_raised_once_in_the_batch_that_triggers_it(spark, tmp_path):
     events = Source(spark, tmp_path / "events", EVENTS)
     trips = spark.createDataFrame([("T", "L", None, None)], TRIPS.schema)

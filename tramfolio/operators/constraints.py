@@ -106,36 +106,40 @@ def kept_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     return flagged.where(~_is_orphan(spec)).select(raw.columns)
 
 
-def triage(raw: DataFrame, spec: TableSpec, parents: Tables, taken_keys: DataFrame | None = None) -> DataFrame:
-    """Sort raw rows into kept and rejected ones in one pass and one aggregation.
+def triage(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+    """Sort raw rows into kept and rejected ones, in one pass and one aggregation unless the table is ``unique``.
 
     Adds the ``outcome``, the ``reason`` for a rejection, the ``raw_record`` of an invalid row as JSON, and the
-    number of later rows ``skipped`` for having the same key. Valid rows with one of ``taken_keys`` are left out.
+    number of later rows ``skipped`` for having the same key.
     """
-    order = arrival_order(raw, spec)
-    is_invalid = F.col("reason").isNotNull()
+    firsts = contenders(raw, spec)
+    sorted_out = with_outcome(firsts, spec, parents)
+    if not spec.unique:
+        return sorted_out
+    repeats = typed(raw, spec).join(firsts, arrival_order(raw, spec), "left_anti").withColumns(
+        {"outcome": F.lit(DUPLICATE), "reason": F.lit(f"{', '.join(spec.key)}: repeated")}
+    )
+    return sorted_out.unionByName(repeats, allowMissingColumns=True).withColumn("skipped", F.lit(0).cast("bigint"))
+
+
+def contenders(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The first half of ``triage``: each key's first valid row with its number of ``copies``, and all invalid rows."""
     rows = typed(raw.withColumn("raw_record", F.struct(*raw.columns)), spec)
-    rows = rows.withColumn("raw_record", F.when(is_invalid, F.to_json("raw_record")))
+    rows = rows.withColumn("raw_record", F.when(F.col("reason").isNotNull(), F.to_json("raw_record")))
     # A raw record includes its place in the order, so every invalid row stays a group of its own.
-    firsts = first_per_key(rows, [*spec.key, "reason", "raw_record"], order, count_as="copies")
-    if taken_keys is not None:
-        marked = firsts.withColumn("_valid", ~is_invalid)
-        firsts = join_lookup(marked, taken_keys.withColumn("_valid", F.lit(True)), [*spec.key, "_valid"], "left_anti")
+    return first_per_key(rows, [*spec.key, "reason", "raw_record"], arrival_order(raw, spec), count_as="copies")
 
+
+def with_outcome(firsts: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+    """The second half of ``triage``: check the parents of ``contenders`` and say what becomes of each."""
+    is_invalid, is_orphan = F.col("reason").isNotNull(), _is_orphan(spec)
     unknown = [F.when(F.col(f"_unknown_{field.name}"), f"{field.name}: unknown") for field in spec.child_fields]
-    sorted_out = _flag_unknown_parents(firsts, spec, parents).select(
-        *raw.columns,
-        "raw_record",
-        F.when(is_invalid, INVALID).when(_is_orphan(spec), ORPHAN).otherwise(KEPT).alias("outcome"),
-        F.coalesce("reason", F.when(_is_orphan(spec), F.concat_ws(", ", *unknown))).alias("reason"),
-        (F.lit(0).cast("bigint") if spec.unique else F.col("copies") - 1).alias("skipped"),
-    )
-    if not spec.unique:
-        return sorted_out
-    repeats = rows.join(firsts, order, "left_anti").withColumns(
-        {"outcome": F.lit(DUPLICATE), "reason": F.lit(f"{', '.join(spec.key)}: repeated"), "skipped": F.lit(0)}
+    return _flag_unknown_parents(firsts, spec, parents).select(
+        *firsts.drop("reason", "copies").columns,
+        F.when(is_invalid, INVALID).when(is_orphan, ORPHAN).otherwise(KEPT).alias("outcome"),
+        F.coalesce("reason", F.when(is_orphan, F.concat_ws(", ", *unknown))).alias("reason"),
+        (F.col("copies") - 1).alias("skipped"),
     )
-    return sorted_out.unionByName(repeats)
 
 
 def conversion_failures(raw: DataFrame, spec: TableSpec) -> DataFrame:

@@ -118,15 +118,23 @@ def _spread_scores(members: DataFrame, scores: DataFrame, damping: float) -> Dat
 
 
 def _coauthor_counts(members: DataFrame) -> DataFrame:
-    """Count distinct coauthors. An author's largest team counts by its size; only the others are gone through."""
-    largest = members.groupBy("author").agg(F.max(F.struct("team_size", "team")).alias("largest"))
-    smaller_teams = join_lookup(members, largest, ["author"]).where("team != largest.team")
-    smaller_teams = materialize(smaller_teams.select("author", "team", F.col("largest.team").alias("main")), "teams")
-    met = join_tiled(smaller_teams, members.select("team", F.col("author").alias("coauthor")), ["team"])
-    in_main = members.select(F.col("team").alias("main"), F.col("author").alias("coauthor"))
-    further = join_lookup(met.drop("team").distinct(), in_main, in_main.columns, "left_anti").groupBy("author").count()
-    coauthors = F.col("largest.team_size") - 1 + F.coalesce("count", F.lit(0))
-    return largest.join(further, "author", "left").select("author", coauthors.alias("coauthors"))
+    """Count distinct coauthors without listing them.
+
+    Authors who are on exactly the same teams, as told by a 128-bit hash, form one *cohort* and are counted
+    together. A cohort's largest team counts by its size, and only the cohorts of its other teams are gone through.
+    """
+    signature = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "team")) for seed in (0, 1)])
+    largest = F.max(F.struct("team_size", "team"))
+    authors = materialize(members.groupBy("author").agg(signature.alias("cohort"), largest.alias("largest")), "authors")
+    seats = join_lookup(members, authors, ["author"]).groupBy("team", "cohort", F.col("largest.team").alias("main"))
+    seats = materialize(seats.count(), "cohorts")
+
+    others = seats.select("team", F.col("cohort").alias("other"), "count")
+    met = join_tiled(seats.where("team != main").drop("count"), others, ["team"]).drop("team").distinct()
+    outside = join_lookup(met, others.withColumnRenamed("team", "main"), ["main", "other"], "left_anti")
+    further = outside.groupBy("cohort").agg(F.sum("count").alias("further"))
+    coauthors = F.col("largest.team_size") - 1 + F.coalesce("further", F.lit(0))
+    return join_lookup(authors, further, ["cohort"], "left").select("author", coauthors.alias("coauthors"))
 
 
 def _group_links(members: DataFrame, labels: DataFrame) -> DataFrame:

@@ -112,17 +112,20 @@ class PaperIndex:
         return self._with_staleness().where("stale").select(*ENTRY_COLUMNS, "current_file_no")
 
     def with_papers(self, entries: DataFrame) -> DataFrame:
-        """Add the paper fields of the version that each entry points to."""
+        """Add the paper fields of the version that each entry points to.
+
+        Materialise a small selection of entries first: Spark then sees its size and does not shuffle the papers.
+        """
         return _join_versions(entries, self._read("versions"))
 
     def with_few_papers(self, entries: DataFrame, few: int = 1000) -> DataFrame:
         """Like ``with_papers``, but if there turn out to be at most ``few`` entries, only their ids are read."""
         places = entries.select("arxiv_id", _bucket(F.col("arxiv_id"))).take(few + 1)
-        versions = self._read("versions")
-        if len(places) <= few:
-            ids, buckets = ({place[field] for place in places} for field in (0, 1))
-            versions = versions.where(F.col("bucket").isin(buckets) & F.col("arxiv_id").isin(ids))
-        return _join_versions(entries, versions)
+        if len(places) > few:
+            return self.with_papers(materialize(entries, "hits"))
+        ids, buckets = ({place[field] for place in places} for field in (0, 1))
+        is_wanted = F.col("bucket").isin(buckets) & F.col("arxiv_id").isin(ids)
+        return _join_versions(entries, self._read("versions").where(is_wanted))
 
     def consolidate(self, drop_stale: bool = False) -> None:
         """Rewrite the index as one commit, without replaced entries and unused versions.

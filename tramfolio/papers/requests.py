@@ -108,7 +108,8 @@ def answer_requests(index: PaperIndex, requests: DataFrame) -> DataFrame:
     result_no = F.when(_is_date_range(), F.col("last") - F.col("rank") + 1).otherwise(F.col("rank"))
     wanted = wanted.select("request_id", result_no.cast("int").alias("result_no"), *_TERM, "rank")
     entries = ranked.where("side = 0").select(*_TERM, "rank", "arxiv_id", *VERSION_KEY)
-    return shown_fields(index.with_papers(join_lookup(wanted, entries, [*_TERM, "rank"])), "request_id", "result_no")
+    hits = materialize(join_lookup(wanted, entries, [*_TERM, "rank"]), "hits")
+    return shown_fields(index.with_papers(hits), "request_id", "result_no")
 
 
 def export_answers(index: PaperIndex, requests: DataFrame, out_dir: str) -> DataFrame:

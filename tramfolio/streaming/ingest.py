@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tramfolio.operators.constraints import ORPHAN, Tables, TableSpec, triage
+from tramfolio.operators.constraints import Tables, TableSpec
 from tramfolio.sources.tables import Commit
 from tramfolio.streaming.job import StreamJob
-from tramfolio.transit.increments import stored_event_keys
-from tramfolio.transit.loading import QUARANTINE, write_triaged
+from tramfolio.transit.increments import triage_increment
+from tramfolio.transit.loading import write_triaged
 from tramfolio.transit.schema import STOP_EVENTS
 
 
@@ -27,8 +26,7 @@ class TableIngest(StreamJob):
         self._schema = f"{spec.schema}, row_no bigint"
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
-        triaged = triage(batch, self._spec, self._parents.__getitem__, self._taken_keys(batch))
-        write_triaged(commit, triaged, self._spec)
+        write_triaged(commit, triage_increment(batch, self._spec, self._parents.__getitem__, self.table), self._spec)
 
     def result(self) -> DataFrame:
         return self.table.read(self._schema)
@@ -36,12 +34,3 @@ class TableIngest(StreamJob):
     def accepted(self) -> DataFrame:
         """The accepted rows as a stream, for live views to follow."""
         return self.table.follow(self._schema)
-
-    def _taken_keys(self, batch: DataFrame) -> DataFrame | None:
-        if not self.table.exists():
-            return None
-        if self._spec.name == STOP_EVENTS.name:
-            return stored_event_keys(self.table, batch)
-        # An orphan keeps its key too. For events this needs no care, since their key includes their parents.
-        orphans = self.table.read(f"{self._schema}, outcome string", QUARANTINE).where(F.col("outcome") == ORPHAN)
-        return self.result().select(*self._spec.key).union(orphans.select(*self._spec.key))

@@ -18,7 +18,8 @@ DEFAULT_DELIVERIES = 3
 
 def follow_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """Read the Parquet files that producers move into a folder, or into folders below it, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    # By default Spark passes over a file that was written a week before the newest, however recently it arrived.
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
 
 
 class Replay:

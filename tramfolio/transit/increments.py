@@ -1,18 +1,19 @@
-"""Adding further events to a stored table without changing or doubling those that are there."""
+"""Adding further rows to a stored table without changing or doubling those that are there."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramfolio.functions.casts import to_wall_clock
-from tramfolio.functions.text import strip
-from tramfolio.operators.constraints import triage
+from tramfolio.operators.constraints import ORPHAN, Tables, TableSpec, contenders, with_outcome
+from tramfolio.operators.joins import join_lookup
 from tramfolio.sources.csv_files import csv_records, refused_csv_files
-from tramfolio.sources.scratch import materialize
+from tramfolio.sources.scratch import materialize, scratch_scope
 from tramfolio.sources.tables import Table
 from tramfolio.transit.feed import Feed, stored_table
-from tramfolio.transit.loading import write_triaged
+from tramfolio.transit.loading import QUARANTINE, write_triaged
 from tramfolio.transit.schema import STOP_EVENTS
 
 REFUSED_FILES = "refused_files"
@@ -25,20 +26,39 @@ def merge_event_files(files: DataFrame, warehouse: str) -> DataFrame:
     has therefore changed nothing, and one that is repeated finds all its keys taken.
     """
     spark = files.sparkSession
-    table = stored_table(spark, warehouse, STOP_EVENTS)
-    records = materialize(csv_records(files, STOP_EVENTS.columns), "uploads")
-    with table.commit() as commit:
-        parents = Feed.stored(spark, warehouse).table
-        write_triaged(commit, triage(records, STOP_EVENTS, parents, stored_event_keys(table, records)), STOP_EVENTS)
+    table, parents = stored_table(spark, warehouse, STOP_EVENTS), Feed.stored(spark, warehouse).table
+    with scratch_scope(), table.commit() as commit:
+        records = csv_records(files, STOP_EVENTS.columns)
+        write_triaged(commit, triage_increment(records, STOP_EVENTS, parents, table), STOP_EVENTS)
         commit.write(refused_csv_files(files, STOP_EVENTS.columns), REFUSED_FILES)
     return table.read(f"{STOP_EVENTS.schema}, file_no bigint, record_no int", commit=commit.number)
 
 
-def stored_event_keys(table: Table, raw_events: DataFrame) -> DataFrame:
-    """The stored keys that new raw events could repeat. Only the days that those events name are read."""
-    day = to_wall_clock(strip(F.col("scheduled"))).cast("date").alias("day")
+def triage_increment(raw: DataFrame, spec: TableSpec, parents: Tables, table: Table) -> DataFrame:
+    """Like ``triage``, but leaving out the valid rows whose key is already taken in ``table``.
+
+    The new rows are usually few and the stored tables huge. So those are first narrowed to what the new rows
+    name, which takes a scan but no shuffle as long as the new rows measure small enough to broadcast.
+    """
+    arrivals = materialize(contenders(raw, spec), "arrivals").withColumn("_valid", F.col("reason").isNull())
+    valid = arrivals.where("_valid")
+
+    def narrowed(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return join_lookup(stored, valid.select(*columns).distinct(), columns, "left_semi")
+
+    if table.exists():
+        taken = narrowed(taken_keys(table, spec, valid), spec.key).withColumn("_valid", F.lit(True))
+        arrivals = join_lookup(arrivals, taken, taken.columns, "left_anti")
+    return with_outcome(arrivals.drop("_valid"), spec, lambda parent: narrowed(parents(parent), parent.key))
+
+
+def taken_keys(table: Table, spec: TableSpec, new_rows: DataFrame) -> DataFrame:
+    """The stored keys that new rows could repeat. Of the events, only the days that the new ones name are read."""
+    if spec.name != STOP_EVENTS.name:
+        # An orphan keeps its key too. For events this needs no care, since their key includes their parents.
+        orphans = table.read(f"{spec.schema}, outcome string", QUARANTINE).where(F.col("outcome") == ORPHAN)
+        return table.read(spec.schema).select(*spec.key).union(orphans.select(*spec.key))
     # The calendar bounds this list, however many events there are.
-    days = [row.day for row in raw_events.select(day).distinct().collect() if row.day]
-    stored = table.read(f"{STOP_EVENTS.schema}, service_date date")
-    on_those_days = F.col("service_date").cast("string").isin([day.isoformat() for day in days])
-    return stored.where(on_those_days).select(*STOP_EVENTS.key)
+    days = new_rows.agg(F.collect_set(F.col("scheduled").cast("date").cast("string"))).first()[0]
+    stored = table.read(f"{spec.schema}, service_date date")
+    return stored.where(F.col("service_date").cast("string").isin(days)).select(*spec.key)
