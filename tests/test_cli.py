@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.support import paper, read_json_lines
+from tests.support import paper, read_json_lines, write_folder
 from tramfolio.cli import main
 from tramfolio.plans.catalogue import JOBS
 
@@ -51,6 +51,19 @@ def test_load_papers_and_look_them_up(run, tmp_path):
     assert read_json_lines(tmp_path / "out" / "results")[0]["keywords"] == ["lattice"]
 
 
+def test_follow_events_catches_up_with_an_inbox(run, sample_warehouse, tmp_path):
+    late_calls = [("T0001", "Lantern Square", f"2030-01-01 08:0{n}", "2030-01-01 09:00", "1", "0") for n in range(3)]
+    write_folder(tmp_path, raw_stop_events=late_calls, raw_trips=[("T0001", "Route 20", None, None)])
+    for name in ("stop_events", "trips"):
+        (tmp_path / name).mkdir()
+        (tmp_path / f"raw_{name}.parquet").rename(tmp_path / name / "first.parquet")
+    live = tmp_path / "live"
+    run("follow-events", tmp_path / "stop_events", sample_warehouse, live, "--trips", tmp_path / "trips", "--once")
+    assert [alert["row_no"] for alert in run("show-live", live, "trip_alerts")] == [3]
+    assert [hour["delay_count"] for hour in run("show-live", live, "hourly_delays")] == [3]
+    assert [trip["on_board"] for trip in run("show-live", live, "trip_progress")] == [3]
+
+
 def test_any_job_runs_with_typed_options(run, sample_warehouse):
     assert len(run("run", "busiest_stops", sample_warehouse, "limit=2")) == 2
     trips = run("run", "trips_in_time_window", sample_warehouse, "start=22:00", "end=23:00")

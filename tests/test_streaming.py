@@ -16,7 +16,7 @@ from tramfolio.sources.tables import Table
 from tramfolio.streaming.ingest import TableIngest
 from tramfolio.streaming.pipelines import event_pipeline, paper_pipeline, run_pipeline
 from tramfolio.streaming.replay import Replay, follow_inbox
-from tramfolio.streaming.transit_views import DelayedTripAlerts, TripProgress, VehicleDuties
+from tramfolio.streaming.transit_views import CrowdedStops, DelayedTripAlerts, TripProgress, VehicleDuties
 from tramfolio.transit.feed import Feed, raw_feed
 from tramfolio.transit.schema import STOP_EVENTS, STOPS, TRIPS
 
@@ -107,6 +107,14 @@ def test_an_alert_is_raised_once_in_the_batch_that_triggers_it(spark, tmp_path):
         assert rows(alerts.result(), "trip_id", "row_no") == expected
 
 
+def test_a_job_without_its_checkpoint_refuses_to_start(spark, tmp_path):
+    windows = CrowdedStops(Source(spark, tmp_path / "events", EVENTS).stream, str(tmp_path / "windows"))
+    with windows.table.commit(tag="batch-4"):
+        pass
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        windows.start()
+
+
 def test_a_late_event_joins_two_duties(spark, tmp_path):
     events = Source(spark, tmp_path / "events", EVENTS)
     trips = spark.createDataFrame([("T", None, None, "V"), ("U", None, None, "V")], TRIPS.schema)

@@ -151,7 +151,8 @@ def test_walks_cross_longitude_180_and_the_pole(spark):
 
 def test_lines_run_one_way(spark):
     line_stops, known = routes(spark, L="ZA-B", M="BC", N="A------C"), stops(spark, "ABCZ")
-    assert dict(rows(journeys.shortest_travel_times(known, line_stops, "A"))) == {"A": 0, "B": 2, "C": 3}
+    times = journeys.shortest_travel_times(known, line_stops, "A", chunk_stops=3)
+    assert dict(rows(times)) == {"A": 0, "B": 2, "C": 3}
     found = journeys.fewest_transfers(known, line_stops, "A")
     assert sorted(rows(found)) == [("A", 0, 0), ("B", 1, 0), ("C", 1, 0), ("Z", None, None)]
 

@@ -21,12 +21,20 @@ from tramfolio.plans.outputs import output_folder
 from tramfolio.session import start_session
 from tramfolio.sources.exports import FORMATS, as_lines, export_rows, exported_lines
 from tramfolio.sources.inputs import read_files
-from tramfolio.streaming.pipelines import event_pipeline, paper_pipeline, run_pipeline
+from tramfolio.streaming.pipelines import (
+    LIVE_TABLES,
+    event_pipeline,
+    paper_pipeline,
+    read_live_table,
+    run_pipeline,
+    trip_pipeline,
+)
+from tramfolio.streaming.replay import follow_inbox
 from tramfolio.transit.feed import Feed, raw_feed
 from tramfolio.transit.increments import merge_event_files
 from tramfolio.transit.loading import RejectedRows, load_feed, load_report, quarantined_rows
 from tramfolio.transit.report import Subjects, choose_questions, export_report
-from tramfolio.transit.schema import TABLES, table_named
+from tramfolio.transit.schema import STOP_EVENTS, TABLES, TRIPS, table_named
 
 Arguments = argparse.Namespace
 
@@ -48,7 +56,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name}: {inspect.getdoc(job)}")
         return 0
     try:
-        arguments.handler(spark or start_session(), arguments)
+        arguments.handler(spark or start_session(settings=dict(arguments.conf)), arguments)
     except (RejectedRows, FileNotFoundError, FileExistsError, ValueError, AnalysisException) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
@@ -100,7 +108,12 @@ def _lookup(spark: SparkSession, arguments: Arguments) -> None:
 def _follow_events(spark: SparkSession, arguments: Arguments) -> None:
     """Ingest raw stop events from an inbox and keep the live transit views up to date."""
     feed = Feed.stored(spark, arguments.warehouse)
-    run_pipeline(event_pipeline(spark, arguments.inbox, feed, arguments.out_dir), arguments.once)
+    jobs = event_pipeline(spark, arguments.inbox, feed, arguments.out_dir)
+    if arguments.trips:
+        trips = follow_inbox(spark, arguments.trips, TRIPS.raw_schema)
+        events = follow_inbox(spark, arguments.inbox, STOP_EVENTS.raw_schema)
+        jobs += trip_pipeline(trips, events, feed, arguments.out_dir)
+    run_pipeline(jobs, arguments.once)
 
 
 def _follow_papers(spark: SparkSession, arguments: Arguments) -> None:
@@ -108,6 +121,11 @@ def _follow_papers(spark: SparkSession, arguments: Arguments) -> None:
     run_pipeline(paper_pipeline(spark, arguments.inbox, arguments.out_dir), arguments.once)
 
 
+def _show_live(spark: SparkSession, arguments: Arguments) -> None:
+    """Show a table that the live jobs keep, as of its last batch."""
+    _emit(read_live_table(spark, arguments.live_dir, arguments.table), arguments.out)
+
+
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Run any job on a data folder, a warehouse or an index."""
     if arguments.job not in JOBS:
@@ -115,7 +133,7 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
     job = JOBS[arguments.job]
     types, accepted = get_type_hints(job), list(inspect.signature(job).parameters)[2:]
     options = {}
-    for name, _, text in (option.partition("=") for option in arguments.options):
+    for name, text in arguments.options:
         if name not in accepted:
             raise ValueError(f"{arguments.job} takes {', '.join(accepted) or 'no options'}, not {name!r}")
         options[name] = _FROM_TEXT.get(types[name], str)(text)
@@ -124,6 +142,7 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tramfolio", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], type=_assignment, help="a Spark setting, as name=value")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, handler: Callable, *positionals: str, out: bool = False) -> argparse.ArgumentParser:
@@ -156,17 +175,23 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 subparser.add_argument(parameter)
 
-    for follow in (
-        command("follow-events", _follow_events, "inbox", "warehouse", "out_dir"),
-        command("follow-papers", _follow_papers, "inbox", "out_dir"),
-    ):
+    events = command("follow-events", _follow_events, "inbox", "warehouse", "out_dir")
+    events.add_argument("--trips", help="an inbox of raw trips, to keep the trip status board as well")
+    for follow in (events, command("follow-papers", _follow_papers, "inbox", "out_dir")):
         follow.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    command("show-live", _show_live, "live_dir", out=True).add_argument("table", choices=list(LIVE_TABLES))
 
-    command("run", _run, "job", "data_dir", out=True).add_argument("options", nargs="*", metavar="name=value")
+    run = command("run", _run, "job", "data_dir", out=True)
+    run.add_argument("options", nargs="*", type=_assignment, help="parameters as name=value; lists as JSON")
     commands.add_parser("jobs", help="List the jobs.").set_defaults(handler=None)
     return parser
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _emit(rows: DataFrame, out_dir: str | None) -> None:
     if out_dir:
         export_rows(rows, out_dir)

@@ -62,10 +62,12 @@ def running(
     read once more to find hot keys, so pass stored or materialised rows.
     """
     hot_keys = _hot_keys(rows, keys)
-    is_hot = _key(keys) == F.col("_key")
+    # Compared as one struct, null keys are equal, as they are in a window.
+    is_hot = F.struct(*keys) == F.col("_key")
     ordinary = rows if hot_keys is None else rows.join(hot_keys, is_hot, "left_anti")
+    window = Window.partitionBy(*keys).orderBy(*_sorted(order, descending))
     for measures in steps:
-        ordinary = _scan_keys(_with_values(ordinary, measures), keys, order, measures, descending)
+        ordinary = _scanned(_with_values(ordinary, measures), window, measures)
     if hot_keys is None:
         return ordinary
 
@@ -76,10 +78,34 @@ def running(
     )
     for measures in steps:
         # A step reads the chunks twice. Writing them first also fixes their bounds, which come from a sample.
-        chunks = _scan_chunks(_with_values(materialize(chunks, "chunks"), measures), keys, order, measures, descending)
+        chunks = running_in_chunks(materialize(chunks, "chunks"), keys, "_chunk", order, measures, descending)
     return ordinary.unionByName(chunks.drop("_chunk"))
 
 
+def running_in_chunks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    chunk: str,
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    descending: bool = False,
+) -> DataFrame:
+    """One step of ``running`` over rows that are cut already: the column ``chunk`` must not fall along a key."""
+    valued, last_by = _with_values(rows, measures), F.min_by if descending else F.max_by
+    summaries = valued.groupBy(*keys, chunk).agg(
+        *[
+            (measure.aggregate(name) if measure.aggregate else last_by(name, F.struct(*order))).alias(name)
+            for name, measure in measures.items()
+        ]
+    )
+    by_chunk = Window.partitionBy(*keys).orderBy(chunk)
+    seeds = summaries.withColumns({name: _over(by_chunk, name, m, includes_row=False) for name, m in measures.items()})
+
+    seeded = valued.withColumn("_is_row", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+    window = Window.partitionBy(*keys, chunk).orderBy(F.asc_nulls_first("_is_row"), *_sorted(order, descending))
+    return _scanned(seeded, window, measures).where("_is_row").drop("_is_row")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more than a task's share of the rows. There are fewer of them than tasks, so they broadcast."""
     spark = rows.sparkSession
@@ -91,49 +117,22 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     hot = sizes.where(F.col("count") > max(harmless, row_count / shuffle_partitions(spark)))
     if hot.isEmpty():
         return None
-    return F.broadcast(materialize(hot.select(_key(keys).alias("_key")), "hot-key-list"))
+    return F.broadcast(materialize(hot.select(F.struct(*keys).alias("_key")), "hot-key-list"))
 
 
 def _with_values(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     return rows.withColumns({name: measure.value for name, measure in measures.items()})
 
 
-def _scan_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure], descending: bool
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*_sorted(order, descending))
+def _scanned(rows: DataFrame, window: WindowSpec, measures: Mapping[str, Measure]) -> DataFrame:
     return rows.withColumns({name: _over(window, name, m, m.includes_row) for name, m in measures.items()})
 
 
-def _scan_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure], descending: bool
-) -> DataFrame:
-    last_by = F.min_by if descending else F.max_by
-    summaries = rows.groupBy(*keys, "_chunk").agg(
-        *[
-            (measure.aggregate(name) if measure.aggregate else last_by(name, F.struct(*order))).alias(name)
-            for name, measure in measures.items()
-        ]
-    )
-    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
-    seeds = summaries.withColumns({name: _over(by_chunk, name, m, False) for name, m in measures.items()})
-
-    seeded = rows.withColumn("_is_row", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
-    window = Window.partitionBy(*keys, "_chunk").orderBy(F.asc_nulls_first("_is_row"), *_sorted(order, descending))
-    scanned = seeded.withColumns({name: _over(window, name, m, m.includes_row) for name, m in measures.items()})
-    return scanned.where("_is_row").drop("_is_row")
-
-
 def _over(window: WindowSpec, name: str, measure: Measure, includes_row: bool) -> Column:
     if measure.aggregate is None:
         return F.lag(name).over(window)
     return measure.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, 0 if includes_row else -1))
 
 
-def _key(keys: Sequence[str]) -> Column:
-    """The key columns as one value, under which nulls are equal."""
-    return F.struct(*keys) if keys else F.lit(0)
-
-
 def _sorted(order: Sequence[str], descending: bool) -> list[Column]:
     return [F.desc(column) if descending else F.asc(column) for column in order]

@@ -5,7 +5,6 @@ Run again with the same ``out_dir``, a job resumes where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tramfolio.plans.outputs import output_folder
 from tramfolio.streaming.ingest import TableIngest
 from tramfolio.streaming.job import StreamJob
+from tramfolio.streaming.pipelines import trip_pipeline
 from tramfolio.streaming.replay import DEFAULT_DELIVERIES, Replay, run_replays
-from tramfolio.streaming.transit_views import CrowdedStops, DelayedTripAlerts, HourlyDelays, TripProgress, VehicleDuties
+from tramfolio.streaming.transit_views import (
+    CROWDED_FROM_RIDERS,
+    CrowdedStops,
+    DelayedTripAlerts,
+    HourlyDelays,
+    VehicleDuties,
+)
 from tramfolio.transit.feed import Feed, raw_feed
 from tramfolio.transit.schema import LINES, STOP_EVENTS, STOPS, TRIPS
 
@@ -23,16 +29,17 @@ def stream_event_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
 ) -> DataFrame:
     """Validate arriving events, drop resends, check trips and stops, and append to the stored table."""
-    _, replay, ingest = _event_ingest(spark, data_dir, output_folder(spark, out_dir), deliveries)
-    run_replays([replay], [ingest])
-    return ingest.result()
+    events = _EventReplay(spark, data_dir, out_dir, deliveries)
+    run_replays([events.replay], [events.ingest])
+    return events.ingest.result()
 
 
 def stream_delays_by_line(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
 ) -> DataFrame:
     """Keep hourly counts of late events per line up to date."""
-    return _replay_view(spark, data_dir, out_dir, deliveries, "hourly_delays", HourlyDelays)
+    events = _EventReplay(spark, data_dir, out_dir, deliveries)
+    return events.through(HourlyDelays(events.accepted, events.trips, f"{events.out_dir}/hourly_delays")).result()
 
 
 def stream_stop_activity(
@@ -40,21 +47,20 @@ def stream_stop_activity(
     data_dir: str,
     out_dir: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
-    min_activity: int = 50,
+    min_activity: int = CROWDED_FROM_RIDERS,
 ) -> DataFrame:
     """Watch for crowded stops over a sliding hour."""
-
-    def view(events: DataFrame, _: DataFrame, path: str) -> StreamJob:
-        return CrowdedStops(events, path, min_activity)
-
-    return _replay_view(spark, data_dir, out_dir, deliveries, "stop_activity", view)
+    events = _EventReplay(spark, data_dir, out_dir, deliveries)
+    windows = events.through(CrowdedStops(events.accepted, f"{events.out_dir}/stop_activity"))
+    return CrowdedStops.read(windows.table, min_activity)
 
 
 def stream_delayed_trip_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
 ) -> DataFrame:
     """Raise one alert per trip as soon as its third late event arrives."""
-    return _replay_view(spark, data_dir, out_dir, deliveries, "trip_alerts", DelayedTripAlerts)
+    events = _EventReplay(spark, data_dir, out_dir, deliveries)
+    return events.through(DelayedTripAlerts(events.accepted, events.trips, f"{events.out_dir}/trip_alerts")).result()
 
 
 def stream_vehicle_duties(
@@ -65,11 +71,9 @@ def stream_vehicle_duties(
     max_gap_minutes: float = 30,
 ) -> DataFrame:
     """Group each vehicle's events into spells of duty between long pauses."""
-
-    def view(events: DataFrame, trips: DataFrame, path: str) -> StreamJob:
-        return VehicleDuties(events, trips, path, timedelta(minutes=max_gap_minutes))
-
-    return _replay_view(spark, data_dir, out_dir, deliveries, "vehicle_duties", view)
+    events, max_gap = _EventReplay(spark, data_dir, out_dir, deliveries), timedelta(minutes=max_gap_minutes)
+    duties = VehicleDuties(events.accepted, events.trips, f"{events.out_dir}/vehicle_duties", max_gap)
+    return events.through(duties).result()
 
 
 def stream_trip_progress(
@@ -77,35 +81,28 @@ def stream_trip_progress(
 ) -> DataFrame:
     """Keep a status board of all trips from a stream of trips and one of events, either of which may be ahead."""
     raw, out_dir = raw_feed(spark, data_dir), output_folder(spark, out_dir)
-    parents = Feed.from_raw(raw, LINES, STOPS).table
-    # These events are not checked against the trips, so they are kept apart from those of the ordinary ingest.
-    inputs, specs = f"{out_dir}/trip_progress_inputs", (TRIPS, STOP_EVENTS.without_parent(TRIPS))
-    replays = [Replay(raw(spec), "row_no", f"{inputs}/replay/{spec.name}", deliveries) for spec in specs]
-    trips, events = (TableIngest(replay.stream, spec, parents, inputs) for replay, spec in zip(replays, specs))
-    board = TripProgress(trips.accepted(), events.accepted(), f"{out_dir}/trip_progress")
-    run_replays(replays, [trips, events], [board])
+    trips, events = (
+        Replay(raw(spec), "row_no", f"{out_dir}/trip_progress_replay/{spec.name}", deliveries)
+        for spec in (TRIPS, STOP_EVENTS)
+    )
+    *ingests, board = trip_pipeline(trips.stream, events.stream, Feed.from_raw(raw, LINES, STOPS), out_dir)
+    run_replays([trips, events], ingests, [board])
     return board.result()
 
 
-def _event_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str, deliveries: int
-) -> tuple[Feed, Replay, TableIngest]:
-    raw = raw_feed(spark, data_dir)
-    feed = Feed.from_raw(raw, STOPS, TRIPS)
-    replay = Replay(raw(STOP_EVENTS), "row_no", f"{out_dir}/replay/{STOP_EVENTS.name}", deliveries)
-    return feed, replay, TableIngest(replay.stream, STOP_EVENTS, feed.table, out_dir)
+class _EventReplay:
+    """The raw events of a data folder, ready to be replayed against its loaded trips and stops."""
 
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, deliveries: int) -> None:
+        raw = raw_feed(spark, data_dir)
+        feed = Feed.from_raw(raw, STOPS, TRIPS)
+        self.out_dir = output_folder(spark, out_dir)
+        self.replay = Replay(raw(STOP_EVENTS), "row_no", f"{self.out_dir}/stop_events_replay", deliveries)
+        self.ingest = TableIngest(self.replay.stream, STOP_EVENTS, feed.table, self.out_dir)
+        self.accepted = self.ingest.accepted()
+        self.trips = feed.trips
 
-def _replay_view(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    deliveries: int,
-    name: str,
-    make_view: Callable[[DataFrame, DataFrame, str], StreamJob],
-) -> DataFrame:
-    out_dir = output_folder(spark, out_dir)
-    feed, replay, ingest = _event_ingest(spark, data_dir, out_dir, deliveries)
-    view = make_view(ingest.accepted(), feed.trips, f"{out_dir}/{name}")
-    run_replays([replay], [ingest], [view])
-    return view.result()
+    def through(self, view: StreamJob) -> StreamJob:
+        """Replay all events while ``view`` follows the accepted ones."""
+        run_replays([self.replay], [self.ingest], [view])
+        return view

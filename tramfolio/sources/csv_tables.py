@@ -60,7 +60,8 @@ def _numbered(records: DataFrame) -> DataFrame:
     splits = records.groupBy("file", "split").agg(F.min("serial").alias("first"), F.max("serial").alias("last"))
     has_header = F.col("split") == 0
     data_records = F.col("last") - F.col("first") + 1 - has_header.cast("int")
-    splits = running(materialize(splits, "csv-splits"), [], ["file", "split"], {"last_row_no": total(data_records)})
+    splits = materialize(splits.withColumn("table", F.lit(0)), "csv-splits")
+    splits = running(splits, ["table"], ["file", "split"], {"last_row_no": total(data_records)})
     return join_lookup(records, splits, ["file", "split"]).withColumns(
         {
             "is_header": has_header & (F.col("serial") == F.col("first")),

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tramfolio.operators.constraints import Tables, TableSpec
-from tramfolio.sources.tables import Commit
+from tramfolio.sources.tables import Commit, Table
 from tramfolio.streaming.job import StreamJob
 from tramfolio.transit.increments import triage_increment
 from tramfolio.transit.loading import write_triaged
-from tramfolio.transit.schema import STOP_EVENTS
+from tramfolio.transit.schema import table_named
 
 
 class TableIngest(StreamJob):
@@ -23,14 +23,18 @@ class TableIngest(StreamJob):
         super().__init__(raw, f"{warehouse}/{spec.name}")
         self._spec = spec
         self._parents = {field.parent: parents(field.parent) for field in spec.child_fields}
-        self._schema = f"{spec.schema}, row_no bigint"
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
         write_triaged(commit, triage_increment(batch, self._spec, self._parents.__getitem__, self.table), self._spec)
 
-    def result(self) -> DataFrame:
-        return self.table.read(self._schema)
+    @classmethod
+    def read(cls, table: Table) -> DataFrame:
+        return table.read(_stored_schema(table_named(table.path.rpartition("/")[2])))
 
     def accepted(self) -> DataFrame:
         """The accepted rows as a stream, for live views to follow."""
-        return self.table.follow(self._schema)
+        return self.table.follow(_stored_schema(self._spec))
+
+
+def _stored_schema(spec: TableSpec) -> str:
+    return f"{spec.schema}, row_no bigint"

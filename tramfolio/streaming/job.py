@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tramfolio.operators.ranking import last_per_key
+from tramfolio.sources.filesystem import FileSystem
 from tramfolio.sources.scratch import scratch_scope
-from tramfolio.sources.tables import Commit, Table, with_commit
+from tramfolio.sources.tables import Commit, Table
 
 
 class StreamJob(ABC):
@@ -31,15 +31,23 @@ class StreamJob(ABC):
     def update(self, batch: DataFrame, commit: Commit) -> None:
         """Write what one batch changes."""
 
+    @classmethod
     @abstractmethod
+    def read(cls, table: Table) -> DataFrame:
+        """What a job of this kind has stored in ``table``. Any session may read it while the job runs."""
+
     def result(self) -> DataFrame:
         """The stored result as of the last published batch."""
+        return self.read(self.table)
 
     def consolidate(self) -> None:
         """Fold the commits into one. Tables that other streams follow must stay as they are, and do nothing."""
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        checkpoint = f"{self.table.path}/_checkpoint"
+        if self.table.has_tag("batch-*") and not FileSystem(self.table.spark, checkpoint).exists(checkpoint):
+            raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be mistaken for published ones")
         writer = (
             self.source.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.table.path}/_checkpoint")
@@ -69,19 +77,19 @@ class UpsertedAggregate(StreamJob):
     """Stores a streaming aggregation. Each batch writes the groups it changed, and a group's last row counts."""
 
     output_mode = "update"
-
-    def __init__(self, aggregate: DataFrame, keys: Sequence[str], path: str) -> None:
-        super().__init__(aggregate, path)
-        self._keys = keys
+    keys: tuple[str, ...]
+    schema: str
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
         commit.write(batch)
 
-    def result(self) -> DataFrame:
-        return self._latest()
+    @classmethod
+    def read(cls, table: Table) -> DataFrame:
+        return cls._latest(table)
 
     def consolidate(self) -> None:
-        self.table.replace(self._latest())
+        self.table.replace(self._latest(self.table))
 
-    def _latest(self) -> DataFrame:
-        return last_per_key(self.table.read(with_commit(self.source.schema)), self._keys, ["commit"]).drop("commit")
+    @classmethod
+    def _latest(cls, table: Table) -> DataFrame:
+        return last_per_key(table.read(f"{cls.schema}, commit int"), cls.keys, ["commit"]).drop("commit")

@@ -11,7 +11,7 @@ from tramfolio.operators.running import previous, running
 from tramfolio.papers.index import ENTRY_COLUMNS, PaperIndex
 from tramfolio.papers.records import ORIGIN, current_papers, paper_versions
 from tramfolio.sources.scratch import materialize
-from tramfolio.sources.tables import Commit
+from tramfolio.sources.tables import Commit, Table
 from tramfolio.streaming.job import StreamJob
 
 PAPER_FILE_SCHEMA = "file_no bigint, file_name string, delivered_at timestamp_ntz, content string"
@@ -27,8 +27,10 @@ class LiveIndex(StreamJob):
     def update(self, batch: DataFrame, commit: Commit) -> None:
         self.index.write_load(commit, batch)
 
-    def result(self) -> DataFrame:
-        return self.index.with_papers(self.index.entries()).select(*ENTRY_COLUMNS, "title")
+    @classmethod
+    def read(cls, table: Table) -> DataFrame:
+        index = PaperIndex(table.spark, table.path)
+        return index.with_papers(index.entries()).select(*ENTRY_COLUMNS, "title")
 
     def consolidate(self) -> None:
         self.index.consolidate()
@@ -56,10 +58,11 @@ class CategoryCounts(StreamJob):
         commit.write(self._summed(changes.withColumns({"additions": is_addition, "removals": 1 - is_addition})))
         commit.write(current_papers(versions).drop(*ORIGIN), "memberships")
 
-    def result(self) -> DataFrame:
+    @classmethod
+    def read(cls, table: Table) -> DataFrame:
         papers = (F.col("additions") - F.col("removals")).alias("papers")
-        changes = self.table.read("category string, additions bigint, removals bigint")
-        return self._summed(changes).select("category", papers, "additions", "removals")
+        changes = table.read("category string, additions bigint, removals bigint")
+        return cls._summed(changes).select("category", papers, "additions", "removals")
 
     def consolidate(self) -> None:
         with self.table.commit(replace=True) as commit:

@@ -5,15 +5,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tramfolio.sources.tables import Table
 from tramfolio.streaming.ingest import TableIngest
 from tramfolio.streaming.job import StreamJob
 from tramfolio.streaming.paper_views import PAPER_FILE_SCHEMA, CategoryCounts, LiveIndex
 from tramfolio.streaming.replay import follow_inbox
-from tramfolio.streaming.transit_views import CrowdedStops, DelayedTripAlerts, HourlyDelays, VehicleDuties
+from tramfolio.streaming.transit_views import CrowdedStops, DelayedTripAlerts, HourlyDelays, TripProgress, VehicleDuties
 from tramfolio.transit.feed import Feed
-from tramfolio.transit.schema import STOP_EVENTS
+from tramfolio.transit.schema import STOP_EVENTS, TRIPS
+
+# The tables that the pipelines keep in their output folder, and the job behind each.
+LIVE_TABLES: dict[str, type[StreamJob]] = {
+    "stop_events": TableIngest,
+    "hourly_delays": HourlyDelays,
+    "stop_activity": CrowdedStops,
+    "trip_alerts": DelayedTripAlerts,
+    "vehicle_duties": VehicleDuties,
+    "trip_progress": TripProgress,
+    "index": LiveIndex,
+    "category_counts": CategoryCounts,
+}
+
+
+def read_live_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One of ``LIVE_TABLES`` as of its last published batch."""
+    table = Table(spark, f"{out_dir}/{name}")
+    if not table.exists():
+        raise FileNotFoundError(f"no batch has been published to {table.path}")
+    return LIVE_TABLES[name].read(table)
 
 
 def event_pipeline(spark: SparkSession, inbox: str, feed: Feed, out_dir: str) -> list[StreamJob]:
@@ -28,6 +49,17 @@ def event_pipeline(spark: SparkSession, inbox: str, feed: Feed, out_dir: str) ->
     ]
 
 
+def trip_pipeline(raw_trips: DataFrame, raw_events: DataFrame, feed: Feed, out_dir: str) -> list[StreamJob]:
+    """An ingest of trips, one of events, and the status board that follows both.
+
+    These events may come before their trip, so they are kept apart from those of ``event_pipeline``.
+    """
+    inputs = f"{out_dir}/trip_progress_inputs"
+    trips = TableIngest(raw_trips, TRIPS, feed.table, inputs)
+    events = TableIngest(raw_events, STOP_EVENTS.without_parent(TRIPS), feed.table, inputs)
+    return [trips, events, TripProgress(trips.accepted(), events.accepted(), f"{out_dir}/trip_progress")]
+
+
 def paper_pipeline(spark: SparkSession, inbox: str, out_dir: str) -> list[StreamJob]:
     """The live index and the live category counts."""
     files = follow_inbox(spark, inbox, PAPER_FILE_SCHEMA)

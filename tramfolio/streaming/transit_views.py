@@ -11,14 +11,21 @@ from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.ranking import top_per_key
 from tramfolio.operators.running import highest, running
 from tramfolio.sources.scratch import materialize
-from tramfolio.sources.tables import Commit
+from tramfolio.sources.tables import Commit, Table
 from tramfolio.streaming.job import StreamJob, UpsertedAggregate
 from tramfolio.transit.measures import DELAYED_FROM_EVENTS, activity, is_late, measured, with_trip
 
+CROWDED_FROM_RIDERS = 50
+
 
 class HourlyDelays(UpsertedAggregate):
     """Events, measured events and late events per line and scheduled clock hour."""
 
+    keys = ("line_name", "window_start")
+    schema = (
+        "line_name string, window_start timestamp_ntz, event_count bigint, measured_events bigint, delay_count bigint"
+    )
+
     def __init__(self, events: DataFrame, trips: DataFrame, path: str) -> None:
         counts = {
             "event_count": F.count("*"),
@@ -31,7 +38,7 @@ class HourlyDelays(UpsertedAggregate):
             .agg(*[count.alias(name) for name, count in counts.items()])
             .select("line_name", F.col("window.start").alias("window_start"), *counts)
         )
-        super().__init__(hourly, ["line_name", "window_start"], path)
+        super().__init__(hourly, path)
 
 
 class CrowdedStops(UpsertedAggregate):
@@ -40,18 +47,21 @@ class CrowdedStops(UpsertedAggregate):
     All windows are stored and the threshold applies when reading, since a negative count can lower a total.
     """
 
-    def __init__(self, events: DataFrame, path: str, min_activity: int = 50) -> None:
+    keys = ("stop_name", "window_start")
+    schema = "stop_name string, window_start timestamp_ntz, event_count bigint, total_activity bigint"
+
+    def __init__(self, events: DataFrame, path: str) -> None:
         windows = (
             measured(events)
             .groupBy("stop_name", F.window("actual", "60 minutes", "15 minutes"))
             .agg(F.count("*").alias("event_count"), F.sum(activity()).alias("total_activity"))
             .select("stop_name", F.col("window.start").alias("window_start"), "event_count", "total_activity")
         )
-        super().__init__(windows, ["stop_name", "window_start"], path)
-        self._min_activity = min_activity
+        super().__init__(windows, path)
 
-    def result(self) -> DataFrame:
-        return super().result().where(F.col("total_activity") >= self._min_activity)
+    @classmethod
+    def read(cls, table: Table, min_activity: int = CROWDED_FROM_RIDERS) -> DataFrame:
+        return super().read(table).where(F.col("total_activity") >= min_activity)
 
 
 class TripProgress(UpsertedAggregate):
@@ -61,6 +71,12 @@ class TripProgress(UpsertedAggregate):
     first, and events that wait for their trip need no buffer.
     """
 
+    keys = ("trip_id",)
+    schema = (
+        "trip_id string, line_name string, event_count bigint, on_board bigint, "
+        "last_stop string, last_actual timestamp_ntz, announced boolean"
+    )
+
     def __init__(self, trips: DataFrame, events: DataFrame, path: str) -> None:
         both = trips.select("trip_id", "line_name", F.lit(True).alias("is_trip")).unionByName(
             events.withColumn("is_trip", F.lit(False)), allowMissingColumns=True
@@ -75,10 +91,11 @@ class TripProgress(UpsertedAggregate):
             last_seen["actual"].alias("last_actual"),
             F.bool_or("is_trip").alias("announced"),
         )
-        super().__init__(status, ["trip_id"], path)
+        super().__init__(status, path)
 
-    def result(self) -> DataFrame:
-        return super().result().where("announced").drop("announced")
+    @classmethod
+    def read(cls, table: Table) -> DataFrame:
+        return super().read(table).where("announced").drop("announced")
 
 
 class DelayedTripAlerts(StreamJob):
@@ -104,8 +121,9 @@ class DelayedTripAlerts(StreamJob):
         commit.write(with_trip(triggers, self._trips, "line_name").drop("rank", "late_events"))
         commit.write(new_counts, "late_counts")
 
-    def result(self) -> DataFrame:
-        return self.table.read(self._ALERTS)
+    @classmethod
+    def read(cls, table: Table) -> DataFrame:
+        return table.read(cls._ALERTS)
 
     def consolidate(self) -> None:
         with self.table.commit(replace=True) as commit:
@@ -151,9 +169,10 @@ class VehicleDuties(StreamJob):
         cancelled = cancelled.withColumns({name: -F.col(name) for name in ("event_count", "boardings")})
         commit.write(self._net(self._merged(spans).unionByName(cancelled)))
 
-    def result(self) -> DataFrame:
+    @classmethod
+    def read(cls, table: Table) -> DataFrame:
         return (
-            self._net(self.table.read(self._SCHEMA))
+            cls._net(table.read(cls._SCHEMA))
             .groupBy("vehicle_id", "duty_start", "duty_end")
             .agg(
                 F.sum("event_count").alias("event_count"),
@@ -204,6 +223,7 @@ class VehicleDuties(StreamJob):
         merged = join_lookup(opened.drop("duty_end"), ends, ["vehicle_id", "duty_start"])
         return merged.select(*self._KEY, "event_count", "boardings")
 
-    def _net(self, rows: DataFrame) -> DataFrame:
+    @classmethod
+    def _net(cls, rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("event_count", "boardings")]
-        return rows.groupBy(*self._KEY).agg(*sums).where("event_count != 0")
+        return rows.groupBy(*cls._KEY).agg(*sums).where("event_count != 0")

@@ -14,28 +14,32 @@ from pyspark.sql import functions as F
 from tramfolio.functions.times import wall_clock
 from tramfolio.operators.graphs import lowest_costs
 from tramfolio.operators.joins import join_lookup
-from tramfolio.operators.running import lowest, previous, running, total
+from tramfolio.operators.running import lowest, previous, running, running_in_chunks, total
 from tramfolio.sources.scratch import materialize
 from tramfolio.transit.measures import TRIP_ORDER
 
 
-def shortest_travel_times(stops: DataFrame, line_stops: DataFrame, origin: str) -> DataFrame:
-    """The least planned riding time to every reachable stop. Changes are free, and a falling offset costs 0."""
+def shortest_travel_times(stops: DataFrame, line_stops: DataFrame, origin: str, chunk_stops: int = 20_000) -> DataFrame:
+    """The least planned riding time to every reachable stop. Changes are free, and a falling offset costs 0.
+
+    Lines are cut once into chunks of ``chunk_stops`` for all steps; their size does not change the result.
+    """
     offset = F.col("time_offset").cast("bigint")
     timed = running(
         line_stops.dropna(subset="stop_name"),
         ["line_name"],
         ["sequence"],
-        {"offset_before": previous(offset)},
+        {"offset_before": previous(offset), "place": total(F.lit(1))},
         {"ridden": total(F.greatest(offset - F.col("offset_before"), F.lit(0)))},
     )
-    routes = materialize(timed.select("line_name", "sequence", "stop_name", "ridden"), "routes")
+    chunk = F.floor(F.col("place") / chunk_stops).alias("chunk")
+    routes = materialize(timed.select("line_name", chunk, "sequence", "stop_name", "ridden"), "routes")
 
     def ride(frontier: DataFrame) -> DataFrame:
         boardable = join_lookup(routes, frontier, ["stop_name"], "left")
-        head_start = lowest(F.col("travel_minutes") - F.col("ridden"))
-        aboard = running(boardable, ["line_name"], ["sequence"], {"head_start": head_start}).dropna(subset="head_start")
-        return aboard.select("stop_name", (F.col("head_start") + F.col("ridden")).alias("travel_minutes"))
+        best_boarding = {"head_start": lowest(F.col("travel_minutes") - F.col("ridden"))}
+        aboard = running_in_chunks(boardable, ["line_name"], "chunk", ["sequence"], best_boarding)
+        return aboard.select("stop_name", (F.col("head_start") + F.col("ridden")).alias("travel_minutes")).dropna()
 
     return lowest_costs(_start(stops, origin, F.lit(0).cast("bigint").alias("travel_minutes")), ride)
 
