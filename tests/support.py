@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -103,6 +104,12 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str, ordered:
     return len(found)
 
 
+def side_by_side(work: Callable, items: Iterable) -> list:
+    """Do the work for all items at once; on small data a Spark job mostly waits for its own planning."""
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(work, items))
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that it ended up with."""
     frame.collect()

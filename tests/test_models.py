@@ -11,7 +11,17 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tests.support import SCHEMAS, database, paper, paper_file_rows, records, rows, sample_folder, write_folder
+from tests.support import (
+    SCHEMAS,
+    database,
+    paper,
+    paper_file_rows,
+    records,
+    rows,
+    sample_folder,
+    side_by_side,
+    write_folder,
+)
 from tramfolio.plans.papers import corpus
 from tramfolio.plans.statements import paper_sql, transit_sql
 from tramfolio.plans.transit import models
@@ -111,7 +121,7 @@ def altered_future(tmp_path_factory):
 
 @pytest.mark.parametrize("job", FORECASTS)
 def test_held_out_outcomes_do_not_affect_predictions(spark, altered_future, job):
-    before, after = (sorted(rows(job(spark, str(folder)))) for folder in altered_future)
+    before, after = side_by_side(lambda folder: sorted(rows(job(spark, str(folder)))), altered_future)
     assert [row[-2] for row in before] != [row[-2] for row in after]
     assert [row[-1] for row in before] == pytest.approx([row[-1] for row in after], abs=1e-6)
 
@@ -209,6 +219,13 @@ def test_communities_recover_groups_despite_a_roaming_author(spark, tmp_path):
     assert community == {author: group[0] for group in [*groups, ["hermit"]] for author in group}
 
 
+def test_a_guest_of_many_teams_stays_one_person(spark, tmp_path):
+    hosts = [("Bo Finch", "sky"), ("Cy Wren", "matter")] * 3 + [(f"Dee Lark{letter}", "life") for letter in "abcd"]
+    papers = [paper(f"p{n}", authors=["Ana Rook", host], categories=field) for n, (host, field) in enumerate(hosts)]
+    found = corpus.author_disambiguation(spark, paper_folder(tmp_path, papers)).where("author_no = 1")
+    assert set(rows(found, "person_name", "person_mentions")) == {("Ana Rook", len(hosts))}
+
+
 def test_spellings_are_joined_and_namesakes_told_apart(spark, tmp_path):
     astronomer = [["Ána Rook", "Bo Finch"], ["Ána Rook", "Bo Finch"], [" ANA ROOK", "B. Finch"], ["Rook, Ana"]]
     astronomer += [["A. Rook", "Bo Finch"], "Rook, A., Finch, B."]

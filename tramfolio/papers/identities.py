@@ -21,6 +21,10 @@ from tramfolio.operators.projection import evaluate_once
 from tramfolio.papers.records import main_category
 from tramfolio.sources.scratch import materialize
 
+# Someone who guests with many teams has unconnected circles too. So a name is only ever split if nearly all of its
+# joint papers lie in sizeable circles.
+MIN_SHARE_IN_CIRCLES = 0.8
+
 
 def author_disambiguation(papers: DataFrame, min_circle: int = 3, signature_size: int = 16) -> DataFrame:
     """One row per paper and ``author_no`` in its list, with the ``person_id`` and that person's usual spelling.
@@ -81,7 +85,10 @@ def _resolve_full_names(mentions: DataFrame, min_circle: int) -> DataFrame:
     circles = connected_components(links, member="mention", group="link").where(F.col("component_size") >= min_circle)
     placed = materialize(mentions.join(circles, "mention", "left"), "circles")
 
-    fields = _commonest(placed.dropna(subset=["component", "field"]), ["component"], "field")
+    in_circles = placed.where(F.size("coauthors") > 0).groupBy("name").agg(F.count("component") / F.count("*"))
+    settled_names = in_circles.toDF("name", "share").where(F.col("share") >= MIN_SHARE_IN_CIRCLES)
+    telling = join_lookup(placed.dropna(subset=["component", "field"]), settled_names, ["name"], "left_semi")
+    fields = _commonest(telling, ["component"], "field")
     placed = join_lookup(placed, fields.toDF("component", "circle_field"), ["component"], "left")
     anchored = placed.dropna(subset="circle_field")
     by_field = _commonest(anchored, ["name", "field"], "circle_field").toDF("name", "field", "likely_field")

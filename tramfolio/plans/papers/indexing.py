@@ -48,7 +48,7 @@ def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paper_index_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Create the index, or merge into it, and return all its entries with the title that each leads to."""
+    """Create the index or merge into it, noting unreadable files and dropped records, and return all its entries."""
     index = PaperIndex(spark, output_folder(spark, out_dir))
     load_no = index.load(read_paper_files(spark, data_dir))
     publish_summary(index.load_statistics(load_no), index.table.path, "load_statistics")

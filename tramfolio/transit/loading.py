@@ -16,6 +16,9 @@ from tramfolio.transit.schema import STOP_EVENTS, TABLES
 
 QUARANTINE = "quarantine"
 
+# A folder pattern that reads kept and rejected rows in one scan.
+_BOTH_PARTS = f"{{{ROWS},{QUARANTINE}}}"
+
 
 class RejectedRows(Exception):
     """A strict load met rows that it cannot accept."""
@@ -104,7 +107,7 @@ def load_report(spark: SparkSession, warehouse: str, tables: Sequence[TableSpec]
     }
 
     def count(spec: TableSpec) -> DataFrame:
-        stored = stored_table(spark, warehouse, spec).read("outcome string, skipped bigint", f"{{{ROWS},{QUARANTINE}}}")
+        stored = stored_table(spark, warehouse, spec).read("outcome string, skipped bigint", _BOTH_PARTS)
         counted = stored.agg(*[value.alias(name) for name, value in counts.items()])
         return counted.withColumn("table_name", F.explode(F.lit([spec.name, "total"])))
 
