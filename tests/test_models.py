@@ -242,3 +242,20 @@ def test_spellings_are_joined_and_namesakes_told_apart(spark, tmp_path):
     assert len({person_id for _, person_id, _ in leads}) == len(leads) == len(people)
     assert {(person, name) for person, _, name in leads} >= {("astronomer", "Ána Rook"), ("other", "Dee Lark")}
     assert {row.person_name for row in found if row.author in ("Finch", "B.", "B. Finch")} == {"Bo Finch"}
+
+
+def test_a_person_is_found_under_all_their_spellings(spark, tmp_path):
+    bylines = {"a": ["Dee Lark", "Dee Lark"], "b": ["D. Lark"], "c": [" DEE LARK"], "d": ["Eli Lark"], "e": None}
+    data_dir = paper_folder(tmp_path, [paper(arxiv_id, authors=authors) for arxiv_id, authors in bylines.items()])
+    found = corpus.papers_by_person(spark, data_dir, "D. Lark")
+    assert rows(found, "arxiv_id", "listed_as") == [("c", " DEE LARK"), ("b", "D. Lark"), ("a", "Dee Lark")]
+
+
+def test_groupings_cover_every_author_and_paper_of_awkward_input(spark, awkward):
+    papers = records(awkward, paper_sql("paper_projection"))
+    listed = [(row["arxiv_id"], n, name) for row in papers for n, name in enumerate(row["authors"], start=1) if name]
+    jobs = [corpus.author_disambiguation, corpus.coauthor_communities, corpus.paper_topics]
+    people, communities, topics = side_by_side(lambda job: rows(job(spark, awkward)), jobs)
+    assert sorted(row[:3] for row in people) == sorted(listed)
+    assert sorted(row[0] for row in communities) == sorted({name for *_, name in listed})
+    assert sorted(row[0] for row in topics) == sorted(row["arxiv_id"] for row in papers)

@@ -6,6 +6,8 @@ go from authors to papers and back and never spell a paper's authors out pair by
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,17 +64,18 @@ def author_rank(papers: DataFrame, damping: float = 0.85, tolerance: float = 0.0
 
     Scores average 1. If a step would move no score by more than ``tolerance * (1 - damping)``, every score is
     within that relative tolerance of the exact solution, and that is when the iteration stops. Because links
-    go both ways, Chebyshev acceleration applies and saves about two thirds of the steps.
+    go both ways, Chebyshev acceleration applies, which needs far fewer steps than plain iteration.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("the iteration only ends for a damping from 0 to below 1 and a positive tolerance")
     members = _team_members(papers).where("team_size > 1")
     link_weight = F.sum(F.col("papers") * (F.col("team_size") - 1)).alias("link_weight")
     start = members.groupBy("author").agg(link_weight).withColumns({"before": F.lit(1.0), "score": F.lit(1.0)})
     state = _spread_scores(members, start, damping)
-    momentum = None
+    weights = _chebyshev_weights(damping)
     while not state.where(F.abs(F.col("spread") - F.col("score")) > tolerance * (1 - damping)).isEmpty():
-        ahead = F.col("before") + (momentum or 1) * (F.col("spread") - F.col("before"))
+        ahead = F.col("before") + next(weights) * (F.col("spread") - F.col("before"))
         state = _spread_scores(members, state.withColumns({"before": F.col("score"), "score": ahead}), damping)
-        momentum = 1 / (1 - (momentum or 2) * damping**2 / 4)
     return _coauthor_counts(members).join(state.select("author", F.col("spread").alias("score")), "author")
 
 
@@ -107,6 +110,15 @@ def _team_members(papers: DataFrame) -> DataFrame:
     return materialize(members.drop("names"), "team-members")
 
 
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """How far each step overshoots, for an iteration whose eigenvalues lie between -``damping`` and ``damping``."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - weight * damping**2 / 4)
+        yield weight
+
+
 def _spread_scores(members: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
     """Add ``spread``, each score after one PageRank step: an author gets what their teams pool, less their own part."""
     carried = ["author", "link_weight", "before", "score"]

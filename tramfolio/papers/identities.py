@@ -18,7 +18,7 @@ from tramfolio.functions.names import canonical_name, is_abbreviated, is_only_in
 from tramfolio.operators.graphs import connected_components
 from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.projection import evaluate_once
-from tramfolio.papers.records import main_category
+from tramfolio.papers.records import main_category, sort_key
 from tramfolio.sources.scratch import materialize
 
 # Someone who guests with many teams has unconnected circles too. So a name is only ever split if nearly all of its
@@ -47,6 +47,21 @@ def author_disambiguation(papers: DataFrame, min_circle: int = 3, signature_size
     )
 
 
+def papers_by_person(papers: DataFrame, people: DataFrame, author: str) -> DataFrame:
+    """All papers of the ``people`` who ever go by a spelling, under any of their spellings; newest first per person."""
+    meant = people.where(F.col("author") == author).select("person_id").distinct()
+    written = (
+        join_lookup(people, meant, ["person_id"])
+        .groupBy("person_id", "person_name", "arxiv_id")
+        .agg(F.min_by("author", "author_no").alias("listed_as"))
+    )
+    return (
+        written.join(papers, "arxiv_id")
+        .select("person_id", "person_name", "arxiv_id", "listed_as", "published", "title")
+        .orderBy("person_id", sort_key().desc())
+    )
+
+
 def _mentions(papers: DataFrame, signature_size: int) -> DataFrame:
     """Explode the author lists. Where 'Family, A.' was split in two, both halves stand for the whole name."""
     authors = F.col("authors")

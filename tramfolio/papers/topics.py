@@ -29,7 +29,7 @@ def paper_topics(
     """Each paper's ``topic_mix``, its ``main_topic`` from 0 and that topic's ``topic_words``; stores the model.
 
     The model holds ``topics`` times ``vocabulary_size`` numbers, whatever the size of the corpus. It is learnt
-    in ``steps`` random batches that together cover the corpus about once or more. A word counts once per paper,
+    in ``steps`` random batches that together are at least as large as the corpus. A word counts once per paper,
     as a paper's pet word says little about its field. A paper without any word of the vocabulary has an even
     mix and no main topic.
     """

@@ -44,6 +44,12 @@ def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.author_disambiguation(open_papers(spark, data_dir))
 
 
+def papers_by_person(spark: SparkSession, data_dir: str, author: str = "Ilvane Korruvex") -> DataFrame:
+    """All papers of the person behind a name, also those that list them with initials or in another spelling."""
+    papers = open_papers(spark, data_dir)
+    return identities.papers_by_person(papers, identities.author_disambiguation(papers), author)
+
+
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Papers per category and month, with a running total and the change on the year before."""
     return trends.category_monthly_growth(open_papers(spark, data_dir))
