@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramfolio.operators.joins import join_lookup
-from tramfolio.sources.scratch import materialize
+from tramfolio.sources.scratch import materialize, release, supersede
 
 # A node that has absorbed many has a low hash. Keeping the hash for a few steps lets it go on absorbing.
 _STEPS_PER_HASH = 4
@@ -26,21 +26,24 @@ def connected_components(memberships: DataFrame, member: str, group: str) -> Dat
     """
     grouped = memberships.dropna(subset=group)
     hubs = grouped.groupBy(group).agg(F.min(_hashed(member, seed=0))["name"].alias("hub"))
-    edges = _simple_edges(join_lookup(grouped, hubs, [group]), member, "hub")
+    edges = materialize(_simple_edges(join_lookup(grouped, hubs, [group]), member, "hub"), "edges")
 
     merges = []
     while not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges) // _STEPS_PER_HASH))
+        merges.append(materialize(_merge_targets(edges, seed=len(merges) // _STEPS_PER_HASH), "merges"))
+        merged = edges
         for end in ("low", "high"):
-            edges = join_lookup(edges, merges[-1].toDF(end, f"merged_{end}"), [end])
-        edges = _simple_edges(edges, "merged_low", "merged_high")
+            merged = join_lookup(merged, merges[-1].toDF(end, f"merged_{end}"), [end])
+        edges = supersede(edges, _simple_edges(merged, "merged_low", "merged_high"), "edges")
 
     members = memberships.select(member).distinct()
     roots, *earlier = reversed([members.select(F.col(member).alias("node"), F.col(member).alias("root")), *merges])
     for merge in earlier:
         followed = join_lookup(merge, roots.toDF("root", "later_root"), ["root"], "left")
         roots = followed.select("node", F.coalesce("later_root", "root").alias("root"))
-    return name_groups(materialize(roots.toDF(member, "root"), "roots"), member, "root", "component")
+    roots = materialize(roots.toDF(member, "root"), "roots")
+    release(edges, *merges)
+    return name_groups(roots, member, "root", "component")
 
 
 def name_groups(labelled: DataFrame, member: str, label: str, name: str) -> DataFrame:
@@ -64,7 +67,7 @@ def lowest_costs(start: DataFrame, expand: Callable[[DataFrame], DataFrame]) ->
             .groupBy(node)
             .agg(F.min(cost).alias(cost), (~F.min(cost).eqNullSafe(F.min("known"))).alias("improved"))
         )
-        best = materialize(merged, "costs")
+        best = supersede(best, merged, "costs")
     return best.select(node, cost)
 
 
@@ -74,7 +77,7 @@ def _hashed(node: str, seed: int) -> Column:
 
 def _simple_edges(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     edges = links.select(F.least(one_end, other_end).alias("low"), F.greatest(one_end, other_end).alias("high"))
-    return materialize(edges.where("low != high").distinct(), "edges")
+    return edges.where("low != high").distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

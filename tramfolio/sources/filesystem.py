@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,12 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._hadoop.createNewFile(self._path(path))
 
+    def write(self, path: str, content: bytes) -> str:
+        """Write a small new file and return its full address."""
+        with closing(self._hadoop.create(self._path(path), False)) as stream:
+            stream.write(content)
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def rename(self, source: str, target: str) -> None:
         """Give a folder a new name that must not be taken yet."""
         if self.exists(target):

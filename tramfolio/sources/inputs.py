@@ -20,7 +20,7 @@ def raw_rows(spark: SparkSession, data_dir: str, name: str, columns: Sequence[st
     """``row_no`` and ``columns`` as raw text, from ``raw_<name>.parquet`` or else ``<name>.csv``."""
     landed = f"{data_dir}/raw_{name}.parquet"
     if FileSystem(spark, landed).exists(landed):
-        return _read_landed(spark, landed, "row_no").select("row_no", *columns)
+        return read_landed(spark, landed, "row_no").select("row_no", *columns)
     return read_csv_table(spark, f"{data_dir}/{name}.csv", columns)
 
 
@@ -28,7 +28,7 @@ def whole_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One row per delivered file, from the table ``<name>.parquet`` or else the folder ``<name>``."""
     landed = f"{data_dir}/{name}.parquet"
     if FileSystem(spark, landed).exists(landed):
-        return _read_landed(spark, landed, "file_no")
+        return read_landed(spark, landed, "file_no")
     return read_files(spark, f"{data_dir}/{name}")
 
 
@@ -53,7 +53,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return read.select("file_no", "file_name", "delivered_at", "content")
 
 
-def _read_landed(spark: SparkSession, path: str, unique_column: str) -> DataFrame:
+def read_landed(spark: SparkSession, path: str, unique_column: str) -> DataFrame:
     """Read a table, and deal it out to the cores if it is too small to have enough splits. Others are not shuffled."""
     rows, size = spark.read.parquet(path), FileSystem(spark, path).size(path)
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)

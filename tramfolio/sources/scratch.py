@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from tramfolio.session import is_local
 from tramfolio.sources.filesystem import FileSystem
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -42,17 +45,37 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Later passes do not recompute them, the lineage is cut, and Spark chooses joins by their real size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the scratch tables behind frames that ``materialize`` returned. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _folders.pop(frame, None):
+            FileSystem(frame.sparkSession, folder).remove(folder)
+
+
+def supersede(earlier: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Materialise the next step of an iteration, and then release the step that it was computed from."""
+    stored = materialize(rows, label)
+    release(earlier)
+    return stored
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tramfolio-"))
-    return context.getCheckpointDir()
+    return _process_folder().name
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder when all tasks run in this process, and is removed when it ends."""
+    return tempfile.TemporaryDirectory(prefix="tramfolio-", ignore_cleanup_errors=True)
