@@ -1,0 +1,37 @@
+"""Making the library importable in the executors' Python workers."""
+
+from __future__ import annotations
+
+import io
+import threading
+import zipfile
+from contextvars import Context
+from pathlib import Path
+from weakref import WeakSet
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+import tramfolio
+from tramfolio.sources.filesystem import FileSystem
+from tramfolio.sources.scratch import scratch_folder
+
+_lock = threading.Lock()
+_served: WeakSet[SparkContext] = WeakSet()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's source to all executors, present and future, once per application."""
+    context, package = spark.sparkContext, Path(tramfolio.__file__).parent
+    with _lock:
+        # A package that is no folder came from an archive given to spark-submit, which the executors have too.
+        if context in _served or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        # An empty context has no scratch scope, so the folder lasts as long as the application.
+        folder = Context().run(scratch_folder, spark, "library")
+        context.addPyFile(FileSystem(spark, folder).write(f"{folder}/tramfolio-source.zip", content.getvalue()))
+        _served.add(context)
