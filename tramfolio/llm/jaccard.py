@@ -119,8 +119,8 @@ def _components(sets: DataFrame, ratio: Fraction, fragments: int, hubs: int) ->
 def _segments(sets: DataFrame, fragments: int) -> DataFrame:
     """Cut every set at the same pivots, which give the fragments about equal shares of a typical set."""
     deciles = F.array(*[F.get("shingles", (F.size("shingles") * (n + 0.5) / 10).cast("int")) for n in range(10)])
-    shares = [fragment / fragments for fragment in range(1, fragments)]
-    pivots = sets.select(F.explode(deciles).alias("shingle")).approxQuantile("shingle", shares, 0.01)
+    shares = [fragment / fragments for fragment in range(fragments)]
+    pivots = sets.select(F.explode(deciles).alias("shingle")).approxQuantile("shingle", shares, 0.01)[1:]
 
     def place(pivot: float) -> Column:
         return F.size(F.filter("shingles", lambda shingle: shingle < int(pivot)))
