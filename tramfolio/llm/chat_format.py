@@ -20,10 +20,10 @@ from pyspark.sql.types import DataType
 
 from tramfolio.llm.frames import store, text_or_empty
 from tramfolio.llm.json_values import canonical, check_schema, parse, results_used, violations
-from tramfolio.llm.workers import ship_library
 from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.running import previous, running, total
 from tramfolio.sources.scratch import release
+from tramfolio.workers import ship_library
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string>>"
 

@@ -26,8 +26,8 @@ from tramfolio.llm.bloom import LogFrequencyFilter, expected_count
 from tramfolio.llm.frames import packed, store, text_or_empty, unpacked
 from tramfolio.llm.runs import from_binary, run_sums, to_binary
 from tramfolio.llm.texts import SLICE_BYTES, Tokens, measure_texts, slices, split_words
-from tramfolio.llm.workers import ship_library
 from tramfolio.operators.joins import join_lookup
+from tramfolio.workers import ship_library
 
 # In capitals, so that no lower-cased word equals it.
 END = "END"

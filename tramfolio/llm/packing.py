@@ -20,9 +20,9 @@ from tramfolio.llm.packing_plan import Recipe, plan_packing
 from tramfolio.llm.runs import offsets_of, ranges, to_binary
 from tramfolio.llm.texts import slices
 from tramfolio.llm.token_ids import encoder_for, read_tokenizer
-from tramfolio.llm.workers import ship_library
 from tramfolio.operators.running import running_in_chunks, total
 from tramfolio.session import shuffle_partitions
+from tramfolio.workers import ship_library
 
 WINDOW = 1024
 

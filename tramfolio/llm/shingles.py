@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tramfolio.llm import ngrams
 from tramfolio.llm.runs import equal_runs, offsets_of, ranges, run_sums
 from tramfolio.llm.texts import SLICE_BYTES, split_words
-from tramfolio.llm.workers import ship_library
+from tramfolio.workers import ship_library
 
 PARITY_WORDS = 8
 

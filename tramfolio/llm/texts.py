@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tramfolio.llm.frames import text_or_empty
 from tramfolio.llm.runs import from_binary, offsets_of, run_sums, to_binary
-from tramfolio.llm.workers import ship_library
+from tramfolio.workers import ship_library
 
 SLICE_BYTES = 4 << 20
 

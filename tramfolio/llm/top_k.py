@@ -20,9 +20,9 @@ from pyspark.sql.types import IntegralType
 
 from tramfolio.llm.frames import store
 from tramfolio.llm.runs import equal_runs, ranges
-from tramfolio.llm.workers import ship_library
 from tramfolio.operators.ranking import top_per_key
 from tramfolio.session import shuffle_partitions
+from tramfolio.workers import ship_library
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 
