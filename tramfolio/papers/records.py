@@ -5,15 +5,16 @@ A record that is kept is a *version*. Ids may repeat, and an id's last version i
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramfolio.functions.json_values import array_under, first_present, string_under
 from tramfolio.functions.keywords import KEYWORDS_PER_PAPER, content_tokens, most_frequent
-from tramfolio.functions.text import WHITE_SPACE, strip
-from tramfolio.functions.variants import first_present, text_list
-from tramfolio.operators.projection import evaluate_once
+from tramfolio.functions.text import WHITE_SPACE, split_stripped, strip
 from tramfolio.operators.ranking import last_per_key
-from tramfolio.sources.json_files import json_records
+from tramfolio.sources.json_files import RecordField, json_records
 
 # Where a version came from, which is also the order in which versions apply.
 ORIGIN = ("file_no", "position")
@@ -22,33 +23,40 @@ ORIGIN = ("file_no", "position")
 CONTENT_FIELDS = ("title", "abstract", "authors", "categories", "published")
 SHOWN_FIELDS = ("arxiv_id", "title", "authors", "published", "categories", "abstract", "keywords")
 
+# The keys that may hold each text field, by priority, and where a list that is given as one string is split.
+_TEXT_KEYS = {
+    "arxiv_id": ("arxiv_id", "id", "paper_id"),
+    "title": ("title",),
+    "abstract": ("abstract", "summary"),
+    "published": ("published",),
+}
+_LIST_SEPARATORS = {"authors": ",", "categories": f"[{WHITE_SPACE}]+"}
+
+
+def raw_records(files: DataFrame) -> DataFrame:
+    """The rows of ``json_records`` with the fields of a paper as they stand in each record."""
+    texts = [RecordField(name, "string", partial(first_present, keys=keys)) for name, keys in _TEXT_KEYS.items()]
+    arrays = [RecordField(name, "array<string>", partial(array_under, key=name)) for name in _LIST_SEPARATORS]
+    strings = [RecordField(f"joined_{name}", "string", partial(string_under, key=name)) for name in _LIST_SEPARATORS]
+    return json_records(files, *texts, *arrays, *strings)
+
 
 def with_paper_fields(records: DataFrame) -> DataFrame:
-    """Add the stripped id, title, abstract and published of each ``record``. An absent id is null, other text ''.
+    """Strip the id, title, abstract and published of raw records. An absent id is null, other text ''.
 
     Alternative keys are chosen before stripping, so white space under the first key hides the second.
     """
-    record = F.col("record")
-
-    def text(*keys: str) -> Column:
-        return F.coalesce(first_present(record, *keys), F.lit(""))
-
-    # Records are filtered by these two; the other fields stay plain columns, which Spark drops if unused.
-    deciding = {"arxiv_id": first_present(record, "arxiv_id", "id", "paper_id"), "published": text("published")}
-    others = {"title": text("title"), "abstract": text("abstract", "summary")}
-    unstripped = evaluate_once(records, **deciding).withColumns(others)
-    return unstripped.withColumns({name: strip(F.col(name)) for name in (*deciding, *others)})
+    filled = records.fillna("", subset=["title", "abstract", "published"])
+    return filled.withColumns({name: strip(F.col(name)) for name in _TEXT_KEYS})
 
 
 def with_paper_lists(records: DataFrame) -> DataFrame:
-    """Add each ``record``'s authors and categories. Strings split at commas and at white space respectively."""
-    record = F.col("record")
-    return records.withColumns(
-        {
-            "authors": text_list(record, "authors", ","),
-            "categories": text_list(record, "categories", f"[{WHITE_SPACE}]+"),
-        }
-    )
+    """Give raw records their authors and categories: an array as it is, a string split, and anything else as []."""
+    lists = {
+        name: F.coalesce(name, split_stripped(F.col(f"joined_{name}"), separator), F.array())
+        for name, separator in _LIST_SEPARATORS.items()
+    }
+    return records.withColumns(lists).drop(*[f"joined_{name}" for name in lists])
 
 
 def is_version() -> Column:
@@ -58,7 +66,7 @@ def is_version() -> Column:
 
 def normalised_records(files: DataFrame) -> DataFrame:
     """The rows of ``json_records`` with paper fields in place of the record, including those to be dropped."""
-    return with_paper_lists(with_paper_fields(json_records(files))).drop("record")
+    return with_paper_lists(with_paper_fields(raw_records(files)))
 
 
 def paper_versions(files: DataFrame) -> DataFrame:

@@ -1,11 +1,24 @@
-"""Records out of whole JSON files, kept as variants so that fields of varying type stay distinguishable."""
+"""Records out of whole JSON files.
+
+The files are parsed in Python, a batch at a time. Spark's own JSON values are limited to 128 MiB, sort the keys of
+objects and do not tell 7 from 7.0, all of which would lose or merge records.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator
+from itertools import islice
+from typing import NamedTuple, NoReturn
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tramfolio.operators.projection import evaluate_once
+from tramfolio.functions.json_values import json_text
+from tramfolio.workers import ship_library
 
 # Keys under which an object may hold the records, by priority.
 WRAPPER_KEYS = ("papers", "results")
@@ -13,37 +26,48 @@ WRAPPER_KEYS = ("papers", "results")
 # The JSON type that a value's first character stands for; any other character starts a number.
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+_RECORDS_PER_BATCH = 2000
+
+
+class RecordField(NamedTuple):
+    """A column, with its Spark type and the function that reads it from a parsed record."""
 
-def json_records(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by one row per ``record``, with its ``position`` from 1.
+    name: str
+    data_type: str
+    read: Callable[[object], object]
 
-    The records are a top-level array, or the array under the first wrapper key that is present, even if that
-    is empty or no array. A file without records keeps one row with a null position, whose ``problem`` tells
-    why if the file is unreadable. So one pass yields both the records and the report on the files.
+
+def json_records(files: DataFrame, *fields: RecordField) -> DataFrame:
+    """Replace each file's ``content`` by one row per record, with its ``position`` from 1 and its ``fields``.
+
+    Without fields, a row holds the whole ``record`` as JSON text. The records are a top-level array, or the array
+    under the first wrapper key that is present, even if that is empty or no array. A file without records keeps one
+    row with a null position, whose ``problem`` tells why if the file is unreadable. So one pass yields both the
+    records and the report on the files.
     """
-    # Repeated keys are legal JSON, where the last one counts, and Spark offers this only as a session setting.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    content = F.col("content")
-    # Spark stops parsing after the first value. A marker behind the content exposes any text that trails it.
-    marker = F.octet_length(content).cast("string")
-    framed = F.try_parse_json(F.concat(F.lit("["), content, F.lit(',{"end":'), marker, F.lit("}]")))
-    parsed = evaluate_once(files, framed=framed)
-
-    complete = F.try_variant_get("framed", "$[1].end", "string").eqNullSafe(marker)
-    paths = [*(f"$[0].{key}" for key in WRAPPER_KEYS), "$[0]"]
-    holder = F.coalesce(*[F.try_variant_get("framed", path, "variant") for path in paths])
-    opened = evaluate_once(
-        parsed,
-        records=F.when(complete, F.try_variant_get(holder, "$", "array<variant>")),
-        damage=F.when(content.isNull() | (content == ""), "no content").when(~complete, "malformed or oversized"),
-    )
-    problem = F.coalesce("damage", F.when(F.col("records").isNull(), "no array of records"))
-    kept = [column for column in files.columns if column != "content"]
-    return (
-        opened.withColumn("problem", problem)
-        .select(*kept, "problem", F.posexplode_outer("records").alias("position", "record"))
-        .withColumn("position", F.col("position") + 1)
-    )
+    ship_library(files.sparkSession)
+    fields = fields or (RecordField("record", "string", json_text),)
+    added = StructType.fromDDL(", ".join(["problem string, position int", *(f"{f.name} {f.data_type}" for f in fields)]))
+    types = to_arrow_schema(added).types
+
+    def rows_of(contents: pa.Array) -> Iterator[tuple]:
+        for file, content in enumerate(contents):
+            records, problem = _records(content.as_py())
+            for position, record in enumerate(records, start=1):
+                yield file, None, position, *[field.read(record) for field in fields]
+            if not records:
+                yield file, problem, None, *[None] * len(fields)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, carried = rows_of(batch["content"]), batch.drop_columns("content")
+            while some := list(islice(rows, _RECORDS_PER_BATCH)):
+                owners, *columns = zip(*some)
+                values = [*carried.take(list(owners)).columns, *map(pa.array, columns, types)]
+                yield pa.record_batch(values, [*carried.schema.names, *added.names])
+
+    as_bytes = files.withColumn("content", F.col("content").cast("binary"))
+    return as_bytes.mapInArrow(cut, StructType([*files.drop("content").schema, *added]))
 
 
 def unreadable_files(records: DataFrame) -> DataFrame:
@@ -52,9 +76,9 @@ def unreadable_files(records: DataFrame) -> DataFrame:
 
 
 def describe_records(records: DataFrame) -> DataFrame:
-    """Turn each ``record`` into JSON text and add its ``json_type`` and sorted ``field_names``."""
+    """Add the ``json_type`` and the sorted ``field_names`` of each ``record``."""
     text = F.col("record")
-    return records.withColumn("record", F.to_json("record")).withColumns(
+    return records.withColumns(
         {
             "json_type": _json_type(text),
             "field_names": F.sort_array(F.coalesce(F.json_object_keys(text), F.array())),
@@ -65,3 +89,20 @@ def describe_records(records: DataFrame) -> DataFrame:
 def _json_type(text: Column) -> Column:
     types = F.create_map(*[F.lit(item) for pair in _TYPE_BY_FIRST_CHARACTER.items() for item in pair])
     return F.coalesce(F.try_element_at(types, F.substring(text, 1, 1)), F.lit("number"))
+
+
+def _records(content: bytes | None) -> tuple[list, str | None]:
+    """The records of a file, or the reason why it has none."""
+    if not content:
+        return [], "no content"
+    try:
+        holder = json.loads(content.decode(), parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return [], "malformed"
+    if isinstance(holder, dict):
+        holder = next((holder[key] for key in WRAPPER_KEYS if key in holder), None)
+    return (holder, None) if isinstance(holder, list) else ([], "no array of records")
+
+
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
