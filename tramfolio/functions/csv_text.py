@@ -1,7 +1,9 @@
-"""Taking CSV text apart where it is already a column, or where Spark's reader would need a whole file in one task.
+"""The one CSV grammar of the library, which is that of Python's ``csv`` module.
 
-A field that starts with a double quote may hold commas, line breaks and doubled quotes. Anywhere else a quote is
-an ordinary character. Possessive quantifiers keep matching linear and free of recursion, however long a field is.
+A field that starts with a double quote may hold commas, line breaks and doubled quotes, and whatever follows its
+closing quote is added as it stands. Anywhere else a quote is an ordinary character. A line feed or a carriage return
+ends a record, and empty lines are skipped. Possessive quantifiers keep matching linear and free of recursion, however
+long a field is.
 """
 
 from __future__ import annotations
@@ -9,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPENED = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPENED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\r\n]*+'
+_RECORD = rf"\G[\r\n]*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
 def split_records(text: Column) -> Column:
@@ -26,16 +28,18 @@ def first_record(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf'(?s)^"({_QUOTED})"?+(.*+)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
     """Whether a quoted field is still open at the end of a line."""
     text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), text.rlike(rf"^(?:{_FIELD},)*+{_OPENED}\z")).otherwise(starts_in_quotes)
+    still_open = text.rlike(rf'^(?:{_FIELD}[,\r])*+"{_QUOTED}\z')
+    return F.when(line.contains('"'), still_open).otherwise(starts_in_quotes)

@@ -7,62 +7,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramfolio.functions.csv_text import ends_in_quotes, split_fields, unquote
+from tramfolio.functions.csv_text import ends_in_quotes, split_fields, split_records, unquote
 from tramfolio.operators.joins import join_lookup
-from tramfolio.operators.projection import evaluate_once
-from tramfolio.operators.running import highest, running, total
+from tramfolio.operators.running import highest, previous, running, total
 from tramfolio.sources.filesystem import FileSystem
-from tramfolio.sources.scratch import materialize
-
-# A record of more lines than this is taken for a stray quote, which would swallow the rest of its file.
-MAX_RECORD_LINES = 10_000
+from tramfolio.sources.scratch import materialize, release
 
 
 def read_csv_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read UTF-8 CSV with a header as ``row_no`` and ``columns`` of raw text; parts must have equal headers.
 
     ``row_no`` numbers the data records from 1. Columns bind by exact name, and of a repeated name the last
-    counts. Other columns are ignored; a missing file or column is an error.
+    counts. Other columns are ignored; a missing file or column, or a quote that never closes, is an error.
     """
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(path)
-    lines = spark.read.text(path, lineSep="\n")
-    spans_lines = not lines.where(ends_in_quotes(F.col("value"))).isEmpty()
-    names = list(spark.read.csv(path, escape='"').first() or [])
-    if missing := [column for column in columns if column not in names]:
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), "value"
+    )
+    numbered = _numbered(_records(lines))
+
+    headers = numbered.where("is_header").groupBy("fields").agg(F.min("file").alias("file")).orderBy("file").take(2)
+    places = {name: place for place, name in enumerate(headers[0].fields if headers else [])}
+    if missing := [column for column in columns if column not in places]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    if len(headers) > 1:
+        raise ValueError(f"the header of {headers[1].file} differs from that of the other parts")
+    values = [F.nullif(F.get("fields", places[column]), F.lit("")).alias(column) for column in columns]
+    return numbered.where("NOT is_header").select("row_no", *values)
 
-    slots = [f"field_{place}" for place in range(len(names))]
-    if spans_lines:
-        records = _split_into(_joined_lines(_located(lines)), slots)
-    else:
-        records = _located(spark.read.csv(path, ", ".join(f"{slot} string" for slot in slots), escape='"'))
-    numbered = _numbered(materialize(records, "csv-records"))
-
-    if other := numbered.where(F.col("is_header") & ~F.array(*slots).eqNullSafe(F.lit(names))).select("file").first():
-        raise ValueError(f"the header of {other.file} differs from that of the other parts")
-    slot_of = dict(zip(names, slots))
-    return numbered.where("NOT is_header").select("row_no", *[F.col(slot_of[name]).alias(name) for name in columns])
-
-
-def _located(scan: DataFrame) -> DataFrame:
-    """Add each row's ``file``, the offset of its ``split`` there, and a ``serial`` that has no gaps in a split."""
-    return scan.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        "*",
-    )
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each record's ``fields``, its ``file`` and ``split``, and a ``serial`` that has no gaps in a split.
+
+    One pass takes every line to start a record. Only the files for which that proves wrong are stitched.
+    """
+    line, serial = F.col("value"), F.monotonically_increasing_id().alias("serial")
+    fields = F.transform(split_fields(F.col("text")), unquote).alias("fields")
+    texts = F.when(line.contains("\r") | (line == ""), split_records(line)).otherwise(F.array(line))
+    split = lines.withColumn("spans_lines", ends_in_quotes(line)).withColumn("text", F.explode(texts))
+    by_line = materialize(split.select("file", "split", serial, fields, "spans_lines"), "csv-records")
+    spanning = by_line.where("spans_lines").select("file").distinct()
+    if spanning.isEmpty():
+        return by_line
+    spanning = materialize(spanning, "csv-files")
+    stitched = _stitched(join_lookup(lines.select("*", serial), spanning, ["file"], "left_semi"))
+    others = join_lookup(by_line, spanning, ["file"], "left_anti").drop("spans_lines")
+    return others.unionByName(stitched.select("file", F.lit(0).alias("split"), "serial", fields))
 
 
 def _numbered(records: DataFrame) -> DataFrame:
     """Add ``is_header`` and ``row_no`` from the sizes of the splits, without sorting the records themselves."""
     splits = records.groupBy("file", "split").agg(F.min("serial").alias("first"), F.max("serial").alias("last"))
-    has_header = F.col("split") == 0
+    has_header = ~F.col("file").eqNullSafe(F.col("file_before"))
     data_records = F.col("last") - F.col("first") + 1 - has_header.cast("int")
+    steps = {"file_before": previous(F.col("file"))}, {"last_row_no": total(data_records)}
     splits = materialize(splits.withColumn("table", F.lit(0)), "csv-splits")
-    splits = running(splits, ["table"], ["file", "split"], {"last_row_no": total(data_records)})
-    return join_lookup(records, splits, ["file", "split"]).withColumns(
+    return join_lookup(records, running(splits, ["table"], ["file", "split"], *steps), ["file", "split"]).withColumns(
         {
             "is_header": has_header & (F.col("serial") == F.col("first")),
             "row_no": F.col("last_row_no") - (F.col("last") - F.col("serial")),
@@ -70,7 +71,7 @@ def _numbered(records: DataFrame) -> DataFrame:
     )
 
 
-def _joined_lines(lines: DataFrame) -> DataFrame:
+def _stitched(lines: DataFrame) -> DataFrame:
     """Put the lines of each record together again, as ``text``, with the record's number as its ``serial``.
 
     Spark's own ``multiLine`` mode reads a file in one task, because a line alone does not tell whether it starts
@@ -81,28 +82,27 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     from_outside, from_inside = (ends_in_quotes(line, start).cast("int") for start in (False, True))
     settled = F.struct("split", "serial", (from_outside + F.col("flips")).alias("parity"))
     is_open = (F.coalesce("settled.parity", F.lit(0)) + F.col("flips")) % 2 == 1
-    is_empty = line.isin("", "\r")
+    lines = materialize(lines, "csv-lines")
     scanned = running(
-        materialize(lines, "csv-lines"),
+        lines,
         ["file"],
         ["split", "serial"],
         {"flips": total((from_outside > from_inside).cast("int"))},
         {"settled": highest(F.when(from_outside == from_inside, settled))},
-        {"ended": total((~is_open & ~is_empty).cast("int"))},
-    )
-    piece = F.when(is_open, line).otherwise(F.regexp_replace(line, r"\r\z", ""))
-    pieces = scanned.where(is_open | ~is_empty).select(
-        "file",
-        (F.col("ended") + is_open.cast("int")).alias("record"),
-        F.struct("split", "serial", piece.alias("text")).alias("piece"),
+        {"ended": total((~is_open).cast("int"))},
     )
-    by_record = materialize(pieces, "csv-pieces").groupBy("file", "record")
-    if endless := by_record.count().where(F.col("count") > MAX_RECORD_LINES).first():
-        raise ValueError(f"record {endless.record} of {endless.file} has an unclosed quote")
-    joined = by_record.agg(F.array_join(F.sort_array(F.collect_list("piece"))["text"], "\n").alias("text"))
-    return joined.select("file", F.lit(0).alias("split"), F.col("record").alias("serial"), "text")
-
-
-def _split_into(records: DataFrame, slots: Sequence[str]) -> DataFrame:
-    values = {slot: F.nullif(unquote(F.get("fields", place)), F.lit("")) for place, slot in enumerate(slots)}
-    return evaluate_once(records, fields=split_fields(F.col("text"))).withColumns(values).drop("text", "fields")
+    passage = (F.col("ended") + is_open.cast("int")).alias("passage")
+    pieces = scanned.select("file", passage, is_open.alias("is_open"), F.struct("split", "serial", line).alias("piece"))
+    pieces = materialize(pieces, "csv-pieces")
+
+    by_passage = pieces.groupBy("file", "passage")
+    if endless := by_passage.agg(F.every("is_open").alias("endless")).where("endless").first():
+        raise ValueError(f"the last record of {endless.file} has an unclosed quote")
+    # Carriage returns may divide a passage into several records.
+    texts = split_records(F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n"))
+    passages = materialize(by_passage.agg(texts.alias("texts")), "csv-passages")
+    release(lines, pieces)
+    counted = running(passages, ["file"], ["passage"], {"so_far": total(F.size("texts"))})
+    placed = counted.withColumn("before", F.col("so_far") - F.size("texts"))
+    placed = placed.select("file", "before", F.posexplode("texts").alias("place", "text"))
+    return placed.select("file", (F.col("before") + F.col("place")).alias("serial"), "text")
