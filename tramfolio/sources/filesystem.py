@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -11,7 +13,8 @@ class FileSystem:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._package = spark._jvm.org.apache.hadoop.fs
+        self._path = self._package.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -23,6 +26,39 @@ class FileSystem:
     def glob(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or []]
 
+    def root_address(self) -> str:
+        return self._hadoop.makeQualified(self._path("/")).toUri().toString()
+
+    def hidden_files(self, path: str, passed_over: str) -> Iterator[str]:
+        """The files that a leading underscore or dot hides at or below a path, as paths from the root.
+
+        Files and folders whose name matches ``passed_over`` are left out.
+        """
+
+        def files_among(statuses: Iterable) -> Iterator[str]:
+            for status in statuses:
+                if re.fullmatch(passed_over, status.getPath().getName()):
+                    continue
+                if status.isDirectory():
+                    yield from files_among(self._hadoop.listStatus(status.getPath()))
+                else:
+                    yield status.getPath().toUri().getPath()
+
+        top = self._hadoop.getFileStatus(self._path(path))
+        if top.isFile() and top.getPath().getName().startswith(("_", ".")):
+            yield from files_among([top])
+        while top.isDirectory() and self._hadoop.globStatus(self._path(path)):
+            yield from files_among(self._hadoop.globStatus(self._path(f"{path}/[_.]*")))
+            path += "/[^_.]*"
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file with its time of modification, to any file system."""
+        status, copy = self._hadoop.getFileStatus(self._path(source)), self._path(target)
+        settings = self._hadoop.getConf()
+        destination = copy.getFileSystem(settings)
+        self._package.FileUtil.copy(self._hadoop, status.getPath(), destination, copy, False, settings)
+        destination.setTimes(copy, status.getModificationTime(), -1)
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

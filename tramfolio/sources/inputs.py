@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tramfolio.operators.running import running, total
 from tramfolio.sources.csv_tables import read_csv_table
 from tramfolio.sources.filesystem import FileSystem
-from tramfolio.sources.scratch import materialize
+from tramfolio.sources.scratch import materialize, scratch_folder
 
 # Spark makes no split smaller than the first size, while the second is already worth a task of parsing.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
 
+_WRITER_MARKERS = r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\..*\.crc"
+_COPIES = "renamed-copies"
+
 
 def raw_rows(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
     """``row_no`` and ``columns`` as raw text, from ``raw_<name>.parquet`` or else ``<name>.csv``."""
@@ -35,22 +40,45 @@ def whole_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or all files below a folder, as ``file_no``, ``file_name``, ``delivered_at`` and ``content``.
 
-    Files are numbered from 1 in path order. The content is null if a file is empty or not UTF-8.
+    Files are numbered from 1 in path order. The content is null if a file is empty or not UTF-8. Only what Spark and
+    Hadoop leave beside their output, such as ``_SUCCESS`` and checksums, is passed over.
     """
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(path)
+    scans = [_scan(spark, path), *_scans_of_hidden_files(spark, path)]
+    listed, contents = (reduce(DataFrame.union, parts) for parts in zip(*scans))
+    listed = materialize(listed.withColumn("folder", F.lit(0)), "file-names")
+    names = running(listed, ["folder"], ["file_name"], {"file_no": total(F.lit(1))})
+    empty = names.join(contents.select("file_name"), "file_name", "left_anti")
+    read = contents.join(names, "file_name").unionByName(empty, allowMissingColumns=True)
+    return read.select("file_no", "file_name", "delivered_at", "content")
+
+
+def _scan(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The names of the files that Spark sees below a path, and the contents of those that are not empty."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    # Spark has listed the names already, and only the listing knows the empty files, which no task reads.
-    listing = list(enumerate(sorted(files.inputFiles()), start=1))
-    names = materialize(spark.createDataFrame(listing, "file_no bigint, file_name string"), "file-names")
+    # Only Spark's listing knows the empty files. It becomes a frame where it is, without passing through Python.
+    jvm = spark._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    names = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
     contents = files.select(
         F.input_file_name().alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
-    empty = names.join(contents.select("file_name"), "file_name", "left_anti")
-    read = contents.join(names, "file_name").unionByName(empty, allowMissingColumns=True)
-    return read.select("file_no", "file_name", "delivered_at", "content")
+    return [DataFrame(names, spark).toDF("file_name"), contents]
+
+
+def _scans_of_hidden_files(spark: SparkSession, path: str) -> Iterator[list[DataFrame]]:
+    """Spark reads nothing whose name starts with an underscore or a dot, so such files are read from renamed copies."""
+    files, copies = FileSystem(spark, path), None
+    for hidden in files.hidden_files(path, passed_over=_WRITER_MARKERS):
+        copies = copies or f"{scratch_folder(spark, 'hidden-files')}/{_COPIES}"
+        files.copy(hidden, copies + hidden.replace("/", "/x"))
+    if copies:
+        copied_path = F.regexp_replace("file_name", f"^.*?/{_COPIES}/x", "")
+        original = F.concat(F.lit(files.root_address()), F.replace(copied_path, F.lit("/x"), F.lit("/")))
+        yield [part.withColumn("file_name", original) for part in _scan(spark, copies)]
 
 
 def read_landed(spark: SparkSession, path: str, unique_column: str) -> DataFrame:
