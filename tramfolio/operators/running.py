@@ -110,13 +110,15 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more than a task's share of the rows. There are fewer of them than tasks, so they broadcast."""
     spark = rows.sparkSession
     harmless = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    row_count = rows.count()
-    if row_count <= harmless:
-        return None
-    sizes = rows.groupBy(*keys).count()
-    hot = sizes.where(F.col("count") > max(harmless, row_count / shuffle_partitions(spark)))
-    if hot.isEmpty():
+    tasks, sizes = shuffle_partitions(spark), rows.groupBy(*keys).count()
+    # All harmless keys are summed up as one row, so a few rows tell both the total and the largest keys.
+    large_key = F.when(F.col("count") > harmless, F.struct(*keys)).alias("key")
+    lumped = sizes.groupBy(large_key).agg(F.sum("count").alias("n"))
+    largest = lumped.select(F.isnotnull("key").alias("is_key"), "n").orderBy(F.desc("n")).take(tasks + 1)
+    share = max(harmless, sum(row.n for row in largest) / tasks)
+    if not any(row.is_key and row.n > share for row in largest):
         return None
+    hot = sizes.where(F.col("count") > share)
     return F.broadcast(materialize(hot.select(F.struct(*keys).alias("_key")), "hot-key-list"))
 
 
