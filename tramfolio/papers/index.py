@@ -12,6 +12,7 @@ picks its number of buckets from its size and states it in the folder name.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from tramfolio.sources.tables import Commit, Table
 
 VERSIONS_PER_BUCKET = 5_000_000
 
+# Up to so many terms or ids are also handed to the Parquet reader, which then skips row groups within their buckets.
+_FEW_KEYS = 1000
+
 # What identifies a stored version, and the order in which versions were written.
 VERSION_KEY = ("load_no", *ORIGIN)
 ENTRY_COLUMNS = ("kind", "term", "arxiv_id", "sort_key", *ORIGIN)
@@ -54,13 +58,16 @@ class PaperIndex:
             raise FileNotFoundError(f"there is no index in {path}")
         return index
 
-    def load(self, files: DataFrame) -> int:
+    def load(self, files: DataFrame, tag: str | None = None) -> int:
         """Merge whole JSON files into the index, all or nothing, and return the number of this load.
 
         Its entries replace stored ones with the same identity. Nothing is deleted, so an author whom a new
-        version drops still leads to the old version.
+        version drops still leads to the old version. A load with a ``tag`` happens only once, so that repeating it
+        cannot put its versions back over later ones.
         """
-        with scratch_scope(), self.table.commit() as commit:
+        if tag and (earlier := self.table.tagged(tag)) is not None:
+            return earlier
+        with scratch_scope(), self.table.commit(tag=tag) as commit:
             self.write_load(commit, files)
         return commit.number
 
@@ -80,11 +87,11 @@ class PaperIndex:
 
     def load_statistics(self, load_no: int) -> DataFrame:
         """The papers that a load brought, and the entries per kind that they wrote."""
-        return entry_statistics(self._read("versions", load_no))
+        return entry_statistics(self._read("versions", [load_no]))
 
     def skipped_input(self, load_no: int | None = None) -> DataFrame:
         """Per load and file, the ``problem`` that made it unreadable, or its number of ``dropped_records``."""
-        return self._read("skipped", load_no)
+        return self._read("skipped", None if load_no is None else [load_no])
 
     def entries(self, kind: str | None = None) -> DataFrame:
         """All entries, or all of one kind."""
@@ -97,9 +104,10 @@ class PaperIndex:
         return self._surviving(self._read("entries").where(in_bucket & (F.col("term") == term)))
 
     def entries_of_terms(self, terms: DataFrame) -> DataFrame:
-        """The entries of every ``kind`` and ``term`` in ``terms``."""
+        """The entries of every ``kind`` and ``term`` in ``terms``, read from their buckets alone."""
         wanted = terms.select("kind", "term").distinct()
-        return self._surviving(join_lookup(self._read("entries"), wanted, wanted.columns, "left_semi"))
+        stored = self._read_buckets("entries", wanted, "term", "kind")
+        return self._surviving(join_lookup(stored, wanted, wanted.columns, "left_semi"))
 
     def entries_with_outcome(self, load_no: int) -> DataFrame:
         """All entries, each with the ``outcome`` that the latest load had for it: kept, inserted or replaced."""
@@ -112,31 +120,31 @@ class PaperIndex:
         return self._with_staleness().where("stale").select(*ENTRY_COLUMNS, "current_file_no")
 
     def with_papers(self, entries: DataFrame) -> DataFrame:
-        """Add the paper fields of the version that each entry points to.
-
-        Materialise a small selection of entries first: Spark then sees its size and does not shuffle the papers.
-        """
+        """Add the paper fields of the version that each entry points to."""
         return _join_versions(entries, self._read("versions"))
 
-    def with_few_papers(self, entries: DataFrame, few: int = 1000) -> DataFrame:
-        """Like ``with_papers``, but if there turn out to be at most ``few`` entries, only their ids are read."""
-        places = entries.select("arxiv_id", _bucket(F.col("arxiv_id"))).take(few + 1)
-        if len(places) > few:
-            return self.with_papers(materialize(entries, "hits"))
-        ids, buckets = ({place[field] for place in places} for field in (0, 1))
-        is_wanted = F.col("bucket").isin(buckets) & F.col("arxiv_id").isin(ids)
-        return _join_versions(entries, self._read("versions").where(is_wanted))
+    def with_few_papers(self, entries: DataFrame) -> DataFrame:
+        """Like ``with_papers``, for a selection of entries: only the buckets of their ids are read."""
+        return _join_versions(entries, self._read_buckets("versions", entries, "arxiv_id"))
 
     def consolidate(self, drop_stale: bool = False) -> None:
         """Rewrite the index as one commit, without replaced entries and unused versions.
 
         With ``drop_stale``, entries of outdated versions go too, as if only current papers had been loaded.
         """
-        with scratch_scope(), self.table.commit(replace=True) as commit:
-            kept = self._with_staleness().where("NOT stale") if drop_stale else self.entries()
+        commits = self.table.live_commits()
+        self._rewrite(commits, self._with_staleness().where("NOT stale") if drop_stale else self.entries())
+
+    def fold(self, commits: Sequence[int]) -> None:
+        """Rewrite only the last commits as one."""
+        self._rewrite(commits, surviving_entries(self._read("entries", commits), VERSION_KEY))
+
+    def _rewrite(self, commits: Sequence[int], kept: DataFrame) -> None:
+        with scratch_scope(), self.table.fold(commits) as commit:
             entries = materialize(kept.select("load_no", *ENTRY_COLUMNS), "entries")
-            used = self._read("versions").join(entries.select(*VERSION_KEY).distinct(), list(VERSION_KEY), "left_semi")
-            self._write(commit, used, entries, self.skipped_input())
+            pointed_to = entries.select(*VERSION_KEY).distinct()
+            used = self._read("versions", commits).join(pointed_to, list(VERSION_KEY), "left_semi")
+            self._write(commit, used, entries, self._read("skipped", commits))
 
     def _write(self, commit: Commit, versions: DataFrame, entries: DataFrame, skipped: DataFrame) -> None:
         buckets = max(1, math.ceil(versions.count() / self._versions_per_bucket))
@@ -151,8 +159,21 @@ class PaperIndex:
         write(entries, "entries", ["buckets", "kind", "bucket"], ["term", "sort_key"])
         commit.write(skipped, "skipped")
 
-    def _read(self, part: str, load_no: int | None = None) -> DataFrame:
-        return self.table.read(_SCHEMAS[part], part, load_no)
+    def _read(self, part: str, commits: Sequence[int] | None = None) -> DataFrame:
+        return self.table.read(_SCHEMAS[part], part, commits)
+
+    def _read_buckets(self, part: str, wanted: DataFrame, key: str, *folders: str) -> DataFrame:
+        """Read only the folders that the wanted keys lie in. The index's own folders bound the list of them."""
+        counts = sorted({int(count) for count in self.table.folder_values(part, "buckets")})
+        folder = F.concat_ws("/", "buckets", *folders, "bucket")
+        placed = wanted.withColumn("buckets", F.explode(F.lit(counts).cast("array<int>")))
+        placed = placed.withColumn("bucket", _bucket(F.col(key))).select(folder.alias("folder"), key)
+        few = placed.take(_FEW_KEYS + 1)
+        if len(few) <= _FEW_KEYS:
+            is_wanted = folder.isin({row.folder for row in few}) & F.col(key).isin({row[key] for row in few})
+        else:
+            is_wanted = folder.isin(placed.agg(F.collect_set("folder")).first()[0])
+        return self._read(part).where(is_wanted)
 
     def _surviving(self, stored: DataFrame) -> DataFrame:
         return stored if len(self.table.live_commits()) <= 1 else surviving_entries(stored, VERSION_KEY)

@@ -46,7 +46,7 @@ def papers_by_keyword(index: PaperIndex, keyword: str, limit: int = DEFAULT_LIMI
 def latest_per_category(index: PaperIndex, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """What ``recent_in_category`` finds, for all categories at once."""
     newest = top_per_key(index.entries(CATEGORY), ["term"], [F.desc("sort_key")], limit, "result_no")
-    papers = index.with_papers(materialize(newest, "hits"))
+    papers = index.with_few_papers(materialize(newest, "hits"))
     return papers.select(F.col("term").alias("category"), "result_no", "arxiv_id", "published", "title")
 
 

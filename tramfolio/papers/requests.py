@@ -109,7 +109,7 @@ def answer_requests(index: PaperIndex, requests: DataFrame) -> DataFrame:
     wanted = wanted.select("request_id", result_no.cast("int").alias("result_no"), *_TERM, "rank")
     entries = ranked.where("side = 0").select(*_TERM, "rank", "arxiv_id", *VERSION_KEY)
     hits = materialize(join_lookup(wanted, entries, [*_TERM, "rank"]), "hits")
-    return shown_fields(index.with_papers(hits), "request_id", "result_no")
+    return shown_fields(index.with_few_papers(hits), "request_id", "result_no")
 
 
 def export_answers(index: PaperIndex, requests: DataFrame, out_dir: str) -> DataFrame:

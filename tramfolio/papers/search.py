@@ -1,4 +1,4 @@
-"""Finding papers by several keywords at once. Both searches take current papers."""
+"""Finding papers by several keywords at once. Both searches find only current papers."""
 
 from __future__ import annotations
 
@@ -11,25 +11,36 @@ from pyspark.sql import functions as F
 
 from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.ranking import top_per_key
+from tramfolio.papers.entries import CATEGORY, ID, KEYWORD
+from tramfolio.papers.index import VERSION_KEY, PaperIndex
 from tramfolio.papers.lookups import DEFAULT_LIMIT
-from tramfolio.papers.records import sort_key
 from tramfolio.sources.scratch import materialize
 
 
 def multi_keyword_search(
-    papers: DataFrame, keywords: Iterable[str], category: str, limit: int = DEFAULT_LIMIT
+    index: PaperIndex, keywords: Iterable[str], category: str, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """A category's papers that have any of the keywords: those that have the most first, then the newest."""
-    wanted = F.lit(sorted({keyword.lower() for keyword in keywords})).cast("array<string>")
-    best_first = [F.size("matched_keywords").desc(), sort_key().desc()]
-    hits = (
-        papers.where(F.array_contains("categories", category) & F.arrays_overlap(wanted, "keywords"))
-        .select("arxiv_id", "title", "published", F.array_intersect(wanted, "keywords").alias("matched_keywords"))
-        .orderBy(best_first)
-        .limit(limit)
+    """A category's papers that have any of the keywords: those that have the most first, then the newest.
+
+    The search is decided on the entries of the keywords, the category and the matching ids. Only the winners' papers
+    are read.
+    """
+    words = F.lit(sorted({keyword.lower() for keyword in keywords})).cast("array<string>")
+    terms = index.table.spark.range(1).select(F.lit(KEYWORD).alias("kind"), F.explode(words).alias("term"))
+    in_category = index.entries_of_term(CATEGORY, F.lit(category))
+    matches = (
+        join_lookup(index.entries_of_terms(terms), in_category.select(*VERSION_KEY), VERSION_KEY, "left_semi")
+        .groupBy("arxiv_id", "sort_key", *VERSION_KEY)
+        .agg(F.sort_array(F.collect_list("term")).alias("matched_keywords"))
     )
+    matches = materialize(matches, "matches")
+    current = index.entries_of_terms(matches.select(F.lit(ID).alias("kind"), F.col("arxiv_id").alias("term")))
+    best_first = [F.size("matched_keywords").desc(), F.desc("sort_key")]
+    hits = join_lookup(matches, current.select(*VERSION_KEY), VERSION_KEY, "left_semi").orderBy(best_first).limit(limit)
     # The window has no partitions, but only the few rows within the limit.
-    return hits.select(F.row_number().over(Window.orderBy(best_first)).alias("result_no"), "*")
+    result_no = F.row_number().over(Window.orderBy(best_first)).alias("result_no")
+    papers = index.with_few_papers(materialize(hits, "hits"))
+    return papers.select(result_no, "arxiv_id", "title", "published", "matched_keywords")
 
 
 def related_papers(papers: DataFrame, min_shared: int = 4, limit: int = 5) -> DataFrame:

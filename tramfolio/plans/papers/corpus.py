@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tramfolio.papers import authors, classifier, identities, search, topics, trends
 from tramfolio.papers.lookups import DEFAULT_LIMIT
 from tramfolio.plans.outputs import output_folder, output_table, publish_summary
-from tramfolio.plans.papers.inputs import open_papers
+from tramfolio.plans.papers.inputs import open_index, open_papers
 from tramfolio.sources.scratch import materialize
 
 
@@ -46,8 +46,7 @@ def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def papers_by_person(spark: SparkSession, data_dir: str, author: str = "Ilvane Korruvex") -> DataFrame:
     """All papers of the person behind a name, also those that list them with initials or in another spelling."""
-    papers = open_papers(spark, data_dir)
-    return identities.papers_by_person(papers, identities.author_disambiguation(papers), author)
+    return identities.papers_by_person(open_papers(spark, data_dir), author)
 
 
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,7 @@ def multi_keyword_search(
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
     """A category's papers that match several keywords best."""
-    return search.multi_keyword_search(open_papers(spark, data_dir), keywords, category, limit)
+    return search.multi_keyword_search(open_index(spark, data_dir), keywords, category, limit)
 
 
 def related_papers(spark: SparkSession, data_dir: str, min_shared: int = 4, limit: int = 5) -> DataFrame:

@@ -61,8 +61,8 @@ def paper_index_upsert(
     """Index the earlier files, merge in those delivered later, and tell for each entry what the merge did to it."""
     index, files = PaperIndex(spark, output_folder(spark, out_dir)), read_paper_files(spark, data_dir)
     is_earlier = (F.col("delivered_at") < wall_clock(later_from)).eqNullSafe(True)
-    index.load(files.where(is_earlier))
-    load_no = index.load(files.where(~is_earlier))
+    for name, delivery in {"earlier": files.where(is_earlier), "later": files.where(~is_earlier)}.items():
+        load_no = index.load(delivery, tag=f"{name}-{_listing_digest(delivery, data_dir)}")
     return index.with_papers(index.entries_with_outcome(load_no)).select(*ENTRY_COLUMNS, "title", "outcome")
 
 
@@ -77,3 +77,9 @@ def index_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def paper_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the history of each paper's versions and what changed between them."""
     return output_table(spark, out_dir, "revisions").replace(history.paper_revisions(read_versions(spark, data_dir)))
+
+
+def _listing_digest(files: DataFrame, data_dir: str) -> int:
+    """Recognises a delivery by its folder and its files' numbers, names and times, without reading their contents."""
+    listed = F.xxhash64(F.lit(str(data_dir).rstrip("/")), "file_no", "file_name", "delivered_at")
+    return files.agg(F.bit_xor(listed)).first()[0] or 0

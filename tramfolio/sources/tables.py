@@ -1,14 +1,16 @@
 """Parquet tables whose changes appear whole or not at all.
 
 A change is written to a hidden folder and published by one rename, as ``<table>/commit=<n>/part=<name>/``.
-Its parts, such as accepted and quarantined rows, therefore become visible together. A commit either adds to
-the earlier ones or replaces them. Published data is never deleted, so running readers are not disturbed.
-Like Spark's own streaming checkpoints, this needs a file system that renames folders atomically.
+Its parts, such as accepted and quarantined rows, therefore become visible together. A commit adds to the
+earlier ones, or replaces all or the latest of them. Published data is never deleted, so running readers are not
+disturbed. Like Spark's own streaming checkpoints, this needs a file system that renames folders atomically.
 """
 
 from __future__ import annotations
 
+import math
 import re
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -23,6 +25,9 @@ from tramfolio.sources.filesystem import FileSystem
 ROWS = "rows"
 _REPLACES = "_REPLACES"
 
+# A retention job must leave every commit for at least this long.
+MIN_RETENTION_SECONDS = 600
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -53,39 +58,75 @@ class Table:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._files = FileSystem(spark, self.path)
+        self._published, self._trusted_until = -1, -math.inf
 
     def exists(self) -> bool:
-        return bool(self._numbers())
+        return self._last() >= 0
 
     def live_commits(self) -> list[int]:
-        """The commits that make up the table: the last replacing one and all after it."""
-        first = max(self._numbers(_REPLACES), default=0)
-        return [number for number in self._numbers() if number >= first]
+        """The commits that make up the table. They are found from the last one back, without a look at the others."""
+        live, number = [], self._last()
+        while number >= 0:
+            live.append(number)
+            markers = self._files.glob(f"{self._folder(number)}/{_REPLACES}*")
+            number = (int(markers[0].rpartition(_REPLACES)[2].lstrip("-") or 0) if markers else number) - 1
+        return live[::-1]
+
+    def commits_worth_folding(self) -> list[int]:
+        """The last two live commits, and those before them for as long as none outweighs twice all after it.
+
+        If only these are folded, a row is rewritten a logarithmic number of times, however long the table grows.
+        """
+        chosen, size = [], 0
+        for number in reversed(self.live_commits()):
+            own = self._files.size(self._folder(number))
+            if len(chosen) >= 2 and own > 2 * size:
+                break
+            chosen.insert(0, number)
+            size += own
+        return chosen
 
     def latest_folder(self) -> str:
         """The folder of the last commit, for content that Spark does not read as a table, such as a model."""
         if not self.exists():
             raise FileNotFoundError(f"nothing is stored in {self.path}")
-        return f"{self.path}/commit={max(self._numbers())}"
+        return self._folder(self._last())
 
     def superseded_folders(self) -> list[str]:
         """The folders that a retention job may delete once no reader uses them."""
-        first = max(self._numbers(_REPLACES), default=0)
-        return [f"{self.path}/commit={number}" for number in self._numbers() if number < first]
+        listed = self._numbers()
+        return [self._folder(number) for number in sorted(set(listed) - set(self.live_commits()))]
 
-    def has_tag(self, tag: str) -> bool:
-        """Whether a commit with this tag was published, which tells a restarted job to skip that work."""
-        return bool(self._numbers(f"_{tag}"))
+    def tagged(self, tag: str) -> int | None:
+        """The commit that was published with this tag, which tells a restarted job to skip that work."""
+        return max(self._numbers(f"_{tag}"), default=None)
 
-    def read(self, schema: StructType | str | None = None, part: str = ROWS, commit: int | None = None) -> DataFrame:
-        """Read a part of the live commits, or of one commit. A schema may list ``commit int`` to get its number."""
-        wanted = set(self.live_commits() if commit is None else [commit])
-        folders = self._files.glob(f"{self.path}/commit=*/part={part}")
-        return _read(self.spark, self.path, [folder for folder in folders if _number(folder) in wanted], schema)
+    def has_tag(self, tag: str) -> bool:
+        return self.tagged(tag) is not None
+
+    def latest_tag(self, prefix: str) -> str | None:
+        """The most recent tag that starts with a prefix."""
+        for number in range(self._last(), -1, -1):
+            for marker in self._files.glob(f"{self._folder(number)}/_{prefix}*"):
+                return marker.rpartition("/_")[2]
+        return None
+
+    def read(
+        self, schema: StructType | str | None = None, part: str = ROWS, commits: Sequence[int] | None = None
+    ) -> DataFrame:
+        """Read a part of the live commits, or of the given ones. A schema may list ``commit int`` to get its number."""
+        wanted = self.live_commits() if commits is None else commits
+        folders = [folder for number in wanted for folder in self._files.glob(f"{self._folder(number)}/part={part}")]
+        return _read(self.spark, self.path, folders, schema)
+
+    def folder_values(self, part: str, column: str) -> list[str]:
+        """The values, as in the folder names, of the column by which the live commits first partition a part."""
+        patterns = [f"{self._folder(number)}/part={part}/{column}=*" for number in self.live_commits()]
+        return [folder.rpartition("=")[2] for pattern in patterns for folder in self._files.glob(pattern)]
 
     def follow(self, schema: StructType | str, part: str = ROWS) -> DataFrame:
-        """Read a table that is only ever added to as a stream of whole commits, in order."""
-        if self.superseded_folders():
+        """Read a part that is only ever added to as a stream of whole commits, in order."""
+        if set(self._numbers(f"{_REPLACES}*")).intersection(self._numbers(f"part={part}")) - {0}:
             raise ValueError(f"{self.path} has been replaced, so a stream of its commits would repeat rows")
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{self.path}/commit=*/part={part}")
@@ -96,10 +137,21 @@ class Table:
             commit.write(rows, partition_by=partition_by)
         return self.read(rows.schema)
 
+    @contextmanager
+    def fold(self, commits: Sequence[int]) -> Iterator[Commit]:
+        """Like ``commit``, for a commit that takes the place of the last live ones."""
+        live = self.live_commits()
+        kept = live[: len(live) - len(commits)]
+        with self.commit() as commit:
+            if [*kept, *commits] != live or commit.number != max(live, default=-1) + 1:
+                raise FileExistsError(f"{self.path} has gained a commit since it was read")
+            yield commit
+            self._files.touch(f"{commit.folder}/{_REPLACES}-{max(kept, default=-1) + 1}")
+
     @contextmanager
     def commit(self, replace: bool = False, tag: str | None = None) -> Iterator[Commit]:
         """Publish what the block writes, unless it fails or another writer has published meanwhile."""
-        number = max(self._numbers(), default=-1) + 1
+        number = self._last() + 1
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         self._files.make_folder(pending)
         try:
@@ -108,10 +160,20 @@ class Table:
                 self._files.touch(f"{pending}/{_REPLACES}")
             if tag:
                 self._files.touch(f"{pending}/_{tag}")
-            self._files.rename(pending, f"{self.path}/commit={number}")
+            self._files.rename(pending, self._folder(number))
         except BaseException:
             self._files.remove(pending)
             raise
+        self._published, self._trusted_until = number, time.monotonic() + MIN_RETENTION_SECONDS
+
+    def _last(self) -> int:
+        """The last commit, or -1. Whoever published it needs no listing to know, since numbers have no gaps."""
+        if time.monotonic() < self._trusted_until and not self._files.exists(self._folder(self._published + 1)):
+            return self._published
+        return max(self._numbers(), default=-1)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/commit={number}"
 
     def _numbers(self, marker: str = "") -> list[int]:
         return sorted(_number(path) for path in self._files.glob(f"{self.path}/commit=*/{marker}"))

@@ -17,21 +17,25 @@ from tramfolio.transit.loading import QUARANTINE, write_triaged
 from tramfolio.transit.schema import STOP_EVENTS
 
 REFUSED_FILES = "refused_files"
+REFUSED_FILES_SCHEMA = "file_no bigint, file_name string, missing_columns array<string>"
 
 
 def merge_event_files(files: DataFrame, warehouse: str) -> DataFrame:
     """Insert the new events of uploaded CSV files into the warehouse and return them with their origin.
 
     Inserted events, rejected records and refused files are published in one commit. A merge that was stopped
-    has therefore changed nothing, and one that is repeated finds all its keys taken.
+    has therefore changed nothing, and one that is repeated finds all its keys taken and all its rejects on record.
     """
     spark = files.sparkSession
     table, parents = stored_table(spark, warehouse, STOP_EVENTS), Feed.stored(spark, warehouse).table
+    schema = f"{STOP_EVENTS.schema}, file_no bigint, record_no int"
     with scratch_scope(), table.commit() as commit:
-        records = csv_records(files, STOP_EVENTS.columns)
-        write_triaged(commit, triage_increment(records, STOP_EVENTS, parents, table), STOP_EVENTS)
-        commit.write(refused_csv_files(files, STOP_EVENTS.columns), REFUSED_FILES)
-    return table.read(f"{STOP_EVENTS.schema}, file_no bigint, record_no int", commit=commit.number)
+        triaged = triage_increment(csv_records(files, STOP_EVENTS.columns), STOP_EVENTS, parents, table)
+        rejected = table.read(f"{schema}, reason string, raw_record string", QUARANTINE).dropna(subset="file_no")
+        write_triaged(commit, _not_among(triaged, rejected), STOP_EVENTS)
+        refused = refused_csv_files(files, STOP_EVENTS.columns)
+        commit.write(_not_among(refused, table.read(REFUSED_FILES_SCHEMA, REFUSED_FILES)), REFUSED_FILES)
+    return table.read(schema, commits=[commit.number])
 
 
 def triage_increment(raw: DataFrame, spec: TableSpec, parents: Tables, table: Table) -> DataFrame:
@@ -62,3 +66,9 @@ def taken_keys(table: Table, spec: TableSpec, new_rows: DataFrame) -> DataFrame:
     days = new_rows.agg(F.collect_set(F.col("scheduled").cast("date").cast("string"))).first()[0]
     stored = table.read(f"{spec.schema}, service_date date")
     return stored.where(F.col("service_date").cast("string").isin(days)).select(*spec.key)
+
+
+def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that differ from every stored row in one of its columns. Inside a struct, nulls are equal."""
+    whole = F.struct(*stored.columns).alias("_whole")
+    return rows.select("*", whole).join(stored.select(whole), "_whole", "left_anti").drop("_whole")
