@@ -1,12 +1,13 @@
 """Authors and their collaboration graph, over current papers. Names compare exactly, and '' is no name.
 
 A paper can have thousands of authors. So apart from ``coauthor_pairs``, whose result is the pairs, these jobs
-go from authors to papers and back and never spell a paper's authors out pair by pair.
+go from authors to papers and back, and spell only small teams out pair by pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 from tramfolio.functions.text import distinct_names
 from tramfolio.operators.graphs import connected_components, name_groups
 from tramfolio.operators.joins import join_lookup, join_tiled
-from tramfolio.sources.scratch import materialize
+from tramfolio.sources.scratch import materialize, release, supersede
+
+# Coauthors are counted pair by pair on teams up to this size, and by cohorts on larger ones.
+_SMALL_TEAM = 32
 
 
 def author_paper_counts(papers: DataFrame) -> DataFrame:
@@ -71,32 +75,33 @@ def author_rank(papers: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     members = _team_members(papers).where("team_size > 1")
     link_weight = F.sum(F.col("papers") * (F.col("team_size") - 1)).alias("link_weight")
     start = members.groupBy("author").agg(link_weight).withColumns({"before": F.lit(1.0), "score": F.lit(1.0)})
-    state = _spread_scores(members, start, damping)
+    state = materialize(_spread_scores(members, start, damping), "scores")
     weights = _chebyshev_weights(damping)
     while not state.where(F.abs(F.col("spread") - F.col("score")) > tolerance * (1 - damping)).isEmpty():
         ahead = F.col("before") + next(weights) * (F.col("spread") - F.col("before"))
-        state = _spread_scores(members, state.withColumns({"before": F.col("score"), "score": ahead}), damping)
+        moved = state.withColumns({"before": F.col("score"), "score": ahead})
+        state = supersede(state, _spread_scores(members, moved, damping), "scores")
     return _coauthor_counts(members).join(state.select("author", F.col("spread").alias("score")), "author")
 
 
-def coauthor_communities(papers: DataFrame, min_share: float = 0.1, max_steps: int = 20) -> DataFrame:
+def coauthor_communities(papers: DataFrame, min_share: float = 0.1) -> DataFrame:
     """Each author's research group, as ``community``, named after its smallest name, and ``community_authors``.
 
     Every author starts as a group. In each step a group joins the more active one that it works with most, if it
     is a single author or that collaboration makes up ``min_share`` of its work. The rule is local, so unlike
     modularity it does not merge unrelated groups as the corpus grows. Authors without coauthors stay alone.
+    The steps go on until no group wants to move, and each carries out a fixed share of the wishes or more.
     """
     members = _team_members(papers)
     joint_papers = F.sum(F.when(F.col("team_size") > 1, F.col("papers"))).alias("joint_papers")
     labels = materialize(members.groupBy("author").agg(joint_papers).withColumn("label", F.col("author")), "labels")
-    for _ in range(max_steps):
-        moves = materialize(_closest_groups(_group_links(members, labels), min_share), "moves")
-        if moves.isEmpty():
+    for step in count():
+        wishes = materialize(_closest_groups(_group_links(members, labels), min_share), "wishes")
+        if wishes.isEmpty():
             break
-        # A group whose target is moving itself waits a step, so that no chain of groups collapses unchecked.
-        moves = join_lookup(moves, moves.select(F.col("label").alias("target")), ["target"], "left_anti")
-        moved = join_lookup(labels, moves, ["label"], "left").withColumn("label", F.coalesce("target", "label"))
-        labels = materialize(moved.drop("target"), "labels")
+        moved = join_lookup(labels, _granted(wishes, seed=step), ["label"], "left")
+        labels = supersede(labels, moved.withColumn("label", F.coalesce("target", "label")).drop("target"), "labels")
+        release(wishes)
     communities = name_groups(labels.select("author", "label"), "author", "label", "community")
     return communities.withColumnRenamed("community_size", "community_authors")
 
@@ -126,19 +131,21 @@ def _spread_scores(members: DataFrame, scores: DataFrame, damping: float) -> Dat
     gifts = join_lookup(members, scores.select(carried), ["author"])
     pools = gifts.groupBy("team").agg(F.sum(given).alias("pooled"))
     spread = (1 - damping + damping * F.sum(F.col("pooled") - given)).alias("spread")
-    return materialize(join_lookup(gifts, pools, ["team"]).groupBy(carried).agg(spread), "scores")
+    return join_lookup(gifts, pools, ["team"]).groupBy(carried).agg(spread)
 
 
 def _coauthor_counts(members: DataFrame) -> DataFrame:
-    """Count distinct coauthors without listing them.
+    """Count distinct coauthors, and list only those from small teams.
 
-    Authors who are on exactly the same teams, as told by a 128-bit hash, form one *cohort* and are counted
+    Authors who are on exactly the same large teams, as told by a 128-bit hash, form one *cohort* and are counted
     together. A cohort's largest team counts by its size, and only the cohorts of its other teams are gone through.
+    Coauthors from small teams are added unless a large team has them too.
     """
+    large, small = members.where(F.col("team_size") > _SMALL_TEAM), members.where(F.col("team_size") <= _SMALL_TEAM)
     signature = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "team")) for seed in (0, 1)])
     largest = F.max(F.struct("team_size", "team"))
-    authors = materialize(members.groupBy("author").agg(signature.alias("cohort"), largest.alias("largest")), "authors")
-    seats = join_lookup(members, authors, ["author"]).groupBy("team", "cohort", F.col("largest.team").alias("main"))
+    authors = materialize(large.groupBy("author").agg(signature.alias("cohort"), largest.alias("largest")), "authors")
+    seats = join_lookup(large, authors, ["author"]).groupBy("team", "cohort", F.col("largest.team").alias("main"))
     seats = materialize(seats.count(), "cohorts")
 
     others = seats.select("team", F.col("cohort").alias("other"), "count")
@@ -146,7 +153,17 @@ def _coauthor_counts(members: DataFrame) -> DataFrame:
     outside = join_lookup(met, others.withColumnRenamed("team", "main"), ["main", "other"], "left_anti")
     further = outside.groupBy("cohort").agg(F.sum("count").alias("further"))
     coauthors = F.col("largest.team_size") - 1 + F.coalesce("further", F.lit(0))
-    return join_lookup(authors, further, ["cohort"], "left").select("author", coauthors.alias("coauthors"))
+    on_large = join_lookup(authors, further, ["cohort"], "left").select("author", coauthors.alias("coauthors"))
+
+    pairs = join_lookup(small, small.select("team", F.col("author").alias("partner")), ["team"])
+    pairs = pairs.where("author != partner").select("author", "partner").distinct()
+    for end, cohort in {"author": "cohort", "partner": "other"}.items():
+        pairs = join_lookup(pairs, authors.select("author", "cohort").toDF(end, cohort), [end], "left")
+    pairs = materialize(pairs, "small-team-pairs")
+    doubtful = join_tiled(pairs.select("cohort", "other").dropna().distinct(), seats.drop("main", "count"), ["cohort"])
+    counted = join_lookup(doubtful, others, ["team", "other"], "left_semi").select("cohort", "other").distinct()
+    on_small = join_lookup(pairs, counted, ["cohort", "other"], "left_anti").select("author", F.lit(1))
+    return on_large.union(on_small).groupBy("author").agg(F.sum("coauthors").alias("coauthors"))
 
 
 def _group_links(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -174,3 +191,15 @@ def _closest_groups(links: DataFrame, min_share: float) -> DataFrame:
     closest = F.max(F.struct(F.col("strength") / F.sqrt("other.activity"), "other"))["other"]
     chosen = links.where(is_strong).groupBy("group").agg(closest.alias("other")).where(F.col("other") > F.col("group"))
     return chosen.select("group.label", F.col("other.label").alias("target"))
+
+
+def _granted(wishes: DataFrame, seed: int) -> DataFrame:
+    """The moves of one step. No group joins one that is moving itself, so no chain of groups collapses unchecked.
+
+    Inside a chain, coins decide: a group with heads may join a target with tails.
+    """
+    own_heads, target_heads = (F.xxhash64(end, F.lit(seed)) > 0 for end in ("label", "target"))
+    restless = wishes.select(F.col("label").alias("target"), F.lit(True).alias("restless"))
+    willing = join_lookup(wishes, restless, ["target"], "left").where(F.isnull("restless") | own_heads & ~target_heads)
+    moving = willing.select(F.col("label").alias("target"))
+    return join_lookup(willing, moving, ["target"], "left_anti").drop("restless")

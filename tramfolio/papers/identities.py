@@ -6,7 +6,7 @@ and mainly publish in different categories. An abbreviated name goes to the pers
 to the only person it can mean; otherwise it stays apart rather than be guessed.
 
 Mentions are only ever grouped by what they have in common and never compared in pairs, so a very common name
-costs no more per mention than a rare one.
+costs no more per mention than a rare one. Every coauthor counts, however crowded the paper.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tramfolio.functions.names import canonical_name, is_abbreviated, is_only_initials, short_name
 from tramfolio.operators.graphs import connected_components
-from tramfolio.operators.joins import join_lookup
+from tramfolio.operators.joins import join_lookup, join_tiled
 from tramfolio.operators.projection import evaluate_once
 from tramfolio.papers.records import main_category, sort_key
 from tramfolio.sources.scratch import materialize
@@ -26,16 +26,19 @@ from tramfolio.sources.scratch import materialize
 MIN_SHARE_IN_CIRCLES = 0.8
 
 
-def author_disambiguation(papers: DataFrame, min_circle: int = 3, signature_size: int = 16) -> DataFrame:
+def author_disambiguation(papers: DataFrame, min_circle: int = 3, only: Column | None = None) -> DataFrame:
     """One row per paper and ``author_no`` in its list, with the ``person_id`` and that person's usual spelling.
 
-    A circle needs ``min_circle`` mentions to count as evidence of a separate person. A paper's team is known by
-    a MinHash signature of ``signature_size`` names, which is the whole team on all but the most crowded papers.
+    A circle needs ``min_circle`` mentions to count as evidence of a separate person. Short names are resolved
+    independently of each other, so the work can be limited to ``only`` one.
     """
-    mentions = materialize(_mentions(papers, signature_size), "mentions")
-    abbreviated = is_abbreviated(F.col("name"))
-    full = materialize(_resolve_full_names(mentions.where(~abbreviated), min_circle), "full-names")
-    resolved = materialize(full.unionByName(_resolve_abbreviations(mentions.where(abbreviated), full)), "people")
+    everyone = materialize(_mentions(papers), "mentions")
+    mentions = everyone if only is None else everyone.where(F.col("short_name") == only)
+    company, abbreviated = _company(mentions, everyone), is_abbreviated(F.col("name"))
+    full = _resolve_full_names(mentions.where(~abbreviated), company.where(~abbreviated), min_circle)
+    full = materialize(full, "full-names")
+    guessed = _resolve_abbreviations(mentions.where(abbreviated), company, full)
+    resolved = materialize(full.unionByName(guessed), "people")
 
     spellings = resolved.groupBy("person", "spelling", abbreviated.alias("abbreviated")).count()
     people = spellings.groupBy("person").agg(
@@ -47,8 +50,15 @@ def author_disambiguation(papers: DataFrame, min_circle: int = 3, signature_size
     )
 
 
-def papers_by_person(papers: DataFrame, people: DataFrame, author: str) -> DataFrame:
-    """All papers of the ``people`` who ever go by a spelling, under any of their spellings; newest first per person."""
+def papers_by_person(papers: DataFrame, author: str) -> DataFrame:
+    """All papers of the people who ever go by a spelling, under any of their spellings; newest first per person.
+
+    Only the papers that have the spelling's initial and family name are kept, and only that name is resolved.
+    """
+    sought = short_name(canonical_name(F.lit(author)))
+    has_namesake = F.array_contains(F.transform(F.transform(_spellings(), canonical_name), short_name), sought)
+    papers = materialize(papers.where(has_namesake).drop("abstract", "keywords"), "papers-of-namesakes")
+    people = author_disambiguation(papers, only=sought)
     meant = people.where(F.col("author") == author).select("person_id").distinct()
     written = (
         join_lookup(people, meant, ["person_id"])
@@ -62,45 +72,64 @@ def papers_by_person(papers: DataFrame, people: DataFrame, author: str) -> DataF
     )
 
 
-def _mentions(papers: DataFrame, signature_size: int) -> DataFrame:
-    """Explode the author lists. Where 'Family, A.' was split in two, both halves stand for the whole name."""
+def _spellings() -> Column:
+    """A paper's authors. Where 'Family, A.' was split in two, both halves stand for the whole name."""
     authors = F.col("authors")
 
     def rejoined(place: Column) -> Column:
         family, initials = F.get(authors, place), F.get(authors, place + 1)
         return F.when(is_only_initials(initials) & ~is_only_initials(family), F.concat_ws(", ", family, initials))
 
-    spellings = F.transform(authors, lambda author, place: F.coalesce(rejoined(place), rejoined(place - 1), author))
-    spelled = evaluate_once(papers.select("arxiv_id", "authors", main_category().alias("field")), spelling=spellings)
+    return F.transform(authors, lambda author, place: F.coalesce(rejoined(place), rejoined(place - 1), author))
+
+
+def _mentions(papers: DataFrame) -> DataFrame:
+    """Explode the author lists. Papers with the same set of short names have the same ``team``."""
+    spelled = evaluate_once(papers.select("arxiv_id", "authors", main_category().alias("field")), spelling=_spellings())
     named = evaluate_once(spelled, name=F.transform("spelling", canonical_name))
-    hashes = F.transform(F.array_remove("name", ""), lambda name: F.xxhash64(short_name(name)))
-    signed = evaluate_once(named, team=F.slice(F.sort_array(F.array_distinct(hashes)), 1, signature_size))
+    team = F.sort_array(F.array_distinct(F.transform(F.array_remove("name", ""), short_name)))
+    signed = evaluate_once(named, team=F.md5(F.array_join(team, ",")), has_coauthors=F.size(team) > 1)
     listed = F.posexplode(F.arrays_zip("authors", "spelling", "name")).alias("place", "listed")
-    short = short_name(F.col("listed.name"))
     return (
-        signed.select("arxiv_id", "field", "team", listed)
+        signed.select("arxiv_id", "field", "team", "has_coauthors", listed)
         .where("listed.name != ''")
         .select(
-            F.concat_ws("#", "arxiv_id", "place").alias("mention"),
-            "arxiv_id",
+            *("arxiv_id", "field", "team", "has_coauthors", "listed.spelling", "listed.name"),
             (F.col("place") + 1).alias("author_no"),
             F.col("listed.authors").alias("author"),
-            "listed.spelling",
-            "listed.name",
-            short.alias("short_name"),
-            "field",
-            F.array_remove("team", F.xxhash64(short)).alias("coauthors"),
+            short_name(F.col("listed.name")).alias("short_name"),
         )
     )
 
 
-def _resolve_full_names(mentions: DataFrame, min_circle: int) -> DataFrame:
-    shared = mentions.select("mention", "name", F.explode("coauthors").alias("coauthor"))
-    links = shared.select("mention", F.concat_ws("#", "name", "coauthor").alias("link"))
-    circles = connected_components(links, member="mention", group="link").where(F.col("component_size") >= min_circle)
-    placed = materialize(mentions.join(circles, "mention", "left"), "circles")
+def _company(mentions: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Each ``name`` on each of its teams, with every ``coauthor`` there who could link it to another paper.
 
-    in_circles = placed.where(F.size("coauthors") > 0).groupBy("name").agg(F.count("component") / F.count("*"))
+    A short name that is on one paper only links nothing, and is left out. Coauthors who are on exactly the same teams
+    link the same mentions, so they go as one, with their number as ``voices``. What remains is paired in tiles.
+    """
+    seats = everyone.groupBy("short_name", "team").agg(F.count_distinct("arxiv_id").alias("papers"))
+    signature = F.concat_ws("#", *[F.bit_xor(F.xxhash64(F.lit(seed), "team")) for seed in (0, 1)]).alias("cohort")
+    recurring = seats.groupBy("short_name").agg(signature, F.sum("papers").alias("papers")).where("papers > 1")
+    seats = materialize(join_lookup(seats.drop("papers"), recurring.drop("papers"), ["short_name"]), "seats")
+    names = join_lookup(mentions.select("name", "short_name", "team").distinct(), seats, ["short_name", "team"])
+    cohorts = seats.groupBy("team", F.col("cohort").alias("coauthor")).count()
+    paired = join_tiled(materialize(names, "names"), materialize(cohorts, "cohorts"), ["team"])
+    voices = F.col("count") - (F.col("cohort") == F.col("coauthor")).cast("int")
+    return materialize(paired.withColumn("voices", voices).where("voices > 0").drop("cohort", "count"), "company")
+
+
+def _resolve_full_names(mentions: DataFrame, company: DataFrame, min_circle: int) -> DataFrame:
+    seat, link = (F.concat_ws("#", "name", column) for column in ("team", "coauthor"))
+    linked = connected_components(company.select(seat.alias("seat"), link.alias("link")), member="seat", group="link")
+    seated = mentions.withColumn("seat", F.when(F.col("has_coauthors"), seat))
+    seated = join_lookup(seated, linked, ["seat"], "left").withColumn("circle", F.coalesce("component", "seat"))
+    seated = seated.select(*mentions.columns, "circle")
+    sized = join_lookup(seated, seated.groupBy("circle").count(), ["circle"], "left")
+    component = F.when(F.col("count") >= min_circle, F.col("circle")).alias("component")
+    placed = materialize(sized.select(*mentions.columns, component), "circles")
+
+    in_circles = placed.where("has_coauthors").groupBy("name").agg(F.count("component") / F.count("*"))
     settled_names = in_circles.toDF("name", "share").where(F.col("share") >= MIN_SHARE_IN_CIRCLES)
     telling = join_lookup(placed.dropna(subset=["component", "field"]), settled_names, ["name"], "left_semi")
     fields = _commonest(telling, ["component"], "field")
@@ -113,17 +142,17 @@ def _resolve_full_names(mentions: DataFrame, min_circle: int) -> DataFrame:
     return placed.select(*mentions.columns, person.alias("person"))
 
 
-def _resolve_abbreviations(mentions: DataFrame, full: DataFrame) -> DataFrame:
-    evidence = ["short_name", "coauthor"]
-    known = _commonest(full.withColumn("coauthor", F.explode("coauthors")), evidence, "person")
-    votes = join_lookup(mentions.withColumn("coauthor", F.explode("coauthors")), known, evidence)
-    voted = _commonest(votes, ["mention"], "person").toDF("mention", "voted")
+def _resolve_abbreviations(mentions: DataFrame, company: DataFrame, full: DataFrame) -> DataFrame:
+    seat, evidence = ["name", "team"], ["short_name", "coauthor"]
+    known = _commonest(join_lookup(company, full.groupBy(*seat, "person").count(), seat), evidence, "person", "count")
+    votes = join_lookup(company.where(is_abbreviated(F.col("name"))), known, evidence)
+    voted = _commonest(votes, seat, "person", "voices").toDF(*seat, "voted")
     only = full.groupBy("short_name").agg(F.when(F.min("person") == F.max("person"), F.min("person")).alias("only"))
-    placed = join_lookup(mentions.join(voted, "mention", "left"), only, ["short_name"], "left")
+    placed = join_lookup(join_lookup(mentions, voted, seat, "left"), only, ["short_name"], "left")
     return placed.select(*mentions.columns, F.coalesce("voted", "only", "name").alias("person"))
 
 
-def _commonest(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
-    """Per key the most frequent value of ``column``; the smallest on ties."""
-    counts = rows.groupBy(*keys, column).count()
+def _commonest(rows: DataFrame, keys: list[str], column: str, weight: str | None = None) -> DataFrame:
+    """Per key the value of ``column`` with the most rows, or the most ``weight``; the smallest on ties."""
+    counts = rows.groupBy(*keys, column).agg(F.sum(weight or F.lit(1)).alias("count"))
     return counts.groupBy(*keys).agg(F.min(F.struct(-F.col("count"), column))[column].alias(column))

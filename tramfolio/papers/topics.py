@@ -2,52 +2,59 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramfolio.functions.keywords import content_tokens
+from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.projection import evaluate_once
 from tramfolio.session import shuffle_partitions
 from tramfolio.sources.scratch import materialize
 from tramfolio.sources.tables import Table
 
 _RESULT_SCHEMA = "arxiv_id string, topic_mix array<double>, main_topic int, topic_words array<string>"
-_MIN_BATCH_PAPERS = 2000
 _WORDS_SHOWN = 8
 
-# Softer than Spark's defaults, under which short texts lock into their random first topics.
-_PRIORS = {"docConcentration": [0.5], "topicConcentration": 0.1, "optimizeDocConcentration": False}
+# A word that is on this share of the papers counts half, since commoner ones tell ever less about a topic.
+_STOCK_WORD_SHARE = 0.2
+
+# Papers get a softer prior than Spark's default, under which short texts lock into their random first topics.
+_PRIORS = {"docConcentration": [0.8], "topicConcentration": 0.02, "optimizeDocConcentration": False}
 
 
 def paper_topics(
-    papers: DataFrame, model: Table, topics: int = 24, vocabulary_size: int = 20_000, steps: int = 20, seed: int = 7
+    papers: DataFrame, model: Table, topics: int = 24, features: int = 1 << 14, steps: int = 20, seed: int = 7
 ) -> DataFrame:
     """Each paper's ``topic_mix``, its ``main_topic`` from 0 and that topic's ``topic_words``; stores the model.
 
-    The model holds ``topics`` times ``vocabulary_size`` numbers, whatever the size of the corpus. It is learnt
-    in ``steps`` random batches that together are at least as large as the corpus. A word counts once per paper,
-    as a paper's pet word says little about its field. A paper without any word of the vocabulary has an even
-    mix and no main topic.
+    Every word is hashed to one of ``features``, so the model's size is fixed although no word is left out, and each
+    of the ``steps`` learns from every paper. A word counts once per paper, as a paper's pet word says little about its
+    field. A paper without words has an even mix and no main topic.
     """
     spark = papers.sparkSession
     spread = papers.select("arxiv_id", "abstract").repartition(shuffle_partitions(spark), "arxiv_id")
     texts = materialize(spread.select("arxiv_id", content_tokens(F.col("abstract")).alias("tokens")), "tokens")
-    paper_count = texts.count()
-    vocabulary = _vocabulary(texts, paper_count, vocabulary_size)
-    if not vocabulary:
+    if texts.where(F.size("tokens") > 0).isEmpty():
         unknown = texts.select("arxiv_id", F.array_repeat(F.lit(1 / topics), topics).alias("topic_mix"))
         return spark.createDataFrame([], _RESULT_SCHEMA).unionByName(unknown, allowMissingColumns=True)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features", binary=True)
-    batch_share = min(1.0, max(1 / steps, _MIN_BATCH_PAPERS / paper_count))
-    allocation = LDA(k=topics, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=seed, **_PRIORS)
-    fitted = allocation.fit(counter.transform(texts))
-    pipeline = PipelineModel([counter, fitted])
-    words = [[vocabulary[i] for i in row.termIndices] for row in sorted(fitted.describeTopics(_WORDS_SHOWN).collect())]
+    hasher = HashingTF(numFeatures=features, binary=True, inputCol="tokens", outputCol="hashed")
+    vocabulary = materialize(_vocabulary(texts, hasher), "vocabulary")
+    weights = _feature_weights(vocabulary, features, texts.count())
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="features")
+    allocation = LDA(k=topics, maxIter=steps, subsamplingRate=1.0, learningOffset=1.0, seed=seed, **_PRIORS)
+    fitted = allocation.fit(weigher.transform(hasher.transform(texts)))
+    pipeline = PipelineModel([hasher, weigher, fitted])
+
+    leading = fitted.describeTopics(_WORDS_SHOWN).select("topic", F.posexplode("termIndices").alias("rank", "feature"))
+    words = [[] for _ in range(topics)]
+    for row in join_lookup(leading, vocabulary, ["feature"]).orderBy("rank").collect():
+        words[row.topic].append(row.word)
     with model.commit(replace=True) as commit:
         pipeline.save(f"{commit.folder}/model")
 
@@ -62,8 +69,17 @@ def paper_topics(
     )
 
 
-def _vocabulary(texts: DataFrame, paper_count: int, size: int) -> list[str]:
-    """The words on most papers, without those on a single one or on so many that they tell no topic apart."""
+def _vocabulary(texts: DataFrame, hasher: HashingTF) -> DataFrame:
+    """Each ``feature`` in use, with the ``word`` of it that is on the most ``papers``."""
     spread = texts.select(F.explode(F.array_distinct("tokens")).alias("word")).groupBy("word").count()
-    telling = spread.where(F.col("count").between(2, max(0.1 * paper_count, 50)))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(size).collect()]
+    hashed = hasher.transform(spread.withColumn("tokens", F.array("word")))
+    return hashed.groupBy(F.unwrap_udt("hashed")["indices"][0].alias("feature")).agg(
+        F.max(F.struct("count", "word"))["word"].alias("word"), F.max("count").alias("papers")
+    )
+
+
+def _feature_weights(vocabulary: DataFrame, features: int, paper_count: int) -> np.ndarray:
+    """How much each feature counts. A hundred papers are imagined in addition, so that few make no word stock."""
+    shares, in_use = np.zeros(features), vocabulary.select("feature", "papers").toArrow()
+    shares[in_use["feature"].to_numpy()] = in_use["papers"].to_numpy() / (paper_count + 100)
+    return 1 / (1 + (shares / _STOCK_WORD_SHARE) ** 4)
