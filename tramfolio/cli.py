@@ -106,9 +106,9 @@ def _lookup(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _follow_events(spark: SparkSession, arguments: Arguments) -> None:
-    """Ingest raw stop events from an inbox and keep the live transit views up to date."""
+    """Add raw stop events from an inbox to the warehouse, and keep the live transit views up to date."""
     feed = Feed.stored(spark, arguments.warehouse)
-    jobs = event_pipeline(spark, arguments.inbox, feed, arguments.out_dir)
+    jobs = event_pipeline(spark, arguments.inbox, feed, arguments.out_dir, arguments.warehouse)
     if arguments.trips:
         trips = follow_inbox(spark, arguments.trips, TRIPS.raw_schema)
         events = follow_inbox(spark, arguments.inbox, STOP_EVENTS.raw_schema)

@@ -39,7 +39,7 @@ def stream_delays_by_line(
 ) -> DataFrame:
     """Keep hourly counts of late events per line up to date."""
     events = _EventReplay(spark, data_dir, out_dir, deliveries)
-    return events.through(HourlyDelays(events.accepted, events.trips, f"{events.out_dir}/hourly_delays")).result()
+    return events.through(HourlyDelays(events.accepted, f"{events.out_dir}/hourly_delays")).result()
 
 
 def stream_stop_activity(
@@ -60,7 +60,7 @@ def stream_delayed_trip_alerts(
 ) -> DataFrame:
     """Raise one alert per trip as soon as its third late event arrives."""
     events = _EventReplay(spark, data_dir, out_dir, deliveries)
-    return events.through(DelayedTripAlerts(events.accepted, events.trips, f"{events.out_dir}/trip_alerts")).result()
+    return events.through(DelayedTripAlerts(events.accepted, f"{events.out_dir}/trip_alerts")).result()
 
 
 def stream_vehicle_duties(
@@ -72,7 +72,7 @@ def stream_vehicle_duties(
 ) -> DataFrame:
     """Group each vehicle's events into spells of duty between long pauses."""
     events, max_gap = _EventReplay(spark, data_dir, out_dir, deliveries), timedelta(minutes=max_gap_minutes)
-    duties = VehicleDuties(events.accepted, events.trips, f"{events.out_dir}/vehicle_duties", max_gap)
+    duties = VehicleDuties(events.accepted, f"{events.out_dir}/vehicle_duties", max_gap)
     return events.through(duties).result()
 
 
@@ -100,7 +100,6 @@ class _EventReplay:
         self.replay = Replay(raw(STOP_EVENTS), "row_no", f"{self.out_dir}/stop_events_replay", deliveries)
         self.ingest = TableIngest(self.replay.stream, STOP_EVENTS, feed.table, self.out_dir)
         self.accepted = self.ingest.accepted()
-        self.trips = feed.trips
 
     def through(self, view: StreamJob) -> StreamJob:
         """Replay all events while ``view`` follows the accepted ones."""

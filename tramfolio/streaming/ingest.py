@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tramfolio.operators.constraints import Tables, TableSpec
+from tramfolio.operators.joins import join_lookup
 from tramfolio.sources.tables import Commit, Table
 from tramfolio.streaming.job import StreamJob
-from tramfolio.transit.increments import triage_increment
-from tramfolio.transit.loading import write_triaged
-from tramfolio.transit.schema import table_named
+from tramfolio.transit.increments import REFUSED_FILES, REFUSED_FILES_SCHEMA, triage_increment
+from tramfolio.transit.loading import read_triaged, write_triaged
+from tramfolio.transit.measures import with_trip
+from tramfolio.transit.schema import TRIPS, table_named
+
+_CHANGES = "changes"
+_TRIP_COLUMNS = ("line_name", "vehicle_id")
 
 
 class TableIngest(StreamJob):
@@ -17,6 +24,9 @@ class TableIngest(StreamJob):
 
     A resend may come at any distance, so every key must be remembered. The stored table does that already, and
     is consulted instead of holding all keys a second time as streaming state.
+
+    Each batch also lists its accepted rows as *changes*, events with the line and vehicle of their trip. Views follow
+    those, so they need no trips of their own and the table itself can be folded.
     """
 
     def __init__(self, raw: DataFrame, spec: TableSpec, parents: Tables, warehouse: str) -> None:
@@ -26,6 +36,16 @@ class TableIngest(StreamJob):
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
         write_triaged(commit, triage_increment(batch, self._spec, self._parents.__getitem__, self.table), self._spec)
+        changes = commit.read(_stored_schema(self._spec))
+        if TRIPS in self._parents:
+            named = join_lookup(self._parents[TRIPS], changes.select("trip_id").distinct(), ["trip_id"], "left_semi")
+            changes = with_trip(changes, named, *_TRIP_COLUMNS)
+        commit.write(changes, _CHANGES)
+
+    def consolidate(self, commits: Sequence[int]) -> None:
+        with self.table.fold(commits) as commit:
+            write_triaged(commit, read_triaged(self.table, self._spec, commits), self._spec)
+            commit.write(self.table.read(REFUSED_FILES_SCHEMA, REFUSED_FILES, commits), REFUSED_FILES)
 
     @classmethod
     def read(cls, table: Table) -> DataFrame:
@@ -33,7 +53,8 @@ class TableIngest(StreamJob):
 
     def accepted(self) -> DataFrame:
         """The accepted rows as a stream, for live views to follow."""
-        return self.table.follow(_stored_schema(self._spec))
+        of_trip = [f"{column} string" for column in _TRIP_COLUMNS if TRIPS in self._parents]
+        return self.table.follow(", ".join([_stored_schema(self._spec), *of_trip]), _CHANGES)
 
 
 def _stored_schema(spec: TableSpec) -> str:

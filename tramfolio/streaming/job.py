@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tramfolio.operators.ranking import last_per_key
@@ -12,6 +14,10 @@ from tramfolio.sources.filesystem import FileSystem
 from tramfolio.sources.scratch import scratch_scope
 from tramfolio.sources.tables import Commit, Table
 
+STATE_BUCKETS = 16
+
+_BATCH = "batch-"
+
 
 class StreamJob(ABC):
     """Applies each batch of ``source`` to the table under ``path``, where it also keeps its checkpoint.
@@ -21,7 +27,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    consolidate_after_commits = 50
+    consolidate_after_commits = 24
 
     def __init__(self, source: DataFrame, path: str) -> None:
         self.source = source
@@ -40,13 +46,14 @@ class StreamJob(ABC):
         """The stored result as of the last published batch."""
         return self.read(self.table)
 
-    def consolidate(self) -> None:
-        """Fold the commits into one. Tables that other streams follow must stay as they are, and do nothing."""
+    @abstractmethod
+    def consolidate(self, commits: Sequence[int]) -> None:
+        """Fold the last commits into one, which keeps the number of files that a batch opens bounded."""
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         checkpoint = f"{self.table.path}/_checkpoint"
-        if self.table.has_tag("batch-*") and not FileSystem(self.table.spark, checkpoint).exists(checkpoint):
+        if not FileSystem(self.table.spark, checkpoint).exists(checkpoint) and self.table.has_tag(f"{_BATCH}*"):
             raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be mistaken for published ones")
         writer = (
             self.source.writeStream.outputMode(self.output_mode)
@@ -61,14 +68,14 @@ class StreamJob(ABC):
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         """Publish a batch's changes, unless they were published before a restart."""
-        tag = f"batch-{batch_no}"
-        if self.table.has_tag(tag):
+        tag = f"{_BATCH}{batch_no}"
+        if self.table.latest_tag(_BATCH) == tag:
             # The batch must still run, because that is what advances Spark's own state.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
             if len(self.table.live_commits()) >= self.consolidate_after_commits:
-                self.consolidate()
+                self.consolidate(self.table.commits_worth_folding())
             with self.table.commit(tag=tag) as commit:
                 self.update(batch, commit)
 
@@ -87,9 +94,30 @@ class UpsertedAggregate(StreamJob):
     def read(cls, table: Table) -> DataFrame:
         return cls._latest(table)
 
-    def consolidate(self) -> None:
-        self.table.replace(self._latest(self.table))
+    def consolidate(self, commits: Sequence[int]) -> None:
+        with self.table.fold(commits) as commit:
+            commit.write(self._latest(self.table, commits))
 
     @classmethod
-    def _latest(cls, table: Table) -> DataFrame:
-        return last_per_key(table.read(f"{cls.schema}, commit int"), cls.keys, ["commit"]).drop("commit")
+    def _latest(cls, table: Table, commits: Sequence[int] | None = None) -> DataFrame:
+        stored = table.read(f"{cls.schema}, commit int", commits=commits)
+        return last_per_key(stored, cls.keys, ["commit"]).drop("commit")
+
+
+def write_state(commit: Commit, state: DataFrame, part: str, key: str) -> None:
+    """Write state in folders by a hash of its key, and sorted by the key within them."""
+    placed = state.withColumn("bucket", _state_bucket(key)).hint("rebalance", "bucket")
+    commit.write(placed.sortWithinPartitions("bucket", key), part, partition_by=["bucket"])
+
+
+def read_state(table: Table, schema: str, part: str, keys: DataFrame) -> DataFrame:
+    """The state of the keys in a one-column frame. Only their folders are opened, and only their range is read."""
+    (key,) = keys.columns
+    buckets, lowest, highest = keys.agg(F.collect_set(_state_bucket(key)), F.min(key), F.max(key)).first()
+    stored = table.read(f"{schema}, bucket int", part)
+    near = stored.where(F.col("bucket").isin(buckets) & F.col(key).between(lowest, highest)).drop("bucket")
+    return near.join(keys.distinct(), key, "left_semi")
+
+
+def _state_bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(STATE_BUCKETS)).cast("int")

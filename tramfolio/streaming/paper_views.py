@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tramfolio.papers.index import ENTRY_COLUMNS, PaperIndex
 from tramfolio.papers.records import ORIGIN, current_papers, paper_versions
 from tramfolio.sources.scratch import materialize
 from tramfolio.sources.tables import Commit, Table
-from tramfolio.streaming.job import StreamJob
+from tramfolio.streaming.job import StreamJob, read_state, write_state
 
 PAPER_FILE_SCHEMA = "file_no bigint, file_name string, delivered_at timestamp_ntz, content string"
 
@@ -32,8 +34,8 @@ class LiveIndex(StreamJob):
         index = PaperIndex(table.spark, table.path)
         return index.with_papers(index.entries()).select(*ENTRY_COLUMNS, "title")
 
-    def consolidate(self) -> None:
-        self.index.consolidate()
+    def consolidate(self, commits: Sequence[int]) -> None:
+        self.index.fold(commits)
 
 
 class CategoryCounts(StreamJob):
@@ -43,10 +45,13 @@ class CategoryCounts(StreamJob):
     all that a later revision needs to be compared with.
     """
 
+    _CHANGES = "category string, additions bigint, removals bigint"
+    _MEMBERSHIPS = "arxiv_id string, categories array<string>, commit int"
+
     def update(self, batch: DataFrame, commit: Commit) -> None:
         categories = distinct_names(F.col("categories")).alias("categories")
         versions = materialize(paper_versions(batch).select("arxiv_id", *ORIGIN, categories), "versions")
-        known = self._latest(self._memberships().join(versions.select("arxiv_id").distinct(), "arxiv_id", "left_semi"))
+        known = self._latest(read_state(self.table, self._MEMBERSHIPS, "memberships", versions.select("arxiv_id")))
         # The stored rows have no origin, so they sort before all versions of their id.
         history = materialize(versions.unionByName(known, allowMissingColumns=True), "history")
         compared = running(history, ["arxiv_id"], ORIGIN, {"before": previous(F.col("categories"))})
@@ -56,21 +61,18 @@ class CategoryCounts(StreamJob):
         changes = compared.dropna(subset="file_no").withColumn("category", F.explode(F.concat(added, removed)))
         is_addition = F.array_contains(now, F.col("category")).cast("int")
         commit.write(self._summed(changes.withColumns({"additions": is_addition, "removals": 1 - is_addition})))
-        commit.write(current_papers(versions).drop(*ORIGIN), "memberships")
+        write_state(commit, current_papers(versions).drop(*ORIGIN), "memberships", "arxiv_id")
 
     @classmethod
     def read(cls, table: Table) -> DataFrame:
         papers = (F.col("additions") - F.col("removals")).alias("papers")
-        changes = table.read("category string, additions bigint, removals bigint")
-        return cls._summed(changes).select("category", papers, "additions", "removals")
-
-    def consolidate(self) -> None:
-        with self.table.commit(replace=True) as commit:
-            commit.write(self.result())
-            commit.write(self._latest(self._memberships()), "memberships")
+        return cls._summed(table.read(cls._CHANGES)).select("category", papers, "additions", "removals")
 
-    def _memberships(self) -> DataFrame:
-        return self.table.read("arxiv_id string, categories array<string>, commit int", "memberships")
+    def consolidate(self, commits: Sequence[int]) -> None:
+        memberships = self._latest(self.table.read(self._MEMBERSHIPS, "memberships", commits))
+        with self.table.fold(commits) as commit:
+            commit.write(self._summed(self.table.read(self._CHANGES, commits=commits)))
+            write_state(commit, memberships, "memberships", "arxiv_id")
 
     @staticmethod
     def _latest(memberships: DataFrame) -> DataFrame:

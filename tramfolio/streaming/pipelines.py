@@ -37,15 +37,21 @@ def read_live_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return LIVE_TABLES[name].read(table)
 
 
-def event_pipeline(spark: SparkSession, inbox: str, feed: Feed, out_dir: str) -> list[StreamJob]:
-    """One ingest of raw stop events and the four views that follow it. Trips and stops are fixed until a restart."""
-    ingest = TableIngest(follow_inbox(spark, inbox, STOP_EVENTS.raw_schema), STOP_EVENTS, feed.table, out_dir)
+def event_pipeline(
+    spark: SparkSession, inbox: str, feed: Feed, out_dir: str, warehouse: str | None = None
+) -> list[StreamJob]:
+    """One ingest of raw stop events and the four views that follow it. Trips and stops are fixed until a restart.
+
+    The events are added to those of the ``warehouse``, where reports see them; without one they go to ``out_dir``.
+    """
+    arriving = follow_inbox(spark, inbox, STOP_EVENTS.raw_schema)
+    ingest = TableIngest(arriving, STOP_EVENTS, feed.table, warehouse or out_dir)
     return [
         ingest,
-        HourlyDelays(ingest.accepted(), feed.trips, f"{out_dir}/hourly_delays"),
+        HourlyDelays(ingest.accepted(), f"{out_dir}/hourly_delays"),
         CrowdedStops(ingest.accepted(), f"{out_dir}/stop_activity"),
-        DelayedTripAlerts(ingest.accepted(), feed.trips, f"{out_dir}/trip_alerts"),
-        VehicleDuties(ingest.accepted(), feed.trips, f"{out_dir}/vehicle_duties"),
+        DelayedTripAlerts(ingest.accepted(), f"{out_dir}/trip_alerts"),
+        VehicleDuties(ingest.accepted(), f"{out_dir}/vehicle_duties"),
     ]
 
 

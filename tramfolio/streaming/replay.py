@@ -14,12 +14,19 @@ from tramfolio.sources.tables import ROWS, Table
 from tramfolio.streaming.job import StreamJob
 
 DEFAULT_DELIVERIES = 3
+DEFAULT_BATCH_BYTES = 8 << 30
 
 
-def follow_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """Read the Parquet files that producers move into a folder, or into folders below it, as a stream."""
+def follow_inbox(
+    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int | None = DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """Read the Parquet files that producers move into a folder, or into folders below it, as a stream.
+
+    A backlog is worked off in batches of about ``batch_bytes``, in the order in which its files were written.
+    """
     # By default Spark passes over a file that was written a week before the newest, however recently it arrived.
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(inbox)
 
 
 class Replay:
@@ -38,7 +45,8 @@ class Replay:
             delivery = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
             self._waiting.replace(archive.withColumn("delivery", delivery), partition_by=["delivery"])
         self._files.make_folder(self._inbox)
-        self.stream = follow_inbox(spark, self._inbox, archive.schema)
+        # The files of one delivery are in no order among themselves, so a batch takes it whole.
+        self.stream = follow_inbox(spark, self._inbox, archive.schema, batch_bytes=None)
 
     def deliver_next(self) -> bool:
         """Move the next delivery into the inbox, whole, and tell whether there was one."""

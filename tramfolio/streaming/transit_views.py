@@ -1,10 +1,11 @@
-"""Live views over the stream of accepted stop events."""
+"""Live views over the stream of accepted stop events, which carry the line and the vehicle of their trip."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramfolio.operators.joins import join_lookup
@@ -12,8 +13,8 @@ from tramfolio.operators.ranking import top_per_key
 from tramfolio.operators.running import highest, running
 from tramfolio.sources.scratch import materialize
 from tramfolio.sources.tables import Commit, Table
-from tramfolio.streaming.job import StreamJob, UpsertedAggregate
-from tramfolio.transit.measures import DELAYED_FROM_EVENTS, activity, is_late, measured, with_trip
+from tramfolio.streaming.job import StreamJob, UpsertedAggregate, read_state, write_state
+from tramfolio.transit.measures import DELAYED_FROM_EVENTS, activity, is_late, measured
 
 CROWDED_FROM_RIDERS = 50
 
@@ -26,15 +27,14 @@ class HourlyDelays(UpsertedAggregate):
         "line_name string, window_start timestamp_ntz, event_count bigint, measured_events bigint, delay_count bigint"
     )
 
-    def __init__(self, events: DataFrame, trips: DataFrame, path: str) -> None:
+    def __init__(self, events: DataFrame, path: str) -> None:
         counts = {
             "event_count": F.count("*"),
             "measured_events": F.count("actual"),
             "delay_count": F.count_if(is_late()),
         }
         hourly = (
-            with_trip(events, trips, "line_name")
-            .groupBy("line_name", F.window("scheduled", "1 hour"))
+            events.groupBy("line_name", F.window("scheduled", "1 hour"))
             .agg(*[count.alias(name) for name, count in counts.items()])
             .select("line_name", F.col("window.start").alias("window_start"), *counts)
         )
@@ -105,33 +105,31 @@ class DelayedTripAlerts(StreamJob):
         "trip_id string, line_name string, row_no bigint, stop_name string, "
         "scheduled timestamp_ntz, actual timestamp_ntz"
     )
+    _COUNTS = "trip_id string, late_events bigint"
 
-    def __init__(self, events: DataFrame, trips: DataFrame, path: str, min_events: int = DELAYED_FROM_EVENTS) -> None:
+    def __init__(self, events: DataFrame, path: str, min_events: int = DELAYED_FROM_EVENTS) -> None:
         super().__init__(events.where(is_late()), path)
-        self._trips = trips
         self._min_events = min_events
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
         earliest = materialize(top_per_key(batch, ["trip_id"], ["row_no"], self._min_events, "rank"), "late-events")
         new_counts = earliest.groupBy("trip_id").agg(F.count("*").alias("late_events"))
-        before = self._summed(self._late_counts().join(earliest.where("rank = 1"), "trip_id", "left_semi"))
+        before = self._summed(read_state(self.table, self._COUNTS, "late_counts", earliest.select("trip_id")))
         triggers = earliest.join(before, "trip_id", "left").where(
             F.col("rank") + F.coalesce("late_events", F.lit(0)) == self._min_events
         )
-        commit.write(with_trip(triggers, self._trips, "line_name").drop("rank", "late_events"))
-        commit.write(new_counts, "late_counts")
+        commit.write(triggers.drop("rank", "late_events"))
+        write_state(commit, new_counts, "late_counts", "trip_id")
 
     @classmethod
     def read(cls, table: Table) -> DataFrame:
         return table.read(cls._ALERTS)
 
-    def consolidate(self) -> None:
-        with self.table.commit(replace=True) as commit:
-            commit.write(self.result())
-            commit.write(self._summed(self._late_counts()), "late_counts")
-
-    def _late_counts(self) -> DataFrame:
-        return self.table.read("trip_id string, late_events bigint", "late_counts")
+    def consolidate(self, commits: Sequence[int]) -> None:
+        counts = self._summed(self.table.read(self._COUNTS, "late_counts", commits))
+        with self.table.fold(commits) as commit:
+            commit.write(self.table.read(self._ALERTS, commits=commits))
+            write_state(commit, counts, "late_counts", "trip_id")
 
     @staticmethod
     def _summed(counts: DataFrame) -> DataFrame:
@@ -142,8 +140,9 @@ class VehicleDuties(StreamJob):
     """Each vehicle's spells of duty: its events by actual time, until a pause longer than ``max_gap``.
 
     Spark's session windows cannot be updated without a watermark, so the table itself is the state. It has a
-    row per duty and trip. A batch reads the duties near its events, merges them with those events, and writes
-    the difference: new rows, and negated rows that cancel the duties that were extended or joined.
+    row per duty and trip, in folders by the duty's first and last day. A batch reads the duties near its events,
+    merges them with those events, and writes the difference: new rows, and negated rows that cancel the duties that
+    were extended or joined.
     """
 
     _KEY = ["vehicle_id", "duty_start", "duty_end", "trip_id"]
@@ -152,11 +151,8 @@ class VehicleDuties(StreamJob):
         "event_count bigint, boardings bigint"
     )
 
-    def __init__(
-        self, events: DataFrame, trips: DataFrame, path: str, max_gap: timedelta = timedelta(minutes=30)
-    ) -> None:
+    def __init__(self, events: DataFrame, path: str, max_gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(measured(events), path)
-        self._trips = trips.dropna(subset="vehicle_id")
         self._max_gap = max_gap
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
@@ -167,7 +163,7 @@ class VehicleDuties(StreamJob):
         spans = materialize(spans, "spans")
         cancelled = spans.where("is_stored").drop("is_stored")
         cancelled = cancelled.withColumns({name: -F.col(name) for name in ("event_count", "boardings")})
-        commit.write(self._net(self._merged(spans).unionByName(cancelled)))
+        self._write(commit, self._merged(spans).unionByName(cancelled))
 
     @classmethod
     def read(cls, table: Table) -> DataFrame:
@@ -181,14 +177,19 @@ class VehicleDuties(StreamJob):
             )
         )
 
-    def consolidate(self) -> None:
-        self.table.replace(self._net(self.table.read(self._SCHEMA)))
+    def consolidate(self, commits: Sequence[int]) -> None:
+        with self.table.fold(commits) as commit:
+            self._write(commit, self.table.read(self._SCHEMA, commits=commits))
+
+    def _write(self, commit: Commit, rows: DataFrame) -> None:
+        days = {"first_day": _day(F.col("duty_start")), "last_day": _day(F.col("duty_end"))}
+        commit.write(self._net(rows).withColumns(days).hint("rebalance", *days), partition_by=list(days))
 
     def _spans(self, events: DataFrame) -> DataFrame:
         """Pre-aggregate events within clock slots no longer than the gap, which no duty can end inside."""
         slot = F.window("actual", f"{max(self._max_gap // timedelta(microseconds=1), 1)} microseconds")
         return (
-            with_trip(events, self._trips, "vehicle_id")
+            events.dropna(subset="vehicle_id")
             .groupBy("vehicle_id", "trip_id", slot)
             .agg(
                 F.min("actual").alias("duty_start"),
@@ -200,14 +201,15 @@ class VehicleDuties(StreamJob):
         )
 
     def _stored_near(self, spans: DataFrame) -> DataFrame:
-        """The stored duties on days that the spans reach. The calendar bounds a vehicle's list of such days."""
+        """The stored duties on days that the spans reach. The calendar bounds every list of such days."""
         gap = F.lit(self._max_gap)
-        reached = F.sequence((F.col("duty_start") - gap).cast("date"), (F.col("duty_end") + gap).cast("date"))
-        days = spans.select("vehicle_id", F.explode(reached).alias("day"))
-        days = days.groupBy("vehicle_id").agg(F.collect_set("day").alias("days"))
-        first_day, last_day = F.col("duty_start").cast("date"), F.col("duty_end").cast("date")
-        stored = join_lookup(self.table.read(self._SCHEMA), days, ["vehicle_id"])
-        return self._net(stored.where(F.exists("days", lambda day: day.between(first_day, last_day))))
+        reached = F.sequence(_day(F.col("duty_start") - gap), _day(F.col("duty_end") + gap))
+        days, listed = spans.select("vehicle_id", F.explode(reached).alias("day")), F.collect_set("day").alias("days")
+        lasted, batch_days = F.sequence("first_day", "last_day"), F.lit(days.agg(listed).first().days)
+        stored = self.table.read(f"{self._SCHEMA}, first_day int, last_day int")
+        stored = stored.where(F.arrays_overlap(lasted, batch_days.cast("array<int>")))
+        stored = join_lookup(stored, days.groupBy("vehicle_id").agg(listed), ["vehicle_id"])
+        return self._net(stored.where(F.arrays_overlap(lasted, "days")))
 
     def _merged(self, spans: DataFrame) -> DataFrame:
         """Give every span the start and end of the duty that it now belongs to."""
@@ -227,3 +229,7 @@ class VehicleDuties(StreamJob):
     def _net(cls, rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("event_count", "boardings")]
         return rows.groupBy(*cls._KEY).agg(*sums).where("event_count != 0")
+
+
+def _day(moment: Column) -> Column:
+    return F.unix_date(moment.cast("date"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramfolio.operators.constraints import DUPLICATE, INVALID, KEPT, ORPHAN, Tables, TableSpec, kept_rows, triage
-from tramfolio.sources.tables import ROWS, Commit
+from tramfolio.sources.tables import ROWS, Commit, Table
 from tramfolio.transit.feed import Feed, stored_table
 from tramfolio.transit.schema import STOP_EVENTS, TABLES
 
@@ -87,11 +87,14 @@ def write_triaged(commit: Commit, triaged: DataFrame, spec: TableSpec) -> None:
     commit.write_parts(dated.hint("rebalance", "service_date"), partition_by=["service_date"])
 
 
+def read_triaged(table: Table, spec: TableSpec, commits: Sequence[int]) -> DataFrame:
+    """The kept and the rejected rows of some commits, as ``write_triaged`` takes them."""
+    return table.read(f"{_triaged_schema(spec)}, skipped bigint", _BOTH_PARTS, commits)
+
+
 def quarantined_rows(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame:
     """The rejected rows of a stored table, with where they came from and why they were rejected."""
-    origin = "row_no bigint, file_no bigint, record_no int"
-    schema = f"{origin}, outcome string, reason string, raw_record string, {spec.schema}"
-    rejected = stored_table(spark, warehouse, spec).read(schema, QUARANTINE)
+    rejected = stored_table(spark, warehouse, spec).read(_triaged_schema(spec), QUARANTINE)
     return rejected.select(F.lit(spec.name).alias("table_name"), "*")
 
 
@@ -120,6 +123,11 @@ def load_report(spark: SparkSession, warehouse: str, tables: Sequence[TableSpec]
     )
 
 
+def _triaged_schema(spec: TableSpec) -> str:
+    origin = "row_no bigint, file_no bigint, record_no int"
+    return f"{origin}, outcome string, reason string, raw_record string, {spec.schema}"
+
+
 def _refuse_rejected_rows(commit: Commit, spec: TableSpec) -> None:
     rejected = commit.read("row_no bigint, reason string", QUARANTINE)
     first_row, reason, row_count = rejected.agg(F.min("row_no"), F.min_by("reason", "row_no"), F.count("*")).first()
