@@ -23,7 +23,7 @@ def arrival_delay_forecast(
 ) -> DataFrame:
     """Predict a running trip's delay at its last stop from its first three calls; the baseline is no change."""
     feed, out_dir = open_feed(spark, data_dir, STOP_EVENTS), output_folder(spark, out_dir)
-    cases = forecasts.running_trips(feed.trips, feed.stop_events)
+    cases = forecasts.finished_trips(feed.trips, feed.stop_events)
     training, held_out = _split(cases, "first_scheduled", hold_out_from)
     model = output_table(spark, out_dir, "arrival_delay_model")
     forecasts.train_delay_model(training, model)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tramfolio.plans.outputs import output_table
 from tramfolio.transit import flows, punctuality, ridership, service
 from tramfolio.transit.feed import open_feed
-from tramfolio.transit.schema import STOP_EVENTS
+from tramfolio.transit.schema import LINE_STOPS, STOP_EVENTS, TRIPS
 
 
 def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_trip_itineraries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the planned calls of every trip, with what was observed at each."""
-    feed = open_feed(spark, data_dir)
+    feed = open_feed(spark, data_dir, TRIPS, LINE_STOPS)
     itineraries = service.all_trip_itineraries(feed.trips, feed.line_stops, feed.stop_events)
     return output_table(spark, out_dir, "itineraries").replace(itineraries)
 

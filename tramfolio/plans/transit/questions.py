@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tramfolio.plans.outputs import output_folder
 from tramfolio.sources.scratch import scratch_folder
 from tramfolio.transit import questions
-from tramfolio.transit.feed import Feed, is_warehouse, open_feed, raw_feed
+from tramfolio.transit.feed import Feed, is_warehouse, open_feed, open_feed_for_trip, raw_feed
 from tramfolio.transit.loading import load_feed
 from tramfolio.transit.measures import DELAYED_FROM_EVENTS, LATE_AFTER_SECONDS, RUSH_END, RUSH_START
 from tramfolio.transit.report import Subjects, choose_questions, export_report
@@ -35,7 +35,7 @@ def transfer_stops(spark: SparkSession, data_dir: str, min_lines: int = 2) -> Da
 
 def trip_itinerary(spark: SparkSession, data_dir: str, trip_id: str = Subjects.trip_id) -> DataFrame:
     """One trip's events with their positions on its line."""
-    feed = open_feed(spark, data_dir)
+    feed = open_feed_for_trip(spark, data_dir, trip_id)
     return questions.trip_itinerary(feed.trips, feed.stop_events, feed.line_stops, trip_id)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tramfolio.operators.constraints import Tables, TableSpec, kept_rows
 from tramfolio.sources.inputs import raw_rows
@@ -70,6 +71,14 @@ def open_feed(spark: SparkSession, folder: str, *reread: TableSpec) -> Feed:
     return Feed.from_raw(raw_feed(spark, folder), *reread)
 
 
+def open_feed_for_trip(spark: SparkSession, folder: str, trip_id: str) -> Feed:
+    """Like ``open_feed``, but raw trips and events that cannot be this trip's are not even converted."""
+    if is_warehouse(spark, folder):
+        return Feed.stored(spark, folder)
+    raw, may_be_meant = raw_feed(spark, folder), F.col("trip_id").contains(trip_id)
+    return Feed.from_raw(lambda spec: raw(spec).where(may_be_meant) if "trip_id" in spec.key else raw(spec))
+
+
 def raw_feed(spark: SparkSession, data_dir: str) -> Tables:
     """The raw rows of each table in a data folder."""
     return cache(lambda spec: raw_rows(spark, data_dir, spec.name, spec.columns))

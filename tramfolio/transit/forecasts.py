@@ -43,31 +43,38 @@ _RISK_RATES = (
 
 
 def running_trips(trips: DataFrame, stop_events: DataFrame) -> DataFrame:
-    """The trips with six or more measured events, as they stood after three, and their ``final_delay``."""
+    """Every trip with three measured events, as it stood then. What lay ahead comes from its scheduled calls alone."""
     events = measured(stop_events).select("trip_id", *TRIP_ORDER, "passengers_on", delay().alias("delay"))
-    ends = events.groupBy("trip_id").agg(
-        (F.count("*") - KNOWN_EVENTS).alias("stops_left"),
-        F.max("scheduled").alias("last_scheduled"),
-        F.max_by("delay", F.struct(*TRIP_ORDER)).alias("final_delay"),
-    )
     starts = (
         top_per_key(events, ["trip_id"], TRIP_ORDER, KNOWN_EVENTS, "event_no")
         .groupBy("trip_id")
         .agg(
             F.min("scheduled").alias("first_scheduled"),
-            F.max("scheduled").alias("known_scheduled"),
+            F.max(F.struct(*TRIP_ORDER)).alias("known"),
+            F.count("*").alias("known_events"),
             F.min_by("delay", "event_no").alias("first_delay"),
             F.max_by("delay", "event_no").alias("known_delay"),
             F.max_by("passengers_on", "event_no").alias("boarding_now"),
         )
+        .where(F.col("known_events") == KNOWN_EVENTS)
     )
+    stops_left = F.count_if(F.struct(*TRIP_ORDER) > F.col("known")).alias("stops_left")
+    calls = join_lookup(stop_events.select("trip_id", *TRIP_ORDER), starts.select("trip_id", "known"), ["trip_id"])
     return (
-        starts.join(ends.where(F.col("stops_left") >= MIN_EVENTS - KNOWN_EVENTS), "trip_id")
+        starts.join(calls.groupBy("trip_id").agg(stops_left, F.max("scheduled").alias("last_scheduled")), "trip_id")
         .join(trips.select("trip_id", "line_name"), "trip_id")
         .withColumn("period", _period(F.col("first_scheduled")))
     )
 
 
+def finished_trips(trips: DataFrame, stop_events: DataFrame) -> DataFrame:
+    """The cases to learn from and to judge by: trips with six or more measured events, and their ``final_delay``."""
+    ends = measured(stop_events).groupBy("trip_id").agg(
+        F.count("*").alias("events"), F.max_by(delay(), F.struct(*TRIP_ORDER)).alias("final_delay")
+    )
+    return running_trips(trips, stop_events).join(ends.where(F.col("events") >= MIN_EVENTS).drop("events"), "trip_id")
+
+
 def train_delay_model(cases: DataFrame, model: Table) -> None:
     """Learn how much delay a trip gains after its third event, by linear regression."""
     examples = cases.withColumn("label", _cut(F.col("final_delay") - F.col("known_delay")))
@@ -148,7 +155,7 @@ def predict_boardings(trips: DataFrame, model: Table) -> DataFrame:
 
 def _delay_features() -> list[Column]:
     stops_left = F.col("stops_left")
-    minutes_left = seconds(F.col("last_scheduled") - F.col("known_scheduled")) / 60
+    minutes_left = seconds(F.col("last_scheduled") - F.col("known.scheduled")) / 60
     return [
         stops_left,
         stops_left * F.col("line_gain"),

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from tramfolio.functions.sketches import estimate_distinct
 from tramfolio.functions.times import seconds
-from tramfolio.operators.joins import join_lookup
+from tramfolio.operators.joins import join_lookup, join_tiled
 from tramfolio.operators.running import highest, lowest, running
 from tramfolio.sources.scratch import materialize
 from tramfolio.transit.measures import measured, on_lines, with_trip
 
 
 def all_trip_itineraries(trips: DataFrame, line_stops: DataFrame, stop_events: DataFrame) -> DataFrame:
-    """Every planned call of every trip, with the event that was ``observed`` at that stop and time, if any."""
+    """Every planned call of every trip, with the event that was ``observed`` at that stop and time, if any.
+
+    Trips and line stops are read several times, so pass stored or materialised rows.
+    """
     routes = line_stops.dropna(subset="stop_name")
-    calls = join_lookup(trips.dropna(subset="scheduled_departure"), routes, ["line_name"])
+    calls = join_tiled(trips.dropna(subset="scheduled_departure"), routes, ["line_name"])
     calls = calls.withColumn("planned", F.col("scheduled_departure") + F.make_dt_interval(mins="time_offset"))
     events = stop_events.withColumnRenamed("scheduled", "planned").withColumn("observed", F.lit(True))
     return (
