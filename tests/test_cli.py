@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 import pytest
 
@@ -57,8 +58,14 @@ def test_follow_events_catches_up_with_an_inbox(run, sample_warehouse, tmp_path)
     for name in ("stop_events", "trips"):
         (tmp_path / name).mkdir()
         (tmp_path / f"raw_{name}.parquet").rename(tmp_path / name / "first.parquet")
-    live = tmp_path / "live"
-    run("follow-events", tmp_path / "stop_events", sample_warehouse, live, "--trips", tmp_path / "trips", "--once")
+    live, warehouse = tmp_path / "live", shutil.copytree(sample_warehouse, tmp_path / "warehouse")
+
+    def reported_delays():
+        return sum(line["delay_count"] for line in run("report", warehouse, "Q8")[1:])
+
+    before = reported_delays()
+    run("follow-events", tmp_path / "stop_events", warehouse, live, "--trips", tmp_path / "trips", "--once")
+    assert reported_delays() == before + 3
     assert [alert["row_no"] for alert in run("show-live", live, "trip_alerts")] == [3]
     assert [hour["delay_count"] for hour in run("show-live", live, "hourly_delays")] == [3]
     assert [trip["on_board"] for trip in run("show-live", live, "trip_progress")] == [3]

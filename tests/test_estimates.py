@@ -110,6 +110,15 @@ def test_author_rank_does_not_pair_up_the_authors_of_huge_papers(spark, tmp_path
     assert min(row.score for row in found) == pytest.approx(0.15 + 0.85 / 2, rel=0.01)
 
 
+def test_author_rank_copes_with_huge_papers_whose_authors_each_have_a_paper_of_their_own(spark, tmp_path):
+    names = [f"Author {number}" for number in range(20_001)]
+    made_up = [paper("first", authors=names[:-1]), paper("second", authors=names[1:])]
+    made_up += [paper(name, authors=[name, f"Student of {name}"]) for name in names]
+    made_up += [paper("ends", authors=[names[0], names[-1]]), paper("neighbours", authors=names[:3])]
+    found = corpus.author_rank(spark, write_folder(tmp_path, paper_files=paper_file_rows(made_up))).collect()
+    assert Counter(row.coauthors for row in found) == {20_001: 20_001, 1: 20_001}
+
+
 def test_related_papers_are_the_best_there_are(spark, data_dir, papers):
     keywords = {row["arxiv_id"]: set(row["keywords"]) for row in papers}
     found = defaultdict(dict)

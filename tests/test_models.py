@@ -27,7 +27,7 @@ from tramfolio.plans.statements import paper_sql, transit_sql
 from tramfolio.plans.transit import models
 from tramfolio.sources.tables import Table
 from tramfolio.transit import forecasts
-from tramfolio.transit.schema import TRIPS
+from tramfolio.transit.schema import STOP_EVENTS, TRIPS
 
 FORECASTS = [models.arrival_delay_forecast, models.delayed_trip_risk, models.ridership_forecast]
 
@@ -40,7 +40,7 @@ def paper_folder(folder, made_up_papers):
     return write_folder(folder, paper_files=paper_file_rows(made_up_papers))
 
 
-def test_the_delay_forecast_beats_carrying_the_delay_forward(spark, sample, sample_warehouse, tmp_path):
+def test_the_delay_forecast_beats_the_known_delay_and_scores_running_trips(spark, sample, sample_warehouse, tmp_path):
     calls = defaultdict(list)
     measured = f"{transit_sql('load_stop_events')} WHERE actual IS NOT NULL ORDER BY scheduled, stop_name"
     for event in records(sample, measured):
@@ -54,6 +54,13 @@ def test_the_delay_forecast_beats_carrying_the_delay_forward(spark, sample, samp
     assert error <= 0.95 * baseline
     assert evaluation(spark, tmp_path, "arrival_delay")[1:] == pytest.approx((len(found), error, baseline))
 
+    trip = spark.createDataFrame([("new", "Route 20", None, None)], TRIPS.schema)
+    times = [datetime(2026, 1, 5, 8, minute) for minute in range(8)]
+    calls = [("new", f"S{n}", times[n], times[n + 1] if n < 3 else None, 1, 0) for n in range(7)]
+    cases = forecasts.running_trips(trip, spark.createDataFrame(calls, STOP_EVENTS.schema))
+    (running,) = forecasts.predict_delays(cases, Table(spark, str(tmp_path / "arrival_delay_model"))).collect()
+    assert (running.known_delay, running.stops_left) == (60, 4) and math.isfinite(running.predicted_delay)
+
 
 def test_the_risk_model_beats_the_overall_share_and_scores_new_trips(spark, sample, sample_warehouse, tmp_path):
     delayed = {row["trip_id"] for row in records(sample, transit_sql("delayed_trips"))}
@@ -208,6 +215,26 @@ def test_topics_recover_the_categories_that_they_never_saw(spark, sample, sample
     assert purity >= 2 * max(Counter(category.values()).values()) / len(category)
 
 
+def test_every_word_enters_the_topic_model(spark, tmp_path):
+    papers = [paper("rare", abstract="singular"), *[paper(f"p{number}", abstract="everywhere") for number in range(80)]]
+    found = corpus.paper_topics(spark, paper_folder(tmp_path, papers), topic_count=2).collect()
+    assert all(sorted(row.topic_words) == ["everywhere", "singular"] for row in found)
+
+
+def test_a_long_chain_of_coauthors_settles(spark, tmp_path):
+    papers = [paper(f"p{number}", authors=[f"a{number:04}", f"a{number + 1:04}"]) for number in range(999)]
+    sizes = rows(corpus.coauthor_communities(spark, paper_folder(tmp_path, papers)), "community_authors")
+    assert len(sizes) == 1000 and (1,) < min(sizes) <= max(sizes) < (50,)
+
+
+def test_one_coauthor_among_three_hundred_decides_who_is_meant(spark, tmp_path):
+    crowd = [f"Some Body{number}" for number in range(298)]
+    papers = [paper("crowded", authors=[*crowd, "A. Rook", "Zed Wren"]), paper("other", authors=["Abe Rook"])]
+    papers.append(paper("pair", authors=["Ana Rook", "Zed Wren"]))
+    found = corpus.author_disambiguation(spark, paper_folder(tmp_path, papers)).where("author = 'A. Rook'")
+    assert rows(found, "person_name") == [("Ana Rook",)]
+
+
 def test_communities_recover_groups_despite_a_roaming_author(spark, tmp_path):
     random = Random(1)
     groups = [[f"{letter}{number}" for number in range(6)] for letter in "abcdefgh"]

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same_rows, paper, paper_file_rows, read_json_lines, rows
+from tests.support import assert_same_rows, paper, paper_file_rows, read_json_lines, rows, write_folder
 from tramfolio.papers import lookups
 from tramfolio.papers.index import ENTRY_COLUMNS, PaperIndex
 from tramfolio.papers.records import SHOWN_FIELDS, paper_versions
 from tramfolio.papers.requests import REQUEST_SCHEMA, answer_requests, export_answers
+from tramfolio.plans.papers.indexing import paper_index_upsert
 from tramfolio.streaming.paper_views import PAPER_FILE_SCHEMA
 
 FIRST = paper("p", "2024-01-01", title="old", authors=["Ann", "Bo"], categories="c", abstract="lattice kernel")
@@ -48,8 +49,10 @@ def test_the_id_is_the_first_present_value(spark):
         ({"id": 0}, None),
         ({"arxiv_id": " ", "id": "x"}, ""),
         ({"paper_id": 2401.5}, "2401.5"),
-        ({"paper_id": [1, "a"]}, '[1,"a"]'),
-        ({"paper_id": True}, "true"),
+        ({"paper_id": 7.0}, "7.0"),
+        ({"paper_id": [1, "a"]}, "[1, 'a']"),
+        ({"paper_id": {"b": [None], "a": 1e16}}, "{'b': [None], 'a': 1e+16}"),
+        ({"paper_id": True}, "True"),
         ({"source": {"id": "nested"}}, None),
         ({"id": "x", "published": "\u2003"}, None),
     ]
@@ -89,6 +92,31 @@ def test_repeating_a_load_and_consolidating_change_nothing(spark, tmp_path):
     assert len(index.table.live_commits()) == 1
 
 
+def test_an_upsert_that_is_stopped_anywhere_reruns_to_the_same_rows(spark, tmp_path, monkeypatch):
+    data_dir, out_dir = write_folder(tmp_path, paper_files=paper_file_rows([FIRST], [SECOND])), str(tmp_path / "index")
+
+    def title_after_stop(method, calls):
+        """Let a method return so often, and stop the job there."""
+        original, returned = getattr(PaperIndex, method), []
+
+        def stopping(*arguments, **options):
+            returned.append(original(*arguments, **options))
+            if len(returned) == calls:
+                raise KeyboardInterrupt
+            return returned[-1]
+
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(PaperIndex, method, stopping)
+            paper_index_upsert(spark, data_dir, out_dir)
+        return titles(lookups.paper_by_id(PaperIndex(spark, out_dir), "p"))
+
+    stops = [("write_load", 1), ("load", 1), ("write_load", 1), ("load", 2), ("load", 1)]
+    assert [title_after_stop(*stop) for stop in stops] == [[], ["old"], ["old"], ["new"], ["new"]]
+    rerun = rows(paper_index_upsert(spark, data_dir, out_dir))
+    assert_same_rows(rerun, rows(paper_index_upsert(spark, data_dir)))
+    assert {row[-1] for row in rerun} == {"kept", "inserted", "replaced"}
+
+
 def test_a_compacted_index_equals_one_of_the_current_papers(spark, tmp_path):
     index = index_of(spark, tmp_path / "reloaded", [FIRST], [SECOND])
     assert sorted(rows(index.stale_entries(), "term")) == [("Bo",), ("c",), ("kernel",)]
@@ -102,7 +130,7 @@ def test_a_load_reports_its_entries_and_what_it_skipped(spark, tmp_path):
     counts = dict(rows(index.load_statistics(load_no), "kind", "entries"))
     assert counts == {"category": 1, "author": 2, "keyword": 2, "id": 1, "total": 6}
     skipped = rows(index.skipped_input(), "file_no", "problem", "dropped_records")
-    assert sorted(skipped) == [(1, None, 2), (2, "malformed or oversized", None)]
+    assert sorted(skipped) == [(1, None, 2), (2, "malformed", None)]
 
 
 def test_dates_compare_as_text(spark, tmp_path):

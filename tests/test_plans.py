@@ -1,23 +1,28 @@
-"""The physical plans read little, shuffle little and stay in the JVM."""
+"""The physical plans read little, shuffle little and parse once."""
 
 from __future__ import annotations
 
 import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
+from tests.support import final_plan, paper, paper_file_rows, rows, write_folder
 from tramfolio.operators.constraints import triage
 from tramfolio.papers import lookups
 from tramfolio.papers.index import PaperIndex
 from tramfolio.papers.records import paper_versions
+from tramfolio.plans.papers import corpus
+from tramfolio.plans.papers import lookups as lookup_jobs
+from tramfolio.plans.papers.inputs import read_paper_files
 from tramfolio.plans.transit import questions
 from tramfolio.sources.csv_files import csv_records
 from tramfolio.transit.feed import Feed, stored_table
 from tramfolio.transit.increments import taken_keys
-from tramfolio.transit.schema import STOP_EVENTS
+from tramfolio.transit.schema import LINE_STOPS, STOP_EVENTS, TRIPS
+from tramfolio.transit.service import all_trip_itineraries
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +33,10 @@ def verbose(spark):
     return session
 
 
+def _ids_in(file):
+    return pq.ParquetFile(file).read()["arxiv_id"].to_pylist()
+
+
 def test_a_question_about_one_trip_is_pushed_into_the_scans(verbose, sample_warehouse):
     scans = re.findall(r"FileScan parquet \[trip_id.*", final_plan(questions.trip_itinerary(verbose, sample_warehouse)))
     assert scans and all("EqualTo(trip_id,T0001)" in scan for scan in scans)
@@ -47,11 +56,11 @@ def test_loading_events_parses_once_and_shuffles_once(verbose, sample, sample_wa
     assert "SortAggregate" not in plan
 
 
-def test_files_are_parsed_without_a_shuffle_or_python(verbose, sample):
+def test_files_are_parsed_once_and_without_a_shuffle(verbose, sample):
     versions = final_plan(paper_versions(verbose.read.parquet(f"{sample}/paper_files.parquet")))
     uploads = final_plan(csv_records(verbose.read.parquet(f"{sample}/event_files.parquet"), STOP_EVENTS.columns))
     assert not re.search("Exchange|Python", versions + uploads)
-    assert versions.count("parseJson") == 1
+    assert versions.count("MapInArrow") == 1 and "Arrow" not in uploads
 
 
 def test_a_merge_reads_only_the_days_it_touches(verbose, sample_warehouse):
@@ -66,3 +75,40 @@ def test_a_lookup_reads_one_bucket_and_only_the_papers_it_found(verbose, sample_
     assert re.search(r"PartitionFilters: \[[^\]]*= author\), \(bucket#\d+ = ", entries)
     assert "EqualTo(term,Ann)" in entries
     assert "EqualTo(arxiv_id,rp-0000007)" in final_plan(lookups.paper_by_id(index, "rp-0000007"))
+
+
+def test_batches_and_searches_open_only_the_buckets_that_they_need(spark, tmp_path):
+    made_up = [paper(f"p{number}", authors=f"Author {number}", abstract="x" * number) for number in range(60)]
+    made_up.append(paper("wanted", title="found", authors="Ann", categories="c", abstract="lattice"))
+    requests = [(command, term, None, None, None) for command, term in {"author": "Ann", "get": "wanted"}.items()]
+    data_dir = write_folder(tmp_path, paper_files=paper_file_rows(made_up), paper_requests=requests)
+    index = tmp_path / "index"
+    PaperIndex(spark, str(index), versions_per_bucket=10).load(read_paper_files(spark, data_dir))
+
+    # Every bucket without the wanted paper is ruined on purpose, so that opening one fails.
+    buckets = [list(folder.glob("*.parquet")) for folder in index.glob("commit=0/**/bucket=*")]
+    idle = [files for files in buckets if all("wanted" not in _ids_in(file) for file in files)]
+    assert len(buckets) - len(idle) == 5 and len(idle) > 20
+    for file in (file for files in idle for file in files):
+        file.write_bytes(b"ruined")
+
+    batch = lookup_jobs.paper_lookup_batch(spark, data_dir, index_dir=str(index))
+    assert rows(batch, "title") == [("found",)] * 2
+    assert rows(lookup_jobs.paper_lookup_export(spark, data_dir, index_dir=str(index)), "result_count") == [(1,)] * 2
+    assert rows(lookup_jobs.latest_per_category(spark, str(index)), "title") == [("found",)]
+    assert rows(corpus.multi_keyword_search(spark, str(index), ["Lattice"], "c"), "title") == [("found",)]
+
+
+def test_a_question_about_one_trip_converts_only_its_own_raw_events(verbose, sample):
+    plan = final_plan(questions.trip_itinerary(verbose, sample))
+    scans = re.findall(r"FileScan parquet \[row_no#\w+,trip_id.*", plan)
+    assert scans and all("StringContains(trip_id,T0001)" in scan for scan in scans)
+
+
+def test_the_calls_of_one_busy_line_are_made_by_many_tasks(strained):
+    trips = strained.createDataFrame([(f"T{n}", "L", datetime(2025, 3, 3), None) for n in range(40)], TRIPS.schema)
+    line_stops = strained.createDataFrame([("L", f"S{n}", n, n) for n in range(40)], LINE_STOPS.schema)
+    no_events = strained.createDataFrame([], STOP_EVENTS.schema).limit(0)
+    calls = all_trip_itineraries(trips.coalesce(1), line_stops.coalesce(1), no_events)
+    per_task = [count for _, count in rows(calls.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert sum(per_task) == 1600 and max(per_task) < 500

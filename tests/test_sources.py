@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import math
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -13,17 +14,22 @@ from urllib.parse import urlparse
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, read_json_lines, records, rows
+from tests.support import assert_matches_sql, assert_same_rows, read_json_lines, records, rows, sample_folder
 from tramfolio.operators.running import HOT_KEY_ROWS_SETTING
-from tramfolio.plans.papers.indexing import json_records_scan
+from tramfolio.plans.papers.indexing import json_records_scan, paper_index_load
+from tramfolio.plans.statements import paper_sql, transit_sql
+from tramfolio.plans.transit.loads import transit_load
 from tramfolio.sources.csv_files import csv_records, refused_csv_files
-from tramfolio.sources.csv_tables import MAX_RECORD_LINES, read_csv_table
+from tramfolio.sources.csv_tables import read_csv_table
 from tramfolio.sources.exports import export_rows, exported_lines, read_export
+from tramfolio.sources.filesystem import FileSystem
 from tramfolio.sources.inputs import read_files
 from tramfolio.sources.json_files import describe_records, json_records, unreadable_files
-from tramfolio.sources.scratch import materialize, scratch_folder, scratch_scope
+from tramfolio.sources.scratch import materialize, release, scratch_folder, scratch_scope
 from tramfolio.sources.tables import Table
+from tramfolio.transit.schema import TABLES
 
 LINE_ENDS = ["\n", "\r\n", "\n\n"]
 
@@ -51,8 +57,31 @@ def test_csv_fields_may_span_lines_and_splits(spark, tmp_path):
     assert_same_rows(found, [(number, *record) for number, record in enumerate(expected, start=1)])
 
 
-def test_a_quote_that_never_closes_is_an_error(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('a\n"open\n' + "more\n" * MAX_RECORD_LINES)
+@pytest.mark.parametrize("note", ["one line", '"two\nlines"'])
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.text('x ,"\ré', max_size=8), min_size=40))
+def test_a_csv_table_has_the_records_of_pythons_csv_with_or_without_a_long_note(spark, tmp_path_factory, note, lines):
+    def parsed(text):
+        return list(filter(None, csv.reader(io.StringIO(text, newline=""))))
+
+    closed = [line for line in lines if parsed(f"{line}\nend")[-1] == ["end"]]
+    text = "\n".join(["a,b,note", f"1,x,{note}", "   ", "2,y,n\r3,z,n", '"4" ,w,n', *closed])
+    folder = tmp_path_factory.mktemp("csv")
+    (folder / "1.csv").write_bytes(text.encode())
+    (folder / "2.csv").write_text("a,b,note\nlast,row\n")
+    expected = [[*record, ""][:2] for record in [*parsed(text)[1:], ["last", "row"]]]
+    found = rows(read_csv_table(spark, str(folder), ["a", "b"]))
+    assert_same_rows(found, [(number, a or None, b or None) for number, (a, b) in enumerate(expected, start=1)])
+
+
+def test_a_field_may_have_any_number_of_lines(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('a\n"' + "more\n" * 20_000 + '"\nnext\n')
+    assert_same_rows(rows(read_csv_table(spark, str(tmp_path), ["a"])), [(1, "more\n" * 20_000), (2, "next")])
+
+
+@pytest.mark.parametrize("lines", [0, 5000, 20_000])
+def test_a_quote_that_never_closes_is_an_error(spark, tmp_path, lines):
+    (tmp_path / "t.csv").write_text('a\n"open\n' + "more\n" * lines)
     with pytest.raises(ValueError, match="unclosed quote"):
         read_csv_table(spark, str(tmp_path / "t.csv"), ["a"])
 
@@ -115,6 +144,22 @@ def test_the_wrapper_key_is_chosen_by_presence(spark):
     assert_same_rows(found, [(n, text) for n, texts in enumerate(expected.values(), start=1) for text in texts])
 
 
+def test_a_huge_number_stays_a_number_and_half_a_surrogate_pair_does_no_harm(spark):
+    described = describe_records(json_records(files_of(spark, '[-1e400, "Infinity", "a\\ud800"]')))
+    found = [(kind, json.loads(text)) for kind, text in rows(described, "json_type", "record")]
+    assert found == [("number", -math.inf), ("string", "Infinity"), ("string", "a?")]
+
+
+def test_files_of_150_megabytes_give_all_their_records_in_every_layout(spark, tmp_path):
+    listed = json.dumps([{"id": number, "abstract": "word " * 210} for number in range(140_001)])
+    assert len(listed) > 150_000_000
+    layouts = {"a": listed, "b": f'{{"papers": {listed}}}', "c": f'{{"results": {listed}}}', "cut": listed[:-1]}
+    for name, content in layouts.items():
+        (tmp_path / name).write_text(content)
+        found = json_records(read_files(spark, str(tmp_path / name))).groupBy("problem").agg(F.count("position"))
+        assert rows(found) == [("malformed", 0) if name == "cut" else (None, 140_001)]
+
+
 def test_malformed_json_gives_no_records_and_is_reported(spark):
     broken = [None, "", " ", "[1, 2", "[1] x", "[1] [2]", "[1]]", "[1], [2]", '[1], {"end": 1}]', "[NaN]", "['a']", "7"]
     found = json_records(files_of(spark, *broken))
@@ -145,6 +190,50 @@ def test_a_folder_is_read_in_path_order_with_unreadable_files_left_null(spark, t
     assert_same_rows(rows(read_files(spark, str(tmp_path)), "file_no", "content"), [(1, None), (2, "é"), (3, None)])
 
 
+def test_files_with_hidden_names_are_read_too_but_not_a_writers_markers(spark, tmp_path):
+    contents = {".x 1.json": "1", "_b.json": "2", "_empty": "", "_late/c.json": "3", "a.json": "4", "x/y/_xz/_d": "5"}
+    for name, content in {**contents, "_SUCCESS": "", "x/_temporary/part": "unfinished"}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    found = sorted(rows(read_files(spark, str(tmp_path)), "file_no", "file_name", "content"))
+    assert [row[1:] for row in found] == [((tmp_path / name).as_uri(), text or None) for name, text in contents.items()]
+    assert rows(read_files(spark, str(tmp_path / "_b.json")), "content") == [("2",)]
+
+
+def test_the_sample_gives_the_same_tables_and_index_from_real_files(spark, tmp_path):
+    landed = sample_folder("sf0.001")
+    for spec in TABLES:
+        with open(tmp_path / f"{spec.name}.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, [*reversed(spec.columns), "row_no"])
+            writer.writeheader()
+            writer.writerows(records(landed, f"FROM raw_{spec.name} ORDER BY row_no"))
+    (tmp_path / "paper_files").mkdir()
+    for number, file in enumerate(records(landed, "FROM paper_files ORDER BY file_no")):
+        (tmp_path / "paper_files" / f"{number:06}.json").write_bytes((file["content"] or "").encode())
+
+    assert assert_matches_sql(transit_load(spark, str(tmp_path)), landed, transit_sql("transit_load"))
+    entries = f"SELECT * EXCLUDE (file_no) FROM ({paper_sql('paper_index_load')})"
+    assert assert_matches_sql(paper_index_load(spark, str(tmp_path)).drop("file_no"), landed, entries)
+
+
+def test_folding_keeps_a_growing_table_small_without_rewriting_all_of_it(spark, tmp_path, monkeypatch):
+    table, rewritten, listed, glob = Table(spark, str(tmp_path)), 0, [], FileSystem.glob
+
+    def content(commits):
+        return b"".join((tmp_path / f"commit={number}" / "content").read_bytes() for number in commits)
+
+    monkeypatch.setattr(FileSystem, "glob", lambda *arguments: listed.append(glob(*arguments)) or listed[-1])
+    for batch in range(100):
+        if len(table.live_commits()) >= 6:
+            with table.fold(commits := table.commits_worth_folding()) as commit:
+                rewritten += Path(commit.folder, "content").write_bytes(content(commits))
+        with table.commit(tag=f"batch-{batch}") as commit:
+            Path(commit.folder, "content").write_bytes(bytes([batch]))
+        assert table.latest_tag("batch-") == f"batch-{batch}" and len(table.live_commits()) <= 6
+    assert content(table.live_commits()) == bytes(range(100))
+    assert rewritten < 500 and max(map(len, listed)) == 1
+
+
 def test_a_table_reads_as_its_last_replacement_and_what_was_added(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     assert not table.exists() and table.read("id bigint").isEmpty()
@@ -192,6 +281,13 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
     assert kept.exists() and not written.exists()
 
 
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    scratch, stored = materialize(spark.range(3), "passing"), Table(spark, str(tmp_path)).replace(spark.range(3))
+    files = [Path(urlparse(frame.inputFiles()[0]).path) for frame in (scratch, stored)]
+    release(scratch, stored)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_exports_keep_nulls_order_and_fractions(spark, tmp_path):
     data = [(1, None, datetime(2025, 3, 9, 2, 30)), (2, "é", datetime(2025, 3, 9, 2, 30, 0, 5000))]
     frame = spark.createDataFrame(data, "n int, name string, at timestamp_ntz").orderBy("n")

@@ -21,6 +21,7 @@ from tramfolio.transit.feed import Feed, raw_feed
 from tramfolio.transit.schema import STOP_EVENTS, STOPS, TRIPS
 
 EVENTS = f"{STOP_EVENTS.schema}, row_no bigint"
+EVENTS_OF_TRIPS = f"{EVENTS}, line_name string, vehicle_id string"
 
 
 class Source:
@@ -73,7 +74,7 @@ def test_event_jobs_resume_without_losing_or_doubling(spark, awkward, tmp_path):
     names = ["event_ingest", "delays_by_line", "stop_activity", "delayed_trip_alerts", "vehicle_duties"]
     for job, name in zip(jobs, names, strict=True):
         assert_matches_sql(job.result(), awkward, transit_sql(f"stream_{name}"))
-    assert [len(job.table.live_commits()) for job in jobs] == [3, 2, 2, 2, 2]
+    assert [len(job.table.live_commits()) for job in jobs] == [2, 2, 2, 2, 2]
 
 
 def test_paper_jobs_resume_without_losing_or_doubling(spark, awkward, tmp_path):
@@ -98,11 +99,10 @@ def test_a_file_written_long_before_it_arrives_is_not_passed_over(spark, tmp_pat
 
 
 def test_an_alert_is_raised_once_in_the_batch_that_triggers_it(spark, tmp_path):
-    events = Source(spark, tmp_path / "events", EVENTS)
-    trips = spark.createDataFrame([("T", "L", None, None)], TRIPS.schema)
-    alerts = DelayedTripAlerts(events.stream, trips, str(tmp_path / "alerts"))
+    events = Source(spark, tmp_path / "events", EVENTS_OF_TRIPS)
+    alerts = DelayedTripAlerts(events.stream, str(tmp_path / "alerts"))
     for row_numbers, expected in (([1, 2], []), ([4, 3], [("T", 3)]), ([5, 6, 7], [("T", 3)])):
-        events.send(*[("T", "A", at(9 - number), at(12), 0, 0, number) for number in row_numbers])
+        events.send(*[("T", "A", at(9 - number), at(12), 0, 0, number, "L", None) for number in row_numbers])
         alerts.catch_up()
         assert rows(alerts.result(), "trip_id", "row_no") == expected
 
@@ -116,17 +116,41 @@ def test_a_job_without_its_checkpoint_refuses_to_start(spark, tmp_path):
 
 
 def test_a_late_event_joins_two_duties(spark, tmp_path):
-    events = Source(spark, tmp_path / "events", EVENTS)
-    trips = spark.createDataFrame([("T", None, None, "V"), ("U", None, None, "V")], TRIPS.schema)
-    duties = VehicleDuties(events.stream, trips, str(tmp_path / "duties"))
-    events.send(("T", "A", at(2), at(2), 1, 0, 1), ("U", "A", at(3), at(3), 2, 0, 2))
+    events = Source(spark, tmp_path / "events", EVENTS_OF_TRIPS)
+    duties = VehicleDuties(events.stream, str(tmp_path / "duties"))
+    events.send(("T", "A", at(2), at(2), 1, 0, 1, None, "V"), ("U", "A", at(3), at(3), 2, 0, 2, None, "V"))
     duties.catch_up()
     assert duties.result().count() == 2
-    events.send(("T", "B", at(2), at(2, 30), 4, 0, 3))
+    events.send(("T", "B", at(2), at(2, 30), 4, 0, 3, None, "V"))
     duties.catch_up()
     assert rows(duties.result()) == [("V", at(2), at(3), 3, 2, 7)]
 
 
+@pytest.mark.parametrize("view", [DelayedTripAlerts, VehicleDuties])
+def test_a_batch_does_not_open_the_state_of_other_trips_and_days(spark, tmp_path, view):
+    events = Source(spark, tmp_path / "events", EVENTS_OF_TRIPS)
+    job = view(events.stream, str(tmp_path / "view"))
+    events.send(("T", "A", at(2), at(4), 1, 0, 1, "L", "V"))
+    job.catch_up()
+    # The stored state is ruined on purpose, so that opening it fails.
+    for file in (tmp_path / "view" / "commit=0").rglob("*.parquet"):
+        file.write_bytes(b"ruined")
+    events.send(("U", "A", at(2), datetime(2025, 3, 20), 1, 0, 2, "L", "V"))
+    job.catch_up()
+    assert job.table.live_commits() == [0, 1]
+
+
+def test_folding_the_last_commits_leaves_the_earlier_ones_in_force(spark, tmp_path):
+    events = Source(spark, tmp_path / "events", EVENTS_OF_TRIPS)
+    duties = VehicleDuties(events.stream, str(tmp_path / "duties"))
+    for minute in (0, 20, 40):
+        events.send(("T", "A", at(2, minute), at(2, minute), 1, 0, minute, None, "V"))
+        duties.catch_up()
+    duties.consolidate([1, 2])
+    assert duties.table.live_commits() == [0, 3]
+    assert rows(duties.result()) == [("V", at(2), at(2, 40), 3, 1, 3)]
+
+
 def test_events_wait_for_their_trip(spark, tmp_path):
     trips, events = Source(spark, tmp_path / "trips", TRIPS.schema), Source(spark, tmp_path / "events", EVENTS)
     board = TripProgress(trips.stream, events.stream, str(tmp_path / "board"))

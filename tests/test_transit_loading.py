@@ -142,10 +142,14 @@ def test_a_merge_inserts_once_even_if_stopped_or_repeated(spark, tmp_path, monke
         event_files_merge(spark, data_dir, warehouse)
     assert rows(event_files_merge(spark, data_dir, warehouse)) == [("T2", "C", datetime(2025, 3, 10), None, 1, 2, 1, 2)]
 
-    rejected = rows(quarantined_rows(spark, warehouse, STOP_EVENTS).dropna(subset="file_no"), "file_no", "reason")
-    assert sorted(rejected) == [(1, "trip_id: unknown"), (2, "passengers_on: bad_value")]
-    assert rows(stored_table(spark, warehouse, STOP_EVENTS).read(part=increments.REFUSED_FILES), "file_no") == [(3,)]
+    def assert_rejected_once():
+        rejected = rows(quarantined_rows(spark, warehouse, STOP_EVENTS).dropna(subset="file_no"), "file_no", "reason")
+        assert sorted(rejected) == [(1, "trip_id: unknown"), (2, "passengers_on: bad_value")]
+        refused = stored_table(spark, warehouse, STOP_EVENTS).read(part=increments.REFUSED_FILES)
+        assert rows(refused, "file_no") == [(3,)]
 
+    assert_rejected_once()
     assert event_files_merge(spark, data_dir, warehouse).isEmpty()
+    assert_rejected_once()
     stored = Feed.stored(spark, warehouse).stop_events
     assert sorted(rows(stored, "trip_id", "passengers_on")) == [("T1", -5), ("T2", 1)]
