@@ -64,8 +64,8 @@ def mix_sources(
     sized = packed(
         docs,
         columns,
-        # Inside a struct, null equals null.
-        origin=F.struct(F.isnull(source_col).alias("unknown"), F.col(source_col).alias("source")),
+        # A key that is never null, so that it joins, and that sorts like the source with null last.
+        origin=F.coalesce(F.concat(F.lit("+"), F.col(source_col).cast("string")), F.lit("~")),
         size=F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(r"\S++")).cast("bigint"),
         luck=luck,
         chunk=hash_range(luck, _CHUNKS_PER_TASK * shuffle_partitions(docs.sparkSession)),
@@ -112,13 +112,13 @@ def _targets(chunks: DataFrame, curriculum: Curriculum, budget: float, max_epoch
     """Each source's size, ``schedule``, the ``areas`` under it up to each of its points, and its ``target``."""
     sizes = store(chunks.groupBy("origin").agg(F.sum("size").alias("source_size"), F.lit(0).alias("mix")), "sources")
     numbered = running(sizes, ["mix"], ["origin"], {"place": total(F.lit(1))})
-    schedule = F.col("schedule")
+    source, schedule = F.substr(F.nullif("origin", F.lit("~")), F.lit(2)), F.col("schedule")
 
     def area(weight: Column, point: Column) -> Column:
         return F.aggregate(F.slice(schedule, 1, point + 1), -(schedule[0] + weight) / 2, lambda so_far, w: so_far + w)
 
     sources = store(
-        numbered.withColumn("schedule", curriculum(F.col("origin.source"), F.col("place") - 1))
+        numbered.withColumn("schedule", curriculum(source, F.col("place") - 1))
         .withColumn("areas", F.transform(schedule, area))
         .withColumn("weight", F.element_at("areas", -1) / (F.size(schedule) - 1))
         .withColumn("most", max_epochs * F.col("source_size")),
