@@ -16,7 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramfolio.llm.frames import packed, store, under_plain_names, unpacked
+from tramfolio.llm.frames import packed, store, unpacked
+from tramfolio.llm.survivors import row_key, survivors
 from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.projection import evaluate_once
 from tramfolio.session import shuffle_partitions
@@ -81,11 +82,10 @@ def mark_exact_copies(
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that ``mark_exact_copies`` keeps, with all their columns as they were."""
-
-    def kept(plain: DataFrame, **names: str) -> DataFrame:
-        return mark_exact_copies(plain, **names).where("kept")
-
-    return under_plain_names(docs, kept, id_col=id_col, text_col=text_col)
+    key = row_key(id_col, text_col)
+    keyed = docs.select(key.alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    copies = mark_exact_copies(keyed, "id", columns=["key"]).where("group_size > 1")
+    return survivors(docs, key, copies.withColumnRenamed("kept", "stays"))
 
 
 def _directory(loads: DataFrame, capacity: float, total: int) -> tuple[DataFrame, int]:

@@ -18,8 +18,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramfolio.llm.frames import packed, store, text_or_empty, unpacked
+from tramfolio.llm.frames import store, text_or_empty
 from tramfolio.llm.shingles import PARITY_WORDS, ordered_sets
+from tramfolio.llm.survivors import row_key, survivors
 from tramfolio.operators.graphs import connected_components
 from tramfolio.operators.joins import join_lookup
 from tramfolio.session import shuffle_partitions
@@ -27,7 +28,6 @@ from tramfolio.sources.scratch import release
 
 _HUB_GROWTH = 32
 _MEMBERS_PER_TILE = 256
-_MAX_BROADCAST_ROWS = 500_000
 
 _MEMBER = ["shingle", "set_id", "size", "rest"]
 
@@ -59,16 +59,7 @@ def drop_near_duplicates(
     """Of each component of ``near_duplicate_groups``, one row with the smallest id, unchanged."""
     grouped = _grouped(docs, shingle_words, threshold, id_col, text_col)
     verdicts = grouped.where("component_size > 1").select("key", (F.col("key") == F.col("first")).alias("stays"))
-    verdicts = store(verdicts.distinct(), "verdicts")
-    if verdicts.count() <= _MAX_BROADCAST_ROWS:
-        verdicts = F.broadcast(verdicts)
-    judged = join_lookup(packed(docs, key=_row_key(id_col, text_col)), verdicts, ["key"], "left")
-    return unpacked(judged.where("stays IS NULL").unionByName(judged.where("stays").dropDuplicates(["key"])))
-
-
-def _row_key(id_col: str, text_col: str) -> Column:
-    """Tells rows apart even if they share an id, and sorts by the id with null last."""
-    return F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    return survivors(docs, row_key(id_col, text_col), verdicts)
 
 
 def _grouped(
@@ -84,7 +75,7 @@ def _grouped(
     if not 0 < threshold <= 1 or min(shingle_words, fragments, first_hubs) < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and all counts at least 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select(_row_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text"))
+    texts = docs.select(row_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text"))
     rows = store(ordered_sets(texts, shingle_words, ratio), "shingle-sets")
 
     listed = rows.where("shingles IS NOT NULL").drop("key").dropDuplicates(["digest"])
