@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_TEXTS, prose, table, tokenizer_file, with_clashing_columns
 from tests.support import rows
 from tramfolio.llm.packing import assemble_sequences, cut_pieces, place_pieces
-from tramfolio.llm.packing_plan import exact_fills, least_squares_repeats, plan_packing
+from tramfolio.llm.packing_plan import exact_fills, least_squares_repeats, misfit_weights, plan_packing
 from tramfolio.llm.token_ids import encoder_for, read_tokenizer
 
 DOCS = [
@@ -62,7 +62,8 @@ def test_the_least_squares_solution_is_optimal(histogram):
     assert (fills.sum(axis=1) == len(histogram) - 1).all()
     matrix = (fills[:, :, None] == np.arange(1, len(histogram))).sum(axis=1)
     repeats = least_squares_repeats(fills, histogram)
-    slopes = matrix @ (histogram[1:] - repeats @ matrix) / max(histogram.max(), 1)
+    weights = misfit_weights(len(histogram) - 1)[1:]
+    slopes = matrix @ (weights * (histogram[1:] - repeats @ matrix)) / max(histogram.max(), 1)
     assert (repeats >= 0).all() and (slopes < 1e-6).all() and (np.abs(slopes[repeats > 0]) < 1e-6).all()
 
 

@@ -43,36 +43,41 @@ def exact_fills(histogram: np.ndarray) -> np.ndarray:
     return fills[(fills[:, 0] >= middle) & occurs[fills].all(axis=1)]
 
 
+def misfit_weights(capacity: int) -> np.ndarray:
+    """The weight of each size's squared error. Large pieces are the hardest to place if they are left over."""
+    return np.arange(capacity + 1) / capacity
+
+
 def least_squares_repeats(fills: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """The non-negative repeats of the fills that come closest to the histogram, by Lawson and Hanson's active sets.
 
     At most one fill per size is ever in use, so rounding loses little. The inverse of their Gram matrix is updated
     as they come and go.
     """
-    is_piece = np.arange(len(histogram)) > 0
-    wanted = histogram * is_piece / max(histogram.max(), 1)
+    weights, wanted = misfit_weights(len(histogram) - 1), histogram / max(histogram.max(), 1)
+    pulls = (weights * wanted)[fills].sum(axis=1)
 
     def pieces_used(chosen: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(fills[chosen].ravel(), amounts.repeat(3), len(histogram)) * is_piece
+        return np.bincount(fills[chosen].ravel(), amounts.repeat(3), len(histogram))
 
     active, amounts, inverse = np.empty(0, np.intp), np.empty(0), np.empty((0, 0))
     best_error = np.inf
     while len(fills):
         residual = wanted - pieces_used(active, amounts)
-        gains = sum(residual[sizes] for sizes in fills.T)
+        gains, error = sum((weights * residual)[sizes] for sizes in fills.T), weights @ residual**2
         new = gains.argmax(keepdims=True)
         # In exact arithmetic every step lowers the error, so a step that does not has reached the rounding noise.
-        if gains[new] < 1e-9 or residual @ residual >= best_error:
+        if gains[new] < 1e-9 or error >= best_error:
             break
-        best_error = residual @ residual
+        best_error = error
 
         column = pieces_used(new, np.ones(1))
-        overlaps = column[fills[active]].sum(axis=1)
+        overlaps = (weights * column)[fills[active]].sum(axis=1)
         direction = np.append(-inverse @ overlaps, 1)
-        novelty = max(column @ column + overlaps @ direction[:-1], 1e-12)
+        novelty = max(weights @ column**2 + overlaps @ direction[:-1], 1e-12)
         inverse = np.pad(inverse, (0, 1)) + np.outer(direction, direction / novelty)
         active, amounts = np.append(active, new), np.append(amounts, 0)
-        while (blocked := np.flatnonzero((free := inverse @ wanted[fills[active]].sum(axis=1)) < 0)).size:
+        while (blocked := np.flatnonzero((free := inverse @ pulls[active]) < 0)).size:
             reach = amounts[blocked] / (amounts[blocked] - free[blocked])
             leaving = blocked[reach.argmin()]
             stays = np.arange(len(active)) != leaving
