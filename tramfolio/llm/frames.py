@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,12 @@ from pyspark.sql import functions as F
 from tramfolio.session import setting
 from tramfolio.sources.scratch import materialize
 
+# The shuffle files of a corpus outweigh the corpus, and a default batch of texts takes 64 MiB several times over.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
+
 
 def packed(rows: DataFrame, columns: Sequence[str] = ("*",), **working: Column) -> DataFrame:
     """Put ``columns`` into the struct ``row``, where no name can clash with the ``working`` columns beside it."""
@@ -34,8 +41,10 @@ def under_plain_names(rows: DataFrame, choose: Callable[..., DataFrame], **colum
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Materialise rows and free the shuffle files behind them at once, which for a corpus outweigh the corpus."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    """Materialise rows, with small batches to Python, and free the shuffle files behind them at once."""
+    with ExitStack() as settings:
+        for name, value in _WHILE_STORING.items():
+            settings.enter_context(setting(rows.sparkSession, name, value))
         return materialize(rows, label)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tramfolio.llm.crf import LanguageCrf, forward_backward
 from tramfolio.llm.frames import packed, store, text_or_empty, unpacked
 from tramfolio.llm.runs import equal_runs, ranges, run_sums
+from tramfolio.llm.survivors import survivors
 from tramfolio.llm.texts import SLICE_BYTES, measure_texts, split_words
 from tramfolio.operators.ranking import top_per_key
 
@@ -63,21 +64,21 @@ def identify_languages(docs: DataFrame, model: LanguageCrf, text_col: str = "tex
     that is null or has no letter is 'und' with score 0, as are all if the model knows no language. Every row is
     returned, repeated ones too, and input columns named like a result are replaced. Nothing is shuffled.
     """
-    return unpacked(_labelled(docs, model, text_col), "lang_pred", "score", "spans")
+    shared, rows = docs.sparkSession.sparkContext.broadcast(model), packed(docs, text=F.col(text_col))
+    # A slice needs a few numbers per word and language.
+    slice_bytes = SLICE_BYTES * 4 // max(4, len(model.languages))
+    labelled = measure_texts(rows, lambda texts: _label(texts, shared.value), _RESULTS, slice_bytes)
+    return unpacked(labelled, "lang_pred", "score", "spans")
 
 
 def keep_identified(docs: DataFrame, model: LanguageCrf, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows, unchanged, in whose text one language has ``min_score`` of the words. An empty model rejects none."""
     if not model.languages:
         return docs
-    return unpacked(_labelled(docs, model, text_col).where((F.size("spans") > 0) & (F.col("score") >= min_score)))
-
-
-def _labelled(docs: DataFrame, model: LanguageCrf, text_col: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    # A slice needs a few numbers per word and language.
-    slice_bytes = SLICE_BYTES * 4 // max(4, len(model.languages))
-    return measure_texts(packed(docs, text=F.col(text_col)), lambda t: _label(t, shared.value), _RESULTS, slice_bytes)
+    key = F.sha2(text_or_empty(text_col), 256)
+    labelled = identify_languages(docs.select(key.alias("key"), F.col(text_col).alias("text")), model)
+    rejected = labelled.where((F.size("spans") == 0) | (F.col("score") < min_score))
+    return survivors(docs, key, rejected.withColumn("stays", F.lit(False)))
 
 
 def _label(texts: pa.Array, model: LanguageCrf) -> list:

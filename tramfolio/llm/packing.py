@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tramfolio.llm.frames import hash_range, packed, store, text_or_empty, unpacked
 from tramfolio.llm.packing_plan import Recipe, plan_packing
 from tramfolio.llm.runs import offsets_of, ranges, to_binary
-from tramfolio.llm.texts import slices
+from tramfolio.llm.texts import release_memory, slices
 from tramfolio.llm.token_ids import encoder_for, read_tokenizer
 from tramfolio.operators.running import running_in_chunks, total
 from tramfolio.session import shuffle_partitions
@@ -60,6 +60,7 @@ def cut_pieces(
             lengths = np.minimum(doc_tokens - starts, window)
             columns = [rows["doc_id"].take(owners), starts, lengths, to_binary(ended, offsets_of(lengths)), doc_tokens]
             yield pa.record_batch(columns, ["doc_id", "start", "length", "ids", "doc_tokens"])
+        release_memory()
 
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tramfolio.llm import ngrams
 from tramfolio.llm.runs import equal_runs, offsets_of, ranges, run_sums
-from tramfolio.llm.texts import SLICE_BYTES, split_words
+from tramfolio.llm.texts import SLICE_BYTES, release_memory, split_words
 from tramfolio.workers import ship_library
 
 PARITY_WORDS = 8
@@ -61,7 +61,7 @@ def ordered_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Da
     ship_library(spark)
     size = docs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     block_count = max(math.ceil(size / SLICE_BYTES), 2 * spark.sparkContext.defaultParallelism)
-    shards = ngrams.shard_count(size / _BYTES_PER_WORD)
+    shards, carried = ngrams.shard_count(size / _BYTES_PER_WORD), docs.drop("text").schema
 
     def blocks() -> GroupedData:
         return docs.withColumn("block", F.pmod(F.xxhash64("*"), F.lit(block_count))).groupBy("block")
@@ -74,20 +74,19 @@ def ordered_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Da
         return ngrams.replies(received, ngrams.level_of(counts)[places])
 
     def order(block: pa.Table, answered: pa.Table) -> pa.Table:
-        hashes, offsets = shingle_sets(block["text"].combine_chunks(), shingle_words)
-        described = block.drop_columns(["text", "block"])
-        for name, values in _describe(hashes, ngrams.level_reader(answered)(hashes), offsets, threshold).items():
-            described = described.append_column(name, values)
-        return described
+        described = _describe(block["text"].combine_chunks(), answered, shingle_words, threshold)
+        release_memory()
+        return pa.table({name: block[name] for name in carried.names} | described)
 
     reports = blocks().applyInArrow(report, ngrams.PACKET_SCHEMA)
     answers = reports.groupBy("shard").applyInArrow(answer, ngrams.REPLY_SCHEMA)
-    carried = docs.drop("text").schema.toDDL()
-    schema = f"{carried}, size bigint, digest binary, shingles array<bigint>, parity array<bigint>"
+    schema = f"{carried.toDDL()}, size bigint, digest binary, shingles array<bigint>, parity array<bigint>"
     return blocks().cogroup(answers.groupBy("block")).applyInArrow(order, schema)
 
 
-def _describe(hashes: np.ndarray, levels: np.ndarray, offsets: np.ndarray, threshold: Fraction) -> dict[str, pa.Array]:
+def _describe(texts: pa.Array, answered: pa.Table, shingle_words: int, threshold: Fraction) -> dict[str, pa.Array]:
+    hashes, offsets = shingle_sets(texts, shingle_words)
+    levels = ngrams.level_reader(answered)(hashes)
     sizes, is_shared = np.diff(offsets), levels > 1
     may_link = run_sums(is_shared, offsets) * threshold.denominator >= sizes * threshold.numerator
     digests, shingles, parities, listed = [], [None] * len(sizes), [None] * len(sizes), {None}

@@ -21,7 +21,7 @@ from tramfolio.llm.frames import text_or_empty
 from tramfolio.llm.runs import from_binary, offsets_of, run_sums, to_binary
 from tramfolio.workers import ship_library
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -85,6 +85,12 @@ def code_points(strings: pa.Array) -> np.ndarray:
     return np.frombuffer(from_binary(strings, np.uint8)[0].tobytes().decode().encode("utf-32-le"), "<u4")
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a worker may stay idle for long beside a busy executor."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def measure_texts(
     rows: DataFrame, measure: Callable[[pa.Array], Sequence], fields: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -99,6 +105,7 @@ def measure_texts(
     @F.arrow_udf(result_type)
     def measured(texts: pa.Array) -> pa.Array:
         parts = [measure(texts[part]) for part in slices(texts, slice_bytes)]
+        release_memory()
         return pa.concat_arrays([pa.StructArray.from_arrays(p, result_type.names).cast(arrow_type) for p in parts])
 
     # Behind a generator the function runs once, even if its result is filtered on.

@@ -31,7 +31,6 @@ SCORE_UNIT = 2.0**-16
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 _CHARACTER_BITS = 21
 _BYTE_PENALTY = 10
-_SLICE_BYTES = 2 << 20
 
 
 class UnigramVocabulary:
@@ -84,7 +83,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, text_col: str =
         return [np.diff(pretokens.offsets), pretokens.totals(counts), pretokens.totals(scores)]
 
     rows = packed(docs, text=F.concat(F.lit(" "), F.nullif(F.col(text_col), F.lit(""))))
-    counted = measure_texts(rows, measure, "n_pretokens bigint, n_tokens bigint, log_probability double", _SLICE_BYTES)
+    counted = measure_texts(rows, measure, "n_pretokens bigint, n_tokens bigint, log_probability double")
     return unpacked(counted, "n_pretokens", "n_tokens", "log_probability")
 
 
