@@ -7,6 +7,8 @@ repeated rows are treated as each operator states; no documents give no rows.
 
 from __future__ import annotations
 
+from contextvars import copy_context
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tramfolio.llm.jaccard import drop_near_duplicates
 from tramfolio.llm.jobs import CURRICULUM, packing_manifest, read_documents
 from tramfolio.llm.language_id import keep_identified, train_language_tagger
 from tramfolio.llm.mixing import mix_sources
-from tramfolio.sources.scratch import release
+from tramfolio.sources.scratch import release, scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +64,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared scratch folder for the next."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        kept = store(stage(spark, docs, sf_dir), name)
+        # What a stage needed along the way goes when it ends, while its result is stored outside of that scope.
+        outside = copy_context()
+        with scratch_scope():
+            kept = outside.run(store, stage(spark, docs, sf_dir), name)
         release(docs)
         docs = kept
     return docs
