@@ -21,7 +21,8 @@ DOCS = [
     *[(700, "said twice")] * 2,
     *[(701, " a" * 1023), (702, " a" * 1024), (703, prose(0, 30_000))],
 ]
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u205f\u3000aé漢1'.", "'s", "  ", "<|endoftext|>", "<next pretoken>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u205f\u3000"
+FRAGMENTS = [*SPACES, *"aé漢1'.", "'s", "  ", "<|endoftext|>", "<next pretoken>"]
 COUNTS = st.lists(st.sampled_from([0, 0, 1, 2, 50, 10**9]), min_size=1, max_size=24)
 HISTOGRAMS = COUNTS.map(lambda counts: np.array([0, *counts]))
 
