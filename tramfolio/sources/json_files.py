@@ -47,7 +47,8 @@ def json_records(files: DataFrame, *fields: RecordField) -> DataFrame:
     """
     ship_library(files.sparkSession)
     fields = fields or (RecordField("record", "string", json_text),)
-    added = StructType.fromDDL(", ".join(["problem string, position int", *(f"{f.name} {f.data_type}" for f in fields)]))
+    declared = ", ".join(f"{field.name} {field.data_type}" for field in fields)
+    added = StructType.fromDDL(f"problem string, position int, {declared}")
     types = to_arrow_schema(added).types
 
     def rows_of(contents: pa.Array) -> Iterator[tuple]:
