@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tramfolio.plans.outputs import output_table
 from tramfolio.transit import flows, punctuality, ridership, service
 from tramfolio.transit.feed import open_feed
-from tramfolio.transit.schema import LINE_STOPS, STOP_EVENTS, TRIPS
+from tramfolio.transit.schema import LINE_STOPS, STOP_EVENTS, STOPS, TRIPS
 
 
 def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,12 @@ def all_trip_itineraries(spark: SparkSession, data_dir: str, out_dir: str | None
     return output_table(spark, out_dir, "itineraries").replace(itineraries)
 
 
+def missed_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's daily trips that were missed, cut short or skipped stops, which delay figures cannot show."""
+    feed = open_feed(spark, data_dir, TRIPS, LINE_STOPS)
+    return service.missed_service(feed.trips, feed.line_stops, feed.stop_events)
+
+
 def vehicle_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's time in service, and the trips that overlap on it."""
     feed = open_feed(spark, data_dir)
@@ -89,6 +95,12 @@ def trip_peak_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridership.trip_peak_loads(feed.trips, feed.stop_events)
 
 
+def passenger_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's vehicle kilometres, passenger kilometres and mean load."""
+    feed = open_feed(spark, data_dir, STOPS, TRIPS, STOP_EVENTS)
+    return ridership.passenger_distance(feed.stops, feed.trips, feed.stop_events)
+
+
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop-to-stop rider flows, estimated from boarding and alighting counts."""
     return flows.origin_destination_flows(open_feed(spark, data_dir, STOP_EVENTS).stop_events)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tramfolio.functions.geo import great_circle_metres, on_earth
 from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.ranking import top_per_key
-from tramfolio.operators.running import running, total
+from tramfolio.operators.running import previous, running, total
 from tramfolio.transit.measures import TRIP_ORDER, activity, on_lines, with_trip
 
 
@@ -54,7 +55,7 @@ def busiest_stops_per_line(trips: DataFrame, stop_events: DataFrame, limit: int
 
 def trip_peak_loads(trips: DataFrame, stop_events: DataFrame) -> DataFrame:
     """How full each trip got, the stop where it first did, and the load that its counts leave at the end."""
-    change = F.col("passengers_on").cast("bigint") - F.col("passengers_off")
+    change = _load_change()
     loads = running(stop_events, ["trip_id"], TRIP_ORDER, {"on_board": total(change)})
     peaks = loads.groupBy("trip_id").agg(
         F.sum("passengers_on").alias("boardings"),
@@ -63,3 +64,40 @@ def trip_peak_loads(trips: DataFrame, stop_events: DataFrame) -> DataFrame:
         F.sum(change).alias("final_load"),
     )
     return trips.select("trip_id", "line_name").join(peaks, "trip_id")
+
+
+def passenger_distance(stops: DataFrame, trips: DataFrame, stop_events: DataFrame) -> DataFrame:
+    """Each line's vehicle kilometres, passenger kilometres and mean load. Trips without a line are one group.
+
+    A leg runs between two adjacent events of a trip, as the crow flies, with the load after the first or else none
+    if that is negative. It is only measured if both stops have possible coordinates. Legs are summed per line and
+    pair of stops before coordinates are looked up, so a hub costs no more than its neighbours do.
+    """
+    change = _load_change()
+    measures = {"on_board": total(change), "from_stop": previous(F.col("stop_name"))}
+    legs = running(stop_events, ["trip_id"], TRIP_ORDER, measures).dropna(subset="from_stop")
+    carried = F.greatest(F.col("on_board") - change, F.lit(0)).cast("double")
+    legs = legs.select("trip_id", "from_stop", F.col("stop_name").alias("to_stop"), carried.alias("riders"))
+    links = (
+        with_trip(legs, trips, "line_name")
+        .groupBy("line_name", "from_stop", "to_stop")
+        .agg(F.count("*").alias("legs"), F.sum("riders").alias("riders"))
+    )
+    places, coordinates = stops.where(on_earth(F.col("latitude"), F.col("longitude"))), []
+    for end in ("from", "to"):
+        names = {"stop_name": f"{end}_stop", "latitude": f"{end}_latitude", "longitude": f"{end}_longitude"}
+        links = join_lookup(links, places.withColumnsRenamed(names), [f"{end}_stop"], "left")
+        coordinates += [F.col(f"{end}_latitude"), F.col(f"{end}_longitude")]
+    is_measured = F.col("from_latitude").isNotNull() & F.col("to_latitude").isNotNull()
+    kilometres = F.when(is_measured, great_circle_metres(*coordinates) / 1000).otherwise(0.0)
+    totals = links.groupBy("line_name").agg(
+        F.sum("legs").alias("legs"),
+        F.sum(F.when(is_measured, F.col("legs")).otherwise(0)).alias("measured_legs"),
+        F.sum(kilometres * F.col("legs")).alias("vehicle_km"),
+        F.sum(kilometres * F.col("riders")).alias("passenger_km"),
+    )
+    return totals.withColumn("mean_load", F.try_divide("passenger_km", "vehicle_km"))
+
+
+def _load_change() -> Column:
+    return F.col("passengers_on").cast("bigint") - F.col("passengers_off")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tramfolio.functions.sketches import estimate_distinct
 from tramfolio.functions.times import seconds
 from tramfolio.operators.joins import join_lookup, join_tiled
-from tramfolio.operators.running import highest, lowest, running
+from tramfolio.operators.running import highest, lowest, previous, running
 from tramfolio.sources.scratch import materialize
 from tramfolio.transit.measures import measured, on_lines, with_trip
 
+_TRIP_OUTCOMES = ("missed", "short", "skipping", "complete")
+
 
 def all_trip_itineraries(trips: DataFrame, line_stops: DataFrame, stop_events: DataFrame) -> DataFrame:
     """Every planned call of every trip, with the event that was ``observed`` at that stop and time, if any.
@@ -34,6 +36,46 @@ def all_trip_itineraries(trips: DataFrame, line_stops: DataFrame, stop_events: D
     )
 
 
+def missed_service(trips: DataFrame, line_stops: DataFrame, stop_events: DataFrame) -> DataFrame:
+    """Per line and day of departure, the trips that made no call, were cut short, skipped a stop or were complete.
+
+    A planned call is made if an event has its stop and time, with or without an actual time. ``longest_gap`` is the
+    most seconds between successive departures that were not missed. Pass stored or materialised trips and line stops.
+    """
+    routes = line_stops.dropna(subset="stop_name")
+    departures = trips.dropna(subset=["line_name", "scheduled_departure"]).drop("vehicle_id")
+    plans = routes.groupBy("line_name").agg(
+        F.count("*").alias("planned_calls"), F.min("sequence").alias("first_call"), F.max("sequence").alias("last_call")
+    )
+    outcome = (
+        F.when(F.col("made_calls").isNull(), "missed")
+        .when((F.col("first_made") > F.col("first_call")) | (F.col("last_made") < F.col("last_call")), "short")
+        .when(F.col("made_calls") < F.col("planned_calls"), "skipping")
+        .otherwise("complete")
+    )
+    planned = join_lookup(departures, plans, ["line_name"])
+    judged = planned.join(_calls_made(departures, routes, stop_events), "trip_id", "left").select(
+        *("line_name", "trip_id", "scheduled_departure", "planned_calls"),
+        F.col("scheduled_departure").cast("date").alias("service_date"),
+        (F.col("planned_calls") - F.coalesce("made_calls", F.lit(0))).alias("missed_calls"),
+        F.col("made_calls").isNotNull().alias("ran"),
+        outcome.alias("outcome"),
+    )
+    day, departure = ["line_name", "service_date"], F.col("scheduled_departure")
+    spaced = running(
+        materialize(judged, "trip-outcomes"),
+        [*day, "ran"],
+        ["scheduled_departure", "trip_id"],
+        {"departure_before": previous(departure)},
+    )
+    return spaced.groupBy(*day).agg(
+        F.count("*").alias("planned_trips"),
+        *[F.count_if(F.col("outcome") == name).alias(f"{name}_trips") for name in _TRIP_OUTCOMES],
+        *[F.sum(name).alias(name) for name in ("planned_calls", "missed_calls")],
+        seconds(F.max(F.when(F.col("ran"), departure - F.col("departure_before")))).alias("longest_gap"),
+    )
+
+
 def vehicle_utilization(trips: DataFrame, stop_events: DataFrame) -> DataFrame:
     """Each vehicle's time in service, counting overlaps once, and its trips that start while another still runs."""
     spans = measured(stop_events).groupBy("trip_id").agg(F.min("actual").alias("start"), F.max("actual").alias("end"))
@@ -99,3 +141,23 @@ def approx_stop_service(trips: DataFrame, stop_events: DataFrame) -> DataFrame:
             estimate_distinct("vehicle_id").alias("approx_vehicles"),
         )
     )
+
+
+def _calls_made(trips: DataFrame, routes: DataFrame, stop_events: DataFrame) -> DataFrame:
+    """Per trip, how many planned calls it made, and the sequence of the first and the last of them.
+
+    Each event looks up its place on the route by its time since departure, so trips are never multiplied by stops.
+    """
+    slot = ["line_name", "stop_name", "since_departure"]
+    slots = (
+        routes.withColumn("since_departure", F.make_dt_interval(mins="time_offset"))
+        .groupBy(*slot)
+        .agg(F.count("*").alias("calls"), F.min("sequence").alias("first"), F.max("sequence").alias("last"))
+    )
+    events = with_trip(stop_events, trips, "line_name", "scheduled_departure")
+    events = events.withColumn("since_departure", F.col("scheduled") - F.col("scheduled_departure"))
+    return (
+        join_lookup(events, slots, slot)
+        .groupBy("trip_id")
+        .agg(F.sum("calls").alias("made_calls"), F.min("first").alias("first_made"), F.max("last").alias("last_made"))
+    )
