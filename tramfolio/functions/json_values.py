@@ -17,6 +17,11 @@ def json_text(value: object) -> str:
     return _encodable(text)
 
 
+def is_object(record: object) -> bool:
+    """Whether the record is a JSON object."""
+    return isinstance(record, dict)
+
+
 def first_present(record: object, keys: tuple[str, ...]) -> str | None:
     """The text of the first key whose value is present. Values other than strings are spelt as Python prints them.
 

@@ -30,6 +30,11 @@ def surviving_entries(entries: DataFrame, origin: Sequence[str] = ORIGIN, count_
     return last_per_key(entries.withColumn("slot", slot), ["kind", "term", "slot"], origin, count_as).drop("slot")
 
 
+def entry_count() -> Column:
+    """The number of entries that a version writes."""
+    return sum(F.size(terms) for terms in _terms().values())
+
+
 def entry_statistics(versions: DataFrame) -> DataFrame:
     """The entries written per kind and per version. In the row ``total``, that is the denormalisation factor."""
     counts = {kind: F.coalesce(F.sum(F.size(terms)), F.lit(0)) for kind, terms in _terms().items()}

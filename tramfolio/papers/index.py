@@ -73,8 +73,11 @@ class PaperIndex:
 
     def write_load(self, commit: Commit, files: DataFrame) -> None:
         """Write a load into an open commit, parsing the files once."""
-        parsed = with_keywords(normalised_records(files)).withColumn("load_no", F.lit(commit.number))
-        records = materialize(parsed, "records")
+        self.write_records(commit, normalised_records(files))
+
+    def write_records(self, commit: Commit, normalised: DataFrame) -> DataFrame:
+        """Write a load of normalised records into an open commit, and return them with their keywords."""
+        records = materialize(with_keywords(normalised).withColumn("load_no", F.lit(commit.number)), "records")
         versions = records.where(is_version())
         entries = surviving_entries(written_entries(versions, origin=VERSION_KEY))
         dropped = (
@@ -84,6 +87,7 @@ class PaperIndex:
         )
         skipped = unreadable_files(records).unionByName(dropped, allowMissingColumns=True)
         self._write(commit, versions, entries, skipped.withColumn("load_no", F.lit(commit.number)))
+        return records
 
     def load_statistics(self, load_no: int) -> DataFrame:
         """The papers that a load brought, and the entries per kind that they wrote."""

@@ -32,13 +32,16 @@ _TEXT_KEYS = {
 }
 _LIST_SEPARATORS = {"authors": ",", "categories": f"[{WHITE_SPACE}]+"}
 
+RAW_FIELDS = (
+    *[RecordField(name, "string", partial(first_present, keys=keys)) for name, keys in _TEXT_KEYS.items()],
+    *[RecordField(name, "array<string>", partial(array_under, key=name)) for name in _LIST_SEPARATORS],
+    *[RecordField(f"joined_{name}", "string", partial(string_under, key=name)) for name in _LIST_SEPARATORS],
+)
+
 
 def raw_records(files: DataFrame) -> DataFrame:
     """The rows of ``json_records`` with the fields of a paper as they stand in each record."""
-    texts = [RecordField(name, "string", partial(first_present, keys=keys)) for name, keys in _TEXT_KEYS.items()]
-    arrays = [RecordField(name, "array<string>", partial(array_under, key=name)) for name in _LIST_SEPARATORS]
-    strings = [RecordField(f"joined_{name}", "string", partial(string_under, key=name)) for name in _LIST_SEPARATORS]
-    return json_records(files, *texts, *arrays, *strings)
+    return json_records(files, *RAW_FIELDS)
 
 
 def with_paper_fields(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import closing
@@ -20,6 +21,17 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.isFile(self._path(path))
+
+    def fingerprint(self, path: str) -> str:
+        """Recognises a file by its address, size and time of modification, without reading it."""
+        if not self.is_file(path):
+            raise FileNotFoundError(f"{path} is not a file")
+        status = self._hadoop.getFileStatus(self._path(path))
+        identity = f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+        return hashlib.sha256(identity.encode()).hexdigest()
+
     def size(self, path: str) -> int:
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 

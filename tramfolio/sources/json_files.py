@@ -37,6 +37,9 @@ class RecordField(NamedTuple):
     read: Callable[[object], object]
 
 
+WHOLE_RECORD = RecordField("record", "string", json_text)
+
+
 def json_records(files: DataFrame, *fields: RecordField) -> DataFrame:
     """Replace each file's ``content`` by one row per record, with its ``position`` from 1 and its ``fields``.
 
@@ -46,7 +49,7 @@ def json_records(files: DataFrame, *fields: RecordField) -> DataFrame:
     records and the report on the files.
     """
     ship_library(files.sparkSession)
-    fields = fields or (RecordField("record", "string", json_text),)
+    fields = fields or (WHOLE_RECORD,)
     declared = ", ".join(f"{field.name} {field.data_type}" for field in fields)
     added = StructType.fromDDL(f"problem string, position int, {declared}")
     types = to_arrow_schema(added).types
@@ -87,6 +90,11 @@ def describe_records(records: DataFrame) -> DataFrame:
     )
 
 
+def parse_json(text: str) -> object:
+    """Parse strictly: NaN and Infinity, which Python would accept, raise ``ValueError`` like any other fault."""
+    return json.loads(text, parse_constant=_refuse)
+
+
 def _json_type(text: Column) -> Column:
     types = F.create_map(*[F.lit(item) for pair in _TYPE_BY_FIRST_CHARACTER.items() for item in pair])
     return F.coalesce(F.try_element_at(types, F.substring(text, 1, 1)), F.lit("number"))
@@ -97,7 +105,7 @@ def _records(content: bytes | None) -> tuple[list, str | None]:
     if not content:
         return [], "no content"
     try:
-        holder = json.loads(content.decode(), parse_constant=_refuse)
+        holder = parse_json(content.decode())
     except (ValueError, RecursionError):
         return [], "malformed"
     if isinstance(holder, dict):
