@@ -13,6 +13,7 @@ from typing import get_type_hints
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tramfolio.papers.dumps import dump_account, load_dump
 from tramfolio.papers.index import PaperIndex
 from tramfolio.papers.lookups import DEFAULT_LIMIT
 from tramfolio.papers.requests import COMMANDS, export_lookup
@@ -33,6 +34,7 @@ from tramfolio.streaming.replay import follow_inbox
 from tramfolio.transit.feed import Feed, raw_feed
 from tramfolio.transit.increments import merge_event_files
 from tramfolio.transit.loading import RejectedRows, load_feed, load_report, quarantined_rows
+from tramfolio.transit.orphans import orphan_outcomes, retry_orphans
 from tramfolio.transit.report import Subjects, choose_questions, export_report
 from tramfolio.transit.schema import STOP_EVENTS, TABLES, TRIPS, table_named
 
@@ -80,6 +82,15 @@ def _quarantine(spark: SparkSession, arguments: Arguments) -> None:
     _emit(quarantined_rows(spark, arguments.warehouse, table_named(arguments.table)), arguments.out)
 
 
+def _retry_orphans(spark: SparkSession, arguments: Arguments) -> None:
+    """Restore the quarantined rows whose references differ only in case, and count the outcomes."""
+    retry_orphans(spark, arguments.warehouse)
+    outcomes = orphan_outcomes(spark, arguments.warehouse)
+    if arguments.out:
+        export_rows(outcomes, arguments.out)
+    _print(outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome"))
+
+
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Answer a standard question, Q1 to Q10, or all."""
     chosen = choose_questions(arguments.question, Subjects(arguments.line, arguments.trip, tuple(arguments.stops)))
@@ -97,6 +108,17 @@ def _load_papers(spark: SparkSession, arguments: Arguments) -> None:
     _print(index.skipped_input(load_no))
 
 
+def _load_dump(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge one JSON file of any size into an index, reading it in parallel, and count the outcomes."""
+    index = PaperIndex(spark, arguments.index)
+    load_no = load_dump(index, arguments.json_file)
+    account = dump_account(index, load_no)
+    if arguments.out:
+        export_rows(account, arguments.out)
+    _print(account.groupBy("outcome").count().orderBy("outcome"))
+    _print(index.load_statistics(load_no))
+
+
 def _lookup(spark: SparkSession, arguments: Arguments) -> None:
     """Look papers up in an index."""
     parameters = {name: getattr(arguments, name) for name in COMMANDS[arguments.command].parameters}
@@ -158,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="stop at the first table that has a rejected row")
     command("merge-events", _merge_events, "uploads", "warehouse")
     command("quarantine", _quarantine, "warehouse", out=True).add_argument("table", choices=[t.name for t in TABLES])
+    retry = command("retry-orphans", _retry_orphans, "warehouse")
+    retry.add_argument("--out", help="also write every orphan's outcome to this new folder")
 
     report = command("report", _report, "warehouse", "question", out=True)
     report.add_argument("--format", choices=FORMATS, default="json")
@@ -166,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--stops", nargs="+", default=Subjects.stop_names)
 
     command("load-papers", _load_papers, "json_path", "index")
+    dump = command("load-dump", _load_dump, "json_file", "index")
+    dump.add_argument("--out", help="also write every record's outcome to this new folder")
     lookups = command("lookup", _lookup, "index", out=True).add_subparsers(dest="command", required=True)
     for name, lookup in COMMANDS.items():
         subparser = lookups.add_parser(name, help=lookup.answer.__doc__)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def blank_to_null(text: Column) -> Column:
     return F.nullif(strip(text), F.lit(""))
 
 
+def fold_ascii(text: Column) -> Column:
+    """Lower the letters A to Z and no others."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def split_stripped(text: Column, separator: str) -> Column:
     """Split at a regular expression, strip the pieces and drop the empty ones."""
     return F.array_remove(F.transform(F.split(text, separator), strip), "")

@@ -28,6 +28,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key_hash")
 
 
+def not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that differ from every stored row in one of its columns. Inside a struct, nulls are equal."""
+    whole = F.struct(*stored.columns).alias("_whole")
+    return rows.select("*", whole).join(stored.select(whole), "_whole", "left_anti").drop("_whole")
+
+
 def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner many-to-many join, for results that consist of pairs.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from importlib.resources import files
+from string import ascii_lowercase, ascii_uppercase
 
 from tramfolio.functions.keywords import STOPWORDS
 
@@ -42,6 +43,7 @@ _EXPRESSIONS = {
         "CASE WHEN (record -> '$.{0}')::VARCHAR NOT IN ('null', '\"\"', '0', '0.0', 'false', '[]', '{{}}') "
         "THEN record ->> '$.{0}' END"
     ),
+    "folded": f"translate({{0}}, '{ascii_uppercase}', '{ascii_lowercase}')",
     "padding": _PADDING,
     "authors": _list_field("authors", ","),
     "categories": _list_field("categories", _GAP),
@@ -51,17 +53,23 @@ _EXPRESSIONS = {
 
 def transit_sql(name: str) -> str:
     """The statement for a transit job, over views named ``raw_<table>`` and ``event_files``."""
-    return _statement("transit", ("loaded_feed", "uploaded_records"), name)
+    return _statement("transit", ("loaded_feed", "uploaded_records"), _read("transit", name))
 
 
 def paper_sql(name: str) -> str:
     """The statement for a paper job, over views named ``paper_files`` and ``paper_requests``."""
-    return _statement("papers", ("indexed_papers",), name)
+    return over_indexed_papers(_read("papers", name))
 
 
-def _statement(domain: str, shared: tuple[str, ...], name: str) -> str:
-    def read(file: str) -> str:
-        return files(__package__).joinpath(domain, "sql", f"{file}.sql").read_text(encoding="utf-8")
+def over_indexed_papers(query: str) -> str:
+    """Complete a query that uses the common table expressions of ``indexed_papers.sql``."""
+    return _statement("papers", ("indexed_papers",), query)
 
-    text = f"WITH\n{','.join(map(read, shared))}SELECT * FROM (\n{read(name)})"
+
+def _statement(domain: str, shared: tuple[str, ...], query: str) -> str:
+    text = f"WITH\n{','.join(_read(domain, name) for name in shared)}SELECT * FROM (\n{query})"
     return re.sub(r"\$(\w+)\(([\w., ]*)\)", lambda call: _EXPRESSIONS[call[1]].format(*call[2].split(", ")), text)
+
+
+def _read(domain: str, name: str) -> str:
+    return files(__package__).joinpath(domain, "sql", f"{name}.sql").read_text(encoding="utf-8")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tramfolio.operators.constraints import TableSpec
 from tramfolio.plans.outputs import output_folder, output_table, publish_summary
 from tramfolio.sources.csv_files import csv_records, refused_csv_files
 from tramfolio.sources.inputs import whole_files
+from tramfolio.streaming.backfill import backfill_warehouse
+from tramfolio.streaming.replay import DEFAULT_DELIVERIES
 from tramfolio.transit.feed import Feed, raw_feed, stored_table
 from tramfolio.transit.increments import REFUSED_FILES, merge_event_files
 from tramfolio.transit.loading import load_feed, load_report, load_with_repairs
+from tramfolio.transit.orphans import orphan_outcomes, retry_orphans
 from tramfolio.transit.schema import LINE_STOPS, LINES, STOP_EVENTS, STOPS, TRIPS, with_ancestors
 
 _RUN_SCHEMA = (
@@ -72,6 +77,27 @@ def event_files_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merge_event_files(whole_files(spark, data_dir, "event_files"), warehouse)
 
 
+def orphan_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restore the orphans whose references differ only in case. A warehouse without events is loaded first."""
+    warehouse = output_folder(spark, out_dir)
+    if not stored_table(spark, warehouse, STOP_EVENTS).exists():
+        load_feed(spark, raw_feed(spark, data_dir), warehouse)
+    retry_orphans(spark, warehouse)
+    return orphan_outcomes(spark, warehouse).drop("file_no", "record_no")
+
+
+def transit_warehouse_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    live_from: datetime = datetime(2025, 3, 17),
+    deliveries: int = DEFAULT_DELIVERIES,
+) -> DataFrame:
+    """Fill one events table from the bulk files, the stream and the uploads, and export Q1 to Q10 after each."""
+    warehouse, uploads = output_folder(spark, out_dir), whole_files(spark, data_dir, "event_files")
+    return backfill_warehouse(raw_feed(spark, data_dir), uploads, warehouse, live_from, deliveries)
+
+
 def _load_table(spark: SparkSession, data_dir: str, out_dir: str | None, spec: TableSpec) -> DataFrame:
     warehouse = output_folder(spark, out_dir)
     load_feed(spark, raw_feed(spark, data_dir), warehouse, with_ancestors(spec))

@@ -92,4 +92,5 @@ def transit_report(
     if not is_warehouse(spark, data_dir):
         warehouse = scratch_folder(spark, "warehouse")
         load_feed(spark, raw_feed(spark, data_dir), warehouse)
-    return export_report(spark, Feed.stored(spark, warehouse), chosen, output_folder(spark, out_dir), output_format)
+    feed = Feed.stored(spark, warehouse)
+    return export_report(spark, feed, chosen, output_folder(spark, out_dir), output_format).drop("total")

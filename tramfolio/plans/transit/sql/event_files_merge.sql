@@ -1,20 +1 @@
-WITH cleaned AS (
-    SELECT file_no, record_no,
-           nullif(regexp_replace(COLUMNS(* EXCLUDE (file_no, record_no)), $padding(), '', 'g'), '')
-    FROM uploaded_records
-),
-valid AS (
-    SELECT trip_id, stop_name, $timestamp(scheduled) AS scheduled, $timestamp(actual) AS actual,
-           $integer(passengers_on) AS passengers_on, $integer(passengers_off) AS passengers_off, file_no, record_no
-    FROM cleaned
-    WHERE $timestamp(scheduled) IS NOT NULL
-      AND (actual IS NULL OR $timestamp(actual) IS NOT NULL)
-      AND $integer(passengers_on) IS NOT NULL
-      AND $integer(passengers_off) IS NOT NULL
-)
-SELECT DISTINCT ON (trip_id, stop_name, scheduled) *
-FROM valid
-SEMI JOIN trips USING (trip_id)
-SEMI JOIN stops USING (stop_name)
-ANTI JOIN stop_events USING (trip_id, stop_name, scheduled)
-ORDER BY file_no, record_no
+SELECT * FROM uploaded_events

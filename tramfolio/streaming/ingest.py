@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tramfolio.operators.constraints import Tables, TableSpec
 from tramfolio.operators.joins import join_lookup
 from tramfolio.sources.tables import Commit, Table
 from tramfolio.streaming.job import StreamJob
 from tramfolio.transit.increments import REFUSED_FILES, REFUSED_FILES_SCHEMA, triage_increment
-from tramfolio.transit.loading import read_triaged, write_triaged
+from tramfolio.transit.loading import LIVE, RETRIES, read_retries, read_triaged, write_triaged
 from tramfolio.transit.measures import with_trip
 from tramfolio.transit.schema import TRIPS, table_named
 
@@ -35,7 +36,8 @@ class TableIngest(StreamJob):
         self._parents = {field.parent: parents(field.parent) for field in spec.child_fields}
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
-        write_triaged(commit, triage_increment(batch, self._spec, self._parents.__getitem__, self.table), self._spec)
+        triaged = triage_increment(batch, self._spec, self._parents.__getitem__, self.table)
+        write_triaged(commit, triaged.withColumn("source", F.lit(LIVE)), self._spec)
         changes = commit.read(_stored_schema(self._spec))
         if TRIPS in self._parents:
             named = join_lookup(self._parents[TRIPS], changes.select("trip_id").distinct(), ["trip_id"], "left_semi")
@@ -46,6 +48,7 @@ class TableIngest(StreamJob):
         with self.table.fold(commits) as commit:
             write_triaged(commit, read_triaged(self.table, self._spec, commits), self._spec)
             commit.write(self.table.read(REFUSED_FILES_SCHEMA, REFUSED_FILES, commits), REFUSED_FILES)
+            commit.write(read_retries(self.table, self._spec, commits), RETRIES)
 
     @classmethod
     def read(cls, table: Table) -> DataFrame:

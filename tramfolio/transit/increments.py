@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramfolio.operators.constraints import ORPHAN, Tables, TableSpec, contenders, with_outcome
-from tramfolio.operators.joins import join_lookup
+from tramfolio.operators.constraints import ORPHAN, Tables, TableSpec, arrival_order, contenders, with_outcome
+from tramfolio.operators.joins import join_lookup, not_among
 from tramfolio.sources.csv_files import csv_records, refused_csv_files
 from tramfolio.sources.scratch import materialize, scratch_scope
 from tramfolio.sources.tables import Table
 from tramfolio.transit.feed import Feed, stored_table
-from tramfolio.transit.loading import QUARANTINE, write_triaged
+from tramfolio.transit.loading import QUARANTINE, UPLOADS, write_triaged
 from tramfolio.transit.schema import STOP_EVENTS
 
 REFUSED_FILES = "refused_files"
@@ -31,15 +31,14 @@ def merge_event_files(files: DataFrame, warehouse: str) -> DataFrame:
     schema = f"{STOP_EVENTS.schema}, file_no bigint, record_no int"
     with scratch_scope(), table.commit() as commit:
         triaged = triage_increment(csv_records(files, STOP_EVENTS.columns), STOP_EVENTS, parents, table)
-        rejected = table.read(f"{schema}, reason string, raw_record string", QUARANTINE).dropna(subset="file_no")
-        write_triaged(commit, _not_among(triaged, rejected), STOP_EVENTS)
+        write_triaged(commit, triaged.withColumn("source", F.lit(UPLOADS)), STOP_EVENTS)
         refused = refused_csv_files(files, STOP_EVENTS.columns)
-        commit.write(_not_among(refused, table.read(REFUSED_FILES_SCHEMA, REFUSED_FILES)), REFUSED_FILES)
+        commit.write(not_among(refused, table.read(REFUSED_FILES_SCHEMA, REFUSED_FILES)), REFUSED_FILES)
     return table.read(schema, commits=[commit.number])
 
 
 def triage_increment(raw: DataFrame, spec: TableSpec, parents: Tables, table: Table) -> DataFrame:
-    """Like ``triage``, but leaving out the valid rows whose key is already taken in ``table``.
+    """Like ``triage``, but without the valid rows whose key ``table`` holds, or the rejects that it has on record.
 
     The new rows are usually few and the stored tables huge. So those are first narrowed to what the new rows
     name, which takes a scan but no shuffle as long as the new rows measure small enough to broadcast.
@@ -50,25 +49,40 @@ def triage_increment(raw: DataFrame, spec: TableSpec, parents: Tables, table: Ta
     def narrowed(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
         return join_lookup(stored, valid.select(*columns).distinct(), columns, "left_semi")
 
-    if table.exists():
-        taken = narrowed(taken_keys(table, spec, valid), spec.key).withColumn("_valid", F.lit(True))
-        arrivals = join_lookup(arrivals, taken, taken.columns, "left_anti")
-    return with_outcome(arrivals.drop("_valid"), spec, lambda parent: narrowed(parents(parent), parent.key))
+    def judged(rows: DataFrame) -> DataFrame:
+        return with_outcome(rows.drop("_valid"), spec, lambda parent: narrowed(parents(parent), parent.key))
+
+    if not table.exists():
+        return judged(arrivals)
+    taken = narrowed(taken_keys(table, spec, valid), spec.key).withColumn("_valid", F.lit(True))
+    new_rows = join_lookup(arrivals, taken, taken.columns, "left_anti")
+    return not_among(judged(new_rows), _rejected_at(arrivals.select(*arrival_order(raw, spec)), table, spec))
 
 
 def taken_keys(table: Table, spec: TableSpec, new_rows: DataFrame) -> DataFrame:
+    """The keys that new rows may not take: those stored, and those that an orphan keeps."""
+    stored = stored_keys(table, spec, new_rows)
+    # The key of an event includes its parents, so whatever repeats an orphan is one itself.
+    if spec.name == STOP_EVENTS.name:
+        return stored
+    orphans = table.read(f"{spec.schema}, outcome string", QUARANTINE).where(F.col("outcome") == ORPHAN)
+    return stored.union(orphans.select(*spec.key))
+
+
+def stored_keys(table: Table, spec: TableSpec, new_rows: DataFrame) -> DataFrame:
     """The stored keys that new rows could repeat. Of the events, only the days that the new ones name are read."""
     if spec.name != STOP_EVENTS.name:
-        # An orphan keeps its key too. For events this needs no care, since their key includes their parents.
-        orphans = table.read(f"{spec.schema}, outcome string", QUARANTINE).where(F.col("outcome") == ORPHAN)
-        return table.read(spec.schema).select(*spec.key).union(orphans.select(*spec.key))
+        return table.read(spec.schema).select(*spec.key)
     # The calendar bounds this list, however many events there are.
     days = new_rows.agg(F.collect_set(F.col("scheduled").cast("date").cast("string"))).first()[0]
     stored = table.read(f"{spec.schema}, service_date date")
     return stored.where(F.col("service_date").cast("string").isin(days)).select(*spec.key)
 
 
-def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that differ from every stored row in one of its columns. Inside a struct, nulls are equal."""
-    whole = F.struct(*stored.columns).alias("_whole")
-    return rows.select("*", whole).join(stored.select(whole), "_whole", "left_anti").drop("_whole")
+def _rejected_at(positions: DataFrame, table: Table, spec: TableSpec) -> DataFrame:
+    """The quarantined rows in the range of some positions. The Parquet reader skips the files of other ranges."""
+    leading = F.col(positions.columns[0])
+    first, last = positions.agg(F.min(leading), F.max(leading)).first()
+    origin = ", ".join(f"{name} {data_type}" for name, data_type in positions.dtypes)
+    rejected = table.read(f"{origin}, {spec.schema}, reason string, raw_record string", QUARANTINE)
+    return rejected.where(leading.between(first, last))

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramfolio.operators.constraints import DUPLICATE, INVALID, KEPT, ORPHAN, Tables, TableSpec, kept_rows, triage
@@ -14,7 +14,11 @@ from tramfolio.sources.tables import ROWS, Commit, Table
 from tramfolio.transit.feed import Feed, stored_table
 from tramfolio.transit.schema import STOP_EVENTS, TABLES
 
-QUARANTINE = "quarantine"
+# The parts of a table that hold its rejected rows, and what came of trying its orphans again.
+QUARANTINE, RETRIES = "quarantine", "retries"
+
+# The sources from which rows reach a table.
+BULK, LIVE, UPLOADS = "bulk", "live", "uploads"
 
 # A folder pattern that reads kept and rejected rows in one scan.
 _BOTH_PARTS = f"{{{ROWS},{QUARANTINE}}}"
@@ -52,7 +56,8 @@ def load_feed(
     inputs = {spec: raw(spec) for spec in tables}
     for spec, rows in inputs.items():
         with stored_table(spark, warehouse, spec).commit(replace=True) as commit:
-            write_triaged(commit, triage(rows, spec, Feed.stored(spark, warehouse).table), spec)
+            triaged = triage(rows, spec, Feed.stored(spark, warehouse).table)
+            write_triaged(commit, triaged.withColumn("source", F.lit(BULK)), spec)
             if strict:
                 _refuse_rejected_rows(commit, spec)
 
@@ -93,24 +98,41 @@ def read_triaged(table: Table, spec: TableSpec, commits: Sequence[int]) -> DataF
 
 
 def quarantined_rows(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame:
-    """The rejected rows of a stored table, with where they came from and why they were rejected."""
-    rejected = stored_table(spark, warehouse, spec).read(_triaged_schema(spec), QUARANTINE)
-    return rejected.select(F.lit(spec.name).alias("table_name"), "*")
+    """The rejected rows of a stored table with source, position and reason, but for orphans that a retry settled."""
+    table = stored_table(spark, warehouse, spec)
+    rejected = table.read(_triaged_schema(spec), QUARANTINE).withColumn("orphan", row_identity(spec))
+    waiting = rejected.join(_settled_orphans(table, spec), "orphan", "left_anti").drop("orphan")
+    return waiting.select(F.lit(spec.name).alias("table_name"), "*")
+
+
+def row_identity(spec: TableSpec) -> Column:
+    """What tells quarantined rows apart, and orders them: numbered rows come before the records of uploads."""
+    return F.struct("file_no", "record_no", "row_no", *spec.columns)
+
+
+def read_retries(table: Table, spec: TableSpec, commits: Sequence[int] | None = None) -> DataFrame:
+    """Per retry, the identity of the ``orphan``, its ``outcome`` and its values after repair."""
+    identity = f"struct<file_no bigint, record_no int, row_no bigint, {spec.schema}>"
+    return table.read(f"orphan {identity}, retry_no int, outcome string, {spec.schema}", RETRIES, commits)
 
 
 def load_report(spark: SparkSession, warehouse: str, tables: Sequence[TableSpec] = TABLES) -> DataFrame:
     """Count what became of the rows read, per stored table and in ``total``."""
     outcome, skipped = F.col("outcome"), F.coalesce(F.sum("skipped"), F.lit(0))
+    settled, settled_as_duplicate = F.count("settled_as"), F.count_if(F.col("settled_as") == DUPLICATE)
     counts = {
-        "rows_read": F.count("*") + skipped,
+        "rows_read": F.count("outcome") + skipped - settled + settled_as_duplicate,
         "rows_invalid": F.count_if(outcome == INVALID),
-        "rows_duplicate": F.count_if(outcome == DUPLICATE) + skipped,
-        "rows_orphan": F.count_if(outcome == ORPHAN),
+        "rows_duplicate": F.count_if(outcome == DUPLICATE) + skipped + settled_as_duplicate,
+        "rows_orphan": F.count_if(outcome == ORPHAN) - settled,
         "rows_kept": F.count_if(outcome == KEPT),
     }
 
     def count(spec: TableSpec) -> DataFrame:
-        stored = stored_table(spark, warehouse, spec).read("outcome string, skipped bigint", _BOTH_PARTS)
+        table = stored_table(spark, warehouse, spec)
+        retried = _settled_orphans(table, spec).select(outcome.alias("settled_as"))
+        stored = table.read("outcome string, skipped bigint", _BOTH_PARTS)
+        stored = stored.unionByName(retried, allowMissingColumns=True)
         counted = stored.agg(*[value.alias(name) for name, value in counts.items()])
         return counted.withColumn("table_name", F.explode(F.lit([spec.name, "total"])))
 
@@ -124,10 +146,14 @@ def load_report(spark: SparkSession, warehouse: str, tables: Sequence[TableSpec]
 
 
 def _triaged_schema(spec: TableSpec) -> str:
-    origin = "row_no bigint, file_no bigint, record_no int"
+    origin = "source string, row_no bigint, file_no bigint, record_no int"
     return f"{origin}, outcome string, reason string, raw_record string, {spec.schema}"
 
 
+def _settled_orphans(table: Table, spec: TableSpec) -> DataFrame:
+    return read_retries(table, spec).where(F.col("outcome") != ORPHAN)
+
+
 def _refuse_rejected_rows(commit: Commit, spec: TableSpec) -> None:
     rejected = commit.read("row_no bigint, reason string", QUARANTINE)
     first_row, reason, row_count = rejected.agg(F.min("row_no"), F.min_by("reason", "row_no"), F.count("*")).first()

@@ -15,7 +15,7 @@ from tramfolio.sources.exports import export_rows, export_summary
 from tramfolio.transit import questions
 from tramfolio.transit.feed import Feed
 
-_SUMMARY_SCHEMA = "query string, description string, count bigint, first_item string, last_item string"
+_SUMMARY_SCHEMA = "query string, description string, count bigint, first_item string, last_item string, total double"
 
 
 @dataclass(frozen=True)
@@ -28,9 +28,12 @@ class Subjects:
 
 
 class Question(NamedTuple):
+    """A numbered question. ``measure`` names the column of its answer, if any, that the summary adds up."""
+
     name: str
     description: str
     answer: Callable[[Feed], DataFrame]
+    measure: str | None = None
 
 
 def choose_questions(selection: str = "all", subjects: Subjects = Subjects()) -> list[Question]:
@@ -50,6 +53,7 @@ def choose_questions(selection: str = "all", subjects: Subjects = Subjects()) ->
             "Q3",
             "Stops where at least two lines meet",
             lambda feed: questions.transfer_stops(feed.line_stops),
+            "line_count",
         ),
         Question(
             "Q4",
@@ -65,26 +69,31 @@ def choose_questions(selection: str = "all", subjects: Subjects = Subjects()) ->
             "Q6",
             "Mean boardings plus alightings per stop event on each line",
             lambda feed: questions.avg_ridership_by_line(feed.trips, feed.stop_events),
+            "avg_passengers",
         ),
         Question(
             "Q7",
             "The ten stops with the most boardings plus alightings",
             lambda feed: questions.busiest_stops(feed.stop_events),
+            "total_activity",
         ),
         Question(
             "Q8",
             "Stop events more than two minutes late on each line",
             lambda feed: questions.delays_by_line(feed.trips, feed.stop_events),
+            "delay_count",
         ),
         Question(
             "Q9",
             "Trips that were late at three or more stop events",
             lambda feed: questions.delayed_trips(feed.stop_events),
+            "delayed_stop_count",
         ),
         Question(
             "Q10",
             "Stops with more boardings than the mean stop",
             lambda feed: questions.above_average_stops(feed.stop_events),
+            "total_boardings",
         ),
     ]
     chosen = [question for question in catalogue if selection.upper() in ("ALL", question.name)]
@@ -99,7 +108,8 @@ def export_report(
     """Export each answer to ``<out_dir>/<name>/results`` and describe it in ``<out_dir>/<name>/summary``.
 
     The summary is written last, so an answer that has one is complete. Returns the summaries, whose
-    ``first_item`` and ``last_item`` are the first column of the first and the last row.
+    ``first_item`` and ``last_item`` are the first column of the first and the last row, and whose ``total`` is the
+    sum of the question's measure.
     """
 
     @inheritable_thread_target(spark)
@@ -116,11 +126,13 @@ def export_report(
 
 def _export_answer(question: Question, answer: DataFrame, folder: str, output_format: str) -> None:
     item, written = answer.columns[0], Observation()
+    total = F.coalesce(F.sum(question.measure), F.lit(0)) if question.measure else F.lit(None)
     observed = answer.withColumn("_place", F.monotonically_increasing_id()).observe(
         written,
         F.count("*").alias("count"),
         F.min_by(item, "_place").alias("first_item"),
         F.max_by(item, "_place").alias("last_item"),
+        total.cast("double").alias("total"),
     )
     export_rows(observed.drop("_place"), f"{folder}/results", output_format)
     summary = {"query": question.name, "description": question.description, **written.get}
