@@ -7,18 +7,25 @@ from fractions import Fraction
 from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, null_last, prose, table, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows, side_by_side
 from tramfolio.llm import jaccard, ngrams
-from tramfolio.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from tramfolio.llm.jaccard import drop_near_duplicates, join_similar, near_duplicate_groups
+
+
+def shingles_of(text, shingle_words):
+    words = words_of(text)
+    starts = range(max(len(words) - shingle_words + 1, bool(words)))
+    return frozenset(tuple(words[start : start + shingle_words]) for start in starts)
+
+
+def link(one, other, threshold):
+    shared = len(one & other)
+    return shared > 0 and shared >= Fraction(str(threshold)) * (len(one) + len(other) - shared)
 
 
 def brute_force(docs, shingle_words, threshold):
-    ratio, sets = Fraction(str(threshold)), []
-    for words in (words_of(text) for _, text in docs):
-        starts = range(max(len(words) - shingle_words + 1, bool(words)))
-        sets.append({tuple(words[start : start + shingle_words]) for start in starts})
+    sets = [shingles_of(text, shingle_words) for _, text in docs]
     groups = [{row} for row in range(len(docs))]
     for one, other in itertools.combinations(range(len(docs)), 2):
-        shared = len(sets[one] & sets[other])
-        if shared and shared >= ratio * (len(sets[one]) + len(sets[other]) - shared):
+        if link(sets[one], sets[other], threshold):
             for row in (united := groups[one] | groups[other]):
                 groups[row] = united
     for doc, shingles, group in zip(docs, sets, groups):
@@ -68,6 +75,39 @@ def test_components_match_brute_force(spark, monkeypatch):
     assert all(5 < components < len(case[0]) for case, components in zip(cases[:3], side_by_side(check, cases)))
 
 
+def test_links_and_their_counts_match_brute_force(strained):
+    long = prose(9, 30_000, "bb")
+    docs = [
+        *[(n, edited(prose(n % 3, 60), n, n % 5)) for n in range(90)],
+        *enumerate(ODD_TEXTS, start=600),
+        *[(700, numbered(100, 112)), (701, numbered(100, 110)), (702, numbered(100, 109)), (None, numbered(100, 111))],
+        *[(None, "a b"), (None, None), (704, "twice"), (704, "twice"), (705, long), (705, f"another start {long}")],
+    ]
+    sets, classes = [shingles_of(text, 3) for _, text in docs], {}
+    for (doc_id, _), shingles in sorted(zip(docs, sets), key=lambda row: null_last(row[0][0])):
+        classes.setdefault(shingles, doc_id)
+    links = [
+        (classes[one], classes[other], len(one & other), len(one & other) / len(one | other))
+        for one, other in itertools.combinations(classes, 2)
+        if link(one, other, 0.8)
+    ]
+    members = [
+        (doc_id, len(own), classes[own], sum(link(own, other, 0.8) for other in sets) - 1)
+        if own
+        else (doc_id, 0, doc_id, 0)
+        for (doc_id, _), own in zip(docs, sets)
+    ]
+
+    found = join_similar(with_clashing_columns(table(strained, docs)), 3, 0.8)
+    assert len(links) > 100 and (700, 701, 8, 0.8) in links
+    assert_same_rows(rows(found.links), links)
+    assert_same_rows(rows(found.members), members)
+
+
+def test_no_rows_give_no_links(spark):
+    assert [rows(part) for part in join_similar(table(spark, []))] == [[], []]
+
+
 def test_a_large_family_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
     compared, similar = [], jaccard._similar
 

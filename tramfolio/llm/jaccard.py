@@ -7,13 +7,15 @@ Pairs come from the *prefixes* of the sets: two similar sets must share one of t
 a shingle in their prefix form a *group*, and a group is never paired out. Instead a few *hubs* are compared with the
 members that are not yet in their component, and then leave the group. That is repeated, with ever more hubs, until
 all remaining members are in one component. So no link that could change a component is lost, and a large family of
-near copies costs about one comparison per member.
+near copies costs about one comparison per member. Only ``join_similar``, which lists the links themselves, has to
+verify every pair that no filter rules out.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from tramfolio.llm.frames import store, text_or_empty
 from tramfolio.llm.shingles import PARITY_WORDS, ordered_sets
 from tramfolio.llm.survivors import row_key, survivors
 from tramfolio.operators.graphs import connected_components
-from tramfolio.operators.joins import join_lookup
+from tramfolio.operators.joins import join_lookup, join_tiled
 from tramfolio.session import shuffle_partitions
 from tramfolio.sources.scratch import release
 
@@ -30,6 +32,14 @@ _HUB_GROWTH = 32
 _MEMBERS_PER_TILE = 256
 
 _MEMBER = ["shingle", "set_id", "size", "rest"]
+_CLASS = ["digest", "first", "copies"]
+
+
+class SimilarityJoin(NamedTuple):
+    """The ``members`` of the classes of equal sets, and the ``links`` between classes."""
+
+    members: DataFrame
+    links: DataFrame
 
 
 def near_duplicate_groups(
@@ -62,6 +72,49 @@ def drop_near_duplicates(
     return survivors(docs, row_key(id_col, text_col), verdicts)
 
 
+def join_similar(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    fragments: int = 4,
+) -> SimilarityJoin:
+    """Every link behind ``near_duplicate_groups``, for auditing a threshold or where chains must not merge.
+
+    Rows with equal sets form a class, named after their smallest id, and are not paired with each other. ``members``
+    has every row's ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links``, the number of other rows it links with.
+    ``links`` has each similar pair of classes once, smaller id first: ``left_id``, ``right_id``, the ``overlap`` in
+    shingles and the ``similarity``. Odd rows are treated as in ``near_duplicate_groups``; if different texts share an
+    id, their classes stay apart but may share a name. A family of n different near copies has about n² / 2 links.
+    """
+    ratio = _checked_ratio(threshold, shingle_words, fragments)
+    rows, sets = _stored_sets(docs, shingle_words, ratio, id_col, text_col)
+    classes = rows.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
+    named = sets.select("set_id", "digest").join(classes, "digest").select("set_id", F.struct(*_CLASS))
+    named = store(named.toDF("set_id", "class"), "classes")
+
+    similar = _similar(_possible_pairs(sets, ratio), _segments(sets, fragments), ratio)
+    links = similar.selectExpr("a.set_id AS a_id", "b.set_id AS b_id", "overlap", "a.size + b.size - overlap AS united")
+    for side in "ab":
+        links = join_lookup(links, named.toDF(f"{side}_id", side), [f"{side}_id"])
+    links = store(links, "links")
+    release(sets, named)
+
+    ends = links.selectExpr("stack(2, a.digest, b.copies, b.digest, a.copies) AS (digest, partners)")
+    counted = classes.join(ends.groupBy("digest").agg(F.sum("partners").alias("partners")), "digest", "left")
+    return SimilarityJoin(
+        join_lookup(rows, counted, ["digest"], "left").selectExpr(
+            *("key.id AS doc_id", "size AS n_shingles", "coalesce(first, key).id AS class_id"),
+            "coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links",
+        ),
+        links.selectExpr(
+            *("least(a.first, b.first).id AS left_id", "greatest(a.first, b.first).id AS right_id"),
+            *("overlap", "overlap / united AS similarity"),
+        ),
+    )
+
+
 def _grouped(
     docs: DataFrame,
     shingle_words: int,
@@ -72,14 +125,8 @@ def _grouped(
     first_hubs: int = 1024,
 ) -> DataFrame:
     """Every row's ``key`` and set ``size``, with the ``first`` key and the size of its component."""
-    if not 0 < threshold <= 1 or min(shingle_words, fragments, first_hubs) < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and all counts at least 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select(row_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text"))
-    rows = store(ordered_sets(texts, shingle_words, ratio), "shingle-sets")
-
-    listed = rows.where("shingles IS NOT NULL").drop("key").dropDuplicates(["digest"])
-    sets = store(listed.withColumn("set_id", F.monotonically_increasing_id()), "distinct-sets")
+    ratio = _checked_ratio(threshold, shingle_words, fragments, first_hubs)
+    rows, sets = _stored_sets(docs, shingle_words, ratio, id_col, text_col)
     linked = _components(sets, ratio, fragments, first_hubs).join(sets.select("set_id", "digest"), "set_id")
 
     # A linked set goes by its component and any other by its digest. Empty sets have neither, and stay alone.
@@ -92,6 +139,22 @@ def _grouped(
     return grouped.withColumn("first", F.coalesce("first", "key")).fillna({"component_size": 1})
 
 
+def _checked_ratio(threshold: float, *counts: int) -> Fraction:
+    if not 0 < threshold <= 1 or min(counts) < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and all counts at least 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _stored_sets(
+    docs: DataFrame, shingle_words: int, ratio: Fraction, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """The ``ordered_sets`` of all rows by their ``key``, and the distinct sets that may link by their ``set_id``."""
+    texts = docs.select(row_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text"))
+    rows = store(ordered_sets(texts, shingle_words, ratio), "shingle-sets")
+    listed = rows.where("shingles IS NOT NULL").drop("key").dropDuplicates(["digest"])
+    return rows, store(listed.withColumn("set_id", F.monotonically_increasing_id()), "distinct-sets")
+
+
 def _components(sets: DataFrame, ratio: Fraction, fragments: int, hubs: int) -> DataFrame:
     """Each ``set_id`` with its ``component``."""
     segments = _segments(sets, fragments)
@@ -145,6 +208,23 @@ def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
     return placed.withColumn("rest", F.col("shared") - F.col("place"))
 
 
+def _may_be_similar(ratio: Fraction) -> Column:
+    """Whether neither the ``rest`` of sets ``a`` and ``b`` from a shared shingle nor their ``parity`` rules them out."""
+    differing = sum(F.expr(f"bit_count(a_parity[{word}] ^ b_parity[{word}])") for word in range(PARITY_WORDS))
+    by_parity = F.shiftright(F.col("a.size") + F.col("b.size") - differing, 1)
+    return _is_enough(F.least("a_rest", "b_rest"), ratio) & _is_enough(by_parity, ratio)
+
+
+def _possible_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The sets that meet in a group and may be similar. Large groups are tiled, and filtered inside the join."""
+    members = store(join_lookup(_prefixes(sets, ratio), sets.select("set_id", "parity"), ["set_id"]), "prefixes")
+    a, b = (
+        members.selectExpr("shingle", f"struct(set_id, size) AS {of}", f"rest AS {of}_rest", f"parity AS {of}_parity")
+        for of in "ab"
+    )
+    return join_tiled(a, b, ["shingle"]).where("a.set_id < b.set_id").where(_may_be_similar(ratio)).select("a", "b")
+
+
 def _pairs_with_centres(members: DataFrame, ratio: Fraction) -> tuple[DataFrame, DataFrame]:
     """Pair all members with their group's centre, which has the fewest unique shingles; and the other members."""
     centre = F.min(F.struct(F.col("size") - F.col("shared"), "set_id", "size", "rest")).alias("centre")
@@ -185,12 +265,10 @@ def _pairs_with_hubs(members: DataFrame, sets: DataFrame, hubs: int, ratio: Frac
     tiles = F.ceil(F.col("members") / _MEMBERS_PER_TILE)
     all_members = side(divided, "a", F.pmod(F.hash("set_id"), tiles).alias("tile"))
     chosen = side(divided.where("is_hub"), "b", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
-    differing = sum(F.expr(f"bit_count(a_parity[{word}] ^ b_parity[{word}])") for word in range(PARITY_WORDS))
     pairs = (
         all_members.join(chosen.hint("merge"), ["shingle", "tile"])
         .where("a.component != b.component AND (NOT a_is_hub OR a.set_id < b.set_id)")
-        .where(_is_enough(F.least("a_rest", "b_rest"), ratio))
-        .where(_is_enough(F.shiftright(F.col("a.size") + F.col("b.size") - differing, 1), ratio))
+        .where(_may_be_similar(ratio))
     )
     return pairs.select("a", "b"), divided.where(~F.col("is_hub") & (F.col("strays") > hubs)).select(_MEMBER)
 
