@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramfolio.llm.exact_dedup import drop_exact_copies
-from tramfolio.llm.frames import store, under_plain_names
+from tramfolio.llm.frames import listed_order, store, under_plain_names
 from tramfolio.llm.jaccard import drop_near_duplicates
 from tramfolio.llm.jobs import CURRICULUM, packing_manifest, read_documents
 from tramfolio.llm.language_id import keep_identified, train_language_tagger
@@ -47,8 +47,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, in each of its uses, a place in a sequence of 1,024 tokens."""
-    return packing_manifest(docs)
+    """Give every piece of every use of a document a place in a sequence of 1,024 tokens, early uses in early ones."""
+    return packing_manifest(docs, position=listed_order(docs))
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, table, with_clashing_columns
@@ -39,6 +40,15 @@ def test_the_language_model_beats_the_baseline_on_held_out_documents(spark, samp
     assert baseline < score < 0
 
 
+def test_the_packing_stage_keeps_the_order_of_its_input_whether_stored_or_not(spark):
+    # The later files are the larger ones, which Spark reads first.
+    listed = [(n, " a" * (255 + n % 4 * 256), "aa", prose(n, n // 40)) for n in range(2000)]
+    docs = table(spark, listed, DOCUMENTS).repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id")
+    for ordered in (docs, store(docs, "ordered")):
+        doc_ids, sequence_ids = np.array(rows(corpus_pipeline.packing(spark, ordered, ""), "doc_id", "sequence_id")).T
+        assert np.abs(doc_ids / doc_ids.max() - sequence_ids / sequence_ids.max()).max() < 0.05
+
+
 def test_the_pipeline_and_each_of_its_stages(spark):
     clean = [(n, prose(n, 200, language), language, f"s{n % 3}") for n, language in enumerate(["aa", "bb"] * 15)]
     copies = [(100, clean[0][1].replace(" ", "\n"), None, None), clean[1]]

@@ -7,12 +7,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, prose, table, tokenizer_file, with_clashing_columns
 from tests.support import rows
 from tramfolio.llm.packing import assemble_sequences, cut_pieces, place_pieces
-from tramfolio.llm.packing_plan import exact_fills, least_squares_repeats, misfit_weights, plan_packing
+from tramfolio.llm.packing_plan import exact_fills, in_phases, least_squares_repeats, misfit_weights, plan_packing
 from tramfolio.llm.token_ids import encoder_for, read_tokenizer
 
 DOCS = [
@@ -78,6 +79,16 @@ def test_a_plan_uses_every_piece_once_and_overfills_nothing(histogram):
     assert used.tolist() == histogram.tolist()
 
 
+@settings(deadline=None)
+@given(HISTOGRAMS, st.integers(1, 70))
+def test_phases_hold_the_same_sequences_as_the_plan(histogram, phases):
+    recipes, balance = plan_packing(histogram), Counter()
+    for sign, listed in ((1, recipes), (-1, in_phases(recipes, phases))):
+        for sizes, repeats in listed:
+            balance[sizes] += sign * repeats
+    assert not any(balance.values()) and in_phases(recipes, 1) == recipes
+
+
 def test_the_plan_finds_exact_fills_that_greedy_packing_misses():
     assert plan_packing(np.bincount([4] * 1000 + [3] * 2000, minlength=11)) == [((4, 3, 3), 1000)]
 
@@ -110,6 +121,21 @@ def test_partitioning_changes_nothing(spark):
     assert sorted(rows(one)) == sorted(rows(other))
 
 
+def test_sequences_follow_the_positions_at_no_cost_in_padding(strained):
+    length = 1 + F.pmod(F.hash("id"), F.lit(16))
+    pieces = strained.range(20_000).select(F.nullif("id", F.lit(0)).alias("due"), length.alias("length"))
+    pieces = with_clashing_columns(pieces.union(pieces.where("due = 7")))
+    ordered = rows(place_pieces(pieces, window=16, position_col="due"), "sequence_id", "offset", "length", "due")
+
+    filled = Counter()
+    for sequence_id, offset, length, _ in sorted(ordered):
+        assert offset == filled[sequence_id] <= 16 - length
+        filled[sequence_id] += length
+    assert len(ordered) == 20_001
+    assert list(filled) == list(range(place_pieces(pieces, window=16).select("sequence_id").distinct().count()))
+    assert max(abs(sequence_id / len(filled) - (due or 20_000) / 20_000) for sequence_id, *_, due in ordered) < 0.08
+
+
 def test_no_rows_give_no_pieces_and_an_overlong_piece_is_refused(spark):
     assert rows(place_pieces(cut_pieces(table(spark, []), tokenizer_file("byte_bpe_50k.json")))) == []
     with pytest.raises(ValueError, match="2 pieces have no length from 1 to 8"):

@@ -6,6 +6,7 @@ import string
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,19 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def listed_order(rows: DataFrame) -> Column:
+    """A key that sorts rows as they are listed, or, if they are read from Parquet, as they were when written.
+
+    Spark reads the largest files first, so the order of a stored table only survives in the names of its files.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    places = {"file": file["file_path"], "split": file["file_block_start"], "row": F.monotonically_increasing_id()}
+    return F.struct(*[place.alias(name) for name, place in places.items()])
+
+
 def text_or_empty(column: Column | str) -> Column:
     """A text that is never null and always valid UTF-8."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))

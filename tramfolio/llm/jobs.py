@@ -47,10 +47,11 @@ def packing(spark: SparkSession, data_dir: str, tokenizer_path: str | None = Non
     return packing_manifest(read_documents(spark, data_dir), tokenizer_path)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids, so that no ids need to be shuffled."""
-    pieces = cut_pieces(docs, tokenizer_path or _tokenizer_file("byte_bpe_50k.json"))
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None, position: Column | None = None) -> DataFrame:
+    """Pack documents, by ``position`` if given. A checksum stands for each piece's ids, so that none are shuffled."""
+    pieces = cut_pieces(docs, tokenizer_path or _tokenizer_file("byte_bpe_50k.json"), position=position)
+    summed = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return place_pieces(summed, position_col=None if position is None else "position").drop("position")
 
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tramfolio.llm.frames import hash_range, packed, store, text_or_empty, unpacked
-from tramfolio.llm.packing_plan import Recipe, plan_packing
+from tramfolio.llm.packing_plan import Recipe, in_phases, plan_packing
 from tramfolio.llm.runs import offsets_of, ranges, to_binary
 from tramfolio.llm.texts import release_memory, slices
 from tramfolio.llm.token_ids import encoder_for, read_tokenizer
-from tramfolio.operators.running import running_in_chunks, total
+from tramfolio.operators.running import running, running_in_chunks, total
 from tramfolio.session import shuffle_partitions
 from tramfolio.workers import ship_library
 
@@ -29,6 +29,9 @@ WINDOW = 1024
 # Lengths are rounded up to at most this many sizes, which bounds the plan whatever the window and the corpus.
 MAX_SIZES = 512
 
+# A training order is kept to one part in this many. The plan, which is broadcast, grows by at most this factor.
+PHASES = 64
+
 _ID_BYTES = 4
 
 
@@ -39,12 +42,14 @@ def cut_pieces(
     end_id: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    position: Column | None = None,
 ) -> DataFrame:
     """Tokenise each whole text, append ``end_id``, and cut after every ``window`` ids.
 
     A piece has its ``doc_id``, the number of ids before its ``start``, its ``length``, its ``ids`` as little-endian
     unsigned 32-bit integers, and ``doc_tokens``. A null or empty text gives one piece with only the end. Null ids and
-    repeated rows are cut like any other, further columns are ignored, and no rows give no pieces.
+    repeated rows are cut like any other, further columns are ignored, and no rows give no pieces. If the documents'
+    ``position`` in training is given, their pieces carry it under that name.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -58,38 +63,49 @@ def cut_pieces(
             owners, starts = np.arange(len(rows)).repeat(piece_counts), window * ranges(0, piece_counts)
             doc_tokens = counts[owners] + 1
             lengths = np.minimum(doc_tokens - starts, window)
-            columns = [rows["doc_id"].take(owners), starts, lengths, to_binary(ended, offsets_of(lengths)), doc_tokens]
-            yield pa.record_batch(columns, ["doc_id", "start", "length", "ids", "doc_tokens"])
+            carried = rows.drop_columns("text").take(owners)
+            columns = [*carried.columns, starts, lengths, to_binary(ended, offsets_of(lengths)), doc_tokens]
+            yield pa.record_batch(columns, [*carried.column_names, "start", "length", "ids", "doc_tokens"])
         release_memory()
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint")
+    positions = [] if position is None else [position.alias("position")]
+    texts = docs.select(F.col(id_col).alias("doc_id"), *positions, text_or_empty(text_col).alias("text"))
+    leading = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
+    return texts.mapInArrow(cut, f"{leading}, start bigint, length bigint, ids binary, doc_tokens bigint")
 
 
-def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
+def place_pieces(pieces: DataFrame, window: int = WINDOW, position_col: str | None = None) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` in it to rows that have a ``length`` from 1 to ``window``.
 
     Sequences are numbered, and filled, from 0 without gaps. The pieces of one size take that size's places in the
     plan in the order of a hash of their columns, so the result does not depend on partitioning, and repeated rows
     get a place each. Input columns named like a result are replaced. Any other length is an error.
+
+    With a ``position_col`` they take their places in its order, nulls last and ties by that hash, and the plan is
+    spread over ``PHASES`` runs of sequences. The first run so gets the earliest pieces of every size, and so on, at
+    no cost in padding. A curriculum is kept the more closely, the more pieces there are of each size and the less
+    their lengths drift during training.
     """
     spark = pieces.sparkSession
     grain = next(grain for grain in range(math.ceil(window / MAX_SIZES), window + 1) if window % grain == 0)
     size = F.when(F.col("length").between(1, window), F.ceil(F.col("length") / grain))
-    sized = store(packed(pieces, length=F.col("length"), size=size, luck=F.xxhash64("*")), "pieces")
+    sized = store(packed(pieces, length=F.col("length"), size=size, turn=_turn(position_col)), "pieces")
 
     histogram = np.zeros(window // grain + 1, np.int64)
     for piece_size, count in sized.groupBy("size").count().collect():
         if piece_size is None:
             raise ValueError(f"{count} pieces have no length from 1 to {window}")
         histogram[piece_size] = count
-    places = _places(spark, plan_packing(histogram))
-
-    # Half of all pieces may have one size, so they are numbered in chunks.
-    chunked = sized.withColumn("chunk", hash_range(F.col("luck"), shuffle_partitions(spark)))
-    numbered = running_in_chunks(chunked, ["size"], "chunk", ["luck"], {"number": total(F.lit(1))})
-    along = Window.partitionBy("sequence_id").orderBy("luck", "size", "number")
+    places = _places(spark, in_phases(plan_packing(histogram), PHASES if position_col else 1))
+
+    # Half of all pieces may have one size, so they are numbered in chunks. Hashes can be cut without a look at them.
+    numbering = {"number": total(F.lit(1))}
+    if position_col:
+        numbered = running(sized, ["size"], ["turn"], numbering)
+    else:
+        chunked = sized.withColumn("chunk", hash_range(F.col("turn"), shuffle_partitions(spark)))
+        numbered = running_in_chunks(chunked, ["size"], "chunk", ["turn"], numbering)
+    along = Window.partitionBy("sequence_id").orderBy("turn", "size", "number")
     placed = (
         numbered.join(F.broadcast(places), "size")
         .where("number > earlier AND number <= earlier + places")
@@ -110,6 +126,13 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
+def _turn(position_col: str | None) -> Column:
+    if not position_col:
+        return F.xxhash64("*")
+    luck = F.xxhash64(F.struct("*").dropFields(position_col))
+    return F.struct(F.isnull(position_col).alias("last"), F.col(position_col).alias("position"), luck.alias("luck"))
+
+
 def _places(spark: SparkSession, recipes: list[Recipe]) -> DataFrame:
     """Per recipe and size: how many pieces of that size ``earlier`` recipes take, and the ``places`` in this one."""
     rows, used, first_sequence = [], Counter(), 0

@@ -34,6 +34,16 @@ def plan_packing(histogram: np.ndarray) -> list[Recipe]:
     return recipes + _best_fit(left)
 
 
+def in_phases(recipes: list[Recipe], phases: int) -> list[Recipe]:
+    """The same sequences, with every recipe spread evenly over successive phases. Rare recipes take turns."""
+    shares = (
+        Recipe(sizes, (repeats * (done + 1) + turn) // phases - (repeats * done + turn) // phases)
+        for done in range(phases)
+        for turn, (sizes, repeats) in enumerate(recipes)
+    )
+    return [share for share in shares if share.repeats]
+
+
 def exact_fills(histogram: np.ndarray) -> np.ndarray:
     """All ways to fill a sequence with up to three of the sizes that occur, largest first; 0 is no piece."""
     capacity = len(histogram) - 1
