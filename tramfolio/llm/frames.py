@@ -58,7 +58,13 @@ def listed_order(rows: DataFrame) -> Column:
         file = rows.metadataColumn("_metadata")
     except AnalysisException:
         return F.monotonically_increasing_id()
-    places = {"file": file["file_path"], "split": file["file_block_start"], "row": F.monotonically_increasing_id()}
+    # File numbers are only padded to five digits, so a longer name is a later one.
+    places = {
+        "digits": F.length(file["file_path"]),
+        "file": file["file_path"],
+        "split": file["file_block_start"],
+        "row": F.monotonically_increasing_id(),
+    }
     return F.struct(*[place.alias(name) for name, place in places.items()])
 
 

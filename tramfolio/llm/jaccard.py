@@ -209,7 +209,7 @@ def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _may_be_similar(ratio: Fraction) -> Column:
-    """Whether neither the ``rest`` of sets ``a`` and ``b`` from a shared shingle nor their ``parity`` rules them out."""
+    """Whether neither their ``rest`` from a shared shingle nor their ``parity`` rules out sets ``a`` and ``b``."""
     differing = sum(F.expr(f"bit_count(a_parity[{word}] ^ b_parity[{word}])") for word in range(PARITY_WORDS))
     by_parity = F.shiftright(F.col("a.size") + F.col("b.size") - differing, 1)
     return _is_enough(F.least("a_rest", "b_rest"), ratio) & _is_enough(by_parity, ratio)
