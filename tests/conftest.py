@@ -39,6 +39,14 @@ def strained(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def unbroadcast(spark: SparkSession) -> SparkSession:
+    """A session in which every table counts as too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"))

@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramfolio.operators.joins import join_lookup
-from tramfolio.operators.ranking import top_per_key
+from tramfolio.operators.ranking import last_per_key, top_per_key
 from tramfolio.operators.running import highest, running
+from tramfolio.operators.sieves import narrowed
 from tramfolio.sources.scratch import materialize
-from tramfolio.sources.tables import Commit, Table
+from tramfolio.sources.tables import ROWS, Commit, Table
 from tramfolio.streaming.job import StreamJob, UpsertedAggregate, read_state, write_state
 from tramfolio.transit.measures import DELAYED_FROM_EVENTS, activity, is_late, measured
 
 CROWDED_FROM_RIDERS = 50
 
+_EVENTS_PER_TASK = 250_000
+
 
 class HourlyDelays(UpsertedAggregate):
     """Events, measured events and late events per line and scheduled clock hour."""
@@ -41,27 +44,79 @@ class HourlyDelays(UpsertedAggregate):
         super().__init__(hourly, path)
 
 
-class CrowdedStops(UpsertedAggregate):
+class CrowdedStops(StreamJob):
     """Boardings plus alightings per stop over an hour of actual time, sliding by quarter hours.
 
     All windows are stored and the threshold applies when reading, since a negative count can lower a total.
+
+    There are more windows than events and none ever closes, which is too much for Spark's streaming state. So the
+    table itself is the state, in folders by day. A batch writes the new totals of the windows that it changes, and
+    what it has added to them.
     """
 
-    keys = ("stop_name", "window_start")
-    schema = "stop_name string, window_start timestamp_ntz, event_count bigint, total_activity bigint"
+    _KEY = ["stop_name", "window_start"]
+    _SCHEMA = (
+        "stop_name string, window_start timestamp_ntz, event_count bigint, total_activity bigint, "
+        "added_events bigint, added_activity bigint, day int, commit int"
+    )
 
     def __init__(self, events: DataFrame, path: str) -> None:
+        super().__init__(measured(events).select("stop_name", "actual", activity().alias("riders")), path)
+
+    def update(self, batch: DataFrame, commit: Commit) -> None:
+        starts = [F.col("quarter") - F.lit(timedelta(minutes=minutes)) for minutes in (0, 15, 30, 45)]
+        # An event is shuffled once for each day on which windows of it start, and only then spelled out as windows.
+        fresh = batch.withColumn("quarter", F.window("actual", "15 minutes")["start"]).select(
+            "stop_name",
+            "quarter",
+            "riders",
+            F.explode(F.array_distinct(F.array(_day(starts[0]), _day(starts[-1])))).alias("day"),
+        )
+        # The calendar bounds this list, however many events there are.
+        per_day = dict(fresh.groupBy("day").count().collect())
+        slices = max(per_day.values(), default=0) // _EVENTS_PER_TASK + 1
+        tasks = max(batch.sparkSession.sparkContext.defaultParallelism, sum(per_day.values()) // _EVENTS_PER_TASK)
+        is_fresh = F.col("stored_events").isNull()
         windows = (
-            measured(events)
-            .groupBy("stop_name", F.window("actual", "60 minutes", "15 minutes"))
-            .agg(F.count("*").alias("event_count"), F.sum(activity()).alias("total_activity"))
-            .select("stop_name", F.col("window.start").alias("window_start"), "event_count", "total_activity")
+            fresh.unionByName(self._stored_near(fresh, list(per_day)), allowMissingColumns=True)
+            .withColumn("slice", F.pmod(F.xxhash64("stop_name"), slices))
+            .repartition(tasks, "day", "slice")
+            .withColumn("window_start", F.explode(F.when(is_fresh, F.array(*starts)).otherwise(F.array("quarter"))))
+            .where(_day(F.col("window_start")) == F.col("day"))
+            .groupBy("day", "slice", *self._KEY)
+            .agg(
+                F.sum(F.coalesce("stored_events", F.lit(1))).alias("event_count"),
+                F.sum("riders").alias("total_activity"),
+                F.count_if(is_fresh).alias("added_events"),
+                F.sum(F.when(is_fresh, F.col("riders"))).alias("added_activity"),
+            )
         )
-        super().__init__(windows, path)
+        self._write(commit, windows.where("added_events > 0").drop("slice"))
 
     @classmethod
     def read(cls, table: Table, min_activity: int = CROWDED_FROM_RIDERS) -> DataFrame:
-        return super().read(table).where(F.col("total_activity") >= min_activity)
+        # Only the rows that reach the threshold are shuffled, and those that replace such a row.
+        total = F.col("total_activity")
+        stored = table.read(cls._SCHEMA).where(F.greatest(total, total - F.col("added_activity")) >= min_activity)
+        latest = last_per_key(stored, cls._KEY, ["commit"]).where(total >= min_activity)
+        return latest.select(*cls._KEY, "event_count", "total_activity")
+
+    def consolidate(self, commits: Sequence[int]) -> None:
+        totals = [F.max_by(name, "commit").alias(name) for name in ("event_count", "total_activity")]
+        added = [F.sum(name).alias(name) for name in ("added_events", "added_activity")]
+        folded = self.table.read(self._SCHEMA, commits=commits).groupBy("day", *self._KEY).agg(*totals, *added)
+        with self.table.fold(commits) as commit:
+            self._write(commit, folded.hint("rebalance", "day"))
+
+    def _write(self, commit: Commit, windows: DataFrame) -> None:
+        commit.write(windows.sortWithinPartitions("day", *self._KEY), partition_by=["day"])
+
+    def _stored_near(self, fresh: DataFrame, days: Sequence[int]) -> DataFrame:
+        """What earlier batches have added to windows, for at least the stops and days of the fresh events."""
+        shared_day = F.col("day").isin({int(day) for day in self.table.folder_values(ROWS, "day")}.intersection(days))
+        stored = narrowed(self.table.read(self._SCHEMA).where(shared_day), fresh.where(shared_day), "stop_name", "day")
+        added = stored.select("stop_name", "day", "window_start", "added_activity", "added_events")
+        return added.toDF("stop_name", "day", "quarter", "riders", "stored_events")
 
 
 class TripProgress(UpsertedAggregate):
