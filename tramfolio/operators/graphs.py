@@ -52,20 +52,26 @@ def name_groups(labelled: DataFrame, member: str, label: str, name: str) -> Data
     return join_lookup(labelled, groups, [label]).drop(label)
 
 
-def lowest_costs(start: DataFrame, expand: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def lowest_costs(
+    start: DataFrame, expand: Callable[[DataFrame], DataFrame], previous_as: str | None = None
+) -> DataFrame:
     """The lowest cost at which each node can be reached from ``start``, with no bound on the number of moves.
 
     All frames have two columns, the node and its cost. ``expand`` gets the nodes whose cost has just fallen and
-    returns the costs they offer to others. The search ends when no offer is an improvement.
+    returns the costs they offer to others. The search ends when no offer is an improvement. ``previous_as`` names
+    a further column in which ``expand`` gets the cost before the fall, or null for a node that is newly reached.
     """
     node, cost = start.columns
-    best = materialize(start.withColumn("improved", F.lit(True)), "costs")
-    while not (frontier := best.where("improved").select(node, cost)).isEmpty():
+    previous = [F.col("previous").alias(previous_as)] if previous_as else []
+    unknown = F.lit(None).cast(start.schema[cost].dataType)
+    best = materialize(start.withColumns({"previous": unknown, "improved": F.lit(True)}), "costs")
+    while not (frontier := best.where("improved").select(node, cost, *previous)).isEmpty():
         known = best.select(node, cost, F.col(cost).alias("known"))
         merged = (
             known.unionByName(expand(frontier), allowMissingColumns=True)
             .groupBy(node)
-            .agg(F.min(cost).alias(cost), (~F.min(cost).eqNullSafe(F.min("known"))).alias("improved"))
+            .agg(F.min(cost).alias(cost), F.min("known").alias("previous"))
+            .withColumn("improved", ~F.col(cost).eqNullSafe(F.col("previous")))
         )
         best = supersede(best, merged, "costs")
     return best.select(node, cost)

@@ -6,7 +6,10 @@ changes. The tables are read in every step; pass stored or materialised rows.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +18,9 @@ from tramfolio.functions.times import wall_clock
 from tramfolio.operators.graphs import lowest_costs
 from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.running import lowest, previous, running, running_in_chunks, total
-from tramfolio.sources.scratch import materialize
+from tramfolio.operators.sieves import narrowed
+from tramfolio.session import shuffle_partitions
+from tramfolio.sources.scratch import materialize, release
 from tramfolio.transit.measures import TRIP_ORDER
 
 
@@ -62,24 +67,75 @@ def fewest_transfers(stops: DataFrame, line_stops: DataFrame, origin: str) -> Da
     return stops.select("stop_name").join(counted, "stop_name", "left")
 
 
-def earliest_arrivals(stops: DataFrame, stop_events: DataFrame, origin: str, start: datetime) -> DataFrame:
-    """The earliest time at which the scheduled events take a rider to each stop, with any changes and waits."""
+def earliest_arrivals(
+    stops: DataFrame,
+    stop_events: DataFrame,
+    origin: str,
+    start: datetime,
+    calls_per_row: int = 128,
+    stops_per_scan: int = 1_000_000,
+) -> DataFrame:
+    """The earliest time at which the scheduled events take a rider to each stop, with any changes and waits.
+
+    A trip of up to ``calls_per_row`` calls is one row, so a step rides it in a scan and without a shuffle. The stops
+    just reached are broadcast to that scan, about ``stops_per_scan`` at a time. Longer trips are ridden by joins.
+    Neither size changes the result.
+    """
     upcoming = stop_events.where(F.col("scheduled") >= wall_clock(start)).select("trip_id", *TRIP_ORDER)
     timetable = materialize(upcoming, "timetable")
-    call = F.struct(*TRIP_ORDER)
+    long_trips = timetable.groupBy("trip_id").count().where(F.col("count") > calls_per_row).drop("count")
+    long_trips, short_calls, long_calls = materialize(long_trips, "long-trips"), timetable, None
+    if not long_trips.isEmpty():
+        short_calls = join_lookup(timetable, long_trips, ["trip_id"], "left_anti")
+        long_calls = materialize(join_lookup(timetable, long_trips, ["trip_id"], "left_semi"), "long-trip-calls")
+    by_trip = short_calls.repartition(shuffle_partitions(stops.sparkSession), "trip_id").groupBy("trip_id")
+    calls = F.sort_array(F.collect_list(F.struct(*TRIP_ORDER))).alias("calls")
+    short_trips = materialize(by_trip.agg(calls).drop("trip_id"), "trips")
+    release(timetable, long_trips)
 
     def ride(frontier: DataFrame) -> DataFrame:
-        boarded = (
-            join_lookup(timetable, frontier, ["stop_name"])
-            .where("scheduled >= earliest_arrival")
-            .groupBy("trip_id")
-            .agg(F.min(call).alias("boarded_at"))
-        )
-        # Knowing the real size of the boarded trips, Spark can often spare the timetable a shuffle.
-        later = join_lookup(timetable, materialize(boarded, "boarded"), ["trip_id"]).where(call > F.col("boarded_at"))
-        return later.select("stop_name", F.col("scheduled").alias("earliest_arrival"))
+        offers = list(_ride_short_trips(short_trips, frontier, stops_per_scan))
+        if long_calls is not None:
+            offers.append(_ride_long_trips(long_calls, frontier))
+        return reduce(DataFrame.union, offers)
+
+    first = _start(stops, origin, wall_clock(start).alias("earliest_arrival"))
+    return lowest_costs(first, ride, previous_as="arrival_before")
+
+
+def _ride_short_trips(trips: DataFrame, frontier: DataFrame, stops_per_scan: int) -> Iterator[DataFrame]:
+    calls = trips.select("calls", F.posexplode("calls").alias("place", "call")).select("calls", "place", "call.*")
+    later = F.inline(F.slice("calls", F.col("place") + 2, F.size("calls")))
+    scans = math.ceil(frontier.count() / stops_per_scan)
+    for scan in range(scans):
+        reached = F.broadcast(frontier.where(F.pmod(F.xxhash64("stop_name"), scans) == scan))
+        ridden = calls.join(reached, "stop_name").where(_newly_boardable()).select(later)
+        offers = ridden.groupBy("stop_name").agg(F.min("scheduled").alias("earliest_arrival"))
+        # Several scans run one after the other, so that only one broadcast is in use at a time.
+        yield materialize(offers, "offers") if scans > 1 else _as_arrivals(ridden)
+
+
+def _ride_long_trips(calls: DataFrame, frontier: DataFrame) -> DataFrame:
+    call = F.struct(*TRIP_ORDER)
+    boarded = (
+        join_lookup(narrowed(calls, frontier, "stop_name"), frontier, ["stop_name"])
+        .where(_newly_boardable())
+        .groupBy("trip_id")
+        .agg(F.min(call).alias("boarded_at"))
+    )
+    # Knowing the real size of the boarded trips, Spark can often spare the calls a shuffle.
+    boarded = materialize(boarded, "boarded")
+    aboard = join_lookup(narrowed(calls, boarded, "trip_id"), boarded, ["trip_id"])
+    return _as_arrivals(aboard.where(call > F.col("boarded_at")))
+
+
+def _newly_boardable() -> Column:
+    """Whether a rider is in time for a call, and was not before. So the whole search boards each call at most once."""
+    return F.expr("scheduled >= earliest_arrival AND (arrival_before IS NULL OR scheduled < arrival_before)")
+
 
-    return lowest_costs(_start(stops, origin, wall_clock(start).alias("earliest_arrival")), ride)
+def _as_arrivals(calls: DataFrame) -> DataFrame:
+    return calls.select("stop_name", F.col("scheduled").alias("earliest_arrival"))
 
 
 def _start(stops: DataFrame, origin: str, cost: Column) -> DataFrame:
