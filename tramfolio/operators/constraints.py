@@ -18,12 +18,19 @@ from tramfolio.functions.casts import to_coordinate, to_integer, to_wall_clock
 from tramfolio.functions.text import blank_to_null
 from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.projection import evaluate_once
-from tramfolio.operators.ranking import first_per_key
+from tramfolio.operators.ranking import first_per_free_key, first_per_key
+from tramfolio.operators.sieves import narrowed, sieve_of, sifted
+from tramfolio.operators.sizes import is_small, source_bytes
+from tramfolio.sources.scratch import materialize
 
 KEPT, INVALID, DUPLICATE, ORPHAN = "kept", "invalid", "duplicate", "orphan"
 
 _CONVERSIONS = {"int": to_integer, "decimal(9,6)": to_coordinate, "timestamp_ntz": to_wall_clock}
 
+# A day is cut into one slice for every so many bytes of input, up to a few slices per core.
+_BYTES_PER_SLICE = 2 << 20
+_SLICES_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class Field:
@@ -38,12 +45,16 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table. Of the rows with one key the first is kept; the others are skipped, or rejected if ``unique``."""
+    """A table. Of the rows with one key the first is kept; the others are skipped, or rejected if ``unique``.
+
+    ``dated_by`` names a time in the key by whose day the table is laid out.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     unique: bool = False
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -83,6 +94,11 @@ def cleaned(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return raw.withColumns({column: _clean(column) for column in spec.columns})
 
 
+def converted_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The key of every raw row, valid or not."""
+    return raw.select(*[_value(field).alias(field.name) for field in spec.fields if field.name in spec.key])
+
+
 def typed(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Clean and convert every field, and add a ``reason`` that lists the row's faults, or is null if it is valid."""
     converted = cleaned(raw, spec).withColumns({f"_{field.name}": _convert(field) for field in spec.fields})
@@ -102,18 +118,17 @@ def first_valid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 def kept_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """The rows that load: per key the first valid one, unless it names an unknown parent."""
-    flagged = _flag_unknown_parents(first_valid_rows(raw, spec), spec, parents)
-    return flagged.where(~_is_orphan(spec)).select(raw.columns)
+    return _first_flagged_rows(raw, spec, parents).where(~_is_orphan(spec)).select(raw.columns)
 
 
 def triage(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
-    """Sort raw rows into kept and rejected ones, in one pass and one aggregation unless the table is ``unique``.
+    """Sort raw rows into kept and rejected ones. Each is parsed and shuffled once unless the table is ``unique``.
 
     Adds the ``outcome``, the ``reason`` for a rejection, the ``raw_record`` of an invalid row as JSON, and the
     number of later rows ``skipped`` for having the same key.
     """
-    firsts = contenders(raw, spec)
-    sorted_out = with_outcome(firsts, spec, parents)
+    firsts = contenders(raw, spec, parents)
+    sorted_out = with_outcome(firsts, spec)
     if not spec.unique:
         return sorted_out
     repeats = typed(raw, spec).join(firsts, arrival_order(raw, spec), "left_anti").withColumns(
@@ -122,20 +137,28 @@ def triage(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     return sorted_out.unionByName(repeats, allowMissingColumns=True).withColumn("skipped", F.lit(0).cast("bigint"))
 
 
-def contenders(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """The first half of ``triage``: each key's first valid row with its number of ``copies``, and all invalid rows."""
-    rows = typed(raw.withColumn("raw_record", F.struct(*raw.columns)), spec)
+def contenders(raw: DataFrame, spec: TableSpec, parents: Tables, taken: DataFrame | None = None) -> DataFrame:
+    """The first half of ``triage``: each key's first valid row with its number of ``copies``, and all invalid rows.
+
+    Valid rows whose key is among those ``taken`` are left out.
+    """
+    rows = typed(_flag_unknown_parents(raw, spec, parents).withColumn("raw_record", F.struct(*raw.columns)), spec)
     rows = rows.withColumn("raw_record", F.when(F.col("reason").isNotNull(), F.to_json("raw_record")))
+    rows = rows.withColumn("_taken", F.lit(False))
+    if taken is not None:
+        rows = rows.unionByName(taken.withColumn("_taken", F.lit(True)), allowMissingColumns=True)
     # A raw record includes its place in the order, so every invalid row stays a group of its own.
-    return first_per_key(rows, [*spec.key, "reason", "raw_record"], arrival_order(raw, spec), count_as="copies")
+    rows, place = _gathered_by_day(rows, spec, raw, "raw_record")
+    groups = [*place, *spec.key, "reason", "raw_record"]
+    return first_per_free_key(rows, groups, arrival_order(raw, spec), "_taken", count_as="copies").drop(*place)
 
 
-def with_outcome(firsts: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
-    """The second half of ``triage``: check the parents of ``contenders`` and say what becomes of each."""
+def with_outcome(firsts: DataFrame, spec: TableSpec) -> DataFrame:
+    """The second half of ``triage``: say what becomes of each of the ``contenders``."""
     is_invalid, is_orphan = F.col("reason").isNotNull(), _is_orphan(spec)
     unknown = [F.when(F.col(f"_unknown_{field.name}"), f"{field.name}: unknown") for field in spec.child_fields]
-    return _flag_unknown_parents(firsts, spec, parents).select(
-        *firsts.drop("reason", "copies").columns,
+    return firsts.select(
+        *firsts.drop("reason", "copies", *[f"_unknown_{field.name}" for field in spec.child_fields]).columns,
         F.when(is_invalid, INVALID).when(is_orphan, ORPHAN).otherwise(KEPT).alias("outcome"),
         F.coalesce("reason", F.when(is_orphan, F.concat_ws(", ", *unknown))).alias("reason"),
         (F.col("copies") - 1).alias("skipped"),
@@ -164,7 +187,7 @@ def repeated_keys(valid: DataFrame, spec: TableSpec) -> DataFrame:
 
 def missing_parents(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """One row per ``column_name`` and ``missing_value``, with the number of otherwise loadable rows it blocks."""
-    flagged = _flag_unknown_parents(first_valid_rows(raw, spec), spec, parents)
+    flagged = _first_flagged_rows(raw, spec, parents)
     unknown = {field.name: F.when(F.col(f"_unknown_{field.name}"), F.col(field.name)) for field in spec.child_fields}
     return (
         flagged.withColumns(unknown)
@@ -187,6 +210,12 @@ def _convert(field: Field) -> Column:
     return text if field.data_type == "string" else _CONVERSIONS[field.data_type](text)
 
 
+@cache
+def _value(field: Field) -> Column:
+    text = _clean(field.name)
+    return text if field.data_type == "string" else _CONVERSIONS[field.data_type](text)
+
+
 @cache
 def _faults(spec: TableSpec) -> Column:
     """List the faults of a row that holds each field as cleaned text and, under ``_<name>``, converted."""
@@ -209,13 +238,59 @@ def _findings(raw: DataFrame, spec: TableSpec, checks: dict[str, Column], findin
     return found.unpivot(arrival_order(raw, spec), list(checks), "column_name", finding).dropna(subset=finding)
 
 
-def _flag_unknown_parents(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def _first_flagged_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+    rows, place = _gathered_by_day(valid_rows(_flag_unknown_parents(raw, spec, parents), spec), spec, raw)
+    return first_per_key(rows, [*place, *spec.key], arrival_order(raw, spec)).drop(*place)
+
+
+def _gathered_by_day(rows: DataFrame, spec: TableSpec, raw: DataFrame, *apart: str) -> tuple[DataFrame, list[str]]:
+    """Shuffle the rows of a dated table into slices of days, and name the columns that tell a row's slice.
+
+    All rows of a key lie in one slice, so this one shuffle serves both to choose among them and to write by day.
+    """
+    if not spec.dated_by:
+        return rows, []
+    most = _SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    slices = min(source_bytes(raw) // _BYTES_PER_SLICE + 1, most)
+    place = {"_day": F.col(spec.dated_by).cast("date"), "_slice": F.pmod(F.xxhash64(spec.key[0], *apart), slices)}
+    return rows.withColumns(place).repartition(*place), list(place)
+
+
+def _flag_unknown_parents(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+    """Add ``_unknown_<name>`` to raw rows, for each field that has a parent.
+
+    A small parent is broadcast. A large one is compared with the distinct values that the rows name, and only the
+    rows that may hold an unknown value are then shuffled to make sure. That reads the rows several times.
+    """
+    rows, unknown = raw, {}
     for field in spec.child_fields:
-        known = parents(field.parent).select(field.name, F.lit(True).alias("_known"))
-        rows = join_lookup(rows, known, [field.name], "left")
-        unknown = F.col(field.name).isNotNull() & F.col("_known").isNull()
-        rows = rows.withColumn(f"_unknown_{field.name}", unknown).drop("_known")
-    return rows
+        known, value = parents(field.parent).select(F.col(field.name).alias("_value")), _value(field)
+        if is_small(known):
+            rows = rows.join(F.broadcast(known), value == F.col("_value"), "left")
+            rows = rows.withColumn(f"_unknown_{field.name}", F.isnull("_value") & value.isNotNull()).drop("_value")
+        else:
+            named = raw.select(value.alias("_value"))
+            if source_bytes(known) > source_bytes(raw):
+                known = narrowed(known, named, "_value")
+            unknown[field] = materialize(named.distinct().join(known, "_value", "left_anti"), "unknown").dropna()
+    if unknown:
+        rows = _flag_listed_values(rows, unknown)
+    # Fused with the parsing that follows, the lookups would make a method too long for the JVM to compile.
+    flags = {name: F.col(name) for name in rows.columns if name not in raw.columns}
+    return evaluate_once(rows, **flags) if flags else rows
+
+
+def _flag_listed_values(rows: DataFrame, unknown: dict[Field, DataFrame]) -> DataFrame:
+    flags = {field: f"_unknown_{field.name}" for field in unknown}
+    for field, values in unknown.items():
+        rows = sifted(rows, sieve_of(values, "_value"), _value(field), passes_as=flags[field])
+    is_doubtful = reduce(or_, map(F.col, flags.values()))
+    doubtful = rows.where(is_doubtful)
+    for field, values in unknown.items():
+        marked = values.withColumn("_found", F.lit(True))
+        doubtful = join_lookup(doubtful.withColumn("_value", _value(field)), marked, ["_value"], "left")
+        doubtful = doubtful.withColumn(flags[field], F.isnotnull("_found")).drop("_value", "_found")
+    return rows.where(~is_doubtful).unionByName(doubtful)
 
 
 def _is_orphan(spec: TableSpec) -> Column:

@@ -13,6 +13,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     return _one_per_key(rows, keys, order, F.min_by, count_as)
 
 
+def first_per_free_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], taken: str, count_as: str | None = None
+) -> DataFrame:
+    """Like ``first_per_key``, but without the keys that have a row in which the column ``taken`` is true."""
+    return _one_per_key(rows, keys, order, F.min_by, count_as, taken).where(~F.col(taken)).drop(taken)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Keep each key's last row by ``order``, which must not tie. ``count_as`` names a column for its row count."""
     return _one_per_key(rows, keys, order, F.max_by, count_as)
@@ -28,11 +35,17 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], count_as: str | None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[..., Column],
+    count_as: str | None,
+    *flags: str,
 ) -> DataFrame:
     # Picking column by column lets Spark prune unused ones, and aggregate fixed-width ones without sorting.
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picked = [pick(column, position).alias(column) for column in rows.columns if column not in keys]
+    picked = [pick(column, position).alias(column) for column in rows.columns if column not in (*keys, *flags)]
+    picked += [(F.count_if(flag) > 0).alias(flag) for flag in flags]
     counted = [count_as] if count_as else []
     chosen = rows.groupBy(*keys).agg(*picked, *[F.count("*").alias(name) for name in counted])
     return chosen.select(*rows.columns, *counted)

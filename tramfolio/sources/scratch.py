@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramfolio.session import is_local
 from tramfolio.sources.filesystem import FileSystem
+from tramfolio.sources.tables import COMPRESSION
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -46,7 +47,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression=COMPRESSION)
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _folders[stored] = folder
     return stored

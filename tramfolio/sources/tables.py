@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tramfolio.sources.filesystem import FileSystem
 
 ROWS = "rows"
+COMPRESSION = "zstd"
 _REPLACES = "_REPLACES"
 
 # A retention job must leave every commit for at least this long.
@@ -39,11 +40,11 @@ class Commit:
 
     def write(self, rows: DataFrame, part: str = ROWS, partition_by: Sequence[str] = ()) -> None:
         """Write one part."""
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/part={part}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/part={part}", compression=COMPRESSION)
 
     def write_parts(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write several parts in one pass; each row names its own in the column ``part``."""
-        rows.write.mode("append").partitionBy("part", *partition_by).parquet(self.folder)
+        rows.write.mode("append").partitionBy("part", *partition_by).parquet(self.folder, compression=COMPRESSION)
 
     def read(self, schema: StructType | str, part: str = ROWS) -> DataFrame:
         """Read back what has been written so far."""

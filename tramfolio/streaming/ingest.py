@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramfolio.operators.constraints import Tables, TableSpec
-from tramfolio.operators.joins import join_lookup
+from tramfolio.operators.sieves import narrowed
 from tramfolio.sources.tables import Commit, Table
 from tramfolio.streaming.job import StreamJob
 from tramfolio.transit.increments import REFUSED_FILES, REFUSED_FILES_SCHEMA, triage_increment
@@ -37,11 +37,10 @@ class TableIngest(StreamJob):
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
         triaged = triage_increment(batch, self._spec, self._parents.__getitem__, self.table)
-        write_triaged(commit, triaged.withColumn("source", F.lit(LIVE)), self._spec)
+        write_triaged(commit, triaged.withColumn("source", F.lit(LIVE)), self._spec, gathered=True)
         changes = commit.read(_stored_schema(self._spec))
         if TRIPS in self._parents:
-            named = join_lookup(self._parents[TRIPS], changes.select("trip_id").distinct(), ["trip_id"], "left_semi")
-            changes = with_trip(changes, named, *_TRIP_COLUMNS)
+            changes = with_trip(changes, narrowed(self._parents[TRIPS], changes, "trip_id"), *_TRIP_COLUMNS)
         commit.write(changes, _CHANGES)
 
     def consolidate(self, commits: Sequence[int]) -> None:

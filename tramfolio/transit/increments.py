@@ -7,8 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramfolio.operators.constraints import ORPHAN, Tables, TableSpec, arrival_order, contenders, with_outcome
-from tramfolio.operators.joins import join_lookup, not_among
+from tramfolio.operators.constraints import (
+    KEPT,
+    ORPHAN,
+    Tables,
+    TableSpec,
+    arrival_order,
+    contenders,
+    converted_keys,
+    with_outcome,
+)
+from tramfolio.operators.joins import not_among
+from tramfolio.operators.sieves import narrowed
 from tramfolio.sources.csv_files import csv_records, refused_csv_files
 from tramfolio.sources.scratch import materialize, scratch_scope
 from tramfolio.sources.tables import Table
@@ -30,8 +40,9 @@ def merge_event_files(files: DataFrame, warehouse: str) -> DataFrame:
     table, parents = stored_table(spark, warehouse, STOP_EVENTS), Feed.stored(spark, warehouse).table
     schema = f"{STOP_EVENTS.schema}, file_no bigint, record_no int"
     with scratch_scope(), table.commit() as commit:
-        triaged = triage_increment(csv_records(files, STOP_EVENTS.columns), STOP_EVENTS, parents, table)
-        write_triaged(commit, triaged.withColumn("source", F.lit(UPLOADS)), STOP_EVENTS)
+        records = materialize(csv_records(files, STOP_EVENTS.columns), "uploads")
+        triaged = triage_increment(records, STOP_EVENTS, parents, table)
+        write_triaged(commit, triaged.withColumn("source", F.lit(UPLOADS)), STOP_EVENTS, gathered=True)
         refused = refused_csv_files(files, STOP_EVENTS.columns)
         commit.write(not_among(refused, table.read(REFUSED_FILES_SCHEMA, REFUSED_FILES)), REFUSED_FILES)
     return table.read(schema, commits=[commit.number])
@@ -40,23 +51,19 @@ def merge_event_files(files: DataFrame, warehouse: str) -> DataFrame:
 def triage_increment(raw: DataFrame, spec: TableSpec, parents: Tables, table: Table) -> DataFrame:
     """Like ``triage``, but without the valid rows whose key ``table`` holds, or the rejects that it has on record.
 
-    The new rows are usually few and the stored tables huge. So those are first narrowed to what the new rows
-    name, which takes a scan but no shuffle as long as the new rows measure small enough to broadcast.
+    The stored keys are narrowed in one scan to those that the new rows may repeat, and join the new rows in their
+    one shuffle. The new rows are read several times, so pass stored or materialised ones.
     """
-    arrivals = materialize(contenders(raw, spec), "arrivals").withColumn("_valid", F.col("reason").isNull())
-    valid = arrivals.where("_valid")
-
-    def narrowed(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return join_lookup(stored, valid.select(*columns).distinct(), columns, "left_semi")
-
-    def judged(rows: DataFrame) -> DataFrame:
-        return with_outcome(rows.drop("_valid"), spec, lambda parent: narrowed(parents(parent), parent.key))
-
     if not table.exists():
-        return judged(arrivals)
-    taken = narrowed(taken_keys(table, spec, valid), spec.key).withColumn("_valid", F.lit(True))
-    new_rows = join_lookup(arrivals, taken, taken.columns, "left_anti")
-    return not_among(judged(new_rows), _rejected_at(arrivals.select(*arrival_order(raw, spec)), table, spec))
+        return with_outcome(contenders(raw, spec, parents), spec)
+    named = converted_keys(raw, spec)
+    taken = narrowed(taken_keys(table, spec, named), named, spec.key[0])
+    judged = with_outcome(contenders(raw, spec, parents, taken), spec)
+    on_record = _rejected_at(raw.select(*arrival_order(raw, spec)), table, spec)
+    if on_record.isEmpty():
+        return judged
+    judged, is_kept = materialize(judged, "arrivals"), F.col("outcome") == KEPT
+    return judged.where(is_kept).unionByName(not_among(judged.where(~is_kept), on_record))
 
 
 def taken_keys(table: Table, spec: TableSpec, new_rows: DataFrame) -> DataFrame:

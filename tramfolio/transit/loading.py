@@ -57,7 +57,7 @@ def load_feed(
     for spec, rows in inputs.items():
         with stored_table(spark, warehouse, spec).commit(replace=True) as commit:
             triaged = triage(rows, spec, Feed.stored(spark, warehouse).table)
-            write_triaged(commit, triaged.withColumn("source", F.lit(BULK)), spec)
+            write_triaged(commit, triaged.withColumn("source", F.lit(BULK)), spec, gathered=True)
             if strict:
                 _refuse_rejected_rows(commit, spec)
 
@@ -82,14 +82,19 @@ def load_with_repairs(spark: SparkSession, raw: Tables, warehouse: str) -> Itera
             return
 
 
-def write_triaged(commit: Commit, triaged: DataFrame, spec: TableSpec) -> None:
-    """Write kept and rejected rows in one pass. Events are laid out by day, so that later merges read few of them."""
+def write_triaged(commit: Commit, triaged: DataFrame, spec: TableSpec, gathered: bool = False) -> None:
+    """Write kept and rejected rows in one pass. Events are laid out by day, so that later merges read few of them.
+
+    Events that come from a triage are ``gathered`` by day already, and are not shuffled again.
+    """
     parts = triaged.withColumn("part", F.when(F.col("outcome") == KEPT, ROWS).otherwise(QUARANTINE))
     if spec.name != STOP_EVENTS.name:
         commit.write_parts(parts)
         return
     dated = parts.withColumn("service_date", F.when(F.col("outcome") == KEPT, F.col("scheduled").cast("date")))
-    commit.write_parts(dated.hint("rebalance", "service_date"), partition_by=["service_date"])
+    placed = dated if gathered else dated.hint("rebalance", "service_date")
+    ordered = placed.sortWithinPartitions("part", "service_date", "trip_id", "scheduled")
+    commit.write_parts(ordered, partition_by=["service_date"])
 
 
 def read_triaged(table: Table, spec: TableSpec, commits: Sequence[int]) -> DataFrame:

@@ -57,6 +57,7 @@ STOP_EVENTS = TableSpec(
         Field("passengers_off", "int"),
     ),
     key=("trip_id", "stop_name", "scheduled"),
+    dated_by="scheduled",
 )
 
 # In load order: parents come before their children.
