@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramfolio.operators.constraints import DUPLICATE, INVALID, KEPT, ORPHAN, Tables, TableSpec, kept_rows, triage
+from tramfolio.operators.constraints import DUPLICATE, INVALID, KEPT, ORPHAN, Tables, TableSpec, triage
+from tramfolio.sources.scratch import materialize
 from tramfolio.sources.tables import ROWS, Commit, Table
 from tramfolio.transit.feed import Feed, stored_table
 from tramfolio.transit.schema import STOP_EVENTS, TABLES
@@ -56,30 +57,29 @@ def load_feed(
     inputs = {spec: raw(spec) for spec in tables}
     for spec, rows in inputs.items():
         with stored_table(spark, warehouse, spec).commit(replace=True) as commit:
-            triaged = triage(rows, spec, Feed.stored(spark, warehouse).table)
-            write_triaged(commit, triaged.withColumn("source", F.lit(BULK)), spec, gathered=True)
-            if strict:
-                _refuse_rejected_rows(commit, spec)
+            _write_load(commit, rows, spec, warehouse)
+            if strict and (rejection := _rejection(commit, spec)):
+                raise rejection
 
 
 def load_with_repairs(spark: SparkSession, raw: Tables, warehouse: str) -> Iterator[StrictRun]:
     """Load strictly until a run succeeds, each time cutting the failed input down to its loadable rows.
 
-    A restart resumes at the table that failed, since the inputs before it have not changed.
+    A restart resumes at the table that failed, since the inputs before it have not changed. The failed run has sorted
+    out the loadable rows already, so they are saved from its commit before that is given up.
     """
     inputs = {spec: raw(spec) for spec in TABLES}
-    remaining = TABLES
-    while True:
+    while inputs:
+        spec = next(iter(inputs))
         try:
-            load_feed(spark, inputs.__getitem__, warehouse, remaining, strict=True)
+            with stored_table(spark, warehouse, spec).commit(replace=True) as commit:
+                _write_load(commit, inputs.pop(spec), spec, warehouse)
+                if rejection := _rejection(commit, spec):
+                    inputs = {spec: _loadable_part(commit, spec), **inputs}
+                    raise rejection
         except RejectedRows as failure:
-            spec = failure.table
             yield StrictRun(spec.name, failure.first_row, failure.row_count, *_standing(spark, warehouse))
-            inputs[spec] = _loadable_part(inputs[spec], spec, Feed.stored(spark, warehouse).table)
-            remaining = TABLES[TABLES.index(spec) :]
-        else:
-            yield StrictRun(None, None, 0, *_standing(spark, warehouse))
-            return
+    yield StrictRun(None, None, 0, *_standing(spark, warehouse))
 
 
 def write_triaged(commit: Commit, triaged: DataFrame, spec: TableSpec, gathered: bool = False) -> None:
@@ -159,15 +159,20 @@ def _settled_orphans(table: Table, spec: TableSpec) -> DataFrame:
     return read_retries(table, spec).where(F.col("outcome") != ORPHAN)
 
 
-def _refuse_rejected_rows(commit: Commit, spec: TableSpec) -> None:
+def _write_load(commit: Commit, raw: DataFrame, spec: TableSpec, warehouse: str) -> None:
+    triaged = triage(raw, spec, Feed.stored(commit.spark, warehouse).table)
+    write_triaged(commit, triaged.withColumn("source", F.lit(BULK)), spec, gathered=True)
+
+
+def _rejection(commit: Commit, spec: TableSpec) -> RejectedRows | None:
     rejected = commit.read("row_no bigint, reason string", QUARANTINE)
     first_row, reason, row_count = rejected.agg(F.min("row_no"), F.min_by("reason", "row_no"), F.count("*")).first()
-    if row_count:
-        raise RejectedRows(spec, first_row, reason, row_count)
+    return RejectedRows(spec, first_row, reason, row_count) if row_count else None
 
 
-def _loadable_part(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
-    return kept_rows(raw, spec, parents).withColumns({name: F.col(name).cast("string") for name in spec.columns})
+def _loadable_part(commit: Commit, spec: TableSpec) -> DataFrame:
+    kept = materialize(commit.read(f"row_no bigint, {spec.schema}"), "repaired-input")
+    return kept.withColumns({name: F.col(name).cast("string") for name in spec.columns})
 
 
 def _standing(spark: SparkSession, warehouse: str) -> tuple[int, int]:
