@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tramfolio.sources.scratch import materialize
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Keep each key's first row by ``order``, which must not tie. ``count_as`` names a column for its row count."""
@@ -34,6 +36,12 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= n)
 
 
+def numbered(rows: DataFrame, number_as: str, *order: Column | str) -> DataFrame:
+    """Materialise rows with distinct numbers, which are cheaper to shuffle than names and ascend by any ``order``."""
+    ordered = rows.orderBy(*order) if order else rows
+    return materialize(ordered.withColumn(number_as, F.monotonically_increasing_id()), "numbered")
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramfolio.operators.joins import join_lookup
-from tramfolio.operators.ranking import top_per_key
+from tramfolio.operators.ranking import numbered, top_per_key
+from tramfolio.operators.sieves import sieve_of, sifted
 from tramfolio.papers.entries import CATEGORY, ID, KEYWORD
 from tramfolio.papers.index import VERSION_KEY, PaperIndex
 from tramfolio.papers.lookups import DEFAULT_LIMIT
@@ -51,14 +52,17 @@ def related_papers(papers: DataFrame, min_shared: int = 4, limit: int = 5) -> Da
     """
     keyed = materialize(papers.select("arxiv_id", F.sort_array("keywords").alias("keywords")), "keywords")
     keyed = keyed.where(F.size("keywords") >= min_shared)
-    sets = _first_few(keyed, "keywords", "arxiv_id", limit + 1).select(F.array_min("few"), "keywords", "few")
-    sets = materialize(sets.toDF("set_id", "keywords", "ids"), "keyword-sets")
-
-    pairs = reduce(DataFrame.union, _candidate_sets(sets, min_shared, limit), sets.select("set_id", "set_id"))
-    compared = join_lookup(pairs.toDF("set_id", "other_id").distinct(), sets.drop("ids"), ["set_id"])
-    compared = join_lookup(compared, sets.toDF("other_id", "other_keywords", "ids"), ["other_id"])
+    sets = _first_few(keyed, "keywords", "arxiv_id", limit + 1).select("keywords", F.col("few.arxiv_id").alias("ids"))
+    sets = numbered(sets, "set_no", F.array_min("ids"))
+
+    met = reduce(DataFrame.union, _candidate_sets(_rarest_first(sets), min_shared, limit))
+    met = met.repartition("set_no").groupBy("set_no", "other_no").agg(F.max("shared").alias("shared"))
+    pairs = top_per_key(met, ["set_no"], [F.desc("shared"), "other_no"], limit + 1, "rank")
+    pairs = pairs.select("set_no", "other_no").union(sets.select("set_no", "set_no"))
+    compared = join_lookup(pairs, sets.toDF("other_keywords", "ids", "other_no"), ["other_no"])
     offers = (
-        compared.withColumn("shared_keywords", F.size(F.array_intersect("keywords", "other_keywords")))
+        join_lookup(compared, sets.drop("ids"), ["set_no"])
+        .withColumn("shared_keywords", F.size(F.array_intersect("keywords", "other_keywords")))
         .where(F.col("shared_keywords") >= min_shared)
         .select("keywords", F.explode("ids").alias("related_id"), "shared_keywords")
     )
@@ -69,32 +73,63 @@ def related_papers(papers: DataFrame, min_shared: int = 4, limit: int = 5) -> Da
     return chosen.select("arxiv_id", "related_id", "shared_keywords")
 
 
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set's keywords as ascending numbers, in ``rest``. Rare ones come first, since they make small groups."""
+    uses = sets.select("set_no", F.explode("keywords").alias("keyword"))
+    words = numbered(uses.groupBy("keyword").count(), "word_no", "count", "keyword").drop("count")
+    rest = F.sort_array(F.collect_list("word_no")).alias("rest")
+    return materialize(join_lookup(uses, words, ["keyword"]).groupBy("set_no").agg(rest), "numbered-keywords")
+
+
 def _candidate_sets(sets: DataFrame, min_shared: int, limit: int) -> Iterator[DataFrame]:
     """Group sets by one common keyword, then by two and so on, and pair each with a few members of its groups.
 
     A group of up to ``limit + 1`` sets is settled by pairing its members. A larger one is split by each further
     keyword, and once it has ``min_shared`` in common, its first few members stand in for all. So two sets that
     share some keywords either meet, or each gets enough partners that share as many.
+
+    A pair has ``shared`` the group's keywords and those after them that both sets have. That is all they share in the
+    group of their first common keywords, so pairs that share too few never leave their group. Groups are told apart
+    by a 64-bit hash.
     """
-    members = sets.select("set_id", F.lit("").alias("common"), F.col("keywords").alias("rest"))
+    members = sets.withColumn("common", F.lit(0))
     for depth in count(1):
         grown = members.select("*", F.posexplode("rest").alias("place", "keyword")).select(
-            "set_id",
-            F.concat_ws(" ", "common", "keyword").alias("common"),
+            "set_no",
+            F.xxhash64("common", "keyword").alias("common"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         )
         grown = grown.where(F.size("rest") >= min_shared - depth)
-        groups = _first_few(grown, "common", "set_id", limit + 2).where(F.size("few") > 1)
-        grouped = materialize(join_lookup(grown, groups, ["common"]), "keyword-groups")
+        groups = _first_few(grown, "common", "set_no", limit + 2).where(F.size("few") > 1)
         is_large = F.size("few") > limit + 1
-        paired = grouped if depth >= min_shared else grouped.where(~is_large)
-        yield paired.select("set_id", F.explode("few").alias("other_id"))
-        members = grouped.where(is_large & (F.size("rest") > 0)).select(*members.columns)
-        if members.isEmpty():
+        groups = groups.select(
+            F.when(is_large, F.col("common")).alias("common"),
+            F.when(is_large, F.col("few.set_no")).alias("firsts"),
+            F.when(~is_large, _close_pairs(F.col("few"), depth, min_shared)).alias("pairs"),
+        )
+        groups = materialize(groups, "keyword-groups")
+        yield groups.select(F.inline("pairs"))
+        large = groups.select("common", "firsts").dropna()
+        if large.isEmpty():
             return
+        likely = sifted(grown, sieve_of(large, "common"), "common", passes_as="likely").where("likely").drop("likely")
+        is_deep = depth >= min_shared
+        members = materialize(join_lookup(likely, large if is_deep else large.drop("firsts"), ["common"]), "members")
+        if is_deep:
+            paired = members.select("set_no", F.explode("firsts").alias("other_no"), F.lit(depth).alias("shared"))
+            yield paired.where("set_no != other_no")
+
+
+def _close_pairs(few: Column, depth: int, min_shared: int) -> Column:
+    def pair(one: Column, other: Column) -> Column:
+        shared = depth + F.size(F.array_intersect(one["rest"], other["rest"]))
+        return F.struct(one["set_no"].alias("set_no"), other["set_no"].alias("other_no"), shared.alias("shared"))
+
+    pairs = F.flatten(F.transform(few, lambda one: F.transform(few, lambda other: pair(one, other))))
+    return F.filter(pairs, lambda met: (met["shared"] >= min_shared) & (met["set_no"] != met["other_no"]))
 
 
-def _first_few(rows: DataFrame, key: str, value: str, n: int) -> DataFrame:
-    """Each key with its ``n`` smallest values, as the list ``few``."""
-    firsts = top_per_key(rows.select(key, value), [key], [value], n, "rank")
-    return firsts.groupBy(key).agg(F.collect_list(value).alias("few"))
+def _first_few(rows: DataFrame, key: str, order: str, n: int) -> DataFrame:
+    """Each key with its first ``n`` rows by ``order``, as the list ``few``."""
+    firsts = top_per_key(rows, [key], [order], n, "rank")
+    return firsts.groupBy(key).agg(F.collect_list(F.struct(*rows.drop(key).columns)).alias("few"))
