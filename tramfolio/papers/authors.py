@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tramfolio.functions.text import distinct_names
 from tramfolio.operators.graphs import connected_components, name_groups
 from tramfolio.operators.joins import join_lookup, join_tiled
+from tramfolio.operators.ranking import numbered
 from tramfolio.sources.scratch import materialize, release, supersede
 
 # Coauthors are counted pair by pair on teams up to this size, and by cohorts on larger ones.
@@ -72,16 +73,24 @@ def author_rank(papers: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("the iteration only ends for a damping from 0 to below 1 and a positive tolerance")
-    members = _team_members(papers).where("team_size > 1")
+    named = _team_members(papers).where("team_size > 1")
     link_weight = F.sum(F.col("papers") * (F.col("team_size") - 1)).alias("link_weight")
-    start = members.groupBy("author").agg(link_weight).withColumns({"before": F.lit(1.0), "score": F.lit(1.0)})
+    # Every step shuffles the members, so authors and teams go by numbers until the end.
+    named = named.withColumnsRenamed({"author": "name", "team": "team_name"})
+    people = numbered(named.groupBy("name").agg(link_weight, F.sum("papers").alias("own_papers")), "author")
+    teams = numbered(named.select("team_name").distinct(), "team")
+    members = join_lookup(join_lookup(named, people, ["name"]), teams, ["team_name"])
+    members = members.select("team", "author", "papers", "team_size").sortWithinPartitions("team")
+    members = materialize(members, "team-members")
+    start = people.drop("name").withColumns({"before": F.lit(1.0), "score": F.lit(1.0)})
     state = materialize(_spread_scores(members, start, damping), "scores")
     weights = _chebyshev_weights(damping)
     while not state.where(F.abs(F.col("spread") - F.col("score")) > tolerance * (1 - damping)).isEmpty():
         ahead = F.col("before") + next(weights) * (F.col("spread") - F.col("before"))
         moved = state.withColumns({"before": F.col("score"), "score": ahead})
         state = supersede(state, _spread_scores(members, moved, damping), "scores")
-    return _coauthor_counts(members).join(state.select("author", F.col("spread").alias("score")), "author")
+    ranked = _coauthor_counts(members).join(state, "author").join(people.select("author", "name"), "author")
+    return ranked.select(F.col("name").alias("author"), "coauthors", F.col("spread").alias("score"))
 
 
 def coauthor_communities(papers: DataFrame, min_share: float = 0.1) -> DataFrame:
@@ -126,12 +135,18 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
 
 def _spread_scores(members: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
     """Add ``spread``, each score after one PageRank step: an author gets what their teams pool, less their own part."""
-    carried = ["author", "link_weight", "before", "score"]
-    given = F.col("papers") * F.col("score") / F.col("link_weight")
-    gifts = join_lookup(members, scores.select(carried), ["author"])
-    pools = gifts.groupBy("team").agg(F.sum(given).alias("pooled"))
-    spread = (1 - damping + damping * F.sum(F.col("pooled") - given)).alias("spread")
-    return join_lookup(gifts, pools, ["team"]).groupBy(carried).agg(spread)
+    carried = ["link_weight", "own_papers", "before", "score"]
+    share = F.col("score") / F.col("link_weight")
+    gifts = join_lookup(members.select("team", "author"), scores.select("author", share.alias("share")), ["author"])
+    pools = gifts.groupBy("team").agg(F.sum("share").alias("pooled"))
+    drawn = join_lookup(members, pools, ["team"]).select("author", (F.col("papers") * F.col("pooled")).alias("drawn"))
+    summed = (
+        drawn.unionByName(scores.select("author", *carried), allowMissingColumns=True)
+        .groupBy("author")
+        .agg(F.sum("drawn").alias("drawn"), *[F.max(name).alias(name) for name in carried])
+    )
+    spread = 1 - damping + damping * (F.col("drawn") - F.col("own_papers") * share)
+    return summed.select("author", *carried, spread.alias("spread"))
 
 
 def _coauthor_counts(members: DataFrame) -> DataFrame:
