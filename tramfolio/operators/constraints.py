@@ -6,7 +6,8 @@ spec's fields as text, plus one or more columns that give their order of arrival
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import cache, reduce
 from operator import or_
@@ -20,16 +21,18 @@ from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.projection import evaluate_once
 from tramfolio.operators.ranking import first_per_free_key, first_per_key
 from tramfolio.operators.sieves import narrowed, sieve_of, sifted
-from tramfolio.operators.sizes import is_small, source_bytes
+from tramfolio.operators.sizes import is_small, sorting_tasks, source_bytes
+from tramfolio.session import setting
 from tramfolio.sources.scratch import materialize
 
 KEPT, INVALID, DUPLICATE, ORPHAN = "kept", "invalid", "duplicate", "orphan"
 
 _CONVERSIONS = {"int": to_integer, "decimal(9,6)": to_coordinate, "timestamp_ntz": to_wall_clock}
 
-# A day is cut into one slice for every so many bytes of input, up to a few slices per core.
+# A day is cut into one slice for every so many bytes of input, up to a few per core or one for every few tasks.
 _BYTES_PER_SLICE = 2 << 20
 _SLICES_PER_CORE = 4
+_TASKS_PER_SLICE = 4
 
 
 @dataclass(frozen=True)
@@ -137,10 +140,13 @@ def triage(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     return sorted_out.unionByName(repeats, allowMissingColumns=True).withColumn("skipped", F.lit(0).cast("bigint"))
 
 
-def contenders(raw: DataFrame, spec: TableSpec, parents: Tables, taken: DataFrame | None = None) -> DataFrame:
+def contenders(
+    raw: DataFrame, spec: TableSpec, parents: Tables, taken: DataFrame | None = None, inherited: Sequence[str] = ()
+) -> DataFrame:
     """The first half of ``triage``: each key's first valid row with its number of ``copies``, and all invalid rows.
 
-    Valid rows whose key is among those ``taken`` are left out.
+    Valid rows whose key is among those ``taken`` are left out. The rows of a dated table can be given the ``inherited``
+    columns of the parent that leads their key. Within ``joining_in_place`` they are not shuffled again for that.
     """
     rows = typed(_flag_unknown_parents(raw, spec, parents).withColumn("raw_record", F.struct(*raw.columns)), spec)
     rows = rows.withColumn("raw_record", F.when(F.col("reason").isNotNull(), F.to_json("raw_record")))
@@ -150,7 +156,13 @@ def contenders(raw: DataFrame, spec: TableSpec, parents: Tables, taken: DataFram
     # A raw record includes its place in the order, so every invalid row stays a group of its own.
     rows, place = _gathered_by_day(rows, spec, raw, "raw_record")
     groups = [*place, *spec.key, "reason", "raw_record"]
-    return first_per_free_key(rows, groups, arrival_order(raw, spec), "_taken", count_as="copies").drop(*place)
+    firsts = first_per_free_key(rows, groups, arrival_order(raw, spec), "_taken", count_as="copies")
+    return (_with_inherited(firsts, raw, spec, parents, inherited) if inherited else firsts).drop(*place)
+
+
+def joining_in_place(raw: DataFrame) -> AbstractContextManager[None]:
+    """While the block runs, a join leaves rows where they are if they are gathered by only some of its keys."""
+    return setting(raw.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false")
 
 
 def with_outcome(firsts: DataFrame, spec: TableSpec) -> DataFrame:
@@ -247,13 +259,30 @@ def _gathered_by_day(rows: DataFrame, spec: TableSpec, raw: DataFrame, *apart: s
     """Shuffle the rows of a dated table into slices of days, and name the columns that tell a row's slice.
 
     All rows of a key lie in one slice, so this one shuffle serves both to choose among them and to write by day.
+    A large input gets tasks in proportion to its size, so that they do not spill.
     """
     if not spec.dated_by:
         return rows, []
-    most = _SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    cores, tasks = rows.sparkSession.sparkContext.defaultParallelism, sorting_tasks(raw)
+    most = max(_SLICES_PER_CORE * cores, tasks // _TASKS_PER_SLICE)
     slices = min(source_bytes(raw) // _BYTES_PER_SLICE + 1, most)
     place = {"_day": F.col(spec.dated_by).cast("date"), "_slice": F.pmod(F.xxhash64(spec.key[0], *apart), slices)}
-    return rows.withColumns(place).repartition(*place), list(place)
+    placed = rows.withColumns(place)
+    return (placed.repartition(tasks, *place) if tasks > cores else placed.repartition(*place)), list(place)
+
+
+def _with_inherited(
+    gathered: DataFrame, raw: DataFrame, spec: TableSpec, parents: Tables, columns: Sequence[str]
+) -> DataFrame:
+    """Add columns of the parent that leads the key. The rows of a large one are sent to the slices that name them."""
+    (field,) = (field for field in spec.child_fields if field.name == spec.key[0])
+    parent = parents(field.parent).select(field.name, *columns)
+    if is_small(parent):
+        return gathered.join(F.broadcast(parent), field.name, "left")
+    named = converted_keys(raw, spec).select(field.name, F.col(spec.dated_by).cast("date").alias(spec.dated_by))
+    per_day = named.distinct().join(narrowed(parent, named, field.name), field.name)
+    per_day, place = _gathered_by_day(per_day, spec, raw)
+    return gathered.join(per_day.drop(spec.dated_by).hint("shuffle_hash"), [*place, field.name], "left")
 
 
 def _flag_unknown_parents(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
+# Rows take some fifty times as much memory while they are grouped and sorted as they do in compressed files.
+TASK_BYTES_SETTING = "spark.tramfolio.taskBytes"
+DEFAULT_TASK_BYTES = 8 << 20
+
+_UNKNOWN_FROM_BYTES = 1 << 50
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of the largest source that the rows come from. A source of unknown size counts as huge."""
@@ -11,6 +19,14 @@ def source_bytes(rows: DataFrame) -> int:
     return max(int(str(sources.apply(place).computeStats().sizeInBytes())) for place in range(sources.size()))
 
 
+def sorting_tasks(rows: DataFrame) -> int:
+    """How many tasks can sort the rows without spilling, in whole waves of all cores. One wave for an unknown size."""
+    spark, size = rows.sparkSession, source_bytes(rows)
+    cores = spark.sparkContext.defaultParallelism
+    wave_bytes = cores * int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    return cores * (math.ceil(size / wave_bytes) if 0 < size < _UNKNOWN_FROM_BYTES else 1)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether rows that are selected from their sources, and not multiplied, are within the limit for broadcasts."""
     return source_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramfolio.operators.constraints import Tables, TableSpec
-from tramfolio.operators.sieves import narrowed
+from tramfolio.operators.constraints import Tables, TableSpec, joining_in_place
 from tramfolio.sources.tables import Commit, Table
 from tramfolio.streaming.job import StreamJob
 from tramfolio.transit.increments import REFUSED_FILES, REFUSED_FILES_SCHEMA, triage_increment
 from tramfolio.transit.loading import LIVE, RETRIES, read_retries, read_triaged, write_triaged
-from tramfolio.transit.measures import with_trip
 from tramfolio.transit.schema import TRIPS, table_named
 
 _CHANGES = "changes"
@@ -34,14 +32,14 @@ class TableIngest(StreamJob):
         super().__init__(raw, f"{warehouse}/{spec.name}")
         self._spec = spec
         self._parents = {field.parent: parents(field.parent) for field in spec.child_fields}
+        self._inherited = _TRIP_COLUMNS if TRIPS in self._parents else ()
+        self._changes_schema = ", ".join([_stored_schema(spec), *(f"{column} string" for column in self._inherited)])
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
-        triaged = triage_increment(batch, self._spec, self._parents.__getitem__, self.table)
-        write_triaged(commit, triaged.withColumn("source", F.lit(LIVE)), self._spec, gathered=True)
-        changes = commit.read(_stored_schema(self._spec))
-        if TRIPS in self._parents:
-            changes = with_trip(changes, narrowed(self._parents[TRIPS], changes, "trip_id"), *_TRIP_COLUMNS)
-        commit.write(changes, _CHANGES)
+        with joining_in_place(batch):
+            triaged = triage_increment(batch, self._spec, self._parents.__getitem__, self.table, self._inherited)
+            write_triaged(commit, triaged.withColumn("source", F.lit(LIVE)), self._spec, gathered=True)
+        commit.write(commit.read(self._changes_schema), _CHANGES)
 
     def consolidate(self, commits: Sequence[int]) -> None:
         with self.table.fold(commits) as commit:
@@ -55,8 +53,7 @@ class TableIngest(StreamJob):
 
     def accepted(self) -> DataFrame:
         """The accepted rows as a stream, for live views to follow."""
-        of_trip = [f"{column} string" for column in _TRIP_COLUMNS if TRIPS in self._parents]
-        return self.table.follow(", ".join([_stored_schema(self._spec), *of_trip]), _CHANGES)
+        return self.table.follow(self._changes_schema, _CHANGES)
 
 
 def _stored_schema(spec: TableSpec) -> str:

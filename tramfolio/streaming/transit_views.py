@@ -212,12 +212,9 @@ class VehicleDuties(StreamJob):
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
         fresh = materialize(self._spans(batch), "spans")
-        spans = fresh.withColumn("is_stored", F.lit(False)).unionByName(
-            self._stored_near(fresh).withColumn("is_stored", F.lit(True))
-        )
-        spans = materialize(spans, "spans")
-        cancelled = spans.where("is_stored").drop("is_stored")
-        cancelled = cancelled.withColumns({name: -F.col(name) for name in ("event_count", "boardings")})
+        stored = materialize(self._stored_near(fresh), "spans")
+        spans = fresh.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+        cancelled = stored.withColumns({name: -F.col(name) for name in ("event_count", "boardings")})
         self._write(commit, self._merged(spans).unionByName(cancelled))
 
     @classmethod
@@ -267,7 +264,7 @@ class VehicleDuties(StreamJob):
         return self._net(stored.where(F.arrays_overlap(lasted, "days")))
 
     def _merged(self, spans: DataFrame) -> DataFrame:
-        """Give every span the start and end of the duty that it now belongs to."""
+        """Sum the spans up per trip and per duty that they now belong to, with that duty's start and end."""
         continues = F.col("duty_start") - F.col("busy_until") <= F.lit(self._max_gap)
         opened = running(
             spans,
@@ -276,8 +273,10 @@ class VehicleDuties(StreamJob):
             {"busy_until": highest(F.col("duty_end"), includes_row=False)},
             {"opened": highest(F.when(continues, None).otherwise(F.col("duty_start")))},
         ).withColumn("duty_start", F.col("opened"))
-        ends = opened.groupBy("vehicle_id", "duty_start").agg(F.max("duty_end").alias("duty_end"))
-        merged = join_lookup(opened.drop("duty_end"), ends, ["vehicle_id", "duty_start"])
+        duty, end = ["vehicle_id", "duty_start"], F.max("duty_end").alias("duty_end")
+        sums = [F.sum(name).alias(name) for name in ("event_count", "boardings")]
+        per_trip = materialize(opened.groupBy(*duty, "trip_id").agg(end, *sums), "duty-trips")
+        merged = join_lookup(per_trip.drop("duty_end"), per_trip.groupBy(*duty).agg(end), duty)
         return merged.select(*self._KEY, "event_count", "boardings")
 
     @classmethod

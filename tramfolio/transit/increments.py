@@ -48,17 +48,20 @@ def merge_event_files(files: DataFrame, warehouse: str) -> DataFrame:
     return table.read(schema, commits=[commit.number])
 
 
-def triage_increment(raw: DataFrame, spec: TableSpec, parents: Tables, table: Table) -> DataFrame:
+def triage_increment(
+    raw: DataFrame, spec: TableSpec, parents: Tables, table: Table, inherited: Sequence[str] = ()
+) -> DataFrame:
     """Like ``triage``, but without the valid rows whose key ``table`` holds, or the rejects that it has on record.
 
     The stored keys are narrowed in one scan to those that the new rows may repeat, and join the new rows in their
-    one shuffle. The new rows are read several times, so pass stored or materialised ones.
+    one shuffle. The new rows are read several times, so pass stored or materialised ones. For the ``inherited``
+    columns, see ``contenders``.
     """
     if not table.exists():
-        return with_outcome(contenders(raw, spec, parents), spec)
+        return with_outcome(contenders(raw, spec, parents, inherited=inherited), spec)
     named = converted_keys(raw, spec)
     taken = narrowed(taken_keys(table, spec, named), named, spec.key[0])
-    judged = with_outcome(contenders(raw, spec, parents, taken), spec)
+    judged = with_outcome(contenders(raw, spec, parents, taken, inherited), spec)
     on_record = _rejected_at(raw.select(*arrival_order(raw, spec)), table, spec)
     if on_record.isEmpty():
         return judged
