@@ -12,7 +12,9 @@ from tramfolio.functions.geo import on_earth
 from tramfolio.operators.constraints import TableSpec
 from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.running import previous, running
+from tramfolio.operators.sieves import narrowed
 from tramfolio.sources.exports import as_lines
+from tramfolio.sources.scratch import materialize
 from tramfolio.transit.feed import Feed
 from tramfolio.transit.measures import on_lines
 from tramfolio.transit.schema import LINE_STOPS, STOP_EVENTS, STOPS
@@ -41,8 +43,11 @@ def _negative_count(feed: Feed) -> DataFrame:
 
 
 def _off_route(feed: Feed) -> DataFrame:
-    served = feed.line_stops.select("line_name", "stop_name").distinct()
-    return join_lookup(on_lines(feed.stop_events, feed.trips), served, served.columns, "left_anti")
+    """Only the trip and the stop of each event go through the joins. The few flagged events are fetched afterwards."""
+    served, call = feed.line_stops.select("line_name", "stop_name").distinct(), ["trip_id", "stop_name"]
+    strays = join_lookup(on_lines(feed.stop_events.select(call), feed.trips), served, served.columns, "left_anti")
+    strays = materialize(strays.select(call).distinct(), "stray-calls")
+    return join_lookup(narrowed(feed.stop_events, strays, *call), strays, call, "left_semi")
 
 
 CHECKS: dict[str, tuple[TableSpec, Callable[[Feed], DataFrame]]] = {
