@@ -11,6 +11,7 @@ from tramfolio.functions.text import fold_ascii
 from tramfolio.operators.constraints import DUPLICATE, KEPT, ORPHAN, Tables, TableSpec
 from tramfolio.operators.joins import join_lookup, not_among
 from tramfolio.operators.ranking import last_per_key
+from tramfolio.operators.sieves import narrowed
 from tramfolio.sources.scratch import materialize, scratch_scope
 from tramfolio.sources.tables import Table
 from tramfolio.transit.feed import Feed, stored_table
@@ -73,8 +74,8 @@ def _repaired(orphans: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame
         folded = fold_ascii(name).alias("folded")
         # Orphans are few beside their parents, which are therefore narrowed in one scan before any shuffle.
         named = orphans.select(folded).distinct()
-        similar = join_lookup(parents(field.parent).select(name, folded), named, ["folded"], "left_semi")
-        similar = materialize(similar, "similar-parents")
+        similar = narrowed(parents(field.parent).select(name, folded), named, "folded")
+        similar = materialize(join_lookup(similar, named, ["folded"], "left_semi"), "similar-parents")
         exact = similar.select(name, name.alias("exact"))
         unique = similar.groupBy("folded").agg(F.when(F.count("*") == 1, F.min(name)).alias("only_spelling"))
 
@@ -90,7 +91,8 @@ def _repaired(orphans: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame
 def _with_outcome(repaired: DataFrame, spec: TableSpec, table: Table) -> DataFrame:
     matched = repaired.where("matched")
     firsts = matched.groupBy(*spec.key).agg(F.min("orphan").alias("first"))
-    taken = join_lookup(stored_keys(table, spec, matched), firsts.drop("first"), spec.key, "left_semi")
+    stored = narrowed(stored_keys(table, spec, matched), matched, *spec.key)
+    taken = join_lookup(stored, firsts.drop("first"), spec.key, "left_semi")
     winners = join_lookup(firsts, taken, spec.key, "left_anti")
     outcome = F.when(~F.col("matched"), ORPHAN).when(F.col("orphan") == F.col("first"), RESTORED).otherwise(DUPLICATE)
     return join_lookup(repaired, winners, spec.key, "left").withColumn("outcome", outcome).drop("matched", "first")
