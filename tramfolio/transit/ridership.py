@@ -78,8 +78,9 @@ def passenger_distance(stops: DataFrame, trips: DataFrame, stop_events: DataFram
     legs = running(stop_events, ["trip_id"], TRIP_ORDER, measures).dropna(subset="from_stop")
     carried = F.greatest(F.col("on_board") - change, F.lit(0)).cast("double")
     legs = legs.select("trip_id", "from_stop", F.col("stop_name").alias("to_stop"), carried.alias("riders"))
+    # A plain join leaves the legs where they are, gathered by trip. If some trips are hot it shuffles and splits them.
     links = (
-        with_trip(legs, trips, "line_name")
+        legs.join(trips.select("trip_id", "line_name"), "trip_id")
         .groupBy("line_name", "from_stop", "to_stop")
         .agg(F.count("*").alias("legs"), F.sum("riders").alias("riders"))
     )
