@@ -59,7 +59,7 @@ class FileSystem:
         top = self._hadoop.getFileStatus(self._path(path))
         if top.isFile() and top.getPath().getName().startswith(("_", ".")):
             yield from files_among([top])
-        while top.isDirectory() and self._hadoop.globStatus(self._path(path)):
+        while top.isDirectory() and self._hadoop.globStatus(self._path(f"{path}/*")):
             yield from files_among(self._hadoop.globStatus(self._path(f"{path}/[_.]*")))
             path += "/[^_.]*"
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramfolio.operators.running import running, total
+from tramfolio.operators.sizes import source_bytes
 from tramfolio.sources.csv_tables import read_csv_table
 from tramfolio.sources.filesystem import FileSystem
 from tramfolio.sources.scratch import materialize, scratch_folder
@@ -17,6 +18,10 @@ from tramfolio.sources.scratch import materialize, scratch_folder
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
 
+# A task reads whole files up to the first size, and opening one counts as reading the second.
+_FILE_BYTES_PER_TASK = 32 << 20
+_BYTES_PER_OPENING = 4 << 10
+
 _WRITER_MARKERS = r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\..*\.crc"
 _COPIES = "renamed-copies"
 
@@ -50,7 +55,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     listed = materialize(listed.withColumn("folder", F.lit(0)), "file-names")
     names = running(listed, ["folder"], ["file_name"], {"file_no": total(F.lit(1))})
     empty = names.join(contents.select("file_name"), "file_name", "left_anti")
-    read = contents.join(names, "file_name").unionByName(empty, allowMissingColumns=True)
+    # Spark reads files in order of size, which would leave the parsing of all large ones to a few tasks.
+    read = contents.repartition("file_name").join(names, "file_name").unionByName(empty, allowMissingColumns=True)
     return read.select("file_no", "file_name", "delivered_at", "content")
 
 
@@ -61,8 +67,12 @@ def _scan(spark: SparkSession, path: str) -> list[DataFrame]:
     jvm = spark._jvm
     listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
     names = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    contents = files.select(
-        F.input_file_name().alias("file_name"),
+    # Left to itself, Spark starts a task for every 32 files, however small they are.
+    work = source_bytes(files) + listing.size() * _BYTES_PER_OPENING
+    tasks = max(spark.sparkContext.defaultParallelism, work // _FILE_BYTES_PER_TASK)
+    packed = files.withColumn("file_name", F.input_file_name()).coalesce(tasks)
+    contents = packed.select(
+        "file_name",
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
