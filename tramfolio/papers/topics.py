@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tramfolio.functions.keywords import content_tokens
 from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.projection import evaluate_once
+from tramfolio.papers.topic_fitting import fit_topics
 from tramfolio.session import shuffle_partitions
 from tramfolio.sources.scratch import materialize
 from tramfolio.sources.tables import Table
@@ -33,8 +34,8 @@ def paper_topics(
     """Each paper's ``topic_mix``, its ``main_topic`` from 0 and that topic's ``topic_words``; stores the model.
 
     Every word is hashed to one of ``features``, so the model's size is fixed although no word is left out, and each
-    of the ``steps`` learns from every paper. A word counts once per paper, as a paper's pet word says little about its
-    field. A paper without words has an even mix and no main topic.
+    of the ``steps`` draws as many papers as there are. A word counts once per paper, as a paper's pet word says little
+    about its field. A paper without words has an even mix and no main topic.
     """
     spark = papers.sparkSession
     spread = papers.select("arxiv_id", "abstract").repartition(shuffle_partitions(spark), "arxiv_id")
@@ -48,7 +49,7 @@ def paper_topics(
     weights = _feature_weights(vocabulary, features, texts.count())
     weigher = ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="features")
     allocation = LDA(k=topics, maxIter=steps, subsamplingRate=1.0, learningOffset=1.0, seed=seed, **_PRIORS)
-    fitted = allocation.fit(weigher.transform(hasher.transform(texts)))
+    fitted = fit_topics(allocation, hasher.transform(texts), "hashed", weights)
     pipeline = PipelineModel([hasher, weigher, fitted])
 
     leading = fitted.describeTopics(_WORDS_SHOWN).select("topic", F.posexplode("termIndices").alias("rank", "feature"))
