@@ -9,7 +9,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.sql import functions as F
 
+from tramfolio.papers import topic_fitting
 from tramfolio.papers.topic_fitting import fit_topics
 from tramfolio.papers.topics import paper_topics
 from tramfolio.sources.tables import Table
@@ -39,3 +41,21 @@ def test_papers_are_not_fitted_one_by_one_and_their_model_loads(spark, tmp_path,
     stored = PipelineModel.load(f"{table.latest_folder()}/model")
     again = stored.transform(spark.createDataFrame([(["gradient"],)], "tokens array<string>")).first()
     assert list(again.topicDistribution) == pytest.approx(found.topic_mix)
+
+
+def test_every_core_gets_its_share_of_texts_that_arrive_in_one_partition(spark, monkeypatch):
+    shares, summed_evidence = [], topic_fitting._summed_evidence
+
+    def recorded(drawn, shared):
+        per_task = drawn.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        shares.extend(row["count"] for row in per_task.collect())
+        return summed_evidence(drawn, shared)
+
+    monkeypatch.setattr(topic_fitting, "_summed_evidence", recorded)
+    cores = spark.sparkContext.defaultParallelism
+    made_up = spark.range(500 * cores, numPartitions=1).select(F.array(F.col("id").cast("string")).alias("tokens"))
+    texts = HashingTF(numFeatures=16, binary=True, inputCol="tokens", outputCol="hashed").transform(made_up)
+    allocation = LDA(k=2, maxIter=1, subsamplingRate=1.0, seed=7, docConcentration=[0.8], topicConcentration=0.02)
+    fit_topics(allocation, texts, "hashed", np.ones(16))
+    assert len(shares) == cores
+    assert max(shares) < 1.5 * min(shares)

@@ -6,11 +6,13 @@ hundreds at once in NumPy. The method and the random draws are the same, so a se
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.mllib.common import _py2java
 from pyspark.mllib.linalg import DenseMatrix, DenseVector
@@ -34,29 +36,45 @@ def fit_topics(allocation: LDA, texts: DataFrame, column: str, weights: np.ndarr
     ship_library(spark)
     prior = np.resize(allocation.getDocConcentration(), topics)
     seeds = spark._jvm.java.util.Random(allocation.getSeed())
-    counts, updates = _starting_values(spark, seeds.nextLong(), topics * len(weights)).reshape(topics, -1), 0
+    counts = _starting_values(spark, seeds.nextLong(), topics * len(weights)).reshape(topics, -1)
     words = texts.select(F.monotonically_increasing_id().alias("text"), F.unwrap_udt(column)["indices"].alias("words"))
-    words = words.withColumn("task", F.spark_partition_id()).persist()
-    try:
-        tasks = range(words.rdd.getNumPartitions())
+    with ExitStack() as cleanup:
+        words = words.withColumn("part", F.spark_partition_id()).persist()
+        cleanup.callback(words.unpersist)
+        draws, start_seeds = [], []
         for _ in range(allocation.getMaxIter()):
-            drawn = words.sample(True, allocation.getSubsamplingRate(), seeds.nextLong())
-            if drawn.isEmpty():
-                continue
-            seed, updates = seeds.nextLong(), updates + 1
-            starts = [_starting_values(spark, seed + task, topics) for task in tasks]
+            drawn = words.select("text").sample(True, allocation.getSubsamplingRate(), seeds.nextLong())
+            if not drawn.isEmpty():
+                draws.append(drawn)
+                start_seeds.append(seeds.nextLong())
+        parts, dealt = range(words.rdd.getNumPartitions()), _dealt_out(words, draws).persist()
+        cleanup.callback(dealt.unpersist)
+        for step, seed in enumerate(start_seeds):
+            drawn = dealt.select("words", "part", F.col(f"copies_{step}").alias("copies")).where("copies > 0")
+            starts = np.stack([_starting_values(spark, seed + part, topics) for part in parts])
             affinities = _exp_digamma(counts) / _exp_digamma(counts.sum(axis=1, keepdims=True))
             shared = spark.sparkContext.broadcast((affinities.T.copy(), weights, prior, starts))
             evidence = _summed_evidence(drawn, shared) * affinities / allocation.getSubsamplingRate()
             shared.destroy()
             if evidence.any():
-                rate = (allocation.getLearningOffset() + updates) ** -allocation.getLearningDecay()
+                rate = (allocation.getLearningOffset() + step + 1) ** -allocation.getLearningDecay()
                 counts = (1 - rate) * counts + rate * (evidence + allocation.getTopicConcentration())
-    finally:
-        words.unpersist()
     return _as_model(spark, allocation, counts, prior)
 
 
+def _dealt_out(words: DataFrame, draws: Sequence[DataFrame]) -> DataFrame:
+    """The texts in an equal share per core, with how often each step draws them in ``copies_<step>``.
+
+    The draws depend on the partitions in which the texts arrive, but every step would wait for the largest of those.
+    """
+    marked = [drawn.withColumn("step", F.lit(step)) for step, drawn in enumerate(draws)]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked, words)
+    copies = [F.count_if(F.col("step") == step).alias(f"copies_{step}") for step in range(len(draws))]
+    own = [F.first(name, ignorenulls=True).alias(name) for name in ("words", "part")]
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "text").groupBy("text").agg(*own, *copies)
+
+
 def _summed_evidence(drawn: DataFrame, shared: Broadcast) -> np.ndarray:
     """Per topic and word, how much all drawn texts use it there. Each task sends one row per topic to be added up."""
 
@@ -64,11 +82,11 @@ def _summed_evidence(drawn: DataFrame, shared: Broadcast) -> np.ndarray:
         affinities, weights, prior, starts = shared.value
         evidence, task = np.zeros(affinities.shape[::-1]), None
         for batch in batches:
-            task = batch["task"][0].as_py()
-            for words, present, copies in _blocks(batch):
+            task, parts, copies = TaskContext.get().partitionId(), batch["part"].to_numpy(), batch["copies"].to_numpy()
+            for block, words, present in _blocks(batch["words"]):
                 of_words, amounts = affinities[words], weights[words] * present
-                mixes = _settled_mixes(of_words, amounts, prior, starts[task])
-                ratios = _ratios(of_words, amounts, mixes) * copies[:, None]
+                mixes = _settled_mixes(of_words, amounts, prior, starts[parts[block]])
+                ratios = _ratios(of_words, amounts, mixes) * copies[block, None]
                 for of_topic, shares in zip(evidence, mixes.T):
                     np.add.at(of_topic, words.ravel(), (ratios * shares[:, None]).ravel())
         if task is not None:
@@ -84,23 +102,21 @@ def _summed_evidence(drawn: DataFrame, shared: Broadcast) -> np.ndarray:
     return np.stack([np.frombuffer(values) for _, values in sorted(totals)])
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts of similar length as padded rows of words, with the places in use and how often each text was drawn."""
-    _, rows, copies = np.unique(batch["text"].to_numpy(), return_index=True, return_counts=True)
-    offsets, words = batch["words"].offsets.to_numpy(), batch["words"].values.to_numpy().astype(np.intp)
-    firsts, lengths = offsets[rows], np.diff(offsets)[rows]
+def _blocks(texts: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts of similar length: their numbers, their padded rows of words and the places in use."""
+    offsets, words = texts.offsets.to_numpy(), texts.values.to_numpy().astype(np.intp)
+    lengths = np.diff(offsets)
     waiting = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
     while len(waiting):
         places = np.arange(lengths[waiting[0]])
         block, waiting = np.split(waiting, [_WORDS_PER_BLOCK // len(places) + 1])
         present = places < lengths[block, None]
-        yield words[firsts[block, None] + places * present], present, copies[block]
+        yield block, words[offsets[block, None] + places * present], present
 
 
-def _settled_mixes(of_words: np.ndarray, amounts: np.ndarray, prior: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _settled_mixes(of_words: np.ndarray, amounts: np.ndarray, prior: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Each text's leaning to the topics, up to a factor, as of the iteration in which that text settles."""
     texts, is_open = np.arange(len(amounts)), np.ones(len(amounts), bool)
-    counts = np.tile(start, (len(texts), 1))
     mixes, settled = _exp_digamma(counts), np.empty_like(counts)
     while len(texts):
         before, counts = counts, mixes * (_ratios(of_words, amounts, mixes)[:, None, :] @ of_words)[:, 0] + prior

@@ -59,7 +59,8 @@ def paper_topics(
     with model.commit(replace=True) as commit:
         pipeline.save(f"{commit.folder}/model")
 
-    mixed = evaluate_once(pipeline.transform(texts), mix=vector_to_array(F.col("topicDistribution")))
+    dealt = texts.repartition(spark.sparkContext.defaultParallelism, "arxiv_id")
+    mixed = evaluate_once(pipeline.transform(dealt), mix=vector_to_array(F.col("topicDistribution")))
     has_words = F.array_max("mix") > 0
     main_topic = F.when(has_words, F.array_position("mix", F.array_max("mix")) - 1).cast("int")
     return mixed.select(
