@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tramfolio.session import setting
 from tramfolio.sources.filesystem import FileSystem
 from tramfolio.sources.tables import ROWS, Table
 from tramfolio.streaming.job import StreamJob
@@ -16,6 +17,9 @@ from tramfolio.streaming.job import StreamJob
 DEFAULT_DELIVERIES = 3
 DEFAULT_BATCH_BYTES = 8 << 30
 
+# Each open file buffers a row group. A task that meets this many deliveries sorts its remaining rows instead.
+_OPEN_DELIVERIES = 8
+
 
 def follow_inbox(
     spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int | None = DEFAULT_BATCH_BYTES
@@ -43,7 +47,9 @@ class Replay:
         if not self._waiting.exists():
             cuts = archive.approxQuantile(order, [part / deliveries for part in range(1, deliveries)], 0.001)
             delivery = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
-            self._waiting.replace(archive.withColumn("delivery", delivery), partition_by=["delivery"])
+            # With only one file open, a task would sort all its rows by delivery, and spill them if its split is large.
+            with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_DELIVERIES)):
+                self._waiting.replace(archive.withColumn("delivery", delivery), partition_by=["delivery"])
         self._files.make_folder(self._inbox)
         # The files of one delivery are in no order among themselves, so a batch takes it whole.
         self.stream = follow_inbox(spark, self._inbox, archive.schema, batch_bytes=None)
