@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramfolio.operators.joins import join_lookup
@@ -163,17 +163,14 @@ class DelayedTripAlerts(StreamJob):
     _COUNTS = "trip_id string, late_events bigint"
 
     def __init__(self, events: DataFrame, path: str, min_events: int = DELAYED_FROM_EVENTS) -> None:
-        super().__init__(events.where(is_late()), path)
+        late = events.where(is_late()).select("trip_id", "line_name", "row_no", "stop_name", "scheduled", "actual")
+        super().__init__(late, path)
         self._min_events = min_events
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
-        earliest = materialize(top_per_key(batch, ["trip_id"], ["row_no"], self._min_events, "rank"), "late-events")
-        new_counts = earliest.groupBy("trip_id").agg(F.count("*").alias("late_events"))
-        before = self._summed(read_state(self.table, self._COUNTS, "late_counts", earliest.select("trip_id")))
-        triggers = earliest.join(before, "trip_id", "left").where(
-            F.col("rank") + F.coalesce("late_events", F.lit(0)) == self._min_events
-        )
-        commit.write(triggers.drop("rank", "late_events"))
+        decisive = materialize(self._decisive(batch), "late-events")
+        new_counts = decisive.where("is_last").select("trip_id", F.col("rank").cast("bigint").alias("late_events"))
+        commit.write(decisive.where("is_trigger").select(batch.columns))
         write_state(commit, new_counts, "late_counts", "trip_id")
 
     @classmethod
@@ -186,6 +183,17 @@ class DelayedTripAlerts(StreamJob):
             commit.write(self.table.read(self._ALERTS, commits=commits))
             write_state(commit, counts, "late_counts", "trip_id")
 
+    def _decisive(self, late: DataFrame) -> DataFrame:
+        """Per trip, the event that triggers its alert and the last one counted, found in one shuffle of the events."""
+        earliest = top_per_key(late, ["trip_id"], ["row_no"], self._min_events, "rank")
+        before = self._summed(read_state(self.table, self._COUNTS, "late_counts", late.select("trip_id")))
+        roles = {
+            "is_trigger": F.col("rank") + F.coalesce("late_events", F.lit(0)) == self._min_events,
+            "is_last": F.col("rank") == F.max("rank").over(Window.partitionBy("trip_id")),
+        }
+        judged = earliest.join(before, "trip_id", "left").withColumns(roles)
+        return judged.where("is_trigger OR is_last").drop("late_events")
+
     @staticmethod
     def _summed(counts: DataFrame) -> DataFrame:
         return counts.groupBy("trip_id").agg(F.sum("late_events").alias("late_events"))
