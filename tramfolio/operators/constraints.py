@@ -148,7 +148,8 @@ def contenders(
     Valid rows whose key is among those ``taken`` are left out. The rows of a dated table can be given the ``inherited``
     columns of the parent that leads their key. Within ``joining_in_place`` they are not shuffled again for that.
     """
-    rows = typed(_flag_unknown_parents(raw, spec, parents).withColumn("raw_record", F.struct(*raw.columns)), spec)
+    checked = [field for field in spec.child_fields if not (inherited and field.name == spec.key[0])]
+    rows = typed(_flag_unknown_parents(raw, checked, parents).withColumn("raw_record", F.struct(*raw.columns)), spec)
     rows = rows.withColumn("raw_record", F.when(F.col("reason").isNotNull(), F.to_json("raw_record")))
     rows = rows.withColumn("_taken", F.lit(False))
     if taken is not None:
@@ -251,7 +252,7 @@ def _findings(raw: DataFrame, spec: TableSpec, checks: dict[str, Column], findin
 
 
 def _first_flagged_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
-    rows, place = _gathered_by_day(valid_rows(_flag_unknown_parents(raw, spec, parents), spec), spec, raw)
+    rows, place = _gathered_by_day(valid_rows(_flag_unknown_parents(raw, spec.child_fields, parents), spec), spec, raw)
     return first_per_key(rows, [*place, *spec.key], arrival_order(raw, spec)).drop(*place)
 
 
@@ -274,25 +275,30 @@ def _gathered_by_day(rows: DataFrame, spec: TableSpec, raw: DataFrame, *apart: s
 def _with_inherited(
     gathered: DataFrame, raw: DataFrame, spec: TableSpec, parents: Tables, columns: Sequence[str]
 ) -> DataFrame:
-    """Add columns of the parent that leads the key. The rows of a large one are sent to the slices that name them."""
+    """Add columns of the parent that leads the key. The rows of a large one are sent to the slices that name them.
+
+    The same lookup gives ``_unknown_<name>``, so this parent needs no check of its own.
+    """
     (field,) = (field for field in spec.child_fields if field.name == spec.key[0])
-    parent = parents(field.parent).select(field.name, *columns)
+    parent = parents(field.parent).select(field.name, *columns, F.lit(True).alias("_found"))
     if is_small(parent):
-        return gathered.join(F.broadcast(parent), field.name, "left")
-    named = converted_keys(raw, spec).select(field.name, F.col(spec.dated_by).cast("date").alias(spec.dated_by))
-    per_day = named.distinct().join(narrowed(parent, named, field.name), field.name)
-    per_day, place = _gathered_by_day(per_day, spec, raw)
-    return gathered.join(per_day.drop(spec.dated_by).hint("shuffle_hash"), [*place, field.name], "left")
+        joined = gathered.join(F.broadcast(parent), field.name, "left")
+    else:
+        named = converted_keys(raw, spec).select(field.name, F.col(spec.dated_by).cast("date").alias(spec.dated_by))
+        per_day = named.distinct().join(narrowed(parent, named, field.name), field.name)
+        per_day, place = _gathered_by_day(per_day, spec, raw)
+        joined = gathered.join(per_day.drop(spec.dated_by).hint("shuffle_hash"), [*place, field.name], "left")
+    return joined.withColumn(f"_unknown_{field.name}", F.isnull("_found") & F.isnotnull(field.name)).drop("_found")
 
 
-def _flag_unknown_parents(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
-    """Add ``_unknown_<name>`` to raw rows, for each field that has a parent.
+def _flag_unknown_parents(raw: DataFrame, fields: Sequence[Field], parents: Tables) -> DataFrame:
+    """Add ``_unknown_<name>`` to raw rows, for each of some fields that have a parent.
 
     A small parent is broadcast. A large one is compared with the distinct values that the rows name, and only the
     rows that may hold an unknown value are then shuffled to make sure. That reads the rows several times.
     """
     rows, unknown = raw, {}
-    for field in spec.child_fields:
+    for field in fields:
         known, value = parents(field.parent).select(F.col(field.name).alias("_value")), _value(field)
         if is_small(known):
             rows = rows.join(F.broadcast(known), value == F.col("_value"), "left")
