@@ -260,7 +260,8 @@ def _gathered_by_day(rows: DataFrame, spec: TableSpec, raw: DataFrame, *apart: s
     """Shuffle the rows of a dated table into slices of days, and name the columns that tell a row's slice.
 
     All rows of a key lie in one slice, so this one shuffle serves both to choose among them and to write by day.
-    A large input gets tasks in proportion to its size, so that they do not spill.
+    A large input gets tasks in proportion to its size, so that they do not spill. Its slices are dealt out in turn,
+    because a hash of so few would give some tasks more than twice their share.
     """
     if not spec.dated_by:
         return rows, []
@@ -269,7 +270,10 @@ def _gathered_by_day(rows: DataFrame, spec: TableSpec, raw: DataFrame, *apart: s
     slices = min(source_bytes(raw) // _BYTES_PER_SLICE + 1, most)
     place = {"_day": F.col(spec.dated_by).cast("date"), "_slice": F.pmod(F.xxhash64(spec.key[0], *apart), slices)}
     placed = rows.withColumns(place)
-    return (placed.repartition(tasks, *place) if tasks > cores else placed.repartition(*place)), list(place)
+    if tasks <= cores:
+        return placed.repartition(*place), list(place)
+    turn = F.coalesce(F.unix_date("_day"), F.lit(0)).cast("bigint") * slices + F.col("_slice")
+    return placed.withColumn("_slice", F.pmod(turn, tasks).cast("int")).repartitionById(tasks, "_slice"), list(place)
 
 
 def _with_inherited(
