@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramfolio.functions.csv_text import ends_in_quotes, split_fields, split_records, unquote
@@ -13,6 +13,9 @@ from tramfolio.operators.running import highest, previous, running, total
 from tramfolio.sources.filesystem import FileSystem
 from tramfolio.sources.scratch import materialize, release
 
+# In columns of their own, fields compress better than in one list, and a pass reads only those that it needs.
+_LEADING_FIELDS = [f"field_{place}" for place in range(12)]
+
 
 def read_csv_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read UTF-8 CSV with a header as ``row_no`` and ``columns`` of raw text; parts must have equal headers.
@@ -27,18 +30,19 @@ def read_csv_table(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
     )
     numbered = _numbered(_records(lines))
 
-    headers = numbered.where("is_header").groupBy("fields").agg(F.min("file").alias("file")).orderBy("file").take(2)
+    names = F.concat(F.array_compact(F.array(*_LEADING_FIELDS)), "further_fields").alias("fields")
+    headers = numbered.where("is_header").groupBy(names).agg(F.min("file").alias("file")).orderBy("file").take(2)
     places = {name: place for place, name in enumerate(headers[0].fields if headers else [])}
     if missing := [column for column in columns if column not in places]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     if len(headers) > 1:
         raise ValueError(f"the header of {headers[1].file} differs from that of the other parts")
-    values = [F.nullif(F.get("fields", places[column]), F.lit("")).alias(column) for column in columns]
+    values = [F.nullif(_field(places[column]), F.lit("")).alias(column) for column in columns]
     return numbered.where("NOT is_header").select("row_no", *values)
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """Each record's ``fields``, its ``file`` and ``split``, and a ``serial`` that has no gaps in a split.
+    """Each record's fields, its ``file`` and ``split``, and a ``serial`` that has no gaps in a split.
 
     One pass takes every line to start a record. Only the files for which that proves wrong are stitched.
     """
@@ -46,14 +50,26 @@ def _records(lines: DataFrame) -> DataFrame:
     fields = F.transform(split_fields(F.col("text")), unquote).alias("fields")
     texts = F.when(line.contains("\r") | (line == ""), split_records(line)).otherwise(F.array(line))
     split = lines.withColumn("spans_lines", ends_in_quotes(line)).withColumn("text", F.explode(texts))
-    by_line = materialize(split.select("file", "split", serial, fields, "spans_lines"), "csv-records")
+    by_line = materialize(_spread(split.select("file", "split", serial, fields, "spans_lines")), "csv-records")
     spanning = by_line.where("spans_lines").select("file").distinct()
     if spanning.isEmpty():
         return by_line
     spanning = materialize(spanning, "csv-files")
     stitched = _stitched(join_lookup(lines.select("*", serial), spanning, ["file"], "left_semi"))
     others = join_lookup(by_line, spanning, ["file"], "left_anti").drop("spans_lines")
-    return others.unionByName(stitched.select("file", F.lit(0).alias("split"), "serial", fields))
+    return others.unionByName(_spread(stitched.select("file", F.lit(0).alias("split"), "serial", fields)))
+
+
+def _spread(records: DataFrame) -> DataFrame:
+    """Give each of the leading ``fields`` a column, which is null if the record ends before it."""
+    leading = {name: F.get("fields", place) for place, name in enumerate(_LEADING_FIELDS)}
+    further = F.slice("fields", len(leading) + 1, F.size("fields"))
+    return records.withColumns({**leading, "further_fields": further}).drop("fields")
+
+
+def _field(place: int) -> Column:
+    further = place - len(_LEADING_FIELDS)
+    return F.col(_LEADING_FIELDS[place]) if further < 0 else F.get("further_fields", further)
 
 
 def _numbered(records: DataFrame) -> DataFrame:
