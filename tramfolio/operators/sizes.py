@@ -27,6 +27,14 @@ def sorting_tasks(rows: DataFrame) -> int:
     return cores * (math.ceil(size / wave_bytes) if 0 < size < _UNKNOWN_FROM_BYTES else 1)
 
 
+def in_one_wave(rows: DataFrame) -> DataFrame:
+    """The rows in one task per core, for grouping by a key whose values are spread over all files.
+
+    Every task shuffles each group that it meets. With a task per split, both their numbers grow with the input.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether rows that are selected from their sources, and not multiplied, are within the limit for broadcasts."""
     return source_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tramfolio.functions.times import time_of_day_between
 from tramfolio.operators.joins import join_lookup
+from tramfolio.operators.sizes import in_one_wave
 from tramfolio.transit.measures import (
     DELAYED_FROM_EVENTS,
     LATE_AFTER_SECONDS,
@@ -83,7 +84,7 @@ def avg_ridership_by_line(trips: DataFrame, stop_events: DataFrame) -> DataFrame
 
 def busiest_stops(stop_events: DataFrame, limit: int = 10) -> DataFrame:
     """The stops with the most boardings plus alightings; names settle ties."""
-    totals = stop_events.groupBy("stop_name").agg(F.sum(activity()).alias("total_activity"))
+    totals = in_one_wave(stop_events).groupBy("stop_name").agg(F.sum(activity()).alias("total_activity"))
     return totals.orderBy(F.desc("total_activity"), "stop_name").limit(limit)
 
 
@@ -112,7 +113,7 @@ def delayed_trips(
 
 def above_average_stops(stop_events: DataFrame) -> DataFrame:
     """The stops whose total boardings are strictly above the mean of all stops that have events."""
-    totals = stop_events.groupBy("stop_name").agg(F.sum("passengers_on").alias("total_boardings"))
+    totals = in_one_wave(stop_events).groupBy("stop_name").agg(F.sum("passengers_on").alias("total_boardings"))
     exact = F.col("total_boardings").cast("decimal(19,0)")
     overall = totals.agg(F.struct(F.count("*").alias("stops"), F.sum(exact).alias("boardings"))).scalar()
     # Multiplying instead of dividing keeps the comparison with the mean exact.
