@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Rows take some fifty times as much memory while they are grouped and sorted as they do in compressed files.
 TASK_BYTES_SETTING = "spark.tramfolio.taskBytes"
 DEFAULT_TASK_BYTES = 8 << 20
 
+# A task that only sorts holds this many times as much input as one that groups and sorts.
+_PLAIN_SORT_FACTOR = 4
+
 _UNKNOWN_FROM_BYTES = 1 << 50
 
 
@@ -35,6 +38,15 @@ def in_one_wave(rows: DataFrame) -> DataFrame:
     return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def with_sortable_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session, whose scans give a task no more than it can sort without spilling."""
+    most = _PLAIN_SORT_FACTOR * int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    current = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.files.maxPartitionBytes", min(most, current))
+    return copy
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether rows that are selected from their sources, and not multiplied, are within the limit for broadcasts."""
     return source_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

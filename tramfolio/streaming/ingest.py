@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramfolio.operators.constraints import Tables, TableSpec, joining_in_place
+from tramfolio.operators.sizes import with_sortable_splits
 from tramfolio.sources.tables import Commit, Table
 from tramfolio.streaming.job import StreamJob
 from tramfolio.transit.increments import REFUSED_FILES, REFUSED_FILES_SCHEMA, triage_increment
@@ -31,6 +33,7 @@ class TableIngest(StreamJob):
     def __init__(self, raw: DataFrame, spec: TableSpec, parents: Tables, warehouse: str) -> None:
         super().__init__(raw, f"{warehouse}/{spec.name}")
         self._spec = spec
+        self._sortable = with_sortable_splits(raw.sparkSession)
         self._parents = {field.parent: parents(field.parent) for field in spec.child_fields}
         self._inherited = _TRIP_COLUMNS if TRIPS in self._parents else ()
         self._changes_schema = ", ".join([_stored_schema(spec), *(f"{column} string" for column in self._inherited)])
@@ -39,7 +42,8 @@ class TableIngest(StreamJob):
         with joining_in_place(batch):
             triaged = triage_increment(batch, self._spec, self._parents.__getitem__, self.table, self._inherited)
             write_triaged(commit, triaged.withColumn("source", F.lit(LIVE)), self._spec, gathered=True)
-        commit.write(commit.read(self._changes_schema), _CHANGES)
+        # Each split becomes a row group, which the tasks of a view cannot divide among them.
+        commit.write(replace(commit, spark=self._sortable).read(self._changes_schema), _CHANGES)
 
     def consolidate(self, commits: Sequence[int]) -> None:
         with self.table.fold(commits) as commit:
@@ -51,9 +55,10 @@ class TableIngest(StreamJob):
     def read(cls, table: Table) -> DataFrame:
         return table.read(_stored_schema(table_named(table.path.rpartition("/")[2])))
 
-    def accepted(self) -> DataFrame:
-        """The accepted rows as a stream, for live views to follow."""
-        return self.table.follow(self._changes_schema, _CHANGES)
+    def accepted(self, sortable: bool = False) -> DataFrame:
+        """The accepted rows as a stream, for live views to follow. If ``sortable``, it is read in bounded splits."""
+        table = Table(self._sortable, self.table.path) if sortable else self.table
+        return table.follow(self._changes_schema, _CHANGES)
 
 
 def _stored_schema(spec: TableSpec) -> str:

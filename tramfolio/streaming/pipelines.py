@@ -63,7 +63,8 @@ def trip_pipeline(raw_trips: DataFrame, raw_events: DataFrame, feed: Feed, out_d
     inputs = f"{out_dir}/trip_progress_inputs"
     trips = TableIngest(raw_trips, TRIPS, feed.table, inputs)
     events = TableIngest(raw_events, STOP_EVENTS.without_parent(TRIPS), feed.table, inputs)
-    return [trips, events, TripProgress(trips.accepted(), events.accepted(), f"{out_dir}/trip_progress")]
+    # Spark finds the greatest of texts by sorting, so each task of the board sorts all the events that it reads.
+    return [trips, events, TripProgress(trips.accepted(), events.accepted(sortable=True), f"{out_dir}/trip_progress")]
 
 
 def paper_pipeline(spark: SparkSession, inbox: str, out_dir: str) -> list[StreamJob]:
