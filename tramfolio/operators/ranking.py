@@ -18,8 +18,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
 def first_per_free_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], taken: str, count_as: str | None = None
 ) -> DataFrame:
-    """Like ``first_per_key``, but without the keys that have a row in which the column ``taken`` is true."""
-    return _one_per_key(rows, keys, order, F.min_by, count_as, taken).where(~F.col(taken)).drop(taken)
+    """Like ``first_per_key``, but without the keys that have a row in which the column ``taken`` is true.
+
+    Every picked column takes a copy of the row's place through the shuffle. Values that include text are therefore
+    picked as one, which loses nothing because Spark aggregates text by sorting in any case.
+    """
+    values = rows.drop(*keys, *order, taken)
+    packed = values.columns if "string" in dict(values.dtypes).values() else []
+    narrow = rows.withColumn("_values", F.struct(*packed)).drop(*packed) if packed else rows
+    free = _one_per_key(narrow, keys, order, F.min_by, count_as, taken).where(~F.col(taken))
+    names = [name for name in (*rows.columns, count_as) if name and name != taken]
+    return free.select(*[F.col("_values")[name].alias(name) if name in packed else name for name in names])
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
