@@ -21,7 +21,7 @@ from tramfolio.operators.joins import join_lookup
 from tramfolio.operators.projection import evaluate_once
 from tramfolio.operators.ranking import first_per_free_key, first_per_key
 from tramfolio.operators.sieves import narrowed, sieve_of, sifted
-from tramfolio.operators.sizes import is_small, sorting_tasks, source_bytes
+from tramfolio.operators.sizes import in_one_wave, is_small, sorting_tasks, source_bytes
 from tramfolio.session import setting
 from tramfolio.sources.scratch import materialize
 
@@ -308,7 +308,7 @@ def _flag_unknown_parents(raw: DataFrame, fields: Sequence[Field], parents: Tabl
             rows = rows.join(F.broadcast(known), value == F.col("_value"), "left")
             rows = rows.withColumn(f"_unknown_{field.name}", F.isnull("_value") & value.isNotNull()).drop("_value")
         else:
-            named = raw.select(value.alias("_value"))
+            named = in_one_wave(raw.select(value.alias("_value")))
             if source_bytes(known) > source_bytes(raw):
                 known = narrowed(known, named, "_value")
             unknown[field] = materialize(named.distinct().join(known, "_value", "left_anti"), "unknown").dropna()
