@@ -21,6 +21,10 @@ def brute_force(vectors, queries, k, metric):
         yield from ((query, rank, other, scores[other].item()) for rank, other in enumerate(ranked[:k], start=1))
 
 
+def block(vectors):
+    return search._Block.of(pa.table({"id": np.arange(len(vectors)), "vector": list(vectors)}), vectors.shape[1])
+
+
 @pytest.mark.parametrize("width", [1, 2, 7, 64, 100])
 def test_bounds_never_exceed_the_distance(width):
     vectors = np.random.default_rng(width).normal(size=(200, width))
@@ -39,6 +43,33 @@ def test_most_pairs_of_clustered_vectors_need_no_exact_distance(monkeypatch):
     assert sum(compared) < 0.15 * 100 * 4000
 
 
+def test_segment_statistics_alone_rule_out_other_clusters():
+    chance = np.random.default_rng(0)
+    vectors = chance.normal(size=(40, 64))[np.arange(800) % 40] + 0.1 * chance.normal(size=(800, 64))
+    both, every = block(vectors), np.arange(800)
+    row, column = np.hstack(list(search._survivors(both, every, both, every, np.full(800, -4.0), EUCLIDEAN)))
+    assert (row % 40 == column % 40).all() and len(row) == 800 * 20
+
+
+@pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN])
+def test_few_pairs_of_evenly_spread_vectors_are_scored_one_by_one(monkeypatch, metric):
+    vectors = np.random.default_rng(0).integers(-100, 100, (8000, 96))
+    compared, exact = [], search._scores
+    monkeypatch.setattr(search, "_scores", lambda *pairs: compared.append(len(pairs[0])) or exact(*pairs))
+    search._search(block(vectors[:100]), block(vectors), 10, metric)
+    assert sum(compared) < 0.03 * 100 * 8000
+
+
+@pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN])
+@pytest.mark.parametrize("offset", [0, 1500, 1600, 10**9, 0.5])
+def test_rounding_in_the_bounds_loses_no_neighbour_and_breaks_no_tie(metric, offset):
+    # The offsets lead to either side of what single precision holds, and beyond double precision.
+    vectors = offset + np.random.default_rng(2).integers(-1, 2, (2000, 7))
+    row, column, score = search._search(block(vectors[:300]), block(vectors), 9, metric)
+    expected = [(query, other, value) for query, _, other, value in brute_force(vectors, range(300), 9, metric)]
+    assert list(zip(row.tolist(), column.tolist(), score.tolist())) == expected
+
+
 @pytest.mark.parametrize("metric, schema", [(INNER_PRODUCT, INTEGERS), (EUCLIDEAN, INTEGERS), (EUCLIDEAN, FLOATS)])
 def test_matches_brute_force_across_blocks_with_ties_and_a_hot_vector(spark, metric, schema):
     chance = np.random.default_rng(1)

Score far fewer pairs one by one in top_k_search

Symptom: top_k_search took 1621 CPU seconds a GB on 51,282 vectors, 1162 of them in Python.
Evidence: In a profile, copying and scoring both vectors of each pair that the segment bounds left took about half of the search; most of the rest rebuilt limits and masks at every level.
Fix: Refine the bounds down to segments of one component while many pairs remain, work out a tile's limits once, take bounds of small integers in single precision, and rank only when enough new pairs have come. Scores are computed as before.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 309 -> 211 s, shuffle 0.13 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8287 -> 994 s, shuffle 0.69 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 359 -> 23 s, peak JVM execution memory of a task 171 -> 134 MB; with hot keys, at 0.6 GB of input CPU 290 -> 189 s, shuffle 0.15 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 139 -> 103 MB.

@@ -3,6 +3,9 @@
 Cut two vectors into equal segments. The distance between their segments' means and deviations, weighted by the
 segment length, never exceeds the distance between the vectors, and comes closer to it as the segments shrink. So a
 pair is dropped as soon as that bound, taken from coarse to fine, puts it behind the query's k-th best so far.
+
+Each level is one matrix product for many pairs. Refining ends when few enough are left to score them one by one, at
+the latest with segments of one component, whose bound is the distance itself but for rounding.
 """
 
 from __future__ import annotations
@@ -26,8 +29,16 @@ from tramfolio.workers import ship_library
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 
-_QUERIES_AT_ONCE = 64
+_QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 512
+_PAIRS_AT_ONCE = 512
+_LEAST_QUERIES_IN_BLOCK = 64
+
+# Scoring a pair on its own costs about as much as this many pairs do in a matrix product.
+_LONE_PAIR_COST = 64
+
+# Query rows, candidate rows and scores.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def top_k(
@@ -64,7 +75,8 @@ def top_k(
     )
     width = max(query_width or 1, width or 1)
     candidate_blocks = max(1, math.ceil(count * width / block_values))
-    to_fill_cores = min(2 * spark.sparkContext.defaultParallelism / candidate_blocks, query_count / _QUERIES_AT_ONCE)
+    cores = spark.sparkContext.defaultParallelism
+    to_fill_cores = min(2 * cores / candidate_blocks, query_count / _LEAST_QUERIES_IN_BLOCK)
     query_blocks = max(1, math.ceil(max(query_count * width / block_values, to_fill_cores)))
 
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
@@ -126,23 +138,43 @@ def _dealt(rows: DataFrame, own: str, blocks: dict[str, int]) -> DataFrame:
     return repeated.repartition(shuffle_partitions(rows.sparkSession), *blocks)
 
 
-def _search(queries: _Block, candidates: _Block, k: int, metric: str) -> list[np.ndarray]:
-    """The best pairs of two blocks, as query rows, candidate rows and scores."""
+def _search(queries: _Block, candidates: _Block, k: int, metric: str) -> _Pairs:
+    """The best pairs of two blocks."""
+    queries, candidates = _for_bounds(queries, candidates)
     nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.vectors.dtype))
     to_beat, found = np.full(len(queries.ids), -np.inf), [nothing]
     for rows in _strips(len(queries.ids), _QUERIES_AT_ONCE, _QUERIES_AT_ONCE):
-        best = nothing
+        held, unranked = [nothing], 0
         for columns in _strips(len(candidates.ids), k + 1, _CANDIDATES_AT_ONCE):
-            row, column = _survivors(queries, rows, candidates, columns, to_beat, metric)
-            score = _scores(queries.vectors[row], candidates.vectors[column], metric)
-            good = score >= to_beat[row]
-            row, column, score = (np.append(old, new[good]) for old, new in zip(best, (row, column, score)))
-            order = np.lexsort((column, -score, row))
-            rank = ranges(1, np.diff(equal_runs(row[order])))
-            to_beat[row[order[rank == k]]] = score[order[rank == k]]
-            best = tuple(values[order[rank <= k]] for values in (row, column, score))
-        found.append(best)
-    return [np.concatenate(parts) for parts in zip(*found)]
+            for row, column in _survivors(queries, rows, candidates, columns, to_beat, metric):
+                score = _scores(queries.vectors[row], candidates.vectors[column], metric)
+                good = (score >= to_beat[row]) & (queries.ids[row] != candidates.ids[column])
+                held.append((row[good], column[good], score[good]))
+                unranked += np.count_nonzero(good)
+            # Ranking sorts the best pairs so far again, which only pays once as many new ones have come.
+            if unranked >= k * len(rows):
+                held, unranked = [_best(held, k, to_beat)], 0
+        found.append(_best(held, k, to_beat))
+    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def _for_bounds(*blocks: _Block) -> Iterator[_Block]:
+    """The blocks with their vectors as the last level, and all levels in the lowest precision that suits both."""
+    # Single precision holds the products of small integers. Any other values might overflow or blur in it.
+    small = all(block.vectors.dtype.kind == "i" and block.squares.max(initial=0) < 1 << 24 for block in blocks)
+    for block in blocks:
+        levels = [*block.levels, block.vectors]
+        yield block._replace(levels=[level.astype(np.float32 if small else np.float64, copy=False) for level in levels])
+
+
+def _best(held: list[_Pairs], k: int, to_beat: np.ndarray) -> _Pairs:
+    """Each query's ``k`` best pairs, of equal ones the earliest. Raises ``to_beat`` to the score of the k-th."""
+    row, column, score = (np.concatenate(parts) for parts in zip(*held))
+    order = np.lexsort((-score, row))
+    rank = ranges(1, np.diff(equal_runs(row[order])))
+    last, kept = order[rank == k], order[rank <= k]
+    to_beat[row[last]] = score[last]
+    return row[kept], column[kept], score[kept]
 
 
 def _strips(count: int, first: int, most: int) -> Iterator[np.ndarray]:
@@ -155,18 +187,37 @@ def _strips(count: int, first: int, most: int) -> Iterator[np.ndarray]:
 
 def _survivors(
     queries: _Block, rows: np.ndarray, candidates: _Block, columns: np.ndarray, to_beat: np.ndarray, metric: str
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose squared distance no level can prove too large for a score of ``to_beat``."""
-    alive = queries.ids[rows, None] != candidates.ids[columns]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In batches, the pairs whose squared distance no level can prove too large for a score of ``to_beat``."""
+    needed = _least_products(queries, rows, candidates, columns, to_beat, metric)
+    alive = np.ones(needed.shape, dtype=bool)
     for query_level, candidate_level in zip(queries.levels, candidates.levels):
-        squares = queries.squares[rows, None] + candidates.squares[columns]
-        allowed = squares - 2 * to_beat[rows, None] if metric == INNER_PRODUCT else -to_beat[rows, None]
-        # The bound is lowered by far more than rounding can have raised it.
-        alive &= squares * (1 - 1e-9) - 2 * query_level[rows] @ candidate_level[columns].T <= allowed
+        # Cutting out the closed rows and columns copies the others, which only pays if much goes.
         open_rows, open_columns = alive.any(axis=1), alive.any(axis=0)
-        rows, columns, alive = rows[open_rows], columns[open_columns], alive[open_rows][:, open_columns]
-    row, column = np.nonzero(alive)
-    return rows[row], columns[column]
+        if 2 * np.count_nonzero(open_rows) * np.count_nonzero(open_columns) <= alive.size:
+            rows, columns = rows[open_rows], columns[open_columns]
+            alive, needed = (values[open_rows][:, open_columns] for values in (alive, needed))
+        if _LONE_PAIR_COST * np.count_nonzero(alive) <= alive.size:
+            break
+        alive &= query_level.take(rows, axis=0) @ candidate_level.take(columns, axis=0).T >= needed
+    row, column = np.unravel_index(np.flatnonzero(alive), alive.shape)
+    for batch in _strips(len(row), _PAIRS_AT_ONCE, _PAIRS_AT_ONCE):
+        yield rows[row[batch]], columns[column[batch]]
+
+
+def _least_products(
+    queries: _Block, rows: np.ndarray, candidates: _Block, columns: np.ndarray, to_beat: np.ndarray, metric: str
+) -> np.ndarray:
+    """The inner product that a pair's statistics must reach at every level, if the pair is to score ``to_beat``.
+
+    At every level a vector's statistics are as long as the vector, so a limit on their distance is one on the product.
+    """
+    precision = queries.levels[0].dtype
+    # The limit is lowered by a share of the squared lengths that is more than rounding can take from a product.
+    slack = 1e-9 + (queries.vectors.shape[1] + 10) * float(np.finfo(precision).eps)
+    of_score, of_squares = (1, -slack / 2) if metric == INNER_PRODUCT else (1 / 2, (1 - slack) / 2)
+    by_query = of_score * to_beat[rows] + of_squares * queries.squares[rows]
+    return np.add.outer(by_query.astype(precision), (of_squares * candidates.squares[columns]).astype(precision))
 
 
 def _scores(queries: np.ndarray, candidates: np.ndarray, metric: str) -> np.ndarray:
