@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import table, with_clashing_columns
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, final_plan, rows
+from tests.test_large_parents import shuffled_rows
 from tramfolio.llm import top_k as search
 from tramfolio.llm.top_k import EUCLIDEAN, INNER_PRODUCT, segment_statistics, top_k
 
@@ -80,6 +82,27 @@ def test_matches_brute_force_across_blocks_with_ties_and_a_hot_vector(spark, met
     assert_same_rows(rows(found), brute_force(vectors, range(400), 7, metric))
 
 
+def test_candidates_are_shuffled_once_if_the_queries_fit_one_block(spark):
+    everything = table(spark, enumerate(np.random.default_rng(3).integers(-9, 9, (3000, 4)).tolist()), INTEGERS)
+    found = top_k(everything.where("vec_id < 200"), everything, 2)
+    assert len(rows(found)) == 400
+    assert shuffled_rows(found) <= 3000 + 200 + 400
+
+
+def test_every_pair_of_blocks_has_its_own_task(spark):
+    everything = table(spark, [(n, [n, 1]) for n in range(40)], INTEGERS)
+    plan = final_plan(top_k(everything.where("vec_id < 30"), everything, 2, block_values=20))
+    assert re.findall(r"Exchange shufflepartitionidpassthrough\(.*, (\d+)\)", plan) == ["12", "12"]
+
+
+@pytest.mark.parametrize(
+    "query_count, count, expected",
+    [(100, 100, (1, 1)), (1000, 10**6, (1, 16)), (10**6, 1000, (16, 1)), (10**5, 10**5, (4, 4))],
+)
+def test_idle_cores_are_filled_with_the_fewest_copies(query_count, count, expected):
+    assert tuple(search._block_counts(query_count, count, 100, 1, 10**8, 16).values()) == expected
+
+
 def test_odd_rows(spark):
     unusable = [(None, [9.0]), (10, None), (11, [None, 9.0]), (12, [math.nan]), (13, [9.0, math.inf])]
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, []), (4, [0.0, -1.0, 5.0])]

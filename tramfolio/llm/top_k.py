Copy fewer vectors to the tasks of top_k_search

Symptom: top_k_search shuffled 48 MB for a 21 MB table, and sorted, converted and summarised every candidate six times.
Evidence: Idle cores were filled by cutting the queries, so 51,282 candidates became 307,692 shuffled rows, and hashing put up to three pairs of blocks into one task.
Fix: Cut the side that costs fewer copies, and only while each task keeps enough work to pay for them. Every pair of blocks gets its own task, so the tasks grow in number with the data.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 309 -> 211 s, shuffle 0.13 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8287 -> 994 s, shuffle 0.69 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 359 -> 23 s, peak JVM execution memory of a task 171 -> 134 MB; with hot keys, at 0.6 GB of input CPU 290 -> 189 s, shuffle 0.15 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 139 -> 103 MB.

@@ -32,7 +32,9 @@ INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 _QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 512
-_LEAST_QUERIES_IN_BLOCK = 64
+
+# A task that multiplies fewer components than this is too short to be worth the vectors that are copied for it.
+_LEAST_TASK_PRODUCTS = 1 << 31
 
 # Scoring a pair on its own costs about as much as this many pairs do in a matrix product.
 _LONE_PAIR_COST = 64
@@ -57,7 +59,7 @@ def top_k(
     null or non-finite component take no part. Shorter vectors are padded with zeros. A repeated query is answered
     once, a repeated candidate counts each time, other columns are ignored, and an empty side gives no rows.
 
-    Both sides are cut into blocks of about ``block_values`` components, and each pair of blocks is one unit of work.
+    Both sides are cut into blocks of about ``block_values`` components, and each pair of blocks is one task.
     """
     if metric not in (INNER_PRODUCT, EUCLIDEAN) or k < 1:
         raise ValueError(f"the metric must be {INNER_PRODUCT} or {EUCLIDEAN}, and k at least 1")
@@ -74,10 +76,8 @@ def top_k(
         side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (asked, offered)
     )
     width = max(query_width or 1, width or 1)
-    candidate_blocks = max(1, math.ceil(count * width / block_values))
-    cores = spark.sparkContext.defaultParallelism
-    to_fill_cores = min(2 * cores / candidate_blocks, query_count / _LEAST_QUERIES_IN_BLOCK)
-    query_blocks = max(1, math.ceil(max(query_count * width / block_values, to_fill_cores)))
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    blocks = _block_counts(query_count, count, width, k, block_values, cores)
 
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         by_id = candidate_block.sort_by("id")
@@ -85,12 +85,11 @@ def top_k(
         found = query_block.select(["serial", "id"]).take(rows).rename_columns(["serial", "query_id"])
         return found.append_column("vec_id", by_id["id"].take(columns)).append_column("score", pa.array(scores))
 
-    blocks = {"query_block": query_blocks, "candidate_block": candidate_blocks}
     query_id, vec_id = (side.schema["id"].dataType.simpleString() for side in (asked, offered))
     finalists = (
         _dealt(asked, "query_block", blocks)
-        .groupBy(*blocks)
-        .cogroup(_dealt(offered, "candidate_block", blocks).groupBy(*blocks))
+        .groupBy("task")
+        .cogroup(_dealt(offered, "candidate_block", blocks).groupBy("task"))
         .applyInArrow(search, f"serial bigint, query_id {query_id}, vec_id {vec_id}, score {number}")
     )
     best = top_per_key(finalists, ["serial"], [F.desc("score"), "vec_id"], k, "rank")
@@ -129,13 +128,26 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str, number: str) -> DataF
     return typed.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
 
 
+def _block_counts(query_count: int, count: int, width: int, k: int, block_values: int, cores: int) -> dict[str, int]:
+    """As few blocks as hold each side, and more only to spread a long search over idle cores."""
+    query_blocks, candidate_blocks = (max(1, math.ceil(rows * width / block_values)) for rows in (query_count, count))
+    while query_blocks * candidate_blocks < min(cores, query_count * count * width // _LEAST_TASK_PRODUCTS):
+        # A side is copied for every block of the other, and each copy of a query returns k rows of four values.
+        if count * width / candidate_blocks > query_count * (width + 4 * k) / query_blocks:
+            candidate_blocks += 1
+        else:
+            query_blocks += 1
+    return {"query_block": query_blocks, "candidate_block": candidate_blocks}
+
+
 def _dealt(rows: DataFrame, own: str, blocks: dict[str, int]) -> DataFrame:
     """Put each row into one block of its own side, and repeat it for every block of the other."""
     (other,) = blocks.keys() - {own}
     placed = rows.withColumn(own, F.pmod(F.hash("serial"), F.lit(blocks[own])))
     repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+    task = F.col("query_block") * blocks["candidate_block"] + F.col("candidate_block")
     # Spark would size the tasks by their bytes, but their work is the product of two sizes.
-    return repeated.repartition(shuffle_partitions(rows.sparkSession), *blocks)
+    return repeated.withColumn("task", task).drop(*blocks).repartitionById(math.prod(blocks.values()), "task")
 
 
 def _search(queries: _Block, candidates: _Block, k: int, metric: str) -> _Pairs:
