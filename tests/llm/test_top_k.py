@@ -111,6 +111,27 @@ def test_odd_rows(spark):
     assert_same_rows(rows(found), [(1, 1, 2, 3.0), (1, 2, 2, 3.0), (1, 3, 3, 0.0), (1, 4, 4, -2.0)])
 
 
+def test_odd_rows_of_integers_across_blocks(spark):
+    unusable = [(None, [9]), (10, None), (11, [None]), (12, [9] * 50 + [None]), (1, None), (2, [9, None])]
+    usable = [(1, [1, 2]), (1, [1, 2]), (1, [-1]), (2, [3]), (2, [3]), (3, []), (4, [0, -1, 5])]
+    everything = table(spark, unusable + usable, INTEGERS)
+    found = top_k(everything.where("vec_id = 1 OR vec_id >= 10 OR vec_id IS NULL"), everything, 3, block_values=6)
+    expected = [(1, 1, 2, 3), (1, 2, 2, 3), (1, 3, 3, 0), (1, 1, 3, 0), (1, 2, 4, 0), (1, 3, 2, -3)]
+    assert_same_rows(rows(found), expected)
+
+
+def test_a_side_without_a_usable_vector_gives_no_rows(spark):
+    unusable = table(spark, enumerate([None, [None], [math.nan], [math.inf], [1.0, -math.inf]]), FLOATS)
+    something = table(spark, [(9, [1.0, 1.0])], FLOATS)
+    assert rows(search._usable(unusable, "vec_id", "embedding", "double"), "vector") == [(None,)] * 5
+    assert rows(top_k(unusable, something)) == rows(top_k(something, unusable)) == []
+
+
+def test_a_computed_vector_is_evaluated_once_and_checked_without_a_lambda(spark):
+    computed = spark.range(5).selectExpr("id", "transform(sequence(0, id), x -> 2 * x) AS doubled")
+    assert final_plan(search._usable(computed, "id", "doubled", "bigint")).count("lambdafunction") == 1
+
+
 def test_an_empty_side_gives_no_rows(spark):
     nothing, something = table(spark, [], FLOATS), table(spark, [(1, [1.0])], FLOATS)
     assert rows(top_k(nothing, something)) == rows(top_k(something, nothing)) == []

Evaluate each input vector once in top_k_search

Symptom: Storing the candidates had become the dearest JVM stage of top_k_search, at 4 CPU seconds for 51,282 vectors.
Evidence: Spark copied the caller's vector expression into the filter for unusable rows, so it ran twice a row, and an interpreted lambda then tested every component.
Fix: Test the components with arrays_overlap in a projection that turns unusable vectors into null, and drop those rows when the stored table is read. The same rows take part as before.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 309 -> 211 s, shuffle 0.13 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8287 -> 994 s, shuffle 0.69 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 359 -> 23 s, peak JVM execution memory of a task 171 -> 134 MB; with hot keys, at 0.6 GB of input CPU 290 -> 189 s, shuffle 0.15 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 139 -> 103 MB.

@@ -69,8 +69,7 @@ def top_k(
     in_integers = all(isinstance(side.schema[vector_col].dataType.elementType, IntegralType) for side in sides)
     number = "bigint" if in_integers else "double"
     asked, offered = (_usable(side, id_col, vector_col, number) for side in sides)
-    serial = F.monotonically_increasing_id()
-    asked, offered = (store(side.withColumn("serial", serial), "vectors") for side in (asked.distinct(), offered))
+    asked, offered = (_stored(side) for side in (asked.distinct(), offered))
 
     (query_count, query_width), (count, width) = (
         side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (asked, offered)
@@ -124,8 +123,18 @@ class _Block(NamedTuple):
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str, number: str) -> DataFrame:
+    """The rows with an ``id``, and their ``vector`` if all its components are finite, else null."""
     typed = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast(f"array<{number}>").alias("vector"))
-    return typed.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
+    # A null component makes the overlap unknown, so such a vector does not pass either.
+    finite = ~F.arrays_overlap(F.col("vector").cast("array<double>"), F.lit([math.nan, math.inf, -math.inf]))
+    # A filter on the vector would evaluate the expression behind it a second time.
+    return typed.where(F.col("id").isNotNull()).withColumn("vector", F.when(finite, F.col("vector")))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows that have a vector, each with a ``serial`` that stays the same in every read."""
+    numbered = rows.withColumn("serial", F.monotonically_increasing_id())
+    return store(numbered, "vectors").where(F.col("vector").isNotNull())
 
 
 def _block_counts(query_count: int, count: int, width: int, k: int, block_values: int, cores: int) -> dict[str, int]:
