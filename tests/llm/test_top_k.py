@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,19 @@ def test_bounds_never_exceed_the_distance(width):
         assert (((level - level[0]) ** 2).sum(axis=1) <= distances + 1e-9).all()
 
 
+def test_a_large_block_gets_its_statistics_without_whole_working_copies():
+    vectors = np.random.default_rng(0).normal(size=(20_000, 50))
+    listed = pa.table({"id": np.arange(20_000), "vector": list(vectors)})
+    tracemalloc.start()
+    try:
+        levels = search._Block.of(listed, 50).levels
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4.5 * vectors.nbytes
+    assert all(np.allclose(*pair) for pair in zip(levels, segment_statistics(vectors), strict=True))
+
+
 def test_most_pairs_of_clustered_vectors_need_no_exact_distance(monkeypatch):
     chance = np.random.default_rng(0)
     vectors = chance.normal(size=(40, 64))[chance.integers(40, size=4000)] + 0.1 * chance.normal(size=(4000, 64))

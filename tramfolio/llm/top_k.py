Keep working copies of a block small in top_k_search

Symptom: A Python worker peaked while it summarised a block of candidates, and larger query blocks would have added to that peak.
Evidence: Every level converted, padded and centred the whole block at once, and mean and std over short segments stood out in the profile.
Fix: Take the segment statistics in small batches of rows, with einsum for the sums.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 309 -> 211 s, shuffle 0.13 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8287 -> 994 s, shuffle 0.69 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 359 -> 23 s, peak JVM execution memory of a task 171 -> 134 MB; with hot keys, at 0.6 GB of input CPU 290 -> 189 s, shuffle 0.15 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 139 -> 103 MB.

@@ -32,6 +32,7 @@ INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 _QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 512
+_COMPONENTS_AT_ONCE = 1 << 16
 
 # A task that multiplies fewer components than this is too short to be worth the vectors that are copied for it.
 _LEAST_TASK_PRODUCTS = 1 << 31
@@ -102,7 +103,11 @@ def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
         size = min(length, vectors.shape[1])
         padded = np.pad(vectors.astype(np.float64), ((0, 0), (0, -vectors.shape[1] % size)))
         segments = padded.reshape(len(vectors), padded.shape[1] // size, size)
-        levels.append(np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(size))
+        # On segments this short, einsum is about twice as fast as mean and std.
+        means = np.einsum("ijk->ij", segments) / size
+        centred = segments - means[:, :, None]
+        deviations = np.sqrt(np.einsum("ijk,ijk->ij", centred, centred) / size)
+        levels.append(np.hstack([means, deviations]) * math.sqrt(size))
         length *= 4
     return levels[::-1]
 
@@ -119,7 +124,10 @@ class _Block(NamedTuple):
         vectors = np.zeros((len(rows), width), dtype=components.dtype)
         vectors[np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]] = components
         squares = np.square(vectors, dtype=np.float64).sum(axis=1)
-        return cls(rows["id"].to_numpy(), vectors, squares, segment_statistics(vectors))
+        # The statistics take several working copies of the vectors, which batches keep small.
+        batches = np.array_split(vectors, 1 + vectors.size // _COMPONENTS_AT_ONCE)
+        levels = [np.vstack(level) for level in zip(*map(segment_statistics, batches))]
+        return cls(rows["id"].to_numpy(), vectors, squares, levels)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str, number: str) -> DataFrame:
