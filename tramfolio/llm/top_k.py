Keep two tasks a core for long searches in top_k_search

Symptom: A long search was cut into one task a core, where it used to get two, which could make its blocks larger than before.
Evidence: By the layout's arithmetic, 10,000 queries against 200,000 vectors of 64 components got 7 tasks on six cores instead of 14.
Fix: Aim for two tasks a core again, as long as each keeps enough work.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 309 -> 211 s, shuffle 0.13 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8287 -> 994 s, shuffle 0.69 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 359 -> 23 s, peak JVM execution memory of a task 171 -> 134 MB; with hot keys, at 0.6 GB of input CPU 290 -> 189 s, shuffle 0.15 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 139 -> 103 MB.

@@ -76,8 +76,8 @@ def top_k(
         side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (asked, offered)
     )
     width = max(query_width or 1, width or 1)
-    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    blocks = _block_counts(query_count, count, width, k, block_values, cores)
+    tasks = min(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    blocks = _block_counts(query_count, count, width, k, block_values, tasks)
 
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         by_id = candidate_block.sort_by("id")
@@ -145,10 +145,10 @@ def _stored(rows: DataFrame) -> DataFrame:
     return store(numbered, "vectors").where(F.col("vector").isNotNull())
 
 
-def _block_counts(query_count: int, count: int, width: int, k: int, block_values: int, cores: int) -> dict[str, int]:
-    """As few blocks as hold each side, and more only to spread a long search over idle cores."""
+def _block_counts(query_count: int, count: int, width: int, k: int, block_values: int, tasks: int) -> dict[str, int]:
+    """As few blocks as hold each side, and more only to spread a long search over about ``tasks`` tasks."""
     query_blocks, candidate_blocks = (max(1, math.ceil(rows * width / block_values)) for rows in (query_count, count))
-    while query_blocks * candidate_blocks < min(cores, query_count * count * width // _LEAST_TASK_PRODUCTS):
+    while query_blocks * candidate_blocks < min(tasks, query_count * count * width // _LEAST_TASK_PRODUCTS):
         # A side is copied for every block of the other, and each copy of a query returns k rows of four values.
         if count * width / candidate_blocks > query_count * (width + 4 * k) / query_blocks:
             candidate_blocks += 1
